@@ -1,0 +1,55 @@
+"""Working on several tables at a time, and describing tables after a load."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.functions.keys import named
+from tillroll.operators.frames import union_all
+from tillroll.sources.base import Source
+
+TABLES_AT_A_TIME = 4
+
+Result = TypeVar("Result")
+
+
+def for_each_table(
+    spark: SparkSession, names: Iterable[str], work: Callable[[str], Result]
+) -> dict[str, Result]:
+    """Do the same work for several tables side by side, so small ones don't leave the cluster idle.
+
+    After a failure no further table is started. Those under way finish, and then the error of the
+    first failed table is raised.
+    """
+    with ThreadPoolExecutor(TABLES_AT_A_TIME) as pool:
+        started = {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
+        wait(started.values(), return_when=FIRST_EXCEPTION)
+        pool.shutdown(cancel_futures=True)
+    return {name: task.result() for name, task in started.items()}
+
+
+def column_report(source: Source, names: Iterable[str]) -> DataFrame:
+    """One row per column of the named tables: its position, type, row count and null count."""
+
+    def describe(name: str) -> DataFrame:
+        rows = source.read(name)
+        columns = [
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                F.lit(position).alias("column_position"),
+                F.lit(field.dataType.simpleString()).alias("data_type"),
+                F.count("*").alias("row_count"),
+                F.count_if(named(field.name).isNull()).alias("null_count"),
+            )
+            for position, field in enumerate(rows.schema, start=1)
+        ]
+        measured = rows.agg(F.array(*columns).alias("columns"))
+        return measured.select(F.lit(name).alias("table_name"), F.inline("columns"))
+
+    return union_all(map(describe, names))

@@ -1,0 +1,45 @@
+"""What a stream has delivered so far, stored so that a batch only reads the part near its ids."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tillroll.functions.keys import id_range
+from tillroll.jobs.incremental import ID_RANGE
+from tillroll.sources.table import Table
+
+
+class History:
+    """An append-only table of rows like `example`, with a folder per batch and range of `key`."""
+
+    def __init__(self, table: Table, example: DataFrame, key: str) -> None:
+        self._key = key
+        self._table = table.create(self._with_range(example).schema, ID_RANGE)
+
+    def add(self, batch: int, rows: DataFrame) -> None:
+        """Store a batch's rows, unless that batch is stored already."""
+        self._table.append(self._with_range(rows), batch=batch)
+
+    def add_unseen(self, batch: int, rows: DataFrame) -> None:
+        """Store each row of a batch once, leaving out those that an earlier batch has brought."""
+        unseen = rows.distinct()
+        if self._table.partitions():
+            ranges = [value for (value,) in rows.select(id_range(self._key)).distinct().collect()]
+            unseen = unseen.subtract(self._table.read(ranges).drop(ID_RANGE))
+        self.add(batch, unseen)
+
+    def ranges(self, batch: int) -> set[str | None]:
+        """The ranges of ids into which a batch's rows fell."""
+        return self._table.partitions([batch])
+
+    def new(self, batch: int) -> DataFrame:
+        """The rows of one batch."""
+        return self._table.read(batches=[batch]).drop(ID_RANGE)
+
+    def near(self, other: History, batch: int, earlier_only: bool = False) -> DataFrame:
+        """The rows, up to or before this batch, that could share an id with its rows in `other`."""
+        batches = range(batch if earlier_only else batch + 1)
+        return self._table.read(other.ranges(batch), batches).drop(ID_RANGE)
+
+    def _with_range(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(ID_RANGE, id_range(self._key))
