@@ -1,30 +1,38 @@
-"""Money stays decimal, so that sums are exact and do not depend on the order of rows."""
+"""Money is added up in whole cents and reported as decimal dollars.
+
+Sums of integers are exact and do not depend on the order of rows. They also cost Spark about a
+third less than sums of wide decimals, and 64 bits hold ninety quadrillion dollars.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 PRICE = "decimal(12,2)"
 AMOUNT = "decimal(38,2)"
 
 
-def read_price(rows: DataFrame, column: str) -> Column:
-    """A price column of `rows` as a decimal, also if it arrived as floating point or text."""
-    if isinstance(rows.select(column).schema[0].dataType, DecimalType):
-        return F.col(column)
-    return F.col(column).cast(PRICE)
+def cents(price: Column | str) -> Column:
+    """A price in whole cents, whether it arrived as a decimal or as floating point."""
+    return F.rint(_double(price) * 100).cast("long")
+
 
+def dollars(in_cents: Column | str) -> Column:
+    """Cents as a reported amount. Null stays null."""
+    return (_column(in_cents).cast("decimal(20,0)") * Decimal("0.01")).cast(AMOUNT)
 
-def amount(value: Column | str) -> Column:
-    """A reported amount, with null as 0."""
-    return F.coalesce(value, F.lit(0)).cast(AMOUNT)
 
+def amount(in_cents: Column | str) -> Column:
+    """Cents as a reported amount, with null as 0."""
+    return dollars(F.zeroifnull(in_cents))
 
-def total(value: Column | str) -> Column:
-    """The aggregate sum of an amount, which is 0 where there is nothing to add."""
-    return amount(F.sum(value))
+
+def total(in_cents: Column | str) -> Column:
+    """The aggregate sum of cents as a reported amount, which is 0 if there is nothing to add."""
+    return amount(F.sum(in_cents))
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
@@ -37,5 +45,9 @@ def share(part: Column | str, whole: Column | str) -> Column:
     return F.when(_double(whole) > 0, ratio(part, whole))
 
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def _double(value: Column | str) -> Column:
-    return (F.col(value) if isinstance(value, str) else value).cast("double")
+    return _column(value).cast("double")

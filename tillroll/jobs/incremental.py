@@ -10,16 +10,25 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of
 from tillroll.functions.keys import id_range
-from tillroll.functions.money import read_price, total
+from tillroll.functions.money import cents, total
 from tillroll.operators.latest import latest_rows
-from tillroll.operators.skew import salted_join
+from tillroll.operators.skew import lookup_join, salted_join
+from tillroll.plans.conformed import CONTRACTS
 from tillroll.plans.marts import order_line_fact
-from tillroll.plans.summary import SUMMARY_KEY, order_months, summary_measures
+from tillroll.plans.summary import SUMMARY_KEY, line_sums, order_months, summary_measures
 from tillroll.sources.layer import Layer
 from tillroll.sources.table import Table
 
 ID_RANGE = "id_range"
 
+# A stored line has its header's month and the number of `headers` in it, which is null for none.
+_STORED_LINES = """
+    order_item_id bigint, order_id bigint, product_id bigint, quantity int, price_usd decimal(12,2),
+    batch int, headers bigint, month date"""
+_STORED_SUMMARY = """
+    month date, product_name string, total_revenue decimal(33,2), order_count bigint,
+    avg_order_value double, total_items_sold bigint, last_batch int"""
+
 
 class IncrementalSummary:
     """The monthly summary, fed with batches of conformed order lines.
@@ -30,23 +39,16 @@ class IncrementalSummary:
     """
 
     def __init__(self, layer: Layer, orders: DataFrame, products: DataFrame) -> None:
-        self._lines = layer.table("summary_lines")
-        self._summary = layer.table("monthly_sales_summary")
-        self._months = order_months(orders).groupBy("order_id", "month").agg(F.count("*").alias("headers"))
+        self._lines = layer.table("summary_lines").create(_STORED_LINES, "month")
+        self._summary = layer.table("monthly_sales_summary").create(_STORED_SUMMARY, "month")
+        self._headers = order_months(orders).groupBy("order_id", "month").agg(F.count("*").alias("headers"))
         self._names = products.select("product_id", "product_name")
 
-    def create(self, order_items: DataFrame) -> None:
-        """Define the two tables for lines like these, unless they exist."""
-        if not self._summary.exists():
-            lines = self._dated(0, order_items, hot=[])
-            self._lines.create(lines.schema, "month")
-            self._summary.create(self._summarize(lines).schema, "month")
-
     def apply(self, batch: int, order_items: DataFrame) -> None:
-        """Take in a batch. Batch numbers grow, and repeating one, finished or not, doubles nothing."""
-        self.create(order_items)
+        """Take in a batch. Batch numbers grow; repeating one, finished or not, doubles nothing."""
         if batch > self._lines.last_batch():
-            self._lines.append(self._dated(batch, order_items), batch=batch)
+            lines = order_items.select(*CONTRACTS["order_items"].required, F.lit(batch).alias("batch"))
+            self._lines.append(salted_join(lines, self._headers, "order_id", "left"), batch=batch)
 
         pending = range(self._summary.last_batch() + 1, self._lines.last_batch() + 1)
         if pending:
@@ -57,34 +59,16 @@ class IncrementalSummary:
         """The stored summary. `last_batch` is the latest batch with a sale in the row's month."""
         return self._summary.read()
 
-    def _dated(self, batch: int, order_items: DataFrame, hot: list[int] | None = None) -> DataFrame:
-        """The lines with their header's month and the number of `headers`, null without one."""
-        lines = order_items.select(
-            "order_item_id",
-            "order_id",
-            "product_id",
-            "quantity",
-            read_price(order_items, "price_usd").alias("price_usd"),
-            F.lit(batch).alias("batch"),
-        )
-        return salted_join(lines, self._months, "order_id", "left", hot)
-
     def _summarize(self, lines: DataFrame) -> DataFrame:
-        units = F.col("quantity") * F.col("headers")
-        per_order = (
-            lines.where(F.col("headers").isNotNull())
-            .join(self._names, "product_id")
+        sums = (F.sum(value * F.col("headers")).alias(name) for name, value in line_sums().items())
+        return (
+            lookup_join(lines.where(F.col("headers").isNotNull()), self._names, "product_id")
             .groupBy(*SUMMARY_KEY, "order_id")
-            .agg(
-                F.sum(units * F.col("price_usd")).alias("revenue"),
-                F.sum(units).alias("units"),
-                F.max("batch").alias("batch"),
-            )
-        )
-        summary = per_order.groupBy(*SUMMARY_KEY).agg(
-            *summary_measures(per_order), F.max("batch").alias("last_batch")
+            .agg(*sums, F.max("batch").alias("batch"))
+            .groupBy(*SUMMARY_KEY)
+            .agg(*summary_measures(), F.max("batch").alias("last_batch"))
+            .withColumn("last_batch", F.max("last_batch").over(Window.partitionBy("month")))
         )
-        return summary.withColumn("last_batch", F.max("last_batch").over(Window.partitionBy("month")))
 
 
 class MonthlyFact:
@@ -113,7 +97,7 @@ class MonthlyFact:
         stored = self._table.read().groupBy("month")
         return stored.agg(
             F.count("*").alias("fact_rows"),
-            total("line_total_usd").alias("revenue"),
+            total(cents("line_total_usd")).alias("revenue"),
             F.max("load_number").alias("load_number"),
         )
 

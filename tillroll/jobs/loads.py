@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +14,7 @@ from tillroll.jobs.tasks import for_each_table
 from tillroll.operators.checks import Constraints
 from tillroll.shop import SCHEMAS, Location, Shop
 from tillroll.sources.base import Load
-from tillroll.sources.delimited import read_csv, write_csv
-from tillroll.sources.files import child
+from tillroll.sources.delimited import Stage
 from tillroll.sources.layer import Store
 from tillroll.sources.table import Table
 
@@ -61,20 +59,13 @@ def load_with_dates(rows: DataFrame, column: str, table: Table, quarantine: Tabl
     )
 
 
-def load_through_files(rows: DataFrame, stage: str, schema: StructType | str, table: Table) -> None:
-    """Hand `rows` over as CSV files below `stage`, and load those into `table`.
+def load_through_files(rows: DataFrame, stage: Stage, schema: StructType | str, table: Table) -> None:
+    """Hand `rows` over as CSV files, and load those into `table` with a declared schema.
 
-    Each handover has a folder of its own that takes the place of the one before, so files of an
-    earlier or broken one are never loaded. The table only changes if every record parses and the
-    count is right.
+    The table only changes if every record parses and all rows that were sent have arrived.
     """
-    folder = child(stage, f"handover-{uuid4().hex}")
-    sent = write_csv(rows, folder)
-
-    def all_arrived(name: str, loaded: DataFrame) -> None:
-        Load(name, sent, loaded.count()).verified()
-
-    table.replace(read_csv(rows.sparkSession, folder, schema), audit=all_arrived)
+    sent = stage.put(rows)
+    table.replace(stage.read(schema), audit=lambda name, loaded: Load(name, sent, loaded.count()).verified())
 
 
 def typed_load_reconcile(spark: SparkSession, source: Location, store: str | None = None) -> DataFrame:
@@ -91,7 +82,7 @@ def staged_file_load(spark: SparkSession, source: Location, store: str | None =
     schema = StructType.fromDDL(SCHEMAS["customers"])
     table = stored.table(LOADED, name)
     customers = shop.table("customers").select(*schema.names)
-    load_through_files(customers, stored.folder("stage", name), schema, table)
+    load_through_files(customers, Stage(spark, stored.folder("stage", name)), schema, table)
     return table.read()
 
 

@@ -8,12 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import total
+from tillroll.functions.money import cents, total
 from tillroll.jobs.replication import MIRROR, WAREHOUSE, mirror, replicate
 from tillroll.jobs.tasks import for_each_table
 from tillroll.operators.checks import repeated_keys, rows_with_nulls
 from tillroll.operators.frames import small_frame
-from tillroll.operators.skew import salted_join
+from tillroll.operators.skew import lookup_join, salted_join
 from tillroll.plans import marts
 from tillroll.plans.staging import STAGING_MODELS, staged, staging_view
 from tillroll.shop import Location, Shop
@@ -85,16 +85,16 @@ def monthly_fact_report(star: Source) -> DataFrame:
     fact = star.read(FACT).select(
         "order_id", "customer_id", "product_id", "order_date", "line_total_usd", "line_cogs_usd"
     )
+    with_products = lookup_join(fact, products, "product_id", "left")
     return (
-        salted_join(fact, customers, "customer_id", "left")
-        .join(products, "product_id", "left")
+        salted_join(with_products, customers, "customer_id", "left")
         .join(F.broadcast(months), "order_date", "left")
         .groupBy("year", "month_num")
         .agg(
             F.count("*").alias("fact_rows"),
             F.count_distinct("order_id").alias("order_count"),
-            total("line_total_usd").alias("revenue"),
-            total("line_cogs_usd").alias("cogs"),
+            total(cents("line_total_usd")).alias("revenue"),
+            total(cents("line_cogs_usd")).alias("cogs"),
             F.count("has_customer").alias("rows_with_customer"),
             F.count("has_product").alias("rows_with_product"),
         )

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,11 +28,19 @@ def for_each_table(
     After a failure no further table is started. Those under way finish, and then the error of the
     first failed table is raised.
     """
+    failed = Event()
+
+    def attempt(name: str) -> Result | None:
+        try:
+            return None if failed.is_set() else work(name)
+        except BaseException:
+            failed.set()
+            raise
+
     with ThreadPoolExecutor(TABLES_AT_A_TIME) as pool:
-        started = {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
-        wait(started.values(), return_when=FIRST_EXCEPTION)
-        pool.shutdown(cancel_futures=True)
-    return {name: task.result() for name, task in started.items()}
+        # The wrapper hands the caller's job group and scheduler pool on to the new threads.
+        tasks = {name: pool.submit(inheritable_thread_target(spark)(attempt), name) for name in names}
+    return {name: task.result() for name, task in tasks.items()}
 
 
 def column_report(source: Source, names: Iterable[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.defaults import CALENDAR_DAYS, CALENDAR_START
 from tillroll.learning.seasons import usual_counts
 from tillroll.operators.frames import small_frame
-from tillroll.plans.sales import dated_headers, sales
+from tillroll.plans.sales import dated_headers, product_names, sales
 from tillroll.plans.staging import staged
 from tillroll.shop import Location, Shop
 from tillroll.sources.scratch import materialize
@@ -57,9 +57,8 @@ def detect_sales_anomalies(
         )
     ).withColumn("shop_wide", F.abs("score") >= threshold)
 
-    names = staged(shop, "products").select("product_id", "product_name")
     last_day = totals.index.max().date() if len(totals) else start
-    product_days = _scored(_expected_per_product(sold, shop_days, last_day)).join(names, "product_id")
+    product_days = _scored(_expected_per_product(sold, shop_days, last_day)).join(product_names(shop), "product_id")
 
     finding = F.when(F.col("items_sold") == 0, "no_sales").when(F.col("score") < 0, "drop").otherwise("surge")
     return (

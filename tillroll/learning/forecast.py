@@ -65,7 +65,7 @@ def forecast_product_revenue(
         .groupBy("product_name")
         .agg(
             (units / F.max("shop_units_since")).alias("share"),
-            (F.sum(F.col("weight") * F.col("revenue")) / units).alias("price"),
+            (F.sum(F.col("weight") * F.col("revenue_cents")) / units / 100).alias("price"),
         )
     )
     all_shares = products.agg(F.sum("share")).first()[0] or 1.0
@@ -79,6 +79,6 @@ def forecast_product_revenue(
             "product_name",
             "month",
             F.round(F.greatest(median_units * F.col("price"), F.lit(0.0)), 2).alias("forecast_revenue"),
-            amount("revenue").alias("actual_revenue"),
+            amount("revenue_cents").alias("actual_revenue"),
         )
     )

@@ -1,52 +1,74 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each pass every node moves to the one among itself and its neighbours that draws the lowest hash,
+In each pass every node moves to the one among itself and its neighbours that draws the lowest lot,
 and edges that have become loops drop out. The graph shrinks by a constant factor per pass, so a
 chain of any length takes a logarithmic number of ever cheaper passes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.skew import hot_keys, salted_join
+from tillroll.operators.frames import small_frame
+from tillroll.operators.skew import hot_key_rows, hot_keys, salted_join
 from tillroll.sources.scratch import materialize, materialize_counted
 
+# For a rest of so few edges, starting the jobs of further passes would cost more than the work.
+FEW_EDGES = 10_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
     """For each `node` of the edges from `a` to `b` that is linked to another, its `component`.
 
-    A component is named after one of its nodes; which one is open.
+    Nodes are integers. A component is named after one of its nodes; which one is open.
     """
-    passes = []
-    graph, size = materialize_counted(_both_ways(edges))
-    while size:
-        seed = F.lit(len(passes))
-        nearby = graph.unionByName(graph.select("a", F.col("a").alias("b")))
-        moves = materialize(
-            nearby.groupBy(F.col("a").alias("node")).agg(F.min_by("b", F.xxhash64("b", seed)).alias("component"))
-        )
-        passes.append(moves)
-        hot = hot_keys(graph, "a")
-        for end in ("a", "b"):
-            graph = _moved(graph, end, moves, hot)
-        graph, size = materialize_counted(graph.where(F.col("a") != F.col("b")).distinct())
-
-    if not passes:
-        return graph.toDF("node", "component")
-    labels = passes.pop()
-    for moves in reversed(passes):
-        labels = _moved(moves, "component", labels)
+    links = edges.select("a", "b").where(F.col("a") != F.col("b"))
+    graph, size = materialize_counted(links.union(links.select("b", "a")))
+    passes: list[tuple[DataFrame, int]] = []
+    while not passes or size > few_edges:
+        nearby = graph.union(graph.select("a", F.col("a").alias("b")))
+        lowest = F.min_by("b", _lot("b", len(passes))).alias("component")
+        moves = materialize(nearby.groupBy(F.col("a").alias("node")).agg(lowest))
+        passes.append((moves, size))
+        hot = _hot(graph, "a", size)
+        moved = _moved(_moved(graph, "a", moves, hot), "b", moves, hot)
+        graph, size = materialize_counted(moved.where(F.col("a") != F.col("b")).distinct())
+
+    labels = _finish(graph)
+    for moves, size in reversed(passes):
+        labels = _moved(moves, "component", labels, _hot(moves, "component", size))
     return labels
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    links = edges.select("a", "b").where(F.col("a") != F.col("b"))
-    return links.union(links.select("b", "a")).distinct()
+def _lot(node: str, pass_number: int) -> Column:
+    """The first pass goes by id, which folds at once every star that has its lowest id as hub."""
+    return F.xxhash64(node, F.lit(pass_number)) if pass_number else F.col(node)
+
 
+def _hot(rows: DataFrame, column: str, most_rows: int) -> list[int]:
+    return hot_keys(rows, column) if most_rows >= hot_key_rows(rows.sparkSession) else []
 
-def _moved(rows: DataFrame, column: str, moves: DataFrame, hot: list[int] | None = None) -> DataFrame:
+
+def _moved(rows: DataFrame, column: str, moves: DataFrame, hot: Sequence[int]) -> DataFrame:
     """`rows` with each node in `column` replaced by where it has moved, if anywhere."""
     joined = salted_join(rows, moves.toDF(column, "_moved"), column, "left", hot)
     return joined.withColumn(column, F.coalesce("_moved", column)).select(*rows.columns)
+
+
+def _finish(graph: DataFrame) -> DataFrame:
+    """The components of the few edges that are left, by union-find."""
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for a, b in graph.collect():
+        parent[root(a)] = root(b)
+    labels = [(node, root(node)) for node in parent]
+    return small_frame(graph.sparkSession, labels, "node bigint, component bigint")

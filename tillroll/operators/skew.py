@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillroll.functions.keys import any_null, named
 
@@ -19,18 +20,25 @@ HOT_KEY_ROWS_SETTING = "spark.tillroll.hotKeyRows"
 _HOT_KEY_ROWS = 100_000
 _MOST_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+_BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_FIELD = 16
 _SALT = "_salt"
 
 Key = str | Sequence[str]
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which on a key is hot: the setting `spark.tillroll.hotKeyRows`."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
+
+
 def hot_keys(rows: DataFrame, key: Key, min_rows: int | None = None) -> list[int]:
     """Fingerprints of the keys, null included, that have about `min_rows` rows or more.
 
-    The default comes from the setting `spark.tillroll.hotKeyRows`. The list holds the thousand
-    largest at most, so a key that is left to an ordinary task has under a thousandth of the rows.
+    `min_rows` can only lower `hot_key_rows`. The list holds the thousand largest at most, so a key
+    that is left to an ordinary task has under a thousandth of the rows.
     """
-    setting = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
+    setting = hot_key_rows(rows.sparkSession)
     min_rows = min(min_rows or setting, setting)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     sample = rows.select(*map(named, _names(key))).sample(fraction, seed=0)
@@ -75,6 +83,27 @@ def salted_join(
     return dealt.join(lookup.withColumn(_SALT, F.explode(salts)), [*on, _SALT], how).drop(_SALT)
 
 
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Key,
+    how: str = "inner",
+    broadcast_bytes: int = _BROADCAST_BYTES,
+) -> DataFrame:
+    """Join to a `lookup` of numbers, dates and text that is usually small, such as the catalog.
+
+    Its size is measured, not guessed from its files. While it is within `broadcast_bytes` it is
+    broadcast and `rows` stay where they are. Beyond that the join is a salted one.
+    """
+    texts = [field.name for field in lookup.schema if isinstance(field.dataType, StringType)]
+    fixed = _BYTES_PER_FIELD * len(lookup.columns)
+    row_bytes = sum((F.zeroifnull(F.octet_length(named(name))) for name in texts), F.lit(fixed))
+    [(size,)] = lookup.agg(F.zeroifnull(F.sum(row_bytes))).collect()
+    if size <= broadcast_bytes:
+        return rows.join(F.broadcast(lookup), _names(on), how)
+    return salted_join(rows, lookup, on, how)
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Key, how: str = "inner") -> DataFrame:
     """An inner or left join in which either side, or both, may crowd on a key."""
     if how not in ("inner", "left"):

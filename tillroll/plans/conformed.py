@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import read_date
-from tillroll.functions.money import AMOUNT, read_price
+from tillroll.functions.money import AMOUNT, PRICE
 from tillroll.operators.conform import ColumnContract, Default
 from tillroll.operators.frames import union_all
 from tillroll.shop import Location, Shop
@@ -75,9 +75,8 @@ def conform_order_lines(spark: SparkSession, source: Location) -> DataFrame:
     shop = Shop.open(spark, source)
 
     def lines(channel: str) -> DataFrame:
-        items = conformed(shop, "order_items", channel)
-        price = read_price(items, "price_usd")
-        return items.select(
+        price = F.col("price_usd").cast(PRICE)
+        return conformed(shop, "order_items", channel).select(
             F.lit(channel).alias("source"),
             "order_item_id",
             "order_id",

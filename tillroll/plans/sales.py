@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_of, month_of
-from tillroll.operators.skew import hot_keys, salted_join
+from tillroll.functions.money import cents
+from tillroll.operators.skew import hot_keys, lookup_join, salted_join
 from tillroll.plans.staging import staged
 from tillroll.shop import Shop
 
@@ -35,27 +36,33 @@ def sum_per_order(
     return matched.withColumns({n: F.col(n) * F.col("_copies") for n in sums}).drop("_copies")
 
 
-def sales(headers: DataFrame, lines: DataFrame, by: Sequence[str] = (), **sums: Column) -> DataFrame:
-    """`sum_per_order` of the shop's one-unit lines, with `items_sold` and `revenue` included."""
-    return sum_per_order(headers, lines, by, items_sold=F.lit(1), revenue=F.col("price_usd"), **sums)
+def sales(
+    headers: DataFrame, lines: DataFrame, by: Sequence[str] = (), **sums: Column
+) -> DataFrame:
+    """`sum_per_order` of the shop's one-unit lines, with `items_sold` and `revenue_cents`."""
+    usual = {"items_sold": F.lit(1), "revenue_cents": cents("price_usd")}
+    return sum_per_order(headers, lines, by, **usual, **sums)
 
 
 def dated_headers(shop: Shop) -> DataFrame:
     """Staged headers that have a time, with its `order_date`, `month` and `year`."""
     dated = staged(shop, "orders").where(F.col("created_at").isNotNull())
-    return dated.withColumns(
-        {"order_date": date_of("created_at"), "month": month_of("created_at"), "year": F.year("created_at")}
+    return dated.select(
+        "*",
+        date_of("created_at").alias("order_date"),
+        month_of("created_at").alias("month"),
+        F.year("created_at").alias("year"),
     )
 
 
-def catalog_lines(shop: Shop) -> DataFrame:
-    """Staged lines whose product is in the catalog, with its `product_name`, which may be null.
+def product_names(shop: Shop) -> DataFrame:
+    """The catalog's `product_id` and `product_name`."""
+    return staged(shop, "products").select("product_id", "product_name")
 
-    Spark broadcasts the two catalog columns as long as their size allows. Beyond that it shuffles,
-    and adaptive execution splits the partition of a best seller.
-    """
-    names = staged(shop, "products").select("product_id", "product_name")
-    return staged(shop, "order_items").join(names, "product_id")
+
+def catalog_lines(shop: Shop) -> DataFrame:
+    """Staged lines whose product is in the catalog, with its `product_name`, which may be null."""
+    return lookup_join(staged(shop, "order_items"), product_names(shop), "product_id")
 
 
 def named_lines(shop: Shop) -> DataFrame:

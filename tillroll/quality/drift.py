@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.conform import ColumnContract
 from tillroll.operators.frames import small_frame
 from tillroll.plans.conformed import CHANNELS, CONTRACTS
-from tillroll.shop import Shop
+from tillroll.shop import Location, Shop
 
 Cases = Mapping[str, tuple[DataFrame, ColumnContract]]
 """Tables by a name for the report, each with the contract that it should meet."""
@@ -34,3 +34,8 @@ def drift_report(spark: SparkSession, cases: Cases) -> DataFrame:
     return small_frame(
         spark, findings, "case_name string, column_name string, state string, case_passed boolean"
     )
+
+
+def check_incoming_columns(spark: SparkSession, source: Location) -> DataFrame:
+    """Check the source tables of all sales channels against their column contracts."""
+    return drift_report(spark, incoming_tables(Shop.open(spark, source)))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of
-from tillroll.functions.money import amount, total
+from tillroll.functions.money import amount, cents, total
+from tillroll.operators.skew import lookup_join
 from tillroll.plans.staging import staged
 from tillroll.shop import Location, Shop
 
@@ -19,10 +20,9 @@ def reconcile_summary_to_fact(spark: SparkSession, source: Location) -> DataFram
     shop = Shop.open(spark, source)
     catalog = staged(shop, "products").select("product_id", F.lit(True).alias("in_catalog"))
     lines = (
-        staged(shop, "order_items")
-        .join(catalog, "product_id", "left")
+        lookup_join(staged(shop, "order_items"), catalog, "product_id", "left")
         .groupBy("order_id", F.col("in_catalog").isNotNull().alias("in_catalog"))
-        .agg(F.count("*").alias("lines"), F.sum("price_usd").alias("price"))
+        .agg(F.count("*").alias("lines"), F.sum(cents("price_usd")).alias("cents"))
     )
     headers = (
         staged(shop, "orders")
@@ -32,7 +32,7 @@ def reconcile_summary_to_fact(spark: SparkSession, source: Location) -> DataFram
 
     has_header, in_catalog = F.col("headers").isNotNull(), F.col("in_catalog")
     times = F.coalesce("headers", F.lit(1))
-    rows, revenue = F.col("lines") * times, F.col("price") * times
+    rows, revenue = F.col("lines") * times, F.col("cents") * times
 
     def revenue_where(condition: Column) -> Column:
         return total(F.when(condition, revenue))
@@ -60,13 +60,13 @@ def reconcile_order_totals(spark: SparkSession, source: Location) -> DataFrame:
         F.max("order_total_usd").alias("header_total"),
     )
     lines = staged(shop, "order_items").groupBy("order_id").agg(
-        F.count("*").alias("line_rows"), F.sum("price_usd").alias("line_total")
+        F.count("*").alias("line_rows"), F.sum(cents("price_usd")).alias("line_cents")
     )
     orders = headers.join(lines, "order_id", "full").withColumns(
         {
             "header_rows": F.zeroifnull("header_rows"),
             "line_rows": F.zeroifnull("line_rows"),
-            "line_total": amount("line_total"),
+            "line_total": amount("line_cents"),
         }
     )
     problem = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.defaults import SCORING_DATE
 from tillroll.functions.dates import month_number
-from tillroll.functions.money import amount, ratio, total
+from tillroll.functions.money import amount, cents, ratio, total
 from tillroll.operators.ranks import quantile_scores
 from tillroll.operators.skew import salted_join
 from tillroll.plans.marts import customer_dimension
@@ -25,13 +25,13 @@ def customer_lifetime_value(spark: SparkSession, source: Location) -> DataFrame:
     sold = sales(
         _customer_headers(shop).select("order_id", "customer_id", "order_date"),
         staged(shop, "order_items"),
-        gross_profit=F.col("price_usd") - F.col("cogs_usd"),
+        profit_cents=cents("price_usd") - cents("cogs_usd"),
     )
     bought = sold.groupBy("customer_id").agg(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         F.count_distinct("order_id").alias("order_count"),
-        *(F.sum(name).alias(name) for name in ("items_sold", "revenue", "gross_profit")),
+        *(F.sum(name).alias(name) for name in ("items_sold", "revenue_cents", "profit_cents")),
     )
     return (
         customer_dimension(staged(shop, "customers"))
@@ -43,9 +43,9 @@ def customer_lifetime_value(spark: SparkSession, source: Location) -> DataFrame:
             "last_order_date",
             F.zeroifnull("order_count").alias("order_count"),
             F.zeroifnull("items_sold").alias("items_sold"),
-            amount("revenue").alias("revenue"),
-            amount("gross_profit").alias("gross_profit"),
-            ratio(amount("revenue"), "order_count").alias("avg_order_value"),
+            amount("revenue_cents").alias("revenue"),
+            amount("profit_cents").alias("gross_profit"),
+            ratio(amount("revenue_cents"), "order_count").alias("avg_order_value"),
         )
     )
 
@@ -84,7 +84,7 @@ def new_vs_returning_sales(spark: SparkSession, source: Location) -> DataFrame:
         .agg(
             F.count_distinct("customer_id").alias("customer_count"),
             F.count_distinct("order_id").alias("order_count"),
-            total("revenue").alias("revenue"),
+            total("revenue_cents").alias("revenue"),
         )
         .withColumn("avg_order_value", ratio("revenue", "order_count"))
     )
@@ -97,7 +97,7 @@ def recency_frequency_spending(shop: Shop, as_of: date) -> DataFrame:
     return sold.groupBy("customer_id").agg(
         F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
         F.count_distinct("order_id").alias("order_count"),
-        total("revenue").alias("revenue"),
+        total("revenue_cents").alias("revenue"),
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import PRICE
+from tillroll.functions.money import PRICE, cents, dollars
 from tillroll.operators.frames import union_all
 from tillroll.plans.sales import dated_headers, named_lines, sales
 from tillroll.shop import Location, Shop
@@ -79,14 +79,10 @@ def approx_order_value_quantiles(spark: SparkSession, source: Location) -> DataF
     """
     headers = dated_headers(Shop.open(spark, source)).where(F.col("order_total_usd").isNotNull())
     # The sketch holds doubles, in which whole cents are exact.
-    cents = (F.col("order_total_usd") * 100).cast("long")
-    months = headers.groupBy("month").agg(
+    sketch = F.percentile_approx(cents("order_total_usd"), list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    return headers.groupBy("month").agg(
         F.count("*").alias("header_rows"),
-        F.percentile_approx(cents, list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("cents"),
-    )
-    dollars = [F.col("cents")[index].cast("decimal(20,0)") / 100 for index in range(len(_QUANTILES))]
-    return months.select(
-        "month", "header_rows", *(v.cast(PRICE).alias(name) for name, v in zip(_QUANTILES, dollars))
+        *(dollars(sketch[index]).cast(PRICE).alias(name) for index, name in enumerate(_QUANTILES)),
     )
 
 

@@ -36,7 +36,7 @@ def daily_sales_calendar(
         .agg(
             F.count("*").alias("order_count"),
             F.sum("items_sold").alias("items_sold"),
-            F.sum("revenue").alias("revenue"),
+            F.sum("revenue_cents").alias("revenue_cents"),
         )
     )
     # The windows run over the calendar, which has one row per day whatever the size of the sales.
@@ -50,9 +50,9 @@ def daily_sales_calendar(
             "is_weekend",
             F.zeroifnull("order_count").alias("order_count"),
             F.zeroifnull("items_sold").alias("items_sold"),
-            amount("revenue").alias("revenue"),
-            amount(F.sum("revenue").over(week)).alias("revenue_7d"),
-            amount(F.sum("revenue").over(year_to_date)).alias("revenue_ytd"),
+            amount("revenue_cents").alias("revenue"),
+            amount(F.sum("revenue_cents").over(week)).alias("revenue_7d"),
+            amount(F.sum("revenue_cents").over(year_to_date)).alias("revenue_ytd"),
         )
     )
 
@@ -72,7 +72,7 @@ def weekday_sales_profile(
         .agg(
             F.bit_count(F.bit_or(day_bit)).alias("selling_days"),
             F.count_distinct("order_id").alias("order_count"),
-            F.sum("revenue").alias("revenue"),
+            F.sum("revenue_cents").alias("revenue_cents"),
         )
     )
     return (
@@ -88,8 +88,8 @@ def weekday_sales_profile(
             "calendar_days",
             F.zeroifnull("selling_days").alias("selling_days"),
             F.zeroifnull("order_count").alias("order_count"),
-            amount("revenue").alias("revenue"),
-            ratio(amount("revenue"), "calendar_days").alias("avg_daily_revenue"),
+            amount("revenue_cents").alias("revenue"),
+            ratio(amount("revenue_cents"), "calendar_days").alias("avg_daily_revenue"),
         )
     )
 
@@ -104,7 +104,7 @@ def sales_rollup(spark: SparkSession, source: Location) -> DataFrame:
     # Unlike grouping sets, these expansions leave the rows where they are. With all rows of an
     # order or of a customer in one place, they are counted without being shuffled six times over.
     orders = _at_every_grain(sold).groupBy(*group).agg(
-        total("revenue").alias("revenue"),
+        total("revenue_cents").alias("revenue"),
         F.sum("items_sold").alias("items_sold"),
         F.count_distinct("order_id").alias("order_count"),
     )
@@ -128,14 +128,16 @@ def late_line_restatements(spark: SparkSession, source: Location) -> DataFrame:
     arrivals = (
         sales(dated_headers(shop).select("order_id", "month"), lines, by=["line_month"])
         .groupBy("month", F.greatest("month", "line_month").alias("arrival_month"))
-        .agg(F.sum("items_sold").alias("items_sold"), total("revenue").alias("revenue"))
+        .agg(F.sum("items_sold").alias("items_sold"), F.sum("revenue_cents").alias("revenue_cents"))
     )
     to_date = Window.partitionBy("month").orderBy("arrival_month")
-    return arrivals.withColumns(
-        {
-            "revenue_to_date": amount(F.sum("revenue").over(to_date)),
-            "is_restatement": F.col("arrival_month") > F.col("month"),
-        }
+    return arrivals.select(
+        "month",
+        "arrival_month",
+        "items_sold",
+        amount("revenue_cents").alias("revenue"),
+        amount(F.sum("revenue_cents").over(to_date)).alias("revenue_to_date"),
+        (F.col("arrival_month") > F.col("month")).alias("is_restatement"),
     )
 
 

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_number
-from tillroll.functions.money import amount, ratio, share, total
-from tillroll.operators.skew import salted_join
+from tillroll.functions.money import amount, cents, ratio, share, total
+from tillroll.operators.skew import lookup_join, salted_join
 from tillroll.plans.marts import product_dimension
-from tillroll.plans.sales import catalog_lines, dated_headers, named_lines, sales
+from tillroll.plans.sales import catalog_lines, dated_headers, named_lines, product_names, sales
 from tillroll.plans.staging import staged
 from tillroll.shop import Location, Shop
 
 
 def product_months(shop: Shop) -> DataFrame:
-    """`revenue` and `items_sold` per month and product name, for named products."""
-    sold = sales(dated_headers(shop).select("order_id", "month"), named_lines(shop), by=["product_name"])
-    return sold.groupBy("month", "product_name").agg(
-        total("revenue").alias("revenue"), F.sum("items_sold").alias("items_sold")
+    """`revenue_cents` and `items_sold` per month and product name, for named products."""
+    headers = dated_headers(shop).select("order_id", "month")
+    return (
+        sales(headers, named_lines(shop), by=["product_name"])
+        .groupBy("month", "product_name")
+        .agg(
+            F.zeroifnull(F.sum("revenue_cents")).alias("revenue_cents"),
+            F.sum("items_sold").alias("items_sold"),
+        )
     )
 
 
@@ -29,86 +34,82 @@ def product_margin_by_quarter(spark: SparkSession, source: Location) -> DataFram
     would pass for pure profit. `uncosted_items` shows how many that leaves out.
     """
     shop = Shop.open(spark, source)
-    profit = F.col("price_usd") - F.col("cogs_usd")
+    profit = cents("price_usd") - cents("cogs_usd")
     sold = sales(
         dated_headers(shop).select("order_id", "year", F.quarter("order_date").alias("quarter")),
         staged(shop, "order_items"),
         by=["product_id"],
-        profit=profit,
-        costed_revenue=F.when(profit.isNotNull(), F.col("price_usd")),
+        profit_cents=profit,
+        costed_cents=F.when(profit.isNotNull(), cents("price_usd")),
         uncosted_items=profit.isNull().cast("int"),
     )
-    quarters = sold.groupBy("year", "quarter", "product_id").agg(
-        F.sum("items_sold").alias("items_sold"),
-        total("revenue").alias("revenue"),
-        F.sum("uncosted_items").alias("uncosted_items"),
-        total("profit").alias("gross_profit"),
-        ratio(F.sum("profit"), F.sum("costed_revenue")).alias("margin"),
-    )
-    names = staged(shop, "products").select("product_id", "product_name")
-    return quarters.join(names, "product_id", "left").select(
-        *quarters.columns[:3], "product_name", *quarters.columns[3:]
+    group = ["year", "quarter", "product_id"]
+    figures = {
+        "items_sold": F.sum("items_sold"),
+        "revenue": total("revenue_cents"),
+        "uncosted_items": F.sum("uncosted_items"),
+        "gross_profit": total("profit_cents"),
+        "margin": ratio(F.sum("profit_cents"), F.sum("costed_cents")),
+    }
+    return (
+        sold.groupBy(*group)
+        .agg(*(value.alias(name) for name, value in figures.items()))
+        .join(product_names(shop), "product_id", "left")
+        .select(*group, "product_name", *figures)
     )
 
 
 def monthly_sales_growth(spark: SparkSession, source: Location) -> DataFrame:
     """Each product's monthly revenue against the month before and the same month a year earlier."""
     by_month = Window.partitionBy("product_name").orderBy(month_number("month"))
-
-    def revenue_ago(months: int) -> Column:
-        return amount(F.sum("revenue").over(by_month.rangeBetween(-months, -months)))
-
-    def growth_over(earlier: str) -> Column:
-        return share(F.col("revenue") - F.col(earlier), earlier)
-
-    return (
-        product_months(Shop.open(spark, source))
-        .drop("items_sold")
-        .withColumns({"prev_month_revenue": revenue_ago(1), "prev_year_revenue": revenue_ago(12)})
-        .withColumns(
-            {
-                "month_growth": growth_over("prev_month_revenue"),
-                "year_growth": growth_over("prev_year_revenue"),
-            }
-        )
+    now = F.col("revenue_cents")
+    month_ago, year_ago = (F.sum(now).over(by_month.rangeBetween(-n, -n)) for n in (1, 12))
+    return product_months(Shop.open(spark, source)).select(
+        "month",
+        "product_name",
+        amount(now).alias("revenue"),
+        amount(month_ago).alias("prev_month_revenue"),
+        amount(year_ago).alias("prev_year_revenue"),
+        share(now - month_ago, month_ago).alias("month_growth"),
+        share(now - year_ago, year_ago).alias("year_growth"),
     )
 
 
 def top_products_per_month(spark: SparkSession, source: Location, top: int = 5) -> DataFrame:
     """The best-selling products of each month, and their share of its revenue."""
-    month = Window.partitionBy("month")
+    month, revenue = Window.partitionBy("month"), F.col("revenue_cents")
     ranked = product_months(Shop.open(spark, source)).select(
         "month",
-        F.row_number().over(month.orderBy(F.desc("revenue"), "product_name")).alias("revenue_rank"),
+        F.row_number().over(month.orderBy(revenue.desc(), "product_name")).alias("revenue_rank"),
         "product_name",
-        "revenue",
+        amount(revenue).alias("revenue"),
         "items_sold",
-        share("revenue", F.sum("revenue").over(month)).alias("revenue_share"),
+        share(revenue, F.sum(revenue).over(month)).alias("revenue_share"),
     )
     return ranked.where(F.col("revenue_rank") <= top)
 
 
+def refunds_per_line(shop: Shop) -> DataFrame:
+    """`refunded_cents` per `order_item_id` with any refund. A row delivered twice counts once."""
+    refunds = shop.table("order_item_refunds").distinct().groupBy("order_item_id")
+    return refunds.agg(F.zeroifnull(F.sum(cents("refund_amount_usd"))).alias("refunded_cents"))
+
+
 def net_revenue_after_refunds(spark: SparkSession, source: Location) -> DataFrame:
     """Monthly revenue per product net of refunds, which count in the month of the sale."""
     shop = Shop.open(spark, source)
-    refunds = (
-        shop.table("order_item_refunds")
-        .distinct()
-        .groupBy("order_item_id")
-        .agg(F.sum("refund_amount_usd").alias("refunded"), F.lit(1).alias("has_refund"))
-    )
     lines = catalog_lines(shop).select("order_item_id", "order_id", "product_name", "price_usd")
     sold = sales(
         dated_headers(shop).select("order_id", "month"),
-        salted_join(lines, refunds, "order_item_id", "left"),
+        salted_join(lines, refunds_per_line(shop), "order_item_id", "left"),
         by=["product_name"],
-        refunded=F.col("refunded"),
-        items_refunded=F.zeroifnull("has_refund"),
+        refunded_cents=F.zeroifnull("refunded_cents"),
+        items_refunded=F.col("refunded_cents").isNotNull().cast("int"),
     )
     return sold.groupBy("month", "product_name").agg(
-        total("revenue").alias("gross_revenue"),
-        total("refunded").alias("refunded"),
-        amount(total("revenue") - total("refunded")).alias("net_revenue"),
+        total("revenue_cents").alias("gross_revenue"),
+        total("refunded_cents").alias("refunded"),
+        total(F.zeroifnull("revenue_cents") - F.col("refunded_cents")).alias("net_revenue"),
         F.sum("items_sold").alias("items_sold"),
         F.sum("items_refunded").alias("items_refunded"),
     )
@@ -124,13 +125,13 @@ def product_launch_ramp(
         .select("product_id", "product_launch_date")
         .where(F.col("product_launch_date").isNotNull())
     )
-    lines = staged(shop, "order_items").join(launches, "product_id")
+    lines = lookup_join(staged(shop, "order_items"), launches, "product_id")
     period = F.floor(F.datediff("order_date", "product_launch_date") / period_days).cast("int") + 1
     sold = (
         sales(dated_headers(shop).select("order_id", "order_date"), lines, by=launches.columns)
         .where(period.between(1, periods))
         .groupBy("product_id", period.alias("period"))
-        .agg(F.sum("items_sold").alias("items_sold"), F.sum("revenue").alias("revenue"))
+        .agg(F.sum("items_sold").alias("items_sold"), F.sum("revenue_cents").alias("revenue_cents"))
     )
     to_date = Window.partitionBy("product_id").orderBy("period")
     return (
@@ -141,7 +142,7 @@ def product_launch_ramp(
             "period",
             "product_launch_date",
             F.zeroifnull("items_sold").alias("items_sold"),
-            amount("revenue").alias("revenue"),
-            amount(F.sum("revenue").over(to_date)).alias("revenue_to_date"),
+            amount("revenue_cents").alias("revenue"),
+            amount(F.sum("revenue_cents").over(to_date)).alias("revenue_to_date"),
         )
     )

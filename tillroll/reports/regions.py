@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import ratio, total
+from tillroll.functions.money import cents, ratio, total
 from tillroll.functions.text import folded
 from tillroll.operators.frames import union_all
 from tillroll.operators.ordered import OrderedGroups
@@ -26,7 +26,7 @@ def sales_by_region(spark: SparkSession, source: Location) -> DataFrame:
         salted_join(sold, regions, "customer_id", "left", hot=hot_keys(headers, "customer_id"))
         .groupBy("year", "country", "state")
         .agg(
-            total("revenue").alias("revenue"),
+            total("revenue_cents").alias("revenue"),
             F.count_distinct("order_id").alias("order_count"),
             F.count_distinct("customer_id").alias("customer_count"),
         )
@@ -62,7 +62,7 @@ def sales_by_region_as_of(spark: SparkSession, source: Location) -> DataFrame:
         key="customer_id",
         order=place,
         collapse=lambda rows: rows.groupBy("customer_id", *place, "region").agg(
-            F.sum("order_total_usd").alias("revenue")
+            F.sum(cents("order_total_usd")).alias("revenue_cents")
         ),
     )
     return (
@@ -70,7 +70,7 @@ def sales_by_region_as_of(spark: SparkSession, source: Location) -> DataFrame:
         .rows()
         .where("is_order")
         .groupBy(F.year("at").alias("year"), "home.country", "home.state")
-        .agg(F.count_distinct("id").alias("order_count"), total("revenue").alias("revenue"))
+        .agg(F.count_distinct("id").alias("order_count"), total("revenue_cents").alias("revenue"))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of
-from tillroll.functions.money import ratio, total
+from tillroll.functions.money import cents, ratio, total
 from tillroll.functions.text import channel_of
 from tillroll.operators.frames import union_all
 from tillroll.operators.ordered import OrderedGroups
@@ -36,16 +36,16 @@ def channel_conversion(spark: SparkSession, source: Location) -> DataFrame:
         .where(F.col("website_session_id").isNotNull())
         .distinct()
         .groupBy("website_session_id")
-        .agg(total("price_usd").alias("revenue"))
+        .agg(F.zeroifnull(F.sum(cents("price_usd"))).alias("revenue_cents"))
     )
     return (
         sessions.join(orders, "website_session_id", "left")
         .groupBy(*group)
         .agg(
             F.count("*").alias("sessions"),
-            F.count("revenue").alias("converted_sessions"),
-            ratio(F.count("revenue"), F.count("*")).alias("conversion_rate"),
-            total("revenue").alias("revenue"),
+            F.count("revenue_cents").alias("converted_sessions"),
+            ratio(F.count("revenue_cents"), F.count("*")).alias("conversion_rate"),
+            total("revenue_cents").alias("revenue"),
         )
     )
 
@@ -69,7 +69,7 @@ def order_attribution(
         .select(
             "user_id",
             F.col("created_at").alias("ordered_at"),
-            "price_usd",
+            cents("price_usd").alias("revenue_cents"),
             F.explode(F.array(F.lit(_LOOK_BACK_OPENS), F.lit(_ORDER))).alias("kind"),
         )
         .withColumn("at", F.when(kind == _ORDER, ordered_at).otherwise(ordered_at - look_back))
@@ -87,7 +87,7 @@ def order_attribution(
         key="user_id",
         order=place,
         collapse=lambda events: events.groupBy("user_id", *place, "ordered_at").agg(
-            F.count("*").alias("orders"), F.sum("price_usd").alias("revenue")
+            F.count("*").alias("orders"), F.sum("revenue_cents").alias("revenue_cents")
         ),
         hot=hot_keys(orders.select("user_id").union(sessions.select("user_id")), "user_id"),
     )
@@ -100,4 +100,4 @@ def order_attribution(
         F.when(kind == _ORDER, "last").otherwise("first").alias("model"),
         month_of(ordered_at).alias("month"),
         F.when(in_time, credited["channel"]).alias("channel"),
-    ).agg(F.sum("orders").alias("order_count"), total("revenue").alias("revenue"))
+    ).agg(F.sum("orders").alias("order_count"), total("revenue_cents").alias("revenue"))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.sources.files import escape_glob
+from tillroll.errors import JobError
+from tillroll.sources.files import Files, child, escape_glob
 
 _FORMAT = {
     "header": True,
@@ -52,3 +53,34 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
         nullValue=uuid4().hex,
     )
     return reader.csv(escape_glob(folder))
+
+
+class Stage:
+    """A folder through which a table is handed over as CSV files.
+
+    Each handover goes to the next numbered subfolder and replaces the one before as soon as its
+    `_SUCCESS` marker is there. A reader thus never meets earlier files or half-written ones.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._files = Files(spark, path)
+        self.path = path
+
+    def put(self, rows: DataFrame) -> int:
+        """Replace the staged files, and return the number of rows written."""
+        number = max(map(int, self._handovers()), default=0) + 1
+        return write_csv(rows, child(self.path, f"{number:06d}"))
+
+    def current_folder(self) -> str:
+        """The folder of the newest complete handover."""
+        for name in reversed(self._handovers()):
+            if self._files.exists(child(self.path, name, "_SUCCESS")):
+                return child(self.path, name)
+        raise JobError(f"no complete handover in {self.path}")
+
+    def read(self, schema: StructType | str) -> DataFrame:
+        return read_csv(self._spark, self.current_folder(), schema)
+
+    def _handovers(self) -> list[str]:
+        return [name for name in self._files.names(self.path) if name.isdigit()]

@@ -101,9 +101,10 @@ class Table:
         ]
         return self._scan(version.schema, parts)
 
-    def create(self, schema: StructType, partition_by: str | None = None) -> Table:
+    def create(self, schema: StructType | str, partition_by: str | None = None) -> Table:
         """Define the table, unless it exists already."""
         if not self.exists():
+            schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             self._publish(_Version(1, schema, partition_by))
         return self
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_of, hour_of, month_of
-from tillroll.functions.money import total
+from tillroll.functions.money import cents, total
 from tillroll.jobs.incremental import IncrementalSummary
 from tillroll.plans.conformed import CONTRACTS, conformed
 from tillroll.shop import Location, Shop
@@ -22,13 +22,12 @@ def stream_monthly_summary(
     """Keep the monthly summary current while order lines arrive. Headers and products are at rest."""
     shop = Shop.open(spark, source)
     layer = job_layer(Store(spark, store), "monthly_summary")
+    summary = IncrementalSummary(layer, conformed(shop, "orders"), conformed(shop, "products"))
 
-    def lines(rows: DataFrame) -> DataFrame:
-        return CONTRACTS["order_items"].apply("order_items", rows)
+    def apply(number: int, batch: Batch) -> None:
+        summary.apply(number, CONTRACTS["order_items"].apply("order_items", batch["order_items"]))
 
-    summary = IncrementalSummary(layer, conformed(shop, "orders"), conformed(shop, "products"))
-    summary.create(lines(no_rows(shop, "order_items")))
-    follow(shop, ["order_items"], layer, lambda n, batch: summary.apply(n, lines(batch["order_items"])), pace)
+    follow(shop, ["order_items"], layer, apply, pace)
     return summary.read().drop("last_batch")
 
 
@@ -41,7 +40,7 @@ def hourly_sales(orders: DataFrame) -> DataFrame:
             (F.col("hour_start") + timedelta(hours=1)).alias("hour_end"),
             F.count("*").alias("header_rows"),
             F.count_distinct("order_id").alias("order_count"),
-            total("price_usd").alias("revenue"),
+            total(cents("price_usd")).alias("revenue"),
         )
     )
 
