@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.errors import CountMismatch, Refused
 from tillroll.functions.dates import read_date
-from tillroll.jobs.tasks import for_each_table
+from tillroll.concurrency import side_by_side
 from tillroll.operators.checks import Constraints
 from tillroll.shop import SCHEMAS, Location, Shop
 from tillroll.sources.base import Load
@@ -43,7 +43,7 @@ def load_with_dates(rows: DataFrame, column: str, table: Table, quarantine: Tabl
         "rejected": lambda: quarantine.replace(rows.where(unreadable)).rows_landed,
         "sent": rows.count,
     }
-    count = for_each_table(rows.sparkSession, writes, lambda name: writes[name]())
+    count = side_by_side(rows.sparkSession, writes, lambda name: writes[name]())
     if count["landed"] + count["rejected"] != count["sent"]:
         raise CountMismatch(table.name, count["sent"], count["landed"] + count["rejected"])
     if count["rejected"]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import cents, total
 from tillroll.jobs.replication import MIRROR, WAREHOUSE, mirror, replicate
-from tillroll.jobs.tasks import for_each_table
+from tillroll.concurrency import side_by_side
 from tillroll.operators.checks import repeated_keys, rows_with_nulls
 from tillroll.operators.frames import small_frame
 from tillroll.operators.skew import lookup_join, salted_join
@@ -46,10 +46,10 @@ def build_marts(shop: Shop, target: Target) -> DataFrame:
     the tables in place: marts with a few doubled lines serve better than none.
     """
     spark = shop.spark
-    views = for_each_table(spark, STAGING_MODELS, lambda name: staging_view(shop, name).count())
-    loads = for_each_table(spark, MART_MODELS, lambda name: target.load(name, MART_MODELS[name](shop)))
+    views = side_by_side(spark, STAGING_MODELS, lambda name: staging_view(shop, name).count())
+    loads = side_by_side(spark, MART_MODELS, lambda name: target.load(name, MART_MODELS[name](shop)))
     fact = target.read(FACT)
-    failures = for_each_table(spark, FACT_TESTS, lambda name: FACT_TESTS[name](fact).count())
+    failures = side_by_side(spark, FACT_TESTS, lambda name: FACT_TESTS[name](fact).count())
     for name, count in failures.items():
         if count:
             log.warning("%s: test %s has %d failures", FACT, name, count)

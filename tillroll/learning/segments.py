@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.defaults import SCORING_DATE
 from tillroll.reports.customers import recency_frequency_spending
 from tillroll.shop import Location, Shop
@@ -17,6 +18,8 @@ from tillroll.sources.scratch import materialize
 _MEASURES = ("recency_days", "order_count", "revenue")
 # Customers are pooled into cells of this width, in standard deviations, before the fit.
 _CELL_WIDTH = 0.05
+# K-means can settle on a poor split, so the best of several starts is taken.
+_STARTS = 4
 
 
 def customer_segments(
@@ -29,22 +32,33 @@ def customer_segments(
     and then every customer goes to the nearest centre. Segment 0 has the lowest spending.
     """
     buyers = materialize(recency_frequency_spending(Shop.open(spark, source), as_of))
-    point = _standardized(buyers, [F.log1p(F.greatest(F.col(m).cast("double"), F.lit(0.0))) for m in _MEASURES])
+    logarithms = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
+    point = _standardized(buyers, logarithms)
     if point is None:
         return buyers.withColumn("segment", F.lit(0))
 
-    cells = buyers.groupBy(*(F.floor(axis / _CELL_WIDTH) for axis in point)).agg(
-        F.array(*map(F.avg, point)).alias("centre"), F.count("*").alias("weight")
+    def distance_to(centre: list[float]) -> Column:
+        return sum((axis - at) * (axis - at) for axis, at in zip(point, centre))
+
+    centres = sorted(_centres(buyers, point, segments, seed), key=lambda centre: centre[::-1])
+    choices = [F.struct(distance_to(c), F.lit(n).alias("segment")) for n, c in enumerate(centres)]
+    return buyers.withColumn("segment", F.array_min(F.array(*choices))["segment"])
+
+
+def _centres(rows: DataFrame, point: list[Column], count: int, seed: int) -> list[list[float]]:
+    cells = rows.groupBy(*(F.floor(axis / _CELL_WIDTH) for axis in point)).agg(
+        array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("weight")
     )
-    means = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=5e-3)
-    model = means.fit(materialize(cells.select("centre", "weight")).withColumn("features", array_to_vector("centre")))
-
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[::-1])
-    distances = [
-        F.struct(sum((axis - at) * (axis - at) for axis, at in zip(point, centre)), F.lit(number).alias("segment"))
-        for number, centre in enumerate(centres)
-    ]
-    return buyers.withColumn("segment", F.array_min(F.array(*distances))["segment"])
+    cells = materialize(cells.select("features", "weight"))
+
+    def fit(start: int) -> KMeansModel:
+        # The default solver fails where there are fewer distinct points than centres.
+        means = KMeans(k=count, seed=start, weightCol="weight", maxIter=100, tol=5e-3, solver="row")
+        return means.fit(cells)
+
+    models = side_by_side(rows.sparkSession, range(seed, seed + _STARTS), fit).values()
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def _standardized(rows: DataFrame, axes: list[Column]) -> list[Column] | None:

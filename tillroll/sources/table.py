@@ -26,7 +26,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.errors import MissingTable, SchemaDrift, WriteFailed
+from tillroll.errors import MissingTable, SchemaDrift, TableError, WriteFailed
 from tillroll.functions.keys import named
 from tillroll.operators.frames import small_frame
 from tillroll.sources.base import Load
@@ -215,7 +215,10 @@ class Table:
 
     def _publish(self, version: _Version) -> None:
         listed = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
-        self._files.write_new_text(self._versions, f"{version.number:010d}.json", listed)
+        try:
+            self._files.write_new_text(self._versions, f"{version.number:010d}.json", listed)
+        except FileExistsError as error:
+            raise TableError(self.name, "another writer has changed the table meanwhile") from error
 
 
 def _as_text(partitions: Iterable[object]) -> set[str | None]:

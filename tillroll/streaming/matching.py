@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.jobs.tasks import for_each_table
+from tillroll.concurrency import side_by_side
 from tillroll.operators.frames import union_all
 from tillroll.operators.skew import many_to_many_join, salted_join
 from tillroll.plans.marts import fact_columns, fact_headers
@@ -50,7 +50,7 @@ def stream_fact_order_items(
     fact = layer.table("fct_order_items").create(definition, "state")
 
     def apply(number: int, batch: Batch) -> None:
-        for_each_table(spark, seen, lambda name: seen[name].add(number, prepare[name](batch[name])))
+        side_by_side(spark, seen, lambda name: seen[name].add(number, prepare[name](batch[name])))
         new_headers = headers.new(number)
         changes = [fact_rows(many_to_many_join(lines.new(number), headers.near(lines, number), "order_id", "left"))]
         if number > 0:
@@ -103,7 +103,7 @@ def stream_refund_matching(
 
     def apply(number: int, batch: Batch) -> None:
         matchable = {name: batch[name].dropna(subset=["order_item_id", "created_at"]) for name in seen}
-        for_each_table(spark, seen, lambda name: seen[name].add_unseen(number, matchable[name]))
+        side_by_side(spark, seen, lambda name: seen[name].add_unseen(number, matchable[name]))
         found = [refund_pairs(lines.new(number), refunds.near(lines, number), return_period)]
         if number > 0:
             earlier_lines = lines.near(refunds, number, earlier_only=True)
