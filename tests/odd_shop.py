@@ -33,7 +33,16 @@ OFFSETS = [
     for beyond in (timedelta(0), timedelta(microseconds=1))
 ]
 PRICES = [Decimal(text) for text in ("0.00", "0.10", "-5.25", "19.99", "40.00", "9999999999.99")]
-PRODUCT_NAMES = ["Velmorik Oak Tray", "Velmorik Oak Tray", "velmorik oak tray", "Tray ", "Tray", "Ｚ", "🧺", None]
+PRODUCT_NAMES = [
+    "Velmorik Oak Tray",
+    "Velmorik Oak Tray",
+    "velmorik oak tray",
+    "Tray ",
+    "Tray",
+    "Ｚ",
+    "🧺",
+    None,
+]
 TEXTS = ["", " ", "North", " north ", "Süd", 'a,"b"\\', "two\nlines", "cr\r\nlf", "007", "#", "\\N"]
 FIRST_NAMES = ["Ana", " ANA", "Anna", "Ane", "Äna", "A🙂a", "Aa", "naA", ""]
 DATE_TEXTS = [
@@ -51,7 +60,17 @@ DATE_TEXTS = [
     "2024",
     "",
 ]
-URLS = ["/catalog", "/Catalog?a=?", "/cart", "/CART", "/shipping", "/billing", "/thank-you", "/home", "?x"]
+URLS = [
+    "/catalog",
+    "/Catalog?a=?",
+    "/cart",
+    "/CART",
+    "/shipping",
+    "/billing",
+    "/thank-you",
+    "/home",
+    "?x",
+]
 CHECKOUT = ["/catalog", "/cart", "/shipping", "/billing", "/thank-you"]
 
 
@@ -90,7 +109,12 @@ def odd_shop(seed: int) -> dict[str, list[dict]]:
         user = draw.choice([1, 1, 1, *users])
         state = draw.choice([{"user_id": user}, accounts[user], accounts[user], account(user)])
         closed = draw.choice([1, 2]) if len(state) == 1 else 0
-        return {"update_id": number, "updated_at": draw.choice(times[32:56]), "is_deleted": closed, **state}
+        return {
+            "update_id": number,
+            "updated_at": draw.choice(times[32:56]),
+            "is_deleted": closed,
+            **state,
+        }
 
     def view(session: int | None, at: datetime | None, url: str | None) -> dict:
         return {
@@ -111,13 +135,22 @@ def odd_shop(seed: int) -> dict[str, list[dict]]:
         for order, day in [(1, 1), (2, 31), (3, 31)]
     ]
     newcomers = [
-        {"website_session_id": session, "created_at": maybe(times[56:]), "device_type": maybe(["tv"])}
+        {
+            "website_session_id": session,
+            "created_at": maybe(times[56:]),
+            "device_type": maybe(["tv"]),
+        }
         for session in range(200, 210)
     ]
     updates = [change(number) for number in draw.sample(range(1000), 70)]
     return {
         "products": [
-            {"product_id": p, "created_at": maybe(times), "product_name": name, "description": maybe(TEXTS)}
+            {
+                "product_id": p,
+                "created_at": maybe(times),
+                "product_name": name,
+                "description": maybe(TEXTS),
+            }
             for p, name in zip(draw.sample(products, len(PRODUCT_NAMES)), PRODUCT_NAMES)
         ],
         "shop_users": [row for user, row in accounts.items() if user not in (2, 3)],

@@ -26,7 +26,9 @@ DEFINITIONS = {
     if not path.name.endswith(".spark.sql")
 }
 
-ID, INT, TEXT, TIME, MONEY = pa.int64(), pa.int32(), pa.string(), pa.timestamp("us"), pa.decimal128(12, 2)
+ID, INT, TEXT, TIME, MONEY = pa.int64(), pa.int32(), pa.string(), pa.timestamp("us"), pa.decimal128(
+    12, 2
+)
 ACCOUNT_TEXTS = (
     "first_name",
     "last_name",
@@ -116,7 +118,9 @@ def arrow_table(name: str, rows: Rows) -> pa.Table:
         return readers[kind](given) if kind in readers and isinstance(given, str) else given
 
     columns = COLUMNS[name].items()
-    return pa.table({c: pa.array([value(row.get(c), kind) for row in rows], kind) for c, kind in columns})
+    return pa.table(
+        {c: pa.array([value(row.get(c), kind) for row in rows], kind) for c, kind in columns}
+    )
 
 
 def write_shop(folder: Path, **tables: Rows) -> Path:
@@ -151,7 +155,9 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         return tuple((v is None, 0 if v is None or isinstance(v, float) else v) for v in row)
 
     def close(a: object, b: object) -> bool:
-        return a == b or (isinstance(a, float) and b is not None and math.isclose(a, b, abs_tol=1e-9))
+        return a == b or (
+            isinstance(a, float) and b is not None and math.isclose(a, b, abs_tol=1e-9)
+        )
 
     actual, expected = (sorted(map(tuple, rows), key=order) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):

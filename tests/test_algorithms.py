@@ -20,16 +20,24 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, hot_from_three_rows
     chain, star, loop = nodes[:100], nodes[100:137], nodes[137:]
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairwise(loop + loop), (7, 7)]
     found = defaultdict(set)
-    for node, component in connected_components(spark.createDataFrame(edges, "a long, b long"), few_edges).collect():
+    for node, component in connected_components(
+        spark.createDataFrame(edges, "a long, b long"), few_edges
+    ).collect():
         found[component].add(node)
     assert sorted(found.values(), key=len) == [set(loop), set(star), set(chain)]
 
 
 def test_itemsets_with_baskets_that_hold_everything(spark):
     draw = random.Random(1)
-    baskets = [draw.sample(range(12), draw.randint(1, 5)) for _ in range(80)] + [list(range(40))] * 3
-    counts = Counter(s for basket in baskets for size in (1, 2, 3) for s in combinations(sorted(basket), size))
-    members = spark.createDataFrame([(n, i) for n, b in enumerate(baskets) for i in b], "basket long, item long")
+    baskets = [
+        draw.sample(range(12), draw.randint(1, 5)) for _ in range(80)
+    ] + [list(range(40))] * 3
+    counts = Counter(
+        s for basket in baskets for size in (1, 2, 3) for s in combinations(sorted(basket), size)
+    )
+    members = spark.createDataFrame(
+        [(n, i) for n, b in enumerate(baskets) for i in b], "basket long, item long"
+    )
     found = {tuple(items): count for items, count in frequent_itemsets(members, 4, 3).collect()}
     assert found == {items: count for items, count in counts.items() if count >= 4}
 
@@ -59,7 +67,9 @@ def test_goal_probabilities_directly_and_by_steps(spark, most_states_to_solve):
         ("help", None): 5,
         ("goal", None): 999,
     }
-    rows = spark.createDataFrame([(*move, n) for move, n in moves.items()], "state string, next_state string, count long")
+    rows = spark.createDataFrame(
+        [(*move, n) for move, n in moves.items()], "state string, next_state string, count long"
+    )
     found = goal_probabilities(rows, "goal", most_states_to_solve).collect()
     assert_same_rows(found, walk(moves, "goal"))
     assert {row.state: row.probability for row in found}["help"] == 0
@@ -70,7 +80,9 @@ def test_page_purchase_probability(spark, odd, request, hot):
     if hot:
         request.getfixturevalue("hot_from_three_rows")
     sessions = defaultdict(list)
-    for number, at, session, url in {tuple(row.values()) for row in odd_shop(seed=1)["website_pageviews"]}:
+    for number, at, session, url in {
+        tuple(row.values()) for row in odd_shop(seed=1)["website_pageviews"]
+    }:
         if None not in (at, session, url):
             sessions[session].append((at, number, url.partition("?")[0].lower()))
     moves = Counter()

@@ -5,12 +5,17 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from tests.support import query_with_duckdb
-from tillroll.reports.estimates import approx_hot_keys, approx_order_counts, approx_order_value_quantiles
+from tillroll.reports.estimates import (
+    approx_hot_keys,
+    approx_order_counts,
+    approx_order_value_quantiles,
+)
 
 EXACT_COUNTS = """
     SELECT
         grain,
-        CASE grain WHEN 'all' THEN DATE '1900-01-01' WHEN 'year' THEN date_trunc('year', o.created_at)
+        CASE grain WHEN 'all' THEN DATE '1900-01-01'
+            WHEN 'year' THEN date_trunc('year', o.created_at)
             ELSE date_trunc('month', o.created_at) END::DATE,
         product_name, count(*), count(DISTINCT order_id), count(DISTINCT user_id)
     FROM order_items JOIN shop_orders o USING (order_id) JOIN products USING (product_id),
@@ -39,7 +44,9 @@ def test_quantiles_are_real_values_of_about_the_right_rank(spark, folder):
         FROM shop_orders WHERE created_at IS NOT NULL AND price_usd IS NOT NULL GROUP BY 1"""
     totals = dict(query_with_duckdb(folder, sql)[1])
     rows = approx_order_value_quantiles(spark, folder).collect()
-    assert {row.month: row.header_rows for row in rows} == {month: len(v) for month, v in totals.items()}
+    assert {row.month: row.header_rows for row in rows} == {
+        month: len(v) for month, v in totals.items()
+    }
     for month, count, *estimates in rows:
         for quantile, value in zip((0.5, 0.9, 0.99), estimates):
             assert value in totals[month]
@@ -49,7 +56,11 @@ def test_quantiles_are_real_values_of_about_the_right_rank(spark, folder):
 
 def test_hot_keys(spark, folder):
     found = approx_hot_keys(spark, folder).collect()
-    watched = [("website_pageviews", "website_session_id"), ("shop_orders", "user_id"), ("order_items", "product_id")]
+    watched = [
+        ("website_pageviews", "website_session_id"),
+        ("shop_orders", "user_id"),
+        ("order_items", "product_id"),
+    ]
     for table, column in watched:
         sql = f"SELECT {column}, count(*) FROM {table} WHERE {column} IS NOT NULL GROUP BY 1"
         exact = dict(query_with_duckdb(folder, sql)[1])

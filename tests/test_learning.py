@@ -38,7 +38,8 @@ OUTCOMES = {
 PURCHASES = """
     SELECT user_id, product_id, min(o.created_at) < '2024-07-01'
     FROM order_items JOIN shop_orders o USING (order_id)
-    WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND o.created_at IS NOT NULL GROUP BY 1, 2"""
+    WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND o.created_at IS NOT NULL
+    GROUP BY 1, 2"""
 MONTHLY_REVENUE = """
     SELECT product_name, date_trunc('month', o.created_at)::DATE, coalesce(sum(i.price_usd), 0)
     FROM order_items i JOIN shop_orders o USING (order_id) JOIN products USING (product_id)
@@ -47,7 +48,9 @@ MONTHLY_REVENUE = """
 
 def checked_scores(spark, folder, predict):
     result = predict(spark, folder)
-    assert_same_rows(result.drop("score").collect(), query_with_duckdb(folder, OUTCOMES[predict])[1])
+    assert_same_rows(
+        result.drop("score").collect(), query_with_duckdb(folder, OUTCOMES[predict])[1]
+    )
     scores, outcomes = np.array(result.select("score", result.columns[-1]).collect()).T
     assert ((scores >= 0) & (scores <= 1)).all()
     return scores, outcomes
@@ -55,7 +58,11 @@ def checked_scores(spark, folder, predict):
 
 @pytest.mark.parametrize(
     ("predict", "least_area"),
-    [(predict_repeat_purchase, 0.8), (predict_session_conversion, 0.67), (predict_refund_risk, 0.7)],
+    [
+        (predict_repeat_purchase, 0.8),
+        (predict_session_conversion, 0.67),
+        (predict_refund_risk, 0.7),
+    ],
 )
 def test_scores_rank_and_are_calibrated(spark, generated_large, predict, least_area):
     scores, outcomes = checked_scores(spark, generated_large, predict)
@@ -79,19 +86,28 @@ def test_odd_rows_get_scores(spark, odd, predict):
 )
 def test_later_rows_play_no_part(spark, generated, predict, table, outcome):
     folder = ParquetFolder(spark, str(generated))
-    past = {name: folder.read(name) for name in ("shop_orders", "order_items", "products", "order_item_refunds")}
+    past = {
+        name: folder.read(name)
+        for name in ("shop_orders", "order_items", "products", "order_item_refunds")
+    }
     past[table] = past[table].where(F.col("created_at") < clock_time(TRAINING_END))
-    assert_same_rows(*(predict(spark, source).drop(outcome).collect() for source in (past, generated)))
+    assert_same_rows(
+        *(predict(spark, source).drop(outcome).collect() for source in (past, generated))
+    )
 
 
 def test_forecast_beats_repeating_the_last_month(spark, generated_large):
-    revenue = defaultdict(int, {row[:2]: row[2] for row in query_with_duckdb(generated_large, MONTHLY_REVENUE)[1]})
+    revenue = defaultdict(
+        int, {row[:2]: row[2] for row in query_with_duckdb(generated_large, MONTHLY_REVENUE)[1]}
+    )
     known = {name for name, month in revenue if month < TRAINING_END}
     rows = forecast_product_revenue(spark, generated_large).collect()
     assert Counter(row.product_name for row in rows) == dict.fromkeys(known, 6)
     assert all(row.actual_revenue == revenue[row[:2]] and row.forecast_revenue >= 0 for row in rows)
     error = sum(abs(row.forecast_revenue - float(row.actual_revenue)) for row in rows)
-    baseline = sum(abs(revenue[row.product_name, date(2024, 6, 1)] - row.actual_revenue) for row in rows)
+    baseline = sum(
+        abs(revenue[row.product_name, date(2024, 6, 1)] - row.actual_revenue) for row in rows
+    )
     assert error <= 0.7 * float(baseline)
 
 
@@ -126,7 +142,9 @@ def test_recommendations_are_new_complete_and_better_than_popularity(spark, requ
     hits = baseline = 0
     for customer, bought in earlier.items():
         unbought = [product for product in popular if product not in bought]
-        assert len(set(lists[customer]) & set(unbought)) == len(lists[customer]) == min(5, len(unbought))
+        assert len(
+            set(lists[customer]) & set(unbought)
+        ) == len(lists[customer]) == min(5, len(unbought))
         hits += bool(later[customer] & set(lists[customer]))
         baseline += bool(later[customer] & set(unbought[:5]))
     assert data == "odd" or hits >= 1.4 * baseline
@@ -136,13 +154,17 @@ def test_recommendations_are_new_complete_and_better_than_popularity(spark, requ
 def test_too_large_a_catalog_falls_back_on_popularity(spark, odd):
     earlier, _, popular = purchases(odd)
     lists = recommended(spark, odd, most_modelled_products=1)
-    assert all(lists[c] == [p for p in popular if p not in bought][:5] for c, bought in earlier.items())
+    assert all(
+        lists[c] == [p for p in popular if p not in bought][:5] for c, bought in earlier.items()
+    )
 
 
 @pytest.mark.parametrize("data", ["generated", "generated_large"])
 def test_segments_are_compact(spark, request, data):
     table = customer_segments(spark, request.getfixturevalue(data)).toPandas()
-    points = np.log1p(table[["recency_days", "order_count", "revenue"]].astype(float).clip(lower=0).to_numpy())
+    points = np.log1p(
+        table[["recency_days", "order_count", "revenue"]].astype(float).clip(lower=0).to_numpy()
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segments = table["segment"].to_numpy()
     assert set(segments) == set(range(5))
@@ -164,8 +186,12 @@ def test_anomalies_are_found_and_seasons_and_weekends_are_not(spark, shop_with):
     draw, orders, lines = np.random.default_rng(0), [(-1, datetime(2020, 5, 5))], [(-1, 1)]
     for number in range(730):
         day = date(2023, 1, 1) + timedelta(days=number)
-        usual = 40 * (0.5 if day.weekday() >= 5 else 1) * (2 if day.month == 12 else 1) * 1.2 ** (number / 365)
-        orders += [(number, datetime(day.year, day.month, day.day))] * {missed: 0, doubled: 2}.get(day, 1)
+        usual = 40 * (
+            0.5 if day.weekday() >= 5 else 1
+        ) * (2 if day.month == 12 else 1) * 1.2 ** (number / 365)
+        orders += [
+            (number, datetime(day.year, day.month, day.day)),
+        ] * {missed: 0, doubled: 2}.get(day, 1)
         for product, part in [(1, 3.0), (2, 1.0), (3, 0.1 * (8 if day == promoted else 1))]:
             lines += [(number, product)] * draw.poisson(usual * part)
     folder = shop_with(
@@ -174,8 +200,13 @@ def test_anomalies_are_found_and_seasons_and_weekends_are_not(spark, shop_with):
         products=records("product_id product_name", (1, "Alpha"), (2, "Beta"), (3, "Gamma")),
     )
     flags = detect_sales_anomalies(spark, folder).collect()
-    assert {(f.sales_date, f.finding) for f in flags if f.scope == "shop"} == {(missed, "no_sales"), (doubled, "surge")}
-    assert {(f.sales_date, f.product_name) for f in flags if not f.shop_wide} == {(promoted, "Gamma")}
+    assert {(f.sales_date, f.finding) for f in flags if f.scope == "shop"} == {
+        (missed, "no_sales"),
+        (doubled, "surge"),
+    }
+    assert {
+        (f.sales_date, f.product_name) for f in flags if not f.shop_wide
+    } == {(promoted, "Gamma")}
 
 
 def test_anomalies_of_odd_rows_have_finite_scores(spark, odd):

@@ -16,11 +16,30 @@ from tillroll.shop import Shop
 from tillroll.sources.delimited import Stage, read_csv
 
 # Made-up text that is known to trip CSV readers.
-HARD_TEXTS = [None, "", " ", '"', '""', '",', "\\", '\\"', "\n", "\r", "a\r\nb", "#", "\0", "﻿x", "null", "😀"]
+HARD_TEXTS = [
+    None,
+    "",
+    " ",
+    '"',
+    '""',
+    '",',
+    "\\",
+    '\\"',
+    "\n",
+    "\r",
+    "a\r\nb",
+    "#",
+    "\0",
+    "﻿x",
+    "null",
+    "😀",
+]
 
 
 def test_text_survives_csv_for_spark_and_for_other_readers(spark, tmp_path):
-    rows = spark.createDataFrame([(t, n, t) for n, t in enumerate(HARD_TEXTS)], "a string, n int, b string")
+    rows = spark.createDataFrame(
+        [(t, n, t) for n, t in enumerate(HARD_TEXTS)], "a string, n int, b string"
+    )
     stage = Stage(spark, str(tmp_path))
     stage.put(rows.coalesce(1))
     assert bag(stage.read(rows.schema)) == bag(rows)
@@ -50,9 +69,18 @@ def test_malformed_file_fails_the_load(spark, store, tmp_path, text):
 
 
 def test_unreadable_dates_are_quarantined_unchanged_and_reported(spark, shop_with, store, caplog):
-    orders = records("order_id order_date", (1, "2024-01-05 10:00:00"), (2, None), (3, " 2024-01-05"), (4, ""))
-    [report] = loads.typed_load_reconcile(spark, shop_with(wholesale_orders=orders), store.path).collect()
-    assert (report.rows_sent, report.rows_landed, report.rows_rejected, report.verified) == (4, 2, 2, False)
+    orders = records(
+        "order_id order_date", (1, "2024-01-05 10:00:00"), (2, None), (3, " 2024-01-05"), (4, "")
+    )
+    [report] = loads.typed_load_reconcile(
+        spark, shop_with(wholesale_orders=orders), store.path
+    ).collect()
+    assert (
+        report.rows_sent,
+        report.rows_landed,
+        report.rows_rejected,
+        report.verified,
+    ) == (4, 2, 2, False)
     rejected = store.layer(loads.QUARANTINE).read("wholesale_orders")
     assert sorted(row.order_date for row in rejected.collect()) == ["", " 2024-01-05"]
     assert "wholesale_orders: 4 rows were sent but 2 landed" in caplog.text
@@ -99,7 +127,9 @@ def test_sample_has_whole_customers_in_the_source_shape(spark, store, request, d
         own = [order.order_id for order in orders if order.user_id == customer]
         assert (order_rows, line_rows) == (len(own), sum(line.order_id in own for line in lines))
     sample = store.layer("sample")
-    assert all(sample.read(name).dtypes == shop.source.read(name).dtypes for name in sample.tables())
+    assert all(
+        sample.read(name).dtypes == shop.source.read(name).dtypes for name in sample.tables()
+    )
 
 
 def test_sample_does_not_depend_on_row_order(spark, generated):
@@ -108,4 +138,6 @@ def test_sample_does_not_depend_on_row_order(spark, generated):
         shop.physical_name(name): shop.raw(name).repartition(3, F.hash("created_at"))
         for name in ("customers", "orders", "order_items")
     }
-    assert bag(customer_sample_extract(spark, shuffled)) == bag(customer_sample_extract(spark, shop))
+    assert bag(customer_sample_extract(spark, shuffled)) == bag(
+        customer_sample_extract(spark, shop)
+    )

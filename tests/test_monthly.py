@@ -26,7 +26,9 @@ SHOP = {
         (3, 8, "2024-02-29 12:00:00"),
         (4, 9, "2024-03-05 08:00:00"),
     ),
-    "products": records("product_id product_name", (1, "Alpha"), (2, "Alpha"), (3, "Beta"), (4, "Unsold")),
+    "products": records(
+        "product_id product_name", (1, "Alpha"), (2, "Alpha"), (3, "Beta"), (4, "Unsold")
+    ),
     "order_items": records(
         "order_id product_id price_usd",
         (1, 1, "10.00"),
@@ -60,7 +62,9 @@ def test_summary_merges_equal_names_and_drops_orphans(spark, shop):
 
 
 def test_summary_comes_in_order(spark, generated):
-    keys = [(row.month, row.product_name) for row in monthly_sales_summary(spark, generated).collect()]
+    keys = [
+        (row.month, row.product_name) for row in monthly_sales_summary(spark, generated).collect()
+    ]
     assert keys == sorted(keys)
 
 
@@ -72,9 +76,12 @@ def test_repeated_header_multiplies_revenue_but_not_orders(spark, shop_with):
 
 @pytest.mark.parametrize("date_type", ["string", "date", "timestamp_ntz"])
 def test_summary_takes_quantities_float_prices_and_any_date_type(spark, date_type):
-    orders = spark.createDataFrame([(1, "2024-01-15"), (2, "2024-01-20")], "order_id int, order_date string")
+    orders = spark.createDataFrame(
+        [(1, "2024-01-15"), (2, "2024-01-20")], "order_id int, order_date string"
+    )
     lines = spark.createDataFrame(
-        [(1, 1, 2, 19.99), (2, 1, 3, 0.07)], "order_id long, product_id long, quantity int, price_usd double"
+        [(1, 1, 2, 19.99), (2, 1, 3, 0.07)],
+        "order_id long, product_id long, quantity int, price_usd double",
     )
     products = spark.createDataFrame([(1, "Alpha")], "product_id long, product_name string")
     orders = orders.withColumn("order_date", F.col("order_date").cast(date_type))
@@ -83,7 +90,9 @@ def test_summary_takes_quantities_float_prices_and_any_date_type(spark, date_typ
 
 
 def test_contract_renames_in_place_and_only_defaults_absent_columns(spark):
-    orders = spark.createDataFrame([(1, "x", 7, "kept")], ["order_id", "created_at", "user_id", "extra"])
+    orders = spark.createDataFrame(
+        [(1, "x", 7, "kept")], ["order_id", "created_at", "user_id", "extra"]
+    )
     assert CONTRACTS["orders"].apply("orders", orders).first().asDict() == {
         "order_id": 1,
         "order_date": "x",
@@ -96,7 +105,9 @@ def test_contract_renames_in_place_and_only_defaults_absent_columns(spark):
 
 
 def test_contract_rejects_a_rename_onto_an_existing_column(spark):
-    orders = spark.createDataFrame([(1, "x", 7, 8)], ["order_id", "created_at", "user_id", "customer_id"])
+    orders = spark.createDataFrame(
+        [(1, "x", 7, 8)], ["order_id", "created_at", "user_id", "customer_id"]
+    )
     with pytest.raises(SchemaDrift, match="ambiguous columns: customer_id"):
         CONTRACTS["orders"].apply("orders", orders)
 
@@ -115,14 +126,20 @@ def test_drift_report_tells_how_each_column_is_met(spark, shop):
 def test_preview_gives_one_conformed_line(spark, shop):
     [row] = preview_rows(spark, shop).collect()
     assert row.quantity == 1
-    assert (row.order_id, row.product_id) in {(r["order_id"], r["product_id"]) for r in SHOP["order_items"]}
+    assert (row.order_id, row.product_id) in {
+        (r["order_id"], r["product_id"]) for r in SHOP["order_items"]
+    }
 
 
 @pytest.mark.parametrize(
     ("spoil", "error", "message"),
     [
         (lambda rows: rows.limit(0), EmptySource, "products"),
-        (lambda rows: rows.drop("product_name"), SchemaDrift, "products: missing columns: product_name"),
+        (
+            lambda rows: rows.drop("product_name"),
+            SchemaDrift,
+            "products: missing columns: product_name",
+        ),
     ],
 )
 def test_ingest_checks_all_tables_before_it_replaces_any(spark, shop, store, spoil, error, message):
@@ -138,7 +155,11 @@ def test_rerun_changes_only_the_load_time_and_set_up_harms_nothing(shop, store):
     for loaded_at in (FIRST_RUN, SECOND_RUN):
         monthly.run_monthly(shop, store, loaded_at)
         monthly.set_up(store)
-        rows = stored_summary(store).read().withColumn("avg_order_value", F.col("avg_order_value").cast("double"))
+        rows = (
+            stored_summary(store)
+            .read()
+            .withColumn("avg_order_value", F.col("avg_order_value").cast("double"))
+        )
         assert sorted(map(tuple, rows.collect())) == [(*row, loaded_at) for row in SUMMARY]
     assert store.layer(monthly.RAW).read("order_items").count() == len(SHOP["order_items"])
 
@@ -149,7 +170,9 @@ def test_bad_refreshes_keep_the_last_good_summary(spark, shop, store):
     before = bag(table.read())
     spoiled = {
         "empty": good.limit(0),
-        "null_value": good.withColumn("total_revenue", F.when(F.col("month") > JANUARY, F.col("total_revenue"))),
+        "null_value": good.withColumn(
+            "total_revenue", F.when(F.col("month") > JANUARY, F.col("total_revenue"))
+        ),
         "repeated_key": good.union(good),
     }
     for reason, summary in spoiled.items():
@@ -166,8 +189,13 @@ def test_bad_refreshes_keep_the_last_good_summary(spark, shop, store):
 
 def test_sql_comes_from_a_file_and_leaves_the_session_alone(spark, shop, tmp_path):
     query = tmp_path / "long_names.sql"
-    query.write_text("WITH p AS (SELECT * FROM products)\nSELECT product_name FROM p WHERE product_name RLIKE '.{6}';\n")
-    assert sql_transform(spark, shop, sql_file=str(query), tables=["products"]).collect() == [("Unsold",)]
+    query.write_text(
+        "WITH p AS (SELECT * FROM products)\n"
+        "SELECT product_name FROM p WHERE product_name RLIKE '.{6}';\n"
+    )
+    assert sql_transform(
+        spark, shop, sql_file=str(query), tables=["products"]
+    ).collect() == [("Unsold",)]
     assert not spark.catalog.tableExists("products")
 
 

@@ -24,7 +24,9 @@ def plan_of(spark, odd, capsys):
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_have_no_cross_join_and_no_python(plan_of, name):
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", plan_of(name))
+    assert not re.search(
+        "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", plan_of(name)
+    )
 
 
 def test_summary_reads_only_the_columns_that_it_needs(plan_of):
@@ -37,5 +39,6 @@ def test_summary_reads_only_the_columns_that_it_needs(plan_of):
 
 def test_lookup_pushes_month_and_product_into_the_scans(plan_of):
     pushed = " ".join(re.findall(r"PushedFilters: (.*)", plan_of("summary_lookup")))
-    assert "GreaterThanOrEqual(created_at,2024-12-01" in pushed and "LessThan(created_at,2025-01-01" in pushed
+    assert "GreaterThanOrEqual(created_at,2024-12-01" in pushed
+    assert "LessThan(created_at,2025-01-01" in pushed
     assert "EqualTo(product_name,Velmorik Oak Tray)" in pushed

@@ -35,7 +35,9 @@ def test_mirror_copies_what_it_finds_and_leaves_other_tables(spark, store, table
         assert target.read(name).dtypes == rows.dtypes and bag(target.read(name)) == bag(rows)
 
 
-@pytest.mark.parametrize("job", [mirror, replicate, lambda spark, source, _: inventory(spark, source)])
+@pytest.mark.parametrize(
+    "job", [mirror, replicate, lambda spark, source, _: inventory(spark, source)]
+)
 def test_source_without_tables_is_an_error(spark, store, tmp_path, job):
     with pytest.raises(NoTables):
         job(spark, ParquetFolder(spark, str(tmp_path)), store.layer("raw"))
@@ -52,12 +54,23 @@ def test_replica_has_upper_case_names_and_unchanged_values(spark, store, tables)
 def test_comparison_finds_damage_behind_equal_counts(spark):
     source = spark.createDataFrame([(1, None), (1, None), (2, "b")], "id int, text string")
     replica = spark.createDataFrame([(1, None), (2, "b"), (2, "b")], "ID int, TEXT string")
-    assert compare(spark, Frames({"t": source}), Frames({"T": replica})).collect() == [("t", 1, 1, False)]
+    assert compare(
+        spark, Frames({"t": source}), Frames({"T": replica})
+    ).collect() == [("t", 1, 1, False)]
+
+
+def test_comparison_notices_a_null_that_changed_columns(spark):
+    source, replica = (
+        spark.createDataFrame([row], "a int, b int") for row in [(1, None), (None, 1)]
+    )
+    assert not compare(spark, Frames({"t": source}), Frames({"t": replica})).first().equal
 
 
 def test_lost_rows_stop_the_load_before_it_is_published(spark, store, monkeypatch):
     write = table_module.write_parquet
-    monkeypatch.setattr(table_module, "write_parquet", lambda rows, *where: write(rows.limit(1), *where) + 1)
+    monkeypatch.setattr(
+        table_module, "write_parquet", lambda rows, *where: write(rows.limit(1), *where) + 1
+    )
     target = store.layer("warehouse")
     with pytest.raises(CountMismatch, match="ORDERS: 2 rows were sent but 1 landed"):
         replicate(spark, Frames({"orders": spark.range(2)}), target)
@@ -92,7 +105,9 @@ def test_failed_stage_stops_the_later_ones(spark, store, odd):
     source = Shop.open(spark, odd).database()
     tables = {name: source.read(name) for name in source.tables()}
     with pytest.raises(WriteFailed, match="employees"):
-        star.run_warehouse_route(Shop.open(spark, {**tables, "employees": breaking(tables["employees"])}), store)
+        star.run_warehouse_route(
+            Shop.open(spark, {**tables, "employees": breaking(tables["employees"])}), store
+        )
     assert store.layer(star.WAREHOUSE).tables() == store.layer(star.MARTS).tables() == []
 
 
@@ -110,7 +125,9 @@ def test_star_schema_from_other_names_in_upper_case(spark, store, odd):
 
 def test_staging_view_can_be_queried_by_name(spark, odd):
     rows = stg_customers(spark, odd).count()
-    assert spark.sql("SELECT count(*), count(shipping_street_address) FROM stg_customers").first()[0] == rows
+    assert spark.sql(
+        "SELECT count(*), count(shipping_street_address) FROM stg_customers"
+    ).first()[0] == rows
 
 
 def test_calendar(spark):

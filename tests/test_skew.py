@@ -44,8 +44,12 @@ def test_many_to_many_join_equals_the_plain_join(left, right, how):
     assert bag(many_to_many_join(left, right, "key", how)) == bag(left.join(right, "key", how))
 
 
-@pytest.mark.parametrize(("broadcast_bytes", "operator"), [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_lookup_is_broadcast_only_within_its_size(spark, left, right, capsys, broadcast_bytes, operator):
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "operator"), [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")]
+)
+def test_lookup_is_broadcast_only_within_its_size(
+    spark, left, right, capsys, broadcast_bytes, operator
+):
     with settings(spark, AS_ON_A_CLUSTER):
         joined = lookup_join(left, right, "key", "left", broadcast_bytes)
         joined.explain()
@@ -54,15 +58,21 @@ def test_lookup_is_broadcast_only_within_its_size(spark, left, right, capsys, br
 
 
 def test_default_threshold_finds_the_hot_key_only(spark):
-    rows = spark.range(900_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"))
+    rows = spark.range(900_000).select(
+        F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key")
+    )
     with settings(spark, {"spark.tillroll.hotKeyRows": "100000"}):
         assert len(hot_keys(rows, "key")) == 1
 
 
 def test_hot_key_is_spread_on_either_side_even_if_its_rows_are_identical(spark):
-    hot, one = spark.range(64_000, numPartitions=64).select(F.lit(1).alias("key")), spark.range(1, 2).toDF("key")
+    hot, one = spark.range(
+        64_000, numPartitions=64
+    ).select(F.lit(1).alias("key")), spark.range(1, 2).toDF("key")
     with settings(spark, AS_ON_A_CLUSTER):
-        assert largest_share(hot.withColumn("key", F.expr("key + 0 * spark_partition_id()")).join(one, "key")) == 1
+        assert largest_share(
+            hot.withColumn("key", F.expr("key + 0 * spark_partition_id()")).join(one, "key")
+        ) == 1
         assert largest_share(salted_join(hot, one, "key")) < 0.5
         assert largest_share(many_to_many_join(one, hot, "key", "left")) < 0.5
 
@@ -78,11 +88,20 @@ def test_chunked_windows_equal_plain_windows(spark):
     with settings(spark, AS_ON_A_CLUSTER):
         groups = OrderedGroups.of(rows.union(rows), "key", ["at"])
         assert groups.chunked.select("_chunk").distinct().count() > 4
-        result = groups.with_previous("previous", value).with_next("next", value).with_sum_before("sum", value)
+        result = (
+            groups.with_previous("previous", value)
+            .with_next("next", value)
+            .with_sum_before("sum", value)
+        )
 
     window = Window.partitionBy("key").orderBy("at")
-    before, after = window.rowsBetween(Window.unboundedPreceding, -1), window.rowsBetween(1, Window.unboundedFollowing)
+    before, after = window.rowsBetween(Window.unboundedPreceding, -1), window.rowsBetween(
+        1, Window.unboundedFollowing
+    )
     expected = rows.select(
-        "*", F.last(value, True).over(before), F.first(value, True).over(after), F.zeroifnull(F.sum(value).over(before))
+        "*",
+        F.last(value, True).over(before),
+        F.first(value, True).over(after),
+        F.zeroifnull(F.sum(value).over(before)),
     )
     assert bag(result.rows()) == bag(expected)

@@ -34,15 +34,16 @@ log = logging.getLogger("tillroll")
 _PLACES = "a folder of Parquet tables, layer:FOLDER, catalog:DATABASE or a JDBC URL"
 _SHOWN_ROWS = 50
 
-# How the text after --set is read, by the type of the parameter's default.
+# The types of parameter that --set can give, and how its text is read for each.
 _READERS: dict[type, Callable[[str], object]] = {
+    str: str,
+    Path: Path,
     int: int,
     float: float,
     Fraction: Fraction,
-    date: date.fromisoformat,
     datetime: datetime.fromisoformat,
+    date: date.fromisoformat,
     timedelta: lambda minutes: timedelta(minutes=float(minutes)),
-    tuple: lambda names: tuple(names.split(",")),
 }
 
 
@@ -118,10 +119,12 @@ def _run(options: argparse.Namespace) -> None:
     parameters = dict(list(inspect.signature(query).parameters.items())[2:])
     given = {"store": options.store, "pace": Pace(every=options.every)}
     values = {name: value for name, value in given.items() if name in parameters}
+    readers = {name: _reader(parameter.default) for name, parameter in parameters.items()}
     for name, text in options.set:
-        if name not in parameters:
-            raise JobError(f"{options.name} has no {name}; it takes {', '.join(parameters) or 'nothing'}")
-        values[name] = _READERS.get(type(parameters[name].default), str)(text)
+        if not readers.get(name):
+            settable = ", ".join(filter(readers.get, readers)) or "nothing"
+            raise JobError(f"{name} cannot be set for {options.name}, which takes {settable}")
+        values[name] = readers[name](text)
 
     shop = _shop(options)
     result = query(shop.spark, shop, **values)
@@ -131,6 +134,14 @@ def _run(options: argparse.Namespace) -> None:
         result.show(_SHOWN_ROWS, truncate=60)
 
 
+def _reader(default: object) -> Callable[[str], object] | None:
+    """How to read text into the type of a parameter's default. Lists are separated by commas."""
+    if isinstance(default, tuple):
+        read = _reader(default[0]) if not isinstance(default[0], tuple) else None
+        return read and (lambda text: tuple(map(read, text.split(","))))
+    return next((read for kind, read in _READERS.items() if isinstance(default, kind)), None)
+
+
 def _show_and_require(report: DataFrame, verdict: str) -> None:
     """Print a report with a row per table or test, and fail unless all have a true `verdict`."""
     report.show(report.count(), truncate=False)
@@ -186,23 +197,35 @@ def _parser() -> argparse.ArgumentParser:
     arguments = {
         "name": {"choices": menu.QUERIES, "metavar": "NAME"},
         "--source": {"required": True, "help": _PLACES},
-        "--source-options": {"type": Path, "help": "JSON file of JDBC options, such as the password"},
+        "--source-options": {
+            "type": Path,
+            "help": "JSON file of JDBC options, such as the password",
+        },
         "--table": {**repeated, "metavar": "LOGICAL=NAME", "help": "as in customers=users"},
         "--only": {"nargs": "+", "metavar": "TABLE", "help": "leave out the other tables"},
         "--target": {"required": True, "help": "a layer's folder, catalog:DATABASE or a JDBC URL"},
         "--target-options": {"type": Path, "help": "JSON file of JDBC options for the target"},
         "--target-table": {"default": SUMMARY_TABLE},
-        "--load-number": {"type": int, "help": "lets a restart skip the tables that it has finished"},
+        "--load-number": {
+            "type": int,
+            "help": "lets a restart skip the tables that it has finished",
+        },
         "--store": {"required": True, "help": "the folder that holds the layers"},
         "--loaded-at": {"type": datetime.fromisoformat, "default": datetime.now()},
         "--channel": {"choices": CHANNELS, "default": "shop"},
-        "--set": {**repeated, "metavar": "PARAMETER=VALUE", "help": "lengths of time are in minutes"},
+        "--set": {
+            **repeated,
+            "metavar": "PARAMETER=VALUE",
+            "help": "lengths of time are in minutes",
+        },
         "--every": {"help": "keep a stream running, with a batch at this interval"},
         "--output": {"help": "store the result as the table in this folder instead of showing it"},
     }
 
     def add(command: Callable[[argparse.Namespace], None], *names: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(command.__name__[1:], help=command.__doc__, description=command.__doc__)
+        sub = commands.add_parser(
+            command.__name__[1:], help=command.__doc__, description=command.__doc__
+        )
         sub.set_defaults(command=command)
         for name in names:
             sub.add_argument(name, **arguments[name])
@@ -218,5 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_route, *source, "--table", "--store", "--load-number")
     add(_list)
     run = add(_run, "name", *source, "--table", "--set", "--every", "--output")
-    run.add_argument("--store", help="where the job keeps its tables; by default a new scratch folder")
+    run.add_argument(
+        "--store", help="where the job keeps its tables; by default a new scratch folder"
+    )
     return parser

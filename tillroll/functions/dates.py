@@ -7,6 +7,7 @@ expressions here never do.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -41,7 +42,7 @@ def hour_of(moment: Column | str) -> Column:
 
 
 def slot_of(moment: Column, width: timedelta) -> Column:
-    """Number the consecutive slots of time, so that two moments in a slot are under `width` apart."""
+    """The number of a moment's slot of time. Two moments in one slot are under `width` apart."""
     seconds = (moment - clock_time(date.min)).cast("long")
     return F.floor(seconds / int(width.total_seconds()))
 
@@ -56,6 +57,15 @@ def weekday_number(day: Column | str) -> Column:
     return F.dayofweek(day) - 1
 
 
+def is_any_day(column: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of the days, as a filter that reaches the scan.
+
+    It is put as SQL because `isin` makes a call to the JVM for each of what may be thousands.
+    """
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+
+
 def parse_date(text: Column) -> Column:
     """The date in a valid yyyy-MM-dd or yyyy-MM-dd HH:mm:ss text, and null for any other.
 

@@ -9,8 +9,6 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NARROWEST_RANGE_BITS = 16
-_RANGES_PER_DOUBLING_BITS = 4
 _SAMPLE_RESOLUTION = 1_000_000
 
 
@@ -24,19 +22,6 @@ def any_null(columns: Iterable[str]) -> Column:
     return reduce(operator.or_, (named(column).isNull() for column in columns), F.lit(False))
 
 
-def id_range(key: Column | str) -> Column:
-    """The first id of the range that holds `key`, for use as a partition column.
-
-    A range is about a sixteenth as wide as its ids are large, and at least 65,536 wide. Ids that
-    were issued at about the same time thus share a range, so a batch of recent rows touches few
-    partitions, and a table has under 1,500 partitions however its ids are spread.
-    """
-    key = (F.col(key) if isinstance(key, str) else key).cast("long")
-    magnitude = F.log2(F.abs(key.cast("double")) + 1).cast("int")
-    shift = F.greatest(magnitude - _RANGES_PER_DOUBLING_BITS, F.lit(_NARROWEST_RANGE_BITS))
-    return F.call_function("shiftleft", F.call_function("shiftright", key, shift), shift)
-
-
 def is_sampled(key: Column, fraction: float, seed: int) -> Column:
     """Choose a share of all ids by hash, the same ones in every table and every row order."""
     draw = F.pmod(F.xxhash64(F.lit(seed), key.cast("long")), F.lit(_SAMPLE_RESOLUTION))

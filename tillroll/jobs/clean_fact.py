@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.jobs.loads import QUARANTINE
 from tillroll.jobs.star import MARTS
-from tillroll.concurrency import side_by_side
 from tillroll.operators.checks import Constraints, row_differences
 from tillroll.operators.latest import latest_rows
 from tillroll.operators.skew import salted_join
@@ -44,13 +44,19 @@ def settle(rows: DataFrame, key: str, quarantine: Table) -> DataFrame:
     return kept.drop("_rows")
 
 
-def fct_order_items_clean(spark: SparkSession, source: Location, store: str | None = None) -> DataFrame:
+def fct_order_items_clean(
+    spark: SparkSession, source: Location, store: str | None = None
+) -> DataFrame:
     """Store the fact of the newest line per id and newest header per order, and return its rows."""
     shop, stored = Shop.open(spark, source), Store(spark, store)
     kept = side_by_side(
-        spark, _KEYS, lambda name: settle(shop.table(name), _KEYS[name], stored.table(QUARANTINE, name))
+        spark,
+        _KEYS,
+        lambda name: settle(shop.table(name), _KEYS[name], stored.table(QUARANTINE, name)),
+    )
+    lines, headers = stage_order_items(kept["order_items"]), fact_headers(
+        stage_orders(kept["orders"])
     )
-    lines, headers = stage_order_items(kept["order_items"]), fact_headers(stage_orders(kept["orders"]))
     fact = fact_columns(salted_join(lines.drop("created_at"), headers, "order_id", "left"))
 
     table = stored.table(MARTS, "fct_order_items_clean")

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tillroll.jobs.incremental import MergedTable
 from tillroll.jobs.star import MARTS
-from tillroll.plans.accounts import CHANGE_ORDER, account_changes, account_history, account_states, sign_ups
+from tillroll.plans.accounts import (
+    CHANGE_ORDER,
+    account_changes,
+    account_history,
+    account_states,
+    sign_ups,
+)
 from tillroll.plans.marts import customer_dimension
 from tillroll.shop import Location, Shop
 from tillroll.sources.layer import Store
@@ -26,33 +32,39 @@ class CurrentCustomers:
 
     def start_from(self, users: DataFrame) -> None:
         """Store the accounts as of their sign-up, as batch 0, unless that has been done."""
-        self._stored.merge(0, customer_dimension(sign_ups(users)))
+        self._stored.merge(customer_dimension(sign_ups(users)), batch=0)
 
-    def merge(self, batch: int, updates: DataFrame) -> None:
-        """Merge a batch of edits, new accounts and closures. Batches are numbered from 1."""
-        self._stored.merge(batch, customer_dimension(account_changes(updates)))
+    def merge(self, updates: DataFrame, batch: int | None = None) -> None:
+        """Merge edits, new accounts and closures. Batches, if they are numbered, start at 1."""
+        self._stored.merge(customer_dimension(account_changes(updates)), batch)
 
     def read(self) -> DataFrame:
         """One row per open account, with the columns of the customer dimension."""
-        return self._stored.read().where(~F.col("is_deleted")).drop("is_deleted", "action", *CHANGE_ORDER)
+        return (
+            self._stored.read()
+            .where(~F.col("is_deleted"))
+            .drop("is_deleted", "action", *CHANGE_ORDER)
+        )
 
 
 def dim_customers_upsert(
-    spark: SparkSession, source: Location, store: str | None = None, batch: int = 1
+    spark: SparkSession, source: Location, store: str | None = None
 ) -> DataFrame:
     """Merge the source's account changes into the stored customer dimension, and return it.
 
-    The dimension is first stored from the customer master if it does not exist yet. Each later
-    run on the same store passes a greater `batch`.
+    The dimension is first stored from the customer master if it does not exist yet. The log may
+    hold only the new changes or all of them, since merging a change again has no effect.
     """
     shop = Shop.open(spark, source)
     customers = CurrentCustomers(Store(spark, store).table(MARTS, "dim_customers_current"))
     customers.start_from(shop.table("customers"))
-    customers.merge(batch, shop.table("user_updates"))
+    customers.merge(shop.table("user_updates"))
     return customers.read()
 
 
-def dim_customers_history(spark: SparkSession, source: Location, store: str | None = None) -> DataFrame:
+def dim_customers_history(
+    spark: SparkSession, source: Location, store: str | None = None
+) -> DataFrame:
     """Store the versions of each customer's email and shipping address, and return them."""
     table = Store(spark, store).table(MARTS, "dim_customers_history")
     table.replace(account_history(account_states(Shop.open(spark, source))))

@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_of
-from tillroll.functions.keys import id_range
+from tillroll.functions.dates import add_months, date_of, month_of
 from tillroll.functions.money import cents, total
+from tillroll.operators.id_ranges import ID_RANGE, id_range, id_ranges, is_near
 from tillroll.operators.latest import latest_rows
 from tillroll.operators.skew import lookup_join, salted_join
 from tillroll.plans.conformed import CONTRACTS
@@ -19,8 +19,6 @@ from tillroll.plans.summary import SUMMARY_KEY, line_sums, order_months, summary
 from tillroll.sources.layer import Layer
 from tillroll.sources.table import Table
 
-ID_RANGE = "id_range"
-
 # A stored line has its header's month and the number of `headers` in it, which is null for none.
 _STORED_LINES = """
     order_item_id bigint, order_id bigint, product_id bigint, quantity int, price_usd decimal(12,2),
@@ -41,24 +39,33 @@ class IncrementalSummary:
     def __init__(self, layer: Layer, orders: DataFrame, products: DataFrame) -> None:
         self._lines = layer.table("summary_lines").create(_STORED_LINES, "month")
         self._summary = layer.table("monthly_sales_summary").create(_STORED_SUMMARY, "month")
-        self._headers = order_months(orders).groupBy("order_id", "month").agg(F.count("*").alias("headers"))
+        self._orders = order_months(orders)
         self._names = products.select("product_id", "product_name")
 
     def apply(self, batch: int, order_items: DataFrame) -> None:
         """Take in a batch. Batch numbers grow; repeating one, finished or not, doubles nothing."""
         if batch > self._lines.last_batch():
-            lines = order_items.select(*CONTRACTS["order_items"].required, F.lit(batch).alias("batch"))
-            self._lines.append(salted_join(lines, self._headers, "order_id", "left"), batch=batch)
+            self._lines.append(
+                self._dated(order_items).withColumn("batch", F.lit(batch)), batch=batch
+            )
 
         pending = range(self._summary.last_batch() + 1, self._lines.last_batch() + 1)
         if pending:
             months = self._lines.partitions(pending)
-            self._summary.refresh(self._summarize(self._lines.read(months)), months, batch=pending[-1])
+            summary = self._summarize(self._lines.read(months))
+            self._summary.refresh(summary, months, batch=pending[-1])
 
     def read(self) -> DataFrame:
         """The stored summary. `last_batch` is the latest batch with a sale in the row's month."""
         return self._summary.read()
 
+    def _dated(self, order_items: DataFrame) -> DataFrame:
+        """The lines with their header's month. Only headers near their order ids are read."""
+        lines = order_items.select(*CONTRACTS["order_items"].required)
+        nearby = self._orders.where(is_near("order_id", lines))
+        headers = nearby.groupBy("order_id", "month").agg(F.count("*").alias("headers"))
+        return salted_join(lines, headers, "order_id", "left")
+
     def _summarize(self, lines: DataFrame) -> DataFrame:
         sums = (F.sum(value * F.col("headers")).alias(name) for name, value in line_sums().items())
         return (
@@ -88,7 +95,10 @@ class MonthlyFact:
         self, load_number: int, lines: DataFrame, orders: DataFrame, months: Collection[date]
     ) -> None:
         """Rebuild some months, given by their first days, from staged lines and headers."""
-        headers = orders.where(month_of("created_at").isin(list(months)))
+        day = date_of("created_at")
+        # The span of days reaches the scan of the headers, which the list of months does not.
+        span = (day >= min(months)) & (day < add_months(max(months), 1))
+        headers = orders.where(span & month_of(day).isin(list(months)))
         fact = order_line_fact(lines, headers).where(F.col("order_date").isNotNull())
         self._table.refresh(_by_month(fact, load_number), months)
 
@@ -119,17 +129,20 @@ class MergedTable:
         self._key = key
         self._version = version
 
-    def merge(self, batch: int, rows: DataFrame) -> None:
-        """Merge a batch, unless it has been merged already. Rows without an id are ignored."""
-        if batch <= self._table.last_batch():
+    def merge(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Merge rows as the next batch, or under a `batch` number unless that one is in already.
+
+        Rows without an id are ignored. Merging the same rows again changes none of their columns.
+        """
+        last = self._table.last_batch()
+        batch = last + 1 if batch is None else batch
+        if batch <= last:
             return
         changes = rows.where(F.col(self._key).isNotNull()).withColumns(
             {"first_batch": F.lit(batch), "last_batch": F.lit(batch), ID_RANGE: id_range(self._key)}
         )
         self._table.create(changes.schema, ID_RANGE)
-        touched = []
-        if self._table.partitions():
-            touched = [value for (value,) in changes.select(ID_RANGE).distinct().collect()]
+        touched = id_ranges(changes, self._key) if self._table.partitions() else []
         merged = latest_rows(
             self._table.read(touched).unionByName(changes),
             [self._key],
@@ -147,4 +160,8 @@ class MergedTable:
             .when(F.col("first_batch") == last, "inserted")
             .otherwise("matched")
         )
-        return self._table.read().withColumn("action", action).drop("first_batch", "last_batch", ID_RANGE)
+        return (
+            self._table.read()
+            .withColumn("action", action)
+            .drop("first_batch", "last_batch", ID_RANGE)
+        )

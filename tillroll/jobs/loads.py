@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.concurrency import side_by_side
 from tillroll.errors import CountMismatch, Refused
 from tillroll.functions.dates import read_date
-from tillroll.concurrency import side_by_side
 from tillroll.operators.checks import Constraints
 from tillroll.shop import SCHEMAS, Location, Shop
 from tillroll.sources.base import Load
@@ -39,7 +39,9 @@ def load_with_dates(rows: DataFrame, column: str, table: Table, quarantine: Tabl
     day = read_date(rows, column)
     unreadable = F.col(column).isNotNull() & day.isNull()
     writes = {
-        "landed": lambda: table.replace(rows.where(~unreadable).withColumn(column, day)).rows_landed,
+        "landed": lambda: table.replace(
+            rows.where(~unreadable).withColumn(column, day)
+        ).rows_landed,
         "rejected": lambda: quarantine.replace(rows.where(unreadable)).rows_landed,
         "sent": rows.count,
     }
@@ -59,20 +61,28 @@ def load_with_dates(rows: DataFrame, column: str, table: Table, quarantine: Tabl
     )
 
 
-def load_through_files(rows: DataFrame, stage: Stage, schema: StructType | str, table: Table) -> None:
+def load_through_files(
+    rows: DataFrame, stage: Stage, schema: StructType | str, table: Table
+) -> None:
     """Hand `rows` over as CSV files, and load those into `table` with a declared schema.
 
     The table only changes if every record parses and all rows that were sent have arrived.
     """
     sent = stage.put(rows)
-    table.replace(stage.read(schema), audit=lambda name, loaded: Load(name, sent, loaded.count()).verified())
+    table.replace(
+        stage.read(schema), audit=lambda name, loaded: Load(name, sent, loaded.count()).verified()
+    )
 
 
-def typed_load_reconcile(spark: SparkSession, source: Location, store: str | None = None) -> DataFrame:
+def typed_load_reconcile(
+    spark: SparkSession, source: Location, store: str | None = None
+) -> DataFrame:
     """Load the text-dated wholesale orders into a typed table, and reconcile the counts."""
     stored, name = Store(spark, store), "wholesale_orders"
     orders = Shop.open(spark, source).table(name)
-    return load_with_dates(orders, "order_date", stored.table(LOADED, name), stored.table(QUARANTINE, name))
+    return load_with_dates(
+        orders, "order_date", stored.table(LOADED, name), stored.table(QUARANTINE, name)
+    )
 
 
 def staged_file_load(spark: SparkSession, source: Location, store: str | None = None) -> DataFrame:

@@ -23,7 +23,9 @@ def extract_sample(shop: Shop, target: Target, fraction: float, seed: int) -> Sh
     chosen = is_sampled(F.col("user_id"), fraction, seed)
     users = write("customers", shop.table("customers").where(chosen))
     candidates = shop.table("orders").where(chosen)
-    orders = write("orders", salted_join(candidates, users.select("user_id"), "user_id", "left_semi"))
+    orders = write(
+        "orders", salted_join(candidates, users.select("user_id"), "user_id", "left_semi")
+    )
     order_ids = orders.select("order_id").distinct()
     write("order_items", salted_join(shop.table("order_items"), order_ids, "order_id", "left_semi"))
     return shop.copied_to(target)
@@ -37,8 +39,12 @@ def customer_sample_extract(
     seed: int = 42,
 ) -> DataFrame:
     """Store a repeatable sample of the shop, and count each chosen customer's orders and lines."""
-    sample = extract_sample(Shop.open(spark, source), Store(spark, store).layer("sample"), fraction, seed)
-    orders = sample.table("orders").groupBy("user_id", "order_id").agg(F.count("*").alias("order_rows"))
+    sample = extract_sample(
+        Shop.open(spark, source), Store(spark, store).layer("sample"), fraction, seed
+    )
+    orders = (
+        sample.table("orders").groupBy("user_id", "order_id").agg(F.count("*").alias("order_rows"))
+    )
     lines = sample.table("order_items").groupBy("order_id").agg(F.count("*").alias("line_rows"))
     per_user = (
         salted_join(orders, lines, "order_id", "left")

@@ -8,13 +8,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.functions.money import cents, total
 from tillroll.jobs.replication import MIRROR, WAREHOUSE, mirror, replicate
-from tillroll.concurrency import side_by_side
 from tillroll.operators.checks import repeated_keys, rows_with_nulls
 from tillroll.operators.frames import small_frame
 from tillroll.operators.skew import lookup_join, salted_join
 from tillroll.plans import marts
+from tillroll.plans.sessions import session_fact
 from tillroll.plans.staging import STAGING_MODELS, staged, staging_view
 from tillroll.shop import Location, Shop
 from tillroll.sources.base import Selection, Source, Target
@@ -47,7 +48,9 @@ def build_marts(shop: Shop, target: Target) -> DataFrame:
     """
     spark = shop.spark
     views = side_by_side(spark, STAGING_MODELS, lambda name: staging_view(shop, name).count())
-    loads = side_by_side(spark, MART_MODELS, lambda name: target.load(name, MART_MODELS[name](shop)))
+    loads = side_by_side(
+        spark, MART_MODELS, lambda name: target.load(name, MART_MODELS[name](shop))
+    )
     fact = target.read(FACT)
     failures = side_by_side(spark, FACT_TESTS, lambda name: FACT_TESTS[name](fact).count())
     for name, count in failures.items():
@@ -79,7 +82,9 @@ def run_warehouse_route(shop: Shop, store: Store, load_number: int | None = None
 def monthly_fact_report(star: Source) -> DataFrame:
     """The stored fact per calendar month, and how many of its rows find their dimensions."""
     # The calendar has a fixed, small number of rows.
-    months = star.read("dim_date").select(F.col("date_day").alias("order_date"), "year", "month_num")
+    months = star.read("dim_date").select(
+        F.col("date_day").alias("order_date"), "year", "month_num"
+    )
     customers = star.read("dim_customers").select("customer_id", F.lit(True).alias("has_customer"))
     products = star.read("dim_products").select("product_id", F.lit(True).alias("has_product"))
     fact = star.read(FACT).select(
@@ -128,6 +133,13 @@ def dim_products(spark: SparkSession, source: Location, store: str | None = None
     return _build_one(spark, source, store, "dim_products")
 
 
+def fct_sessions(spark: SparkSession, source: Location, store: str | None = None) -> DataFrame:
+    """Store a fact with one row per web session, its landing page and its orders, and return it."""
+    table = Store(spark, store).table(MARTS, "fct_sessions")
+    table.replace(session_fact(Shop.open(spark, source)))
+    return table.read()
+
+
 def _build_one(spark: SparkSession, source: Location, store: str | None, name: str) -> DataFrame:
     target = Store(spark, store).layer(MARTS)
     target.load(name, MART_MODELS[name](Shop.open(spark, source)))

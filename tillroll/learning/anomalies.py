@@ -40,7 +40,9 @@ def detect_sales_anomalies(
     """
     shop = Shop.open(spark, source)
     in_calendar = F.col("order_date").between(start, start + timedelta(days=days - 1))
-    headers = dated_headers(shop).where(in_calendar).select("order_id", F.col("order_date").alias("day"))
+    headers = (
+        dated_headers(shop).where(in_calendar).select("order_id", F.col("order_date").alias("day"))
+    )
     sold = materialize(
         sales(headers, staged(shop, "order_items"), by=["product_id"])
         .groupBy("product_id", "day")
@@ -58,9 +60,15 @@ def detect_sales_anomalies(
     ).withColumn("shop_wide", F.abs("score") >= threshold)
 
     last_day = totals.index.max().date() if len(totals) else start
-    product_days = _scored(_expected_per_product(sold, shop_days, last_day)).join(product_names(shop), "product_id")
+    product_days = _scored(_expected_per_product(sold, shop_days, last_day)).join(
+        product_names(shop), "product_id"
+    )
 
-    finding = F.when(F.col("items_sold") == 0, "no_sales").when(F.col("score") < 0, "drop").otherwise("surge")
+    finding = (
+        F.when(F.col("items_sold") == 0, "no_sales")
+        .when(F.col("score") < 0, "drop")
+        .otherwise("surge")
+    )
     return (
         shop_days.withColumn("scope", F.lit("shop"))
         .unionByName(product_days.withColumn("scope", F.lit("product")), allowMissingColumns=True)
@@ -81,7 +89,9 @@ def detect_sales_anomalies(
 
 def _trading_days(totals: dict[date, int]) -> pd.Series:
     """Units on every day from the start of trade to its last sale, with 0 on days without any."""
-    daily = pd.Series(list(totals.values()), index=pd.DatetimeIndex(list(totals)), dtype="int64").sort_index()
+    daily = pd.Series(
+        list(totals.values()), index=pd.DatetimeIndex(list(totals)), dtype="int64"
+    ).sort_index()
     if daily.empty:
         return daily
     month_units = daily.groupby(daily.index.to_period("M")).transform("sum")
@@ -107,7 +117,7 @@ def _expected_per_product(sold: DataFrame, shop_days: DataFrame, last_day: date)
     )
 
     def adjusted(rows: DataFrame, window, prior_units: float) -> DataFrame:
-        """Scale the expectation by how the other ordinary days in the window compare with theirs."""
+        """Scale the expectation by how the window's other ordinary days compare with theirs."""
 
         def on_other_days(name: str) -> Column:
             counted = F.when(F.col("shop_wide"), 0).otherwise(F.col(name))
@@ -119,13 +129,17 @@ def _expected_per_product(sold: DataFrame, shop_days: DataFrame, last_day: date)
     nearby = Window.partitionBy("product_id").orderBy("day").rowsBetween(-_LEVEL_DAYS, _LEVEL_DAYS)
     series = adjusted(series, nearby, prior_units=1)
     series = adjusted(series, Window.partitionBy("product_id", F.month("day")), _FACTOR_PRIOR_UNITS)
-    return adjusted(series, Window.partitionBy("product_id", F.dayofweek("day")), _FACTOR_PRIOR_UNITS)
+    return adjusted(
+        series, Window.partitionBy("product_id", F.dayofweek("day")), _FACTOR_PRIOR_UNITS
+    )
 
 
 def _scored(series: DataFrame) -> DataFrame:
     """Add the `score`: the Poisson deviance residual, scaled down where a series is noisier."""
     seen, expected = F.col("items_sold"), F.col("expected_items")
-    deviance = 2 * (F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) - (seen - expected))
+    deviance = 2 * (
+        F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) - (seen - expected)
+    )
     residual = F.signum(seen - expected) * F.sqrt(F.greatest(deviance, F.lit(0.0)))
     # For normal noise, the standard deviation is 1.4826 times the median absolute value.
     noise = 1.4826 * F.median(F.abs(residual)).over(Window.partitionBy("product_id"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Mapping
+from datetime import date, timedelta
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.defaults import TRAINING_END, TRAINING_START
@@ -17,8 +18,8 @@ from tillroll.reports.products import product_months
 from tillroll.shop import Location, Shop
 from tillroll.sources.scratch import materialize
 
-# A month's sales count half as much towards a product's share as those this many months later.
-_HALF_LIFE_MONTHS = 8
+# A month's sales count half as much towards a product's share as those this much later.
+_HALF_LIFE = timedelta(days=240)
 
 
 def forecast_product_revenue(
@@ -40,45 +41,55 @@ def forecast_product_revenue(
     past = months.where(F.col("month") < cutoff)
 
     totals = dict(past.groupBy("month").agg(F.sum("items_sold")).collect())
-    learned = pd.date_range(min(totals, default=start), cutoff, freq="MS", inclusive="left")
-    history = pd.Series([totals.get(month.date(), 0) for month in learned], index=learned)
-    ahead = pd.date_range(cutoff, periods=horizon_months, freq="MS")
-    outlook = F.array(
-        *(
-            F.struct(F.lit(month.date()).alias("month"), F.lit(float(units)).alias("shop_units"))
-            for month, units in zip(ahead, usual_counts(history, ahead))
+    outlook = _shop_outlook(totals, cutoff, horizon_months)
+    products = _recent_shares_and_prices(past, totals, cutoff)
+    # The median of a Poisson count lies within a unit below its mean plus a third.
+    median_units = F.floor(F.col("shop_units") * F.col("share") + 1 / 3)
+    forecast = F.round(F.greatest(median_units * F.col("price"), F.lit(0.0)), 2)
+    return (
+        products.select("*", F.inline(outlook))
+        .join(months, ["product_name", "month"], "left")
+        .select(
+            "product_name",
+            "month",
+            forecast.alias("forecast_revenue"),
+            amount("revenue_cents").alias("actual_revenue"),
         )
     )
 
-    def weight(month: date) -> float:
-        return 0.5 ** (((cutoff.year - month.year) * 12 + cutoff.month - month.month) / _HALF_LIFE_MONTHS)
 
-    # A product is measured against the shop's sales since its first one, so new ones aren't diluted.
+def _shop_outlook(totals: Mapping[date, int], cutoff: date, months: int) -> Column:
+    """An array of each coming `month` and its expected `shop_units`, from the past `totals`."""
+    learned = pd.date_range(min(totals, default=cutoff), add_months(cutoff, -1), freq="MS")
+    history = pd.Series([totals.get(month.date(), 0) for month in learned], index=learned)
+    ahead = pd.date_range(cutoff, periods=months, freq="MS")
+    expected = zip(ahead.date, usual_counts(history, ahead).tolist())
+    return F.array(
+        *(F.struct(F.lit(m).alias("month"), F.lit(n).alias("shop_units")) for m, n in expected)
+    )
+
+
+def _recent_shares_and_prices(
+    past: DataFrame, totals: Mapping[date, int], cutoff: date
+) -> DataFrame:
+    """Each product's `share` of the shop's units and its `price`, with recent months weighing more.
+
+    A product is measured against the shop's sales since its own first, so a new one isn't diluted.
+    """
+    weight = {month: 0.5 ** ((cutoff - month) / _HALF_LIFE) for month in totals}
     weights = small_frame(
-        spark,
-        [(m, weight(m), sum(weight(n) * totals[n] for n in totals if n >= m)) for m in totals],
+        past.sparkSession,
+        [(m, weight[m], sum(weight[n] * totals[n] for n in totals if n >= m)) for m in totals],
         "month date, weight double, shop_units_since double",
     )
     units = F.sum(F.col("weight") * F.col("items_sold"))
     products = (
-        past.join(weights, "month")
+        past.join(F.broadcast(weights), "month")
         .groupBy("product_name")
         .agg(
             (units / F.max("shop_units_since")).alias("share"),
             (F.sum(F.col("weight") * F.col("revenue_cents")) / units / 100).alias("price"),
         )
     )
-    all_shares = products.agg(F.sum("share")).first()[0] or 1.0
-    expected_units = F.col("shop_units") * F.col("share") / all_shares
-    # The median of a Poisson count lies within a unit below its mean plus a third.
-    median_units = F.floor(expected_units + 1 / 3)
-    return (
-        products.select("*", F.inline(outlook))
-        .join(months, ["product_name", "month"], "left")
-        .select(
-            "product_name",
-            "month",
-            F.round(F.greatest(median_units * F.col("price"), F.lit(0.0)), 2).alias("forecast_revenue"),
-            amount("revenue_cents").alias("actual_revenue"),
-        )
-    )
+    [(all_shares,)] = products.agg(F.sum("share")).collect()
+    return products.withColumn("share", F.col("share") / (all_shares or 1.0))

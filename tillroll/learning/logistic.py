@@ -16,7 +16,11 @@ _HASHED_FEATURES = 2**15
 
 
 def with_scores(
-    rows: DataFrame, examples: DataFrame, features: Sequence[str], outcome: str, caution: float = 1.0
+    rows: DataFrame,
+    examples: DataFrame,
+    features: Sequence[str],
+    outcome: str,
+    caution: float = 1.0,
 ) -> DataFrame:
     """Add to `rows` a `score`: the chance of the boolean `outcome`, as learned from `examples`.
 
@@ -24,7 +28,7 @@ def with_scores(
     so they need no dictionary, and a null or unseen one simply adds nothing. `caution` is the
     strength of the prior that pulls the weight of a rare category towards 0.
 
-    Equal examples are counted first. The fit then iterates over those few cells, not over the table.
+    Equal examples are counted first. The fit then iterates over those cells, not over the table.
     """
     cells = materialize(
         examples.groupBy(*features, F.col(outcome).cast("double").alias("label")).agg(
@@ -36,7 +40,9 @@ def with_scores(
         # With one outcome or none to learn from, all there is to go by is the smoothed share.
         return rows.withColumn("score", F.lit(((hits or 0) + 1) / ((count or 0) + 2)))
 
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
+    )
     regression = LogisticRegression(
         weightCol="weight", regParam=caution / count, standardization=False, maxIter=60
     )

@@ -15,6 +15,7 @@ from tillroll.defaults import TRAINING_END
 from tillroll.functions.dates import add_months, clock_time
 from tillroll.functions.text import channel_of, folded
 from tillroll.learning.logistic import with_scores
+from tillroll.operators.latest import earliest_traits
 from tillroll.plans.sales import dated_headers
 from tillroll.plans.staging import staged
 from tillroll.shop import Location, Shop
@@ -44,7 +45,9 @@ def predict_repeat_purchase(
     )
 
     def habits(now: date) -> dict[str, Column]:
-        ages = F.filter(F.transform("days", lambda d: F.datediff(F.lit(now), d)), lambda age: age > 0)
+        ages = F.filter(
+            F.transform("days", lambda d: F.datediff(F.lit(now), d)), lambda age: age > 0
+        )
         return {
             "weeks_since_last": F.log1p(F.floor(F.array_min(ages) / 7)),
             "months_since_first": F.log1p(F.floor(F.array_max(ages) / 30)),
@@ -59,7 +62,9 @@ def predict_repeat_purchase(
         return known.withColumns({**habits(now), "bought_again": bought_again})
 
     now = add_months(cutoff, 0)
-    scored = with_scores(as_of(now), as_of(add_months(now, -horizon_months)), list(habits(now)), "bought_again")
+    scored = with_scores(
+        as_of(now), as_of(add_months(now, -horizon_months)), list(habits(now)), "bought_again"
+    )
     return scored.select("customer_id", "prior_orders", "score", "bought_again")
 
 
@@ -75,33 +80,40 @@ def predict_session_conversion(
         "is_repeat": F.col("is_repeat_session") != 0,
         "is_signed_in": F.col("user_id").isNotNull(),
     }
-    starts = _first_rows(shop.table("website_sessions"), "website_session_id", traits)
-    ordering = shop.table("orders").groupBy("website_session_id").agg(F.lit(True).alias("converted"))
-    sessions = materialize(starts.join(ordering, "website_session_id", "left").fillna({"converted": False}))
+    dated = shop.table("website_sessions").dropna(subset=["created_at"])
+    starts = earliest_traits(dated, "website_session_id", "created_at", traits)
+    ordering = (
+        shop.table("orders").groupBy("website_session_id").agg(F.lit(True).alias("converted"))
+    )
+    sessions = materialize(
+        starts.join(ordering, "website_session_id", "left").fillna({"converted": False})
+    )
 
     is_past = F.col("created_at") < clock_time(cutoff)
-    scored = with_scores(sessions.where(~is_past), sessions.where(is_past), list(traits), "converted")
+    scored = with_scores(
+        sessions.where(~is_past), sessions.where(is_past), list(traits), "converted"
+    )
     return scored.select("website_session_id", "score", "converted")
 
 
-def predict_refund_risk(spark: SparkSession, source: Location, cutoff: date = TRAINING_END) -> DataFrame:
+def predict_refund_risk(
+    spark: SparkSession, source: Location, cutoff: date = TRAINING_END
+) -> DataFrame:
     """For each new order line, the chance of a refund, mostly from its product's record."""
     shop = Shop.open(spark, source)
     traits = {"product": F.col("product_id").cast("string"), "is_primary": F.col("is_primary_item")}
-    sold = _first_rows(staged(shop, "order_items"), "order_item_id", traits)
+    dated = staged(shop, "order_items").dropna(subset=["order_item_id", "created_at"])
+    # A line is known by its earliest row, so that a later correction cannot leak into the past.
+    sold = earliest_traits(dated, "order_item_id", "created_at", traits)
     refunds = shop.table("order_item_refunds").groupBy("order_item_id").agg(
         F.lit(True).alias("refunded"),
         F.bool_or(F.col("created_at") < clock_time(cutoff)).alias("refunded_by_cutoff"),
     )
-    lines = materialize(sold.join(refunds, "order_item_id", "left").fillna(False, refunds.columns[1:]))
+    lines = materialize(
+        sold.join(refunds, "order_item_id", "left").fillna(False, refunds.columns[1:])
+    )
 
     new = lines.where(F.col("created_at") >= clock_time(cutoff))
     settled = lines.where(F.col("created_at") < clock_time(cutoff - _REFUND_DELAY))
     scored = with_scores(new, settled, list(traits), "refunded_by_cutoff", caution=2.0)
     return scored.select("order_item_id", "score", "refunded")
-
-
-def _first_rows(rows: DataFrame, key: str, traits: dict[str, Column]) -> DataFrame:
-    """Per id, the `created_at` and the traits of its earliest row, so later rows cannot leak in."""
-    first = F.min(F.struct("created_at", *(value.alias(name) for name, value in traits.items())))
-    return rows.dropna(subset=[key, "created_at"]).groupBy(key).agg(first.alias("first")).select(key, "first.*")

@@ -46,13 +46,19 @@ def recommend_products(
     With more products than the model can hold, customers get the most popular ones instead.
     """
     shop = Shop.open(spark, source)
-    headers = dated_headers(shop).where(F.col("order_date") < cutoff).select("order_id", "customer_id")
+    headers = (
+        dated_headers(shop).where(F.col("order_date") < cutoff).select("order_id", "customer_id")
+    )
     sold = sales(headers.dropna(), staged(shop, "order_items"), by=["product_id"])
     purchases = sold.select("customer_id", "product_id").dropna()
     # A customer's set of products is bounded by the catalog, however many orders they place.
-    baskets = materialize(purchases.groupBy("customer_id").agg(F.collect_set("product_id").alias("products")))
+    baskets = materialize(
+        purchases.groupBy("customer_id").agg(F.collect_set("product_id").alias("products"))
+    )
     buyers, products = materialize_counted(
-        baskets.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("buyers"))
+        baskets.select(F.explode("products").alias("product_id"))
+        .groupBy("product_id")
+        .agg(F.count("*").alias("buyers"))
     )
     if not 0 < products <= most_modelled_products:
         return most_popular_unbought(baskets, buyers, count)
@@ -66,7 +72,9 @@ def most_popular_unbought(baskets: DataFrame, buyers: DataFrame, count: int) ->
     looked at.
     """
     ranking = OrderedGroups.of(
-        buyers.select(F.lit(0).alias("all"), (-F.col("buyers")).alias("fewer_buyers"), "product_id"),
+        buyers.select(
+            F.lit(0).alias("all"), (-F.col("buyers")).alias("fewer_buyers"), "product_id"
+        ),
         key="all",
         order=["fewer_buyers", "product_id"],
     ).with_sum_before("place", F.lit(1))
@@ -118,7 +126,9 @@ def _through_customers(baskets: DataFrame, ids: np.ndarray, vectors: np.ndarray)
     summed = partial.groupBy("index").agg(*(F.sum(name).alias(name) for name in columns)).toArrow()
     shared.unpersist()
     result = np.zeros_like(vectors)
-    result[summed["index"].to_numpy()] = np.column_stack([summed[name].to_numpy() for name in columns])
+    result[summed["index"].to_numpy()] = np.column_stack(
+        [summed[name].to_numpy() for name in columns]
+    )
     return result
 
 
@@ -151,4 +161,6 @@ def _best_unbought(
                         names=["customer_id", "recommendation_rank", "product_id"],
                     ).filter(pa.array(found))
 
-    return baskets.mapInArrow(best, "customer_id bigint, recommendation_rank int, product_id bigint")
+    return baskets.mapInArrow(
+        best, "customer_id bigint, recommendation_rank int, product_id bigint"
+    )

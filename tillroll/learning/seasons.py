@@ -15,7 +15,9 @@ _LEVEL_SPREAD = 100.0
 _NEWTON_STEPS = 30
 
 
-def usual_counts(history: pd.Series, periods: pd.DatetimeIndex, by_weekday: bool = False) -> np.ndarray:
+def usual_counts(
+    history: pd.Series, periods: pd.DatetimeIndex, by_weekday: bool = False
+) -> np.ndarray:
     """The expected count in each of `periods`, from a Poisson regression on the dated `history`.
 
     The regression has a steady yearly growth and a factor per calendar month and, if asked for,

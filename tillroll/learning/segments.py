@@ -23,7 +23,11 @@ _STARTS = 4
 
 
 def customer_segments(
-    spark: SparkSession, source: Location, as_of: date = SCORING_DATE, segments: int = 5, seed: int = 42
+    spark: SparkSession,
+    source: Location,
+    as_of: date = SCORING_DATE,
+    segments: int = 5,
+    seed: int = 42,
 ) -> DataFrame:
     """Group the buyers into segments of similar recency, frequency and spending, by k-means.
 
@@ -66,4 +70,7 @@ def _standardized(rows: DataFrame, axes: list[Column]) -> list[Column] | None:
     moments = rows.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
     if moments[0][0] is None:
         return None
-    return [(axis - mean) * (1 / spread if spread > 1e-12 else 0.0) for axis, (mean, spread) in zip(axes, moments)]
+    return [
+        (axis - mean) * (1 / spread if spread > 1e-12 else 0.0)
+        for axis, (mean, spread) in zip(axes, moments)
+    ]

@@ -18,7 +18,7 @@ from tillroll.jobs import (
 )
 from tillroll.learning import anomalies, forecast, propensity, recommend, segments
 from tillroll.plans import conformed, staging, summary
-from tillroll.quality import drift, keys, profile, reconcile
+from tillroll.quality import drift, keys, profile, reconcile, rules
 from tillroll.reports import (
     baskets,
     browsing,
@@ -67,6 +67,7 @@ SECTIONS: dict[str, tuple[Query, ...]] = {
         star.fct_order_items,
         star.dim_customers,
         star.dim_products,
+        star.fct_sessions,
         clean_fact.fct_order_items_clean,
         customer_jobs.dim_customers_upsert,
         customer_jobs.dim_customers_history,
@@ -76,6 +77,7 @@ SECTIONS: dict[str, tuple[Query, ...]] = {
         keys.check_unique,
         keys.check_not_null,
         keys.check_relationships,
+        rules.check_value_rules,
         profile.profile_columns,
         reconcile.reconcile_summary_to_fact,
         reconcile.reconcile_order_totals,
@@ -85,6 +87,7 @@ SECTIONS: dict[str, tuple[Query, ...]] = {
         periods.daily_sales_calendar,
         periods.weekday_sales_profile,
         periods.sales_rollup,
+        periods.monthly_sales_by_channel,
         periods.late_line_restatements,
         products.product_margin_by_quarter,
         products.monthly_sales_growth,
@@ -108,6 +111,7 @@ SECTIONS: dict[str, tuple[Query, ...]] = {
     ),
     "Web site": (
         traffic.channel_conversion,
+        traffic.landing_page_conversion,
         traffic.order_attribution,
         browsing.checkout_funnel,
         browsing.pageview_visits,

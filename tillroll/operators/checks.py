@@ -57,11 +57,26 @@ def row_differences(source: DataFrame, replica: DataFrame) -> DataFrame:
         source.withColumn("_in_source", F.lit(True))
         .unionByName(replica.withColumn("_in_source", F.lit(False)))
         .groupBy(*map(named, source.columns))
-        .agg(F.count_if(in_source).alias("source_rows"), F.count_if(~in_source).alias("replica_rows"))
+        .agg(
+            F.count_if(in_source).alias("source_rows"), F.count_if(~in_source).alias("replica_rows")
+        )
         .where(F.col("source_rows") != F.col("replica_rows"))
     )
 
 
+def checksum(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows and the sum of their hashes, which no order of rows changes.
+
+    It takes one scan and no shuffle, so it tells cheaply whether `row_differences` is needed.
+    """
+    # A hash skips nulls, so on its own it could not tell in which column a null stands.
+    cells = [part for name in rows.columns for part in (named(name).isNull(), named(name))]
+    [(count, hashes)] = rows.agg(
+        F.count("*"), F.sum(F.xxhash64(*cells).cast("decimal(20,0)"))
+    ).collect()
+    return count, int(hashes or 0)
+
+
 @dataclass(frozen=True)
 class Constraints:
     """What a database would enforce with NOT NULL and UNIQUE, and Parquet does not."""
@@ -106,5 +121,7 @@ class Constraints:
         else:
             counted, key_rows = rows, F.lit(None).cast("long")
         return counted.select(
-            *map(named, rows.columns), null_columns.alias("null_columns"), key_rows.alias("key_rows")
+            *map(named, rows.columns),
+            null_columns.alias("null_columns"),
+            key_rows.alias("key_rows"),
         ).where((F.col("null_columns") != "") | (F.col("key_rows") > 1))

@@ -1,0 +1,39 @@
+"""Ranges of ids, by which a batch of recent rows finds the small part of a table that it needs.
+
+A range is about a sixteenth as wide as its ids are large, and at least 65,536 wide. Ids that were
+issued at about the same time thus share a range, and there are under 1,500 ranges in all, however
+the ids are spread. Where ids are random, every batch touches every range: results stay the same,
+and only the saving is lost.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+ID_RANGE = "id_range"
+_NARROWEST_RANGE_BITS = 16
+_RANGES_PER_DOUBLING_BITS = 4
+
+
+def id_range(key: str) -> Column:
+    """The first id of the range that holds `key`, for use as a partition column."""
+    number = F.col(key).cast("long")
+    magnitude = F.log2(F.abs(number.cast("double")) + 1).cast("int")
+    shift = F.greatest(magnitude - _RANGES_PER_DOUBLING_BITS, F.lit(_NARROWEST_RANGE_BITS))
+    return F.call_function("shiftleft", F.call_function("shiftright", number, shift), shift)
+
+
+def id_ranges(rows: DataFrame, key: str) -> list[int]:
+    """The ranges into which the non-null ids of `rows` fall."""
+    return [first for (first,) in rows.select(id_range(key)).dropna().distinct().collect()]
+
+
+def is_near(key: str, rows: DataFrame) -> Column:
+    """A filter for another table that keeps every row whose `key` could match one in `rows`.
+
+    Its lower bound reaches the scan and skips the files of older ids. The ranges then thin out
+    what is left before it is shuffled.
+    """
+    ranges = id_ranges(rows, key)
+    return (F.col(key) >= min(ranges, default=0)) & id_range(key).isin(ranges)

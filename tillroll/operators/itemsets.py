@@ -7,24 +7,23 @@ that are frequent themselves, so its work is bounded by those two lists and not
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import union_all
+from tillroll.operators.skew import lookup_join
 from tillroll.sources.scratch import materialize, materialize_counted
 
 
 def frequent_itemsets(members: DataFrame, min_count: int, max_size: int) -> DataFrame:
     """The sorted `items` and the `count` of each set that at least `min_count` baskets contain.
 
-    `members` has each pair of `basket` and `item` once. Sets of one item are included.
-
-    The lists of frequent sets are written down, so Spark knows their size: it broadcasts them
-    while they are small, and otherwise shuffles and splits hot partitions adaptively.
+    `members` has each pair of `basket` and `item` once. Sets of one item are included. Equal
+    baskets are counted first and then extended only once.
     """
     singles = materialize(members.groupBy("item").count().where(F.col("count") >= min_count))
     baskets = materialize(
-        members.join(singles, "item", "left_semi")
+        lookup_join(members, singles.select("item"), "item", "left_semi")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
         .where(F.size("rest") > 1)
@@ -34,19 +33,21 @@ def frequent_itemsets(members: DataFrame, min_count: int, max_size: int) -> Data
 
     levels = [singles.select(F.array("item").alias("items"), "count")]
     growing = _extended(baskets.withColumn("items", F.slice("rest", 1, 0)))
-    for _ in range(2, max_size + 1):
+    for size in range(2, max_size + 1):
         candidates = _extended(growing)
         counted = candidates.groupBy("items").agg(F.sum("baskets").alias("count"))
         frequent, found = materialize_counted(counted.where(F.col("count") >= min_count))
-        if not found:
-            break
         levels.append(frequent)
-        growing = candidates.join(frequent, "items", "left_semi")
+        if not found or size == max_size:
+            break
+        growing = lookup_join(candidates, frequent.select("items"), "items", "left_semi")
     return union_all(levels)
 
 
 def _extended(sets: DataFrame) -> DataFrame:
     """Each set of `items` grown by one item from the `rest` of its basket, in ascending order."""
     picked = sets.select("items", "rest", "baskets", F.posexplode("rest").alias("position", "item"))
-    later: Column = F.slice("rest", F.col("position") + 2, F.size("rest"))
-    return picked.select(F.array_append("items", F.col("item")).alias("items"), later.alias("rest"), "baskets")
+    later = F.slice("rest", F.col("position") + 2, F.size("rest"))
+    return picked.select(
+        F.array_append("items", F.col("item")).alias("items"), later.alias("rest"), "baskets"
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,3 +31,19 @@ def latest_rows(
             for name in outputs
         )
     )
+
+
+def earliest_traits(
+    rows: DataFrame, key: str, time: str, traits: Mapping[str, Column]
+) -> DataFrame:
+    """Per key, the `time` and the `traits` of its earliest row.
+
+    A row without a time only counts if the key has no other. Among rows with the same time the one
+    with the least traits is taken, with nulls lowest.
+    """
+    values = (value.alias(name) for name, value in traits.items())
+    first = F.min(F.struct(named(time).isNull(), named(time), *values)).alias("_first")
+    chosen = rows.groupBy(named(key)).agg(first)
+    return chosen.select(
+        named(key), *(F.col("_first")[name].alias(name) for name in (time, *traits))
+    )

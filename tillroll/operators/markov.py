@@ -39,7 +39,9 @@ def _solve(moves: DataFrame, goal: str) -> DataFrame:
     onward = table[table["next_state"].notna() & (table["state"] != goal)]
     visits = table.groupby("state")["count"].sum().reindex(names).to_numpy()
     steps = np.zeros((len(names), len(names)))
-    steps[names.searchsorted(onward["state"]), names.searchsorted(onward["next_state"])] = onward["count"]
+    steps[
+        names.searchsorted(onward["state"]), names.searchsorted(onward["next_state"])
+    ] = onward["count"]
     steps /= visits[:, None]
 
     # States from which no chain of moves leads to the goal stay out, and so get exactly 0.
@@ -67,7 +69,9 @@ def _iterate(moves: DataFrame, states: DataFrame, goal: str) -> DataFrame:
     """
     is_goal = F.col("state") == goal
     hot = hot_keys(moves, "next_state")
-    known = states.withColumns({"probability": is_goal.cast("double"), "undecided": (~is_goal).cast("double")})
+    known = states.withColumns(
+        {"probability": is_goal.cast("double"), "undecided": (~is_goal).cast("double")}
+    )
     for _ in range(_MOST_STEPS):
         ahead = known.select(F.col("state").alias("next_state"), "probability", "undecided")
 

@@ -19,7 +19,9 @@ def quantile_scores(
     value, so equal values get equal scores. The distinct values are ranked in parallel, and only
     the value at which each score begins is collected. Scoring a row is then a few comparisons.
     """
-    pairs = [F.struct(F.lit(name).alias("measure"), v.alias("value")) for name, v in measures.items()]
+    pairs = [
+        F.struct(F.lit(name).alias("measure"), v.alias("value")) for name, v in measures.items()
+    ]
     ranked = OrderedGroups.of(
         rows.select(F.inline(F.array(*pairs))),
         key="measure",

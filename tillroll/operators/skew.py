@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tillroll.functions.keys import any_null, named
 
@@ -78,7 +78,9 @@ def salted_join(
     # The input partition's number is what tells identical rows apart.
     spread = F.xxhash64(F.spark_partition_id(), *map(named, rows.columns))
     crowded = is_hot(on, hot)
-    dealt = rows.withColumn(_SALT, F.when(crowded, F.pmod(spread, F.lit(ways))).otherwise(0).cast("int"))
+    dealt = rows.withColumn(
+        _SALT, F.when(crowded, F.pmod(spread, F.lit(ways))).otherwise(0).cast("int")
+    )
     salts = F.sequence(F.lit(0), F.when(crowded, ways - 1).otherwise(0))
     return dealt.join(lookup.withColumn(_SALT, F.explode(salts)), [*on, _SALT], how).drop(_SALT)
 
@@ -90,14 +92,12 @@ def lookup_join(
     how: str = "inner",
     broadcast_bytes: int = _BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join to a `lookup` of numbers, dates and text that is usually small, such as the catalog.
+    """Join to a `lookup` that is usually small, such as the catalog.
 
     Its size is measured, not guessed from its files. While it is within `broadcast_bytes` it is
     broadcast and `rows` stay where they are. Beyond that the join is a salted one.
     """
-    texts = [field.name for field in lookup.schema if isinstance(field.dataType, StringType)]
-    fixed = _BYTES_PER_FIELD * len(lookup.columns)
-    row_bytes = sum((F.zeroifnull(F.octet_length(named(name))) for name in texts), F.lit(fixed))
+    row_bytes = sum(_bytes(named(field.name), field.dataType) for field in lookup.schema)
     [(size,)] = lookup.agg(F.zeroifnull(F.sum(row_bytes))).collect()
     if size <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), _names(on), how)
@@ -129,6 +129,14 @@ def _fingerprint(key: Key) -> Column:
     return F.xxhash64(*map(named, _names(key)))
 
 
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in memory."""
+    varies = isinstance(kind, StringType | BinaryType | ArrayType | MapType | StructType)
+    return _BYTES_PER_FIELD + (
+        F.zeroifnull(F.octet_length(value.cast("string"))) if varies else F.lit(0)
+    )
+
+
 def _with_same_key_types(
     left: DataFrame, right: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

@@ -33,7 +33,7 @@ def account_changes(updates: DataFrame) -> DataFrame:
 
 
 def sign_ups(users: DataFrame) -> DataFrame:
-    """The customer master in the shape of `account_changes`. Its null times sort before any change."""
+    """The customer master in the shape of `account_changes`, with null times that sort first."""
     return stage_customers(users).withColumns(
         {
             "updated_at": F.lit(None).cast("timestamp_ntz"),
@@ -45,7 +45,9 @@ def sign_ups(users: DataFrame) -> DataFrame:
 
 def account_states(shop: Shop) -> DataFrame:
     """Every state that any account has had."""
-    return sign_ups(shop.table("customers")).unionByName(account_changes(shop.table("user_updates")))
+    return sign_ups(shop.table("customers")).unionByName(
+        account_changes(shop.table("user_updates"))
+    )
 
 
 def account_history(states: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:

@@ -52,7 +52,7 @@ def conformed_tables(shop: Shop, channel: str = "shop") -> dict[str, DataFrame]:
 
 
 def conform_orders(spark: SparkSession, source: Location) -> DataFrame:
-    """The order headers of all channels in one shape, with `bad_date` where a date is unreadable."""
+    """The order headers of all channels in one shape, with `bad_date` for an unreadable date."""
     shop = Shop.open(spark, source)
 
     def headers(channel: str) -> DataFrame:

@@ -38,7 +38,10 @@ def stage_order_items(order_items: DataFrame) -> DataFrame:
 def stage_products(products: DataFrame) -> DataFrame:
     """The product catalog."""
     return products.select(
-        "product_id", _created_at(), "product_name", F.col("description").alias("product_description")
+        "product_id",
+        _created_at(),
+        "product_name",
+        F.col("description").alias("product_description"),
     )
 
 

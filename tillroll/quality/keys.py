@@ -41,7 +41,9 @@ def check_unique(spark: SparkSession, source: Location) -> DataFrame:
     lines. The fact is not built for this: only the few repeated headers are looked up.
     """
     shop = Shop.open(spark, source)
-    lines = staged(shop, "order_items").where(F.col(FACT_KEY).isNotNull()).select(FACT_KEY, "order_id")
+    lines = (
+        staged(shop, "order_items").where(F.col(FACT_KEY).isNotNull()).select(FACT_KEY, "order_id")
+    )
     repeated_headers = repeated_keys(staged(shop, "orders"), ["order_id"])
     return (
         salted_join(lines, repeated_headers, "order_id", "left")

@@ -26,7 +26,10 @@ def profile(rows: DataFrame) -> DataFrame:
 
     def cell(position: int):
         field = fields[position]
-        values = (named(field.name) if kind == field.dataType else F.lit(None).cast(kind) for kind in types)
+        values = (
+            named(field.name) if kind == field.dataType else F.lit(None).cast(kind)
+            for kind in types
+        )
         return F.lit(position), *values
 
     cells = [part for position in range(len(fields)) for part in cell(position)]
@@ -34,7 +37,9 @@ def profile(rows: DataFrame) -> DataFrame:
     counted = values.groupBy("position", *slots).agg(F.count("*").alias("rows"))
 
     is_null = F.coalesce(*(F.when(F.col(slot).isNotNull(), False) for slot in slots), F.lit(True))
-    text = F.col(slots[types.index(StringType())]) if StringType() in types else F.lit(None).cast("string")
+    text = F.col(
+        slots[types.index(StringType())]
+    ) if StringType() in types else F.lit(None).cast("string")
     measured = counted.groupBy("position").agg(
         F.sum("rows").alias("row_count"),
         F.sum(F.when(is_null, F.col("rows"))).alias("null_count"),

@@ -54,14 +54,18 @@ def frequent_product_sets(
 ) -> DataFrame:
     """The sets of two to four products that are often ordered together, with support and lift.
 
-    A lift above 1 means that a set occurs more often than if its products were chosen independently.
+    A lift above 1 means that a set occurs more often than independent choices would explain.
     """
     lines = staged(Shop.open(spark, source), "order_items")
     members = materialize(
-        lines.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item")).dropna().distinct()
+        lines.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
+        .dropna()
+        .distinct()
     )
     orders = members.select("basket").distinct().count()
-    sets = frequent_itemsets(members, max(min_orders, math.ceil(orders * min_support)), len(_SET_COLUMNS))
+    sets = frequent_itemsets(
+        members, max(min_orders, math.ceil(orders * min_support)), len(_SET_COLUMNS)
+    )
 
     size, support = F.size("items"), ratio("count", F.lit(orders))
     singles = sets.where(size == 1).select(F.col("items")[0].alias("item"), support.alias("alone"))

@@ -17,9 +17,9 @@ from tillroll.functions.money import ratio
 from tillroll.functions.text import page_of
 from tillroll.operators.markov import goal_probabilities
 from tillroll.operators.ordered import OrderedGroups
+from tillroll.plans.sessions import SESSION, session_views, view_order
 from tillroll.shop import Location, Shop
 
-SESSION = "website_session_id"
 CART_PAGE = "/cart"
 PURCHASE_PAGE = "/thank-you"
 
@@ -27,11 +27,6 @@ PURCHASE_PAGE = "/thank-you"
 FUNNEL_PAGES = ("/catalog", CART_PAGE, "/shipping", "/billing", PURCHASE_PAGE)
 
 
-def session_views(pageviews: DataFrame) -> DataFrame:
-    """The page views that have a session and a time."""
-    return pageviews.where(F.col(SESSION).isNotNull() & F.col("created_at").isNotNull())
-
-
 def pageview_visits(
     spark: SparkSession, source: Location, pause: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
@@ -41,10 +36,8 @@ def pageview_visits(
     one row per session and slot, and only those, which the calendar bounds, are sorted per session.
     """
     views = session_views(Shop.open(spark, source).table("website_pageviews")).distinct()
-    page = page_of("pageview_url")
-    entry_order = F.struct("created_at", "website_pageview_id", page.isNull(), page.alias("page"))
     slots = views.groupBy(SESSION, slot_of(F.col("created_at"), pause).alias("slot")).agg(
-        F.min(entry_order).alias("entry"),
+        F.min(view_order()).alias("entry"),
         F.max("created_at").alias("ended_at"),
         F.count("*").alias("view_count"),
     )
@@ -71,23 +64,30 @@ def checkout_funnel(
     views = session_views(Shop.open(spark, source).table("website_pageviews"))
     step, steps = F.col("step"), F.lit(list(pages))
     step_of_view = F.zeroifnull(F.array_position(steps, page_of("pageview_url"))).cast("int")
+
+    def views_that_matter(rows: DataFrame) -> DataFrame:
+        """Of the first step and of pages outside the funnel, only the earliest view does."""
+        moments = rows.groupBy(SESSION, "step", F.when(step > 1, F.col("created_at")).alias("at"))
+        return moments.agg(F.min("created_at").alias("created_at")).drop("at")
+
     timeline = OrderedGroups.of(
         views.select(SESSION, "created_at", step_of_view.alias("step")),
         key=SESSION,
         order=["created_at", "step"],
-        # Views of other pages only matter for when the session began.
-        collapse=lambda rows: rows.groupBy(SESSION, "step", F.when(step > 0, F.col("created_at")).alias("at"))
-        .agg(F.min("created_at").alias("created_at"))
-        .drop("at"),
+        collapse=views_that_matter,
     ).with_column("reached", F.when(step == 1, 1))
     for number in range(2, len(pages) + 1):
-        timeline = timeline.with_previous("on_the_way", F.when(F.col("reached") == number - 1, True))
+        timeline = timeline.with_previous(
+            "on_the_way", F.when(F.col("reached") == number - 1, True)
+        )
         timeline = timeline.with_column(
-            "reached", F.when((step == number) & F.col("on_the_way"), number).otherwise(F.col("reached"))
+            "reached",
+            F.when((step == number) & F.col("on_the_way"), number).otherwise(F.col("reached")),
         )
 
     sessions = timeline.rows().groupBy(SESSION).agg(
-        month_of(F.min("created_at")).alias("month"), F.zeroifnull(F.max("reached")).alias("reached")
+        month_of(F.min("created_at")).alias("month"),
+        F.zeroifnull(F.max("reached")).alias("reached"),
     )
     at_least = [F.count_if(F.col("reached") >= number) for number in range(len(pages) + 1)]
     counts = F.col("counts")
@@ -119,7 +119,9 @@ def page_purchase_probability(
         views,
         key=SESSION,
         order=["created_at", "website_pageview_id", "page"],
-        collapse=lambda rows: rows.distinct().withColumn("page", page_of("pageview_url")).drop("pageview_url"),
+        collapse=lambda rows: rows.distinct().withColumn(
+            "page", page_of("pageview_url")
+        ).drop("pageview_url"),
     )
     moves = (
         timeline.with_previous("bought_before", F.when(page == goal, True))

@@ -93,7 +93,9 @@ def new_vs_returning_sales(spark: SparkSession, source: Location) -> DataFrame:
 def recency_frequency_spending(shop: Shop, as_of: date) -> DataFrame:
     """Per buyer: `recency_days`, `order_count` and `revenue` of their sales before `as_of`."""
     headers = _customer_headers(shop).where(F.col("order_date") < as_of)
-    sold = sales(headers.select("order_id", "customer_id", "order_date"), staged(shop, "order_items"))
+    sold = sales(
+        headers.select("order_id", "customer_id", "order_date"), staged(shop, "order_items")
+    )
     return sold.groupBy("customer_id").agg(
         F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
         F.count_distinct("order_id").alias("order_count"),
@@ -101,7 +103,9 @@ def recency_frequency_spending(shop: Shop, as_of: date) -> DataFrame:
     )
 
 
-def customer_rfm_scores(spark: SparkSession, source: Location, as_of: date = SCORING_DATE) -> DataFrame:
+def customer_rfm_scores(
+    spark: SparkSession, source: Location, as_of: date = SCORING_DATE
+) -> DataFrame:
     """Every buyer scored from 1 (worst fifth) to 5 on recency, frequency and spending."""
     buyers, count = materialize_counted(recency_frequency_spending(Shop.open(spark, source), as_of))
     merits = {

@@ -50,7 +50,9 @@ def counts_from_sketches(sketches: DataFrame) -> DataFrame:
         "year": F.trunc("month", "year"),
         "all": F.lit(_ALL_TIME).cast("date"),
     }
-    grains = [F.struct(F.lit(name).alias("grain"), day.alias("period")) for name, day in periods.items()]
+    grains = [
+        F.struct(F.lit(name).alias("grain"), day.alias("period")) for name, day in periods.items()
+    ]
     return (
         sketches.select("*", F.inline(F.array(*grains)))
         .groupBy("grain", "period", "product_name")
@@ -62,7 +64,9 @@ def counts_from_sketches(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_order_counts(spark: SparkSession, source: Location, store: str | None = None) -> DataFrame:
+def approx_order_counts(
+    spark: SparkSession, source: Location, store: str | None = None
+) -> DataFrame:
     """Store monthly sketches, and estimate distinct orders and buyers at each grain from them.
 
     Exact distinct counts cannot be added up from months to years, while sketches can be merged.
@@ -79,7 +83,9 @@ def approx_order_value_quantiles(spark: SparkSession, source: Location) -> DataF
     """
     headers = dated_headers(Shop.open(spark, source)).where(F.col("order_total_usd").isNotNull())
     # The sketch holds doubles, in which whole cents are exact.
-    sketch = F.percentile_approx(cents("order_total_usd"), list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    sketch = F.percentile_approx(
+        cents("order_total_usd"), list(_QUANTILES.values()), _QUANTILE_ACCURACY
+    )
     return headers.groupBy("month").agg(
         F.count("*").alias("header_rows"),
         *(dollars(sketch[index]).cast(PRICE).alias(name) for index, name in enumerate(_QUANTILES)),
@@ -106,7 +112,11 @@ def approx_hot_keys(
             values.agg(top.alias("top"), F.count("*").alias("total_rows"))
             .select(F.inline("top").alias("key_value", "approx_rows"), "total_rows")
             .where(F.col("approx_rows") >= F.col("total_rows") * min_share)
-            .select(F.lit(shop.physical_name(table)).alias("table_name"), F.lit(column).alias("column_name"), "*")
+            .select(
+                F.lit(shop.physical_name(table)).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                "*",
+            )
         )
 
     return union_all(dominant(table, column) for table, column in keys)

@@ -22,11 +22,15 @@ def similar_customer_pairs(spark: SparkSession, source: Location) -> DataFrame:
     name = F.concat(folded("first_name"), F.lit(" "), folded("last_name"))
     people = (
         staged(Shop.open(spark, source), "customers")
-        .select("customer_id", folded("billing_postal_code").alias("postal_code"), name.alias("name"))
+        .select(
+            "customer_id", folded("billing_postal_code").alias("postal_code"), name.alias("name")
+        )
         .dropna()
     )
     spellings = materialize(people.groupBy("postal_code", "name").count())
-    same = spellings.where(F.col("count") > 1).select("postal_code", "name", F.col("name").alias("other"))
+    same = spellings.where(F.col("count") > 1).select(
+        "postal_code", "name", F.col("name").alias("other")
+    )
     close = one_edit_pairs(spellings.drop("count"), "postal_code", "name")
     links = same.union(close)
 
@@ -59,7 +63,8 @@ def customer_identity_clusters(spark: SparkSession, source: Location) -> DataFra
     """
     customers = staged(Shop.open(spark, source), "customers")
     identifiers = F.array(
-        F.array(folded("email")), F.array(folded("billing_street_address"), folded("billing_postal_code"))
+        F.array(folded("email")),
+        F.array(folded("billing_street_address"), folded("billing_postal_code")),
     )
     uses = customers.select("customer_id", F.explode(identifiers).alias("identifier")).where(
         ~F.exists("identifier", F.isnull)

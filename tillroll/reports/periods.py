@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tillroll.defaults import CALENDAR_DAYS, CALENDAR_START
 from tillroll.functions.dates import month_of
-from tillroll.functions.money import amount, ratio, total
+from tillroll.functions.money import amount, ratio, share, total
+from tillroll.operators.frames import union_all
+from tillroll.plans.conformed import CHANNELS, conformed
 from tillroll.plans.marts import date_dimension
-from tillroll.plans.sales import catalog_lines, dated_headers, sales
+from tillroll.plans.sales import catalog_lines, dated_headers, sales, sum_per_order
 from tillroll.plans.staging import staged
+from tillroll.plans.summary import line_sums, order_months
 from tillroll.shop import Location, Shop
 
 # The grains of the dashboard: the unit of time of each, if any, and whether it is per product.
@@ -29,7 +32,7 @@ GRAINS = {
 def daily_sales_calendar(
     spark: SparkSession, source: Location, start: date = CALENDAR_START, days: int = CALENDAR_DAYS
 ) -> DataFrame:
-    """Sales on every day of the calendar, quiet ones too, with seven-day and year-to-date totals."""
+    """Sales on every calendar day, quiet ones too, with seven-day and year-to-date totals."""
     daily = (
         _sales_by_day(Shop.open(spark, source))
         .groupBy("date_day")
@@ -62,7 +65,7 @@ def weekday_sales_profile(
 ) -> DataFrame:
     """Each weekday of each year with sales: how often it occurs, and what it sells on average."""
     calendar, weekday = date_dimension(spark, start, days), ["year", "day_of_week_num"]
-    # A weekday occurs at most 53 times in a year, so its selling days fit into the bits of a number.
+    # A weekday occurs at most 53 times in a year, so its selling days fit into one number's bits.
     week_of_year = F.floor((F.dayofyear("date_day") - 1) / 7).cast("int")
     day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), week_of_year)
     sold = (
@@ -95,7 +98,7 @@ def weekday_sales_profile(
 
 
 def sales_rollup(spark: SparkSession, source: Location) -> DataFrame:
-    """Subtotals by month, year and product, with orders and customers counted anew at each grain."""
+    """Subtotals by month, year and product, with orders and customers counted anew for each."""
     shop = Shop.open(spark, source)
     headers = dated_headers(shop).select("order_id", "customer_id", "month")
     sold = sales(headers, catalog_lines(shop), by=["product_name"])
@@ -108,7 +111,9 @@ def sales_rollup(spark: SparkSession, source: Location) -> DataFrame:
         F.sum("items_sold").alias("items_sold"),
         F.count_distinct("order_id").alias("order_count"),
     )
-    purchases = sold.select("customer_id", "month", "product_name").distinct().repartition("customer_id")
+    purchases = (
+        sold.select("customer_id", "month", "product_name").distinct().repartition("customer_id")
+    )
     customers = _at_every_grain(purchases).groupBy(*group).agg(
         F.count_distinct("customer_id").alias("customer_count")
     )
@@ -121,6 +126,32 @@ def sales_rollup(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+def monthly_sales_by_channel(spark: SparkSession, source: Location) -> DataFrame:
+    """The shop and the wholesale business side by side, with each one's share of a month's revenue.
+
+    Revenue is gross, as in the summary, but lines of unknown products count too. Orders without a
+    readable date fall into a null month, so that no revenue is lost from sight.
+    """
+    shop = Shop.open(spark, source)
+
+    def months(channel: str) -> DataFrame:
+        orders, lines = (conformed(shop, name, channel) for name in ("orders", "order_items"))
+        per_order = sum_per_order(order_months(orders), lines, **line_sums())
+        return per_order.groupBy("month", F.lit(channel).alias("sales_channel")).agg(
+            F.count("*").alias("order_count"),
+            F.zeroifnull(F.sum("units")).alias("items_sold"),
+            F.zeroifnull(F.sum("revenue_cents")).alias("revenue_cents"),
+        )
+
+    revenue = F.col("revenue_cents")
+    figures = {
+        "revenue": amount(revenue),
+        "avg_order_value": ratio(amount(revenue), "order_count"),
+        "revenue_share": share(revenue, F.sum(revenue).over(Window.partitionBy("month"))),
+    }
+    return union_all(map(months, CHANNELS)).withColumns(figures).drop("revenue_cents")
+
+
 def late_line_restatements(spark: SparkSession, source: Location) -> DataFrame:
     """How lines that arrive in later months change a month that has been reported already."""
     shop = Shop.open(spark, source)

@@ -13,6 +13,7 @@ from tillroll.functions.text import channel_of
 from tillroll.operators.frames import union_all
 from tillroll.operators.ordered import OrderedGroups
 from tillroll.operators.skew import hot_keys
+from tillroll.plans.sessions import orders_per_session, session_fact
 from tillroll.shop import Location, Shop
 
 # Among events at the same time, a look-back opens first and an order comes last, so that touches
@@ -31,15 +32,8 @@ def channel_conversion(spark: SparkSession, source: Location) -> DataFrame:
         .select("website_session_id", *group)
         .distinct()
     )
-    orders = (
-        shop.table("orders")
-        .where(F.col("website_session_id").isNotNull())
-        .distinct()
-        .groupBy("website_session_id")
-        .agg(F.zeroifnull(F.sum(cents("price_usd"))).alias("revenue_cents"))
-    )
     return (
-        sessions.join(orders, "website_session_id", "left")
+        sessions.join(orders_per_session(shop), "website_session_id", "left")
         .groupBy(*group)
         .agg(
             F.count("*").alias("sessions"),
@@ -50,6 +44,20 @@ def channel_conversion(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+def landing_page_conversion(spark: SparkSession, source: Location) -> DataFrame:
+    """How the pages on which sessions begin compare each month: bounces, conversion and revenue.
+
+    A bounce is a session with a single view. Sessions without a time or a landing page drop out.
+    """
+    sessions = session_fact(Shop.open(spark, source)).dropna(subset=["started_at", "landing_page"])
+    return sessions.groupBy(month_of("started_at").alias("month"), "landing_page").agg(
+        F.count("*").alias("sessions"),
+        ratio(F.count_if(F.col("view_count") == 1), F.count("*")).alias("bounce_rate"),
+        ratio(F.count_if(F.col("order_count") > 0), F.count("*")).alias("conversion_rate"),
+        total(cents("revenue")).alias("revenue"),
+    )
+
+
 def order_attribution(
     spark: SparkSession, source: Location, look_back: timedelta = timedelta(days=30)
 ) -> DataFrame:
@@ -93,7 +101,9 @@ def order_attribution(
     )
 
     touch = F.when(kind == _TOUCH, F.struct("at", "channel"))
-    answered = timeline.with_previous("last", touch).with_next("first", touch).rows().where(kind != _TOUCH)
+    answered = (
+        timeline.with_previous("last", touch).with_next("first", touch).rows().where(kind != _TOUCH)
+    )
     credited = F.when(kind == _ORDER, F.col("last")).otherwise(F.col("first"))
     in_time = credited["at"].between(ordered_at - look_back, ordered_at)
     return answered.groupBy(

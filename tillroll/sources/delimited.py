@@ -41,7 +41,7 @@ def write_csv(rows: DataFrame, folder: str) -> int:
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read CSV files with a declared schema. A wrong header or a malformed record fails the read."""
+    """Read CSV files with a declared schema. A wrong header or a malformed record is an error."""
     reader = spark.read.schema(schema).options(
         **_FORMAT,
         multiLine=True,

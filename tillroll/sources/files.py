@@ -24,7 +24,9 @@ class Files:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._hadoop = spark._jvm.org.apache.hadoop
         self._path = self._hadoop.fs.Path
-        self._system = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._system = self._path(path).getFileSystem(
+            spark._jsparkSession.sessionState().newHadoopConf()
+        )
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))

@@ -128,15 +128,20 @@ class Table:
         *,
         audit: Audit | None = None,
         batch: int | None = None,
+        gather: bool = True,
     ) -> Load | None:
         """Drop the old rows of the given partitions, or of all, and add `rows`.
 
-        The table keeps its definition, and the files of other partitions stay as they are.
+        The table keeps its definition, and the files of other partitions stay as they are. Turning
+        off `gather` saves a shuffle where the table has so few partitions that every task may as
+        well write a file to each.
         """
         old = self._current()
         dropped = None if partitions is None else _as_text(partitions)
         kept = () if dropped is None else tuple(p for p in old.parts if p.partition not in dropped)
-        return self._write(self._as_defined(rows, old.schema), replace(old, parts=kept), audit, batch)
+        return self._write(
+            self._as_defined(rows, old.schema), replace(old, parts=kept), audit, batch, gather
+        )
 
     def append(self, rows: DataFrame, *, batch: int | None = None) -> Load | None:
         """Add rows."""
@@ -157,14 +162,19 @@ class Table:
         return [child(self.path, folder) for folder in unused]
 
     def _write(
-        self, rows: DataFrame, base: _Version, audit: Audit | None, batch: int | None
+        self,
+        rows: DataFrame,
+        base: _Version,
+        audit: Audit | None,
+        batch: int | None,
+        gather: bool = True,
     ) -> Load | None:
         """Write `rows`, read them back for the checks, and publish them on top of `base`."""
         if batch is not None and batch <= base.batch:
             return None
         batch = base.batch if batch is None else batch
         folder = f"write={uuid4().hex}"
-        if base.partition_by:
+        if base.partition_by and gather:
             # Gathers each partition into few files, and splits one that is too large for a task.
             rows = rows.hint("rebalance", base.partition_by)
         try:
@@ -178,7 +188,9 @@ class Table:
         if audit:
             audit(self.name, written)
         parts = base.parts + parts
-        self._publish(replace(base, number=base.number + 1, parts=parts, batch=batch, rows_written=sent))
+        self._publish(
+            replace(base, number=base.number + 1, parts=parts, batch=batch, rows_written=sent)
+        )
         return load
 
     def _parts_in(self, folder: str, partition_by: str | None, batch: int) -> tuple[_Part, ...]:

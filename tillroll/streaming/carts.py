@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import slot_of
-from tillroll.functions.keys import id_range
 from tillroll.functions.text import page_of
-from tillroll.jobs.incremental import ID_RANGE
-from tillroll.reports.browsing import CART_PAGE, PURCHASE_PAGE, SESSION, session_views
+from tillroll.operators.id_ranges import ID_RANGE, id_range
+from tillroll.plans.sessions import SESSION, session_views
+from tillroll.reports.browsing import CART_PAGE, PURCHASE_PAGE
 from tillroll.shop import Location, Shop
 from tillroll.sources.layer import Store
 from tillroll.streaming.history import History

@@ -10,7 +10,7 @@ from tillroll.jobs.customers import CurrentCustomers
 from tillroll.shop import Location, Shop
 from tillroll.sources.layer import Store
 from tillroll.sources.table import Table
-from tillroll.streaming.runner import Pace, follow, job_layer, no_rows
+from tillroll.streaming.runner import Batch, Pace, follow, job_layer, no_rows
 
 
 def mirror_continuously(shop: Shop, name: str, store: Store, pace: Pace = Pace()) -> Table:
@@ -27,8 +27,10 @@ def mirror_continuously(shop: Shop, name: str, store: Store, pace: Pace = Pace()
 def mirror_pageviews(
     spark: SparkSession, source: Location, store: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Mirror the page views as they arrive, and count the copy's rows, views and sessions per day."""
-    copy = mirror_continuously(Shop.open(spark, source), "website_pageviews", Store(spark, store), pace)
+    """Mirror page views as they arrive, and count the copy's rows, views and sessions per day."""
+    copy = mirror_continuously(
+        Shop.open(spark, source), "website_pageviews", Store(spark, store), pace
+    )
     return (
         copy.read()
         .groupBy(date_of("created_at").alias("view_date"))
@@ -48,11 +50,9 @@ def stream_dim_customers(
     layer = job_layer(Store(spark, store), "dim_customers")
     customers = CurrentCustomers(layer.table("dim_customers"))
     customers.start_from(shop.table("customers"))
-    follow(
-        shop,
-        ["user_updates"],
-        layer,
-        lambda number, batch: customers.merge(number + 1, batch["user_updates"]),
-        pace,
-    )
+
+    def apply(number: int, batch: Batch) -> None:
+        customers.merge(batch["user_updates"], batch=number + 1)
+
+    follow(shop, ["user_updates"], layer, apply, pace)
     return customers.read()

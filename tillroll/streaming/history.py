@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.keys import id_range
-from tillroll.jobs.incremental import ID_RANGE
+from tillroll.operators.id_ranges import ID_RANGE, id_range, id_ranges
 from tillroll.sources.table import Table
 
 
@@ -24,8 +23,8 @@ class History:
         """Store each row of a batch once, leaving out those that an earlier batch has brought."""
         unseen = rows.distinct()
         if self._table.partitions():
-            ranges = [value for (value,) in rows.select(id_range(self._key)).distinct().collect()]
-            unseen = unseen.subtract(self._table.read(ranges).drop(ID_RANGE))
+            earlier = self._table.read([*id_ranges(rows, self._key), None])
+            unseen = unseen.subtract(earlier.drop(ID_RANGE))
         self.add(batch, unseen)
 
     def ranges(self, batch: int) -> set[str | None]:

@@ -34,42 +34,55 @@ def stream_fact_order_items(
     """
     shop = Shop.open(spark, source)
     layer = job_layer(Store(spark, store), "fact_order_items")
-    prepare = {
-        "order_items": lambda rows: stage_order_items(rows).drop("created_at"),
-        "orders": lambda rows: fact_headers(stage_orders(rows)).withColumn("has_header", F.lit(True)),
-    }
-    nothing = {name: prepare[name](no_rows(shop, name)) for name in prepare}
-    seen = {name: History(layer.table(name), nothing[name], "order_id") for name in prepare}
+    nothing = _fact_inputs({name: no_rows(shop, name) for name in ("order_items", "orders")})
+    seen = {name: History(layer.table(name), nothing[name], "order_id") for name in nothing}
     lines, headers = seen["order_items"], seen["orders"]
-
-    def fact_rows(matched: DataFrame) -> DataFrame:
-        waits = F.col("has_header").isNull() & F.col("order_id").isNotNull()
-        return fact_columns(matched.withColumn("state", F.when(waits, _WAITING).otherwise(_FINAL)), "state")
-
-    definition = fact_rows(nothing["order_items"].join(nothing["orders"], "order_id")).schema
+    definition = _fact_rows(nothing["order_items"].join(nothing["orders"], "order_id")).schema
     fact = layer.table("fct_order_items").create(definition, "state")
 
     def apply(number: int, batch: Batch) -> None:
-        side_by_side(spark, seen, lambda name: seen[name].add(number, prepare[name](batch[name])))
-        new_headers = headers.new(number)
-        changes = [fact_rows(many_to_many_join(lines.new(number), headers.near(lines, number), "order_id", "left"))]
+        arrived = _fact_inputs(batch)
+        side_by_side(spark, seen, lambda name: seen[name].add(number, arrived[name]))
+        new_lines, new_headers = lines.new(number), headers.new(number)
+        joined = many_to_many_join(new_lines, headers.near(lines, number), "order_id", "left")
+        changes = [_fact_rows(joined)]
         if number > 0:
             earlier_lines = lines.near(headers, number, earlier_only=True)
-            changes += [
-                fact_rows(many_to_many_join(earlier_lines, new_headers, "order_id")),
-                salted_join(fact.read([_WAITING]), new_headers.select("order_id").distinct(), "order_id", "left_anti"),
-            ]
-        fact.refresh(union_all(changes), [_WAITING], batch=number)
+            changes.append(_fact_rows(many_to_many_join(earlier_lines, new_headers, "order_id")))
+            answered = new_headers.select("order_id").distinct()
+            changes.append(salted_join(fact.read([_WAITING]), answered, "order_id", "left_anti"))
+        fact.refresh(union_all(changes), [_WAITING], batch=number, gather=False)
 
-    follow(shop, list(prepare), layer, apply, pace)
+    follow(shop, list(seen), layer, apply, pace)
     return fact.read().drop("state")
 
 
+def _fact_inputs(batch: Batch) -> Batch:
+    """The columns of arriving lines and headers that the fact needs."""
+    headers = fact_headers(stage_orders(batch["orders"]))
+    return {
+        "order_items": stage_order_items(batch["order_items"]).drop("created_at"),
+        "orders": headers.withColumn("has_header", F.lit(True)),
+    }
+
+
+def _fact_rows(joined: DataFrame) -> DataFrame:
+    """Fact rows with their `state`. A line without an order id has no header to wait for."""
+    waits = F.col("has_header").isNull() & F.col("order_id").isNotNull()
+    state = F.when(waits, _WAITING).otherwise(_FINAL)
+    return fact_columns(joined.withColumn("state", state), "state")
+
+
 def refund_pairs(lines: DataFrame, refunds: DataFrame, return_period: timedelta) -> DataFrame:
     """Each refund with each of its lines that was sold within the return period before it."""
-    sold = lines.select("order_item_id", "product_id", F.col("created_at").alias("sold_at"), "price_usd")
+    sold = lines.select(
+        "order_item_id", "product_id", F.col("created_at").alias("sold_at"), "price_usd"
+    )
     paid_back = refunds.select(
-        "order_item_refund_id", "order_item_id", F.col("created_at").alias("refunded_at"), "refund_amount_usd"
+        "order_item_refund_id",
+        "order_item_id",
+        F.col("created_at").alias("refunded_at"),
+        "refund_amount_usd",
     )
     return (
         many_to_many_join(sold, paid_back, "order_item_id")
@@ -99,10 +112,13 @@ def stream_refund_matching(
     nothing = {name: no_rows(shop, name) for name in ("order_items", "order_item_refunds")}
     seen = {name: History(layer.table(name), nothing[name], "order_item_id") for name in nothing}
     lines, refunds = seen.values()
-    pairs = layer.table("refund_pairs").create(refund_pairs(*nothing.values(), return_period).schema)
+    definition = refund_pairs(*nothing.values(), return_period).schema
+    pairs = layer.table("refund_pairs").create(definition)
 
     def apply(number: int, batch: Batch) -> None:
-        matchable = {name: batch[name].dropna(subset=["order_item_id", "created_at"]) for name in seen}
+        matchable = {
+            name: batch[name].dropna(subset=["order_item_id", "created_at"]) for name in seen
+        }
         side_by_side(spark, seen, lambda name: seen[name].add_unseen(number, matchable[name]))
         found = [refund_pairs(lines.new(number), refunds.near(lines, number), return_period)]
         if number > 0:

@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 from tillroll.errors import JobError
 from tillroll.operators.frames import small_frame, union_all
 from tillroll.shop import SCHEMAS, Shop
+from tillroll.sources.files import child
 from tillroll.sources.folder import ParquetFolder
 from tillroll.sources.layer import Layer, Store
-from tillroll.sources.files import child
 
 Batch = Mapping[str, DataFrame]
 """The new rows of each table that a job follows, by logical name."""
@@ -68,7 +68,9 @@ def follow(
         return rows.select(F.lit(name).alias("table"), F.struct(*schema.names).alias(name))
 
     def apply_to_tables(rows: DataFrame, number: int) -> None:
-        apply(number, {name: rows.where(F.col("table") == name).select(f"{name}.*") for name in names})
+        apply(
+            number, {name: rows.where(F.col("table") == name).select(f"{name}.*") for name in names}
+        )
 
     query = (
         union_all(map(arriving, names))

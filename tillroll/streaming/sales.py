@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import date_of, hour_of, month_of
+from tillroll.functions.dates import date_of, hour_of, is_any_day, month_of
 from tillroll.functions.money import cents, total
 from tillroll.jobs.incremental import IncrementalSummary
 from tillroll.plans.conformed import CONTRACTS, conformed
@@ -19,7 +19,7 @@ from tillroll.streaming.runner import Batch, Pace, follow, job_layer, no_rows
 def stream_monthly_summary(
     spark: SparkSession, source: Location, store: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the monthly summary current while order lines arrive. Headers and products are at rest."""
+    """Keep the monthly summary current while lines arrive. Headers and products are at rest."""
     shop = Shop.open(spark, source)
     layer = job_layer(Store(spark, store), "monthly_summary")
     summary = IncrementalSummary(layer, conformed(shop, "orders"), conformed(shop, "products"))
@@ -67,8 +67,9 @@ def stream_hourly_sales(
     def apply(number: int, batch: Batch) -> None:
         headers.append(dated(batch["orders"]), batch=number)
         days = [day for (day,) in headers.read(batches=[number]).select("day").distinct().collect()]
-        touched = headers.read(headers.partitions([number])).where(F.col("day").isin(days))
-        others = hours.read().where(~date_of("hour_start").isin(days))
+        touched = headers.read(headers.partitions([number])).where(is_any_day("day", days))
+        stored = hours.read().withColumn("day", date_of("hour_start"))
+        others = stored.where(~is_any_day("day", days)).drop("day")
         hours.refresh(others.unionByName(hourly_sales(touched)), batch=number)
 
     follow(shop, ["orders"], layer, apply, pace)
