@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, breaking
 from tillroll.errors import JobError, MissingTable, SchemaDrift, WriteFailed
-from tillroll.sources import scratch
+from tillroll.sources import scratch, table as table_module
 from tillroll.sources.table import NO_BATCH, Table
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
@@ -44,7 +44,7 @@ def test_broken_write_is_invisible_and_listed_as_unused(table, rows):
         table.replace(breaking(rows((FEBRUARY, 2))))
     assert table.read().collect() == [(JANUARY, 1)]
     [live] = {Path(path).parent.name for path in table.read().inputFiles()}
-    assert live not in {Path(folder).name for folder in table.unused_folders()}
+    assert live not in {Path(path).name for path in table.unused_paths()}
 
 
 def test_refresh_keeps_the_definition(table, rows):
@@ -62,8 +62,8 @@ def test_refreshing_partitions_touches_no_other_files(table, rows):
     table.refresh(rows((FEBRUARY, 20)), [FEBRUARY, None])
     assert bag(table.read()) == {(JANUARY, 1): 1, (FEBRUARY, 20): 1}
     assert table.read([JANUARY]).inputFiles() == untouched
-    unused = sorted(Path(folder).name for folder in table.unused_folders())
-    assert unused == ["month=2024-02-01", "month=__HIVE_DEFAULT_PARTITION__"]
+    unused = sorted(Path(path).name for path in table.unused_paths())
+    assert unused == ["0000000001.json", "month=2024-02-01", "month=__HIVE_DEFAULT_PARTITION__"]
 
 
 def test_repeated_batch_is_skipped(table, rows):
@@ -75,6 +75,33 @@ def test_repeated_batch_is_skipped(table, rows):
     assert table.read(batches=[0]).collect() == [(JANUARY, 0)]
 
 
+@pytest.mark.parametrize("partition_by", ["month", None])
+def test_compaction_keeps_all_rows_and_the_last_batch(table, rows, monkeypatch, partition_by):
+    monkeypatch.setattr(table_module, "MOST_SMALL_FOLDERS", 2)
+    table.create("month date, n int", partition_by)
+    for batch in range(4):
+        table.append(rows((None, batch), (None, batch)).coalesce(1), batch=batch)
+    before = bag(table.read())
+    table.compact()
+    assert bag(table.read()) == before and len(table.read().inputFiles()) == 2
+    assert table.last_batch() == 3 and bag(table.read(batches=[3])) == {(None, 3): 2}
+
+
+def test_compaction_leaves_large_folders_and_quiet_partitions_alone(table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MOST_SMALL_FOLDERS", 1)
+    table.create("month date, n int", "month")
+    for batch, month in enumerate([JANUARY, FEBRUARY, FEBRUARY, FEBRUARY]):
+        table.append(rows((month, batch)), batch=batch)
+    files, january = set(table.read().inputFiles()), table.read([JANUARY]).inputFiles()
+    with monkeypatch.context() as patch:
+        patch.setattr(table_module, "_SMALL_FOLDER_BYTES", 10)
+        table.compact()
+    assert set(table.read().inputFiles()) == files
+    table.compact()
+    assert table.read([JANUARY]).inputFiles() == january
+    assert len(table.read([FEBRUARY]).inputFiles()) == 2
+
+
 def test_second_writer_cannot_publish_over_the_first(spark, table, rows):
     table.replace(rows((JANUARY, 1)))
 

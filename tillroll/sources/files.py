@@ -38,6 +38,10 @@ class Files:
         found = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def size(self, folder: str) -> int:
+        """The bytes in all files below a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -8,13 +8,14 @@ file that lists the folders which now make up the table:
     orders/write=5be0.../month=2024-01-01/part-....parquet
 
 Readers follow the newest list and never look at what a broken or refused write left behind. No file
-is ever changed or deleted; `unused_folders` tells a retention job what it may remove. A table has
-one writer at a time.
+is ever changed or deleted; `unused_paths` tells a retention job what it may remove. A table has one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Container, Iterable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -34,6 +35,9 @@ from tillroll.sources.files import Files, child, escape_glob
 from tillroll.sources.scratch import write_parquet
 
 NO_BATCH = -1
+MOST_SMALL_FOLDERS = 16
+_SMALL_FOLDER_BYTES = 128 * 2**20
+_VERSIONS = "_versions"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Audit = Callable[[str, DataFrame], None]
@@ -44,6 +48,7 @@ class _Part(NamedTuple):
     folder: str
     partition: str | None
     batch: int
+    size: int
 
 
 @dataclass(frozen=True)
@@ -67,7 +72,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._files = Files(spark, path)
-        self._versions = child(path, "_versions")
+        self._versions = child(path, _VERSIONS)
         self.path = path
         self.name = path.rstrip("/").rpartition("/")[2]
 
@@ -147,19 +152,35 @@ class Table:
         """Add rows."""
         return self.refresh(rows, partitions=(), batch=batch)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the current version does not read: superseded, refused or broken writes.
+    def compact(self) -> None:
+        """Rewrite the small folders of earlier batches, where a partition has piled up too many.
+
+        Large folders stay as they are, so the cost does not grow with the table. The last batch
+        stays apart as well, and the rewritten rows count as the batch before it.
+        """
+        old = self._current()
+        small = [p for p in old.parts if p.batch < old.batch and p.size < _SMALL_FOLDER_BYTES]
+        pile = Counter(part.partition for part in small)
+        piled = {part for part in small if pile[part.partition] > MOST_SMALL_FOLDERS}
+        if piled:
+            rows = _gathered(self._scan(old.schema, piled), old.partition_by)
+            parts, _ = self._new_parts(rows, old, old.batch - 1)
+            kept = tuple(part for part in old.parts if part not in piled)
+            self._publish(replace(old, number=old.number + 1, parts=kept + parts))
+
+    def unused_paths(self) -> list[str]:
+        """What the table no longer reads: earlier lists, and superseded, refused or broken writes.
 
         They can be removed once no write is under way and earlier readers have finished.
         """
         used = {part.folder for part in self._current().parts}
-        unused = []
+        unused = [child(_VERSIONS, name) for name in self._files.names(self._versions)[:-1]]
         for write in self._files.names(self.path):
             if write in used:
                 continue
             inner = {child(write, name) for name in self._files.names(child(self.path, write))}
             unused += sorted(inner - used) if inner & used else [write]
-        return [child(self.path, folder) for folder in unused]
+        return [child(self.path, name) for name in unused]
 
     def _write(
         self,
@@ -173,35 +194,40 @@ class Table:
         if batch is not None and batch <= base.batch:
             return None
         batch = base.batch if batch is None else batch
-        folder = f"write={uuid4().hex}"
         if base.partition_by and gather:
-            # Gathers each partition into few files, and splits one that is too large for a task.
-            rows = rows.hint("rebalance", base.partition_by)
+            rows = _gathered(rows, base.partition_by)
+        parts, load = self._new_parts(rows, base, batch)
+        if audit:
+            audit(self.name, self._scan(base.schema, parts))
+        new = replace(base, number=base.number + 1, parts=base.parts + parts, batch=batch)
+        self._publish(replace(new, rows_written=load.rows_sent))
+        return load
+
+    def _new_parts(
+        self, rows: DataFrame, base: _Version, batch: int
+    ) -> tuple[tuple[_Part, ...], Load]:
+        """Write `rows` to a folder that no reader knows yet, and verify their number there."""
+        folder = f"write={uuid4().hex}"
         try:
             sent = write_parquet(rows, child(self.path, folder), base.partition_by)
         except (PySparkException, Py4JJavaError) as error:
             raise WriteFailed(self.name, error) from error
 
-        parts = self._parts_in(folder, base.partition_by, batch)
-        written = self._scan(base.schema, parts)
-        load = Load(self.name, sent, written.count()).verified()
-        if audit:
-            audit(self.name, written)
-        parts = base.parts + parts
-        self._publish(
-            replace(base, number=base.number + 1, parts=parts, batch=batch, rows_written=sent)
+        found = self._partition_folders(folder) if base.partition_by else {folder: None}
+        parts = tuple(
+            _Part(name, partition, batch, self._files.size(child(self.path, name)))
+            for name, partition in found.items()
         )
-        return load
+        return parts, Load(self.name, sent, self._scan(base.schema, parts).count()).verified()
 
-    def _parts_in(self, folder: str, partition_by: str | None, batch: int) -> tuple[_Part, ...]:
-        if not partition_by:
-            return (_Part(folder, None, batch),)
+    def _partition_folders(self, folder: str) -> dict[str, str | None]:
+        """The subfolders of a write, each with its partition value."""
         names = self._files.names(child(self.path, folder))
         values = (unquote(name.partition("=")[2]) for name in names)
-        return tuple(
-            _Part(child(folder, name), None if value == _NULL_PARTITION else value, batch)
+        return {
+            child(folder, name): None if value == _NULL_PARTITION else value
             for name, value in zip(names, values)
-        )
+        }
 
     def _scan(self, schema: StructType, parts: Iterable[_Part]) -> DataFrame:
         paths = [escape_glob(child(self.path, part.folder)) for part in parts]
@@ -233,5 +259,10 @@ class Table:
             raise TableError(self.name, "another writer has changed the table meanwhile") from error
 
 
+def _gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Gather each partition into few files, and split one that is too large for a task."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
+
+
 def _as_text(partitions: Iterable[object]) -> set[str | None]:
     return {None if value is None else str(value) for value in partitions}

@@ -57,7 +57,8 @@ def follow(
     """Call `apply` with the number and the rows of each batch of files that arrive for `names`.
 
     Progress is saved in `layer`. After a stop, the unfinished batch comes again with the same
-    number and the same files. Several tables form one query, so `apply` sees them in step.
+    number and the same files. Several tables form one query, so `apply` sees them in step. Between
+    batches, the small files that they leave in the layer's tables are compacted.
     """
     if not isinstance(shop.source, ParquetFolder):
         raise JobError(f"only a folder of Parquet files can be read as a stream, not {shop.source}")
@@ -68,9 +69,10 @@ def follow(
         return rows.select(F.lit(name).alias("table"), F.struct(*schema.names).alias(name))
 
     def apply_to_tables(rows: DataFrame, number: int) -> None:
-        apply(
-            number, {name: rows.where(F.col("table") == name).select(f"{name}.*") for name in names}
-        )
+        batch = {name: rows.where(F.col("table") == name).select(f"{name}.*") for name in names}
+        apply(number, batch)
+        for name in layer.tables():
+            layer.table(name).compact()
 
     query = (
         union_all(map(arriving, names))
