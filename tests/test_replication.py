@@ -54,9 +54,8 @@ def test_replica_has_upper_case_names_and_unchanged_values(spark, store, tables)
 def test_comparison_finds_damage_behind_equal_counts(spark):
     source = spark.createDataFrame([(1, None), (1, None), (2, "b")], "id int, text string")
     replica = spark.createDataFrame([(1, None), (2, "b"), (2, "b")], "ID int, TEXT string")
-    assert compare(
-        spark, Frames({"t": source}), Frames({"T": replica})
-    ).collect() == [("t", 1, 1, False)]
+    report = compare(spark, Frames({"t": source}), Frames({"T": replica}))
+    assert report.collect() == [("t", 1, 1, False)]
 
 
 def test_comparison_notices_a_null_that_changed_columns(spark):
@@ -101,6 +100,27 @@ def test_catalog_database_is_a_target_and_a_source(spark, tables):
     assert bag(database.read("USERS")) == bag(tables["users"])
 
 
+def test_catalog_readers_keep_the_old_rows_until_a_load_is_verified(spark):
+    database, query = CatalogDatabase(spark, "published_shop"), "FROM published_shop.orders"
+    database.load("orders", spark.range(3))
+    with pytest.raises(WriteFailed, match="orders"):
+        database.load("orders", breaking(spark.range(5)))
+    assert spark.sql(query).count() == 3
+
+    database.load("ORDERS", spark.range(2).toDF("ORDER_ID"))
+    assert spark.sql(query).columns == ["ORDER_ID"] and spark.sql(query).count() == 2
+    [unused] = database.unused_tables()
+    assert spark.table(f"published_shop.{unused}").count() == 3
+
+
+def test_catalog_load_does_not_drop_a_table_that_it_did_not_make(spark):
+    spark.sql("CREATE DATABASE shared_shop")
+    spark.range(4).write.saveAsTable("shared_shop.orders")
+    with pytest.raises(WriteFailed, match="orders"):
+        CatalogDatabase(spark, "shared_shop").load("orders", spark.range(1))
+    assert spark.table("shared_shop.orders").count() == 4
+
+
 def test_failed_stage_stops_the_later_ones(spark, store, odd):
     source = Shop.open(spark, odd).database()
     tables = {name: source.read(name) for name in source.tables()}
@@ -125,9 +145,8 @@ def test_star_schema_from_other_names_in_upper_case(spark, store, odd):
 
 def test_staging_view_can_be_queried_by_name(spark, odd):
     rows = stg_customers(spark, odd).count()
-    assert spark.sql(
-        "SELECT count(*), count(shipping_street_address) FROM stg_customers"
-    ).first()[0] == rows
+    counts = spark.sql("SELECT count(*), count(shipping_street_address) FROM stg_customers")
+    assert counts.first()[0] == rows
 
 
 def test_calendar(spark):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from uuid import uuid4
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.errors import WriteFailed
 from tillroll.sources.base import Load, resolve
 
+_LOAD_TABLE = re.compile(r".+__[0-9a-f]{32}")
+
 
 class CatalogDatabase:
-    """The tables of one catalog database.
+    """The tables of one catalog database, for readers that use plain SQL.
 
-    Whether a load is atomic is up to the `table_format`. Spark's own Parquet tables are dropped
-    before they are rewritten, and its session catalog keeps table names in lower case.
+    Spark's overwrite drops a table before it writes the new rows. So each load goes to a table of
+    its own instead, and the name that readers know is a view, which is pointed at that table once
+    its row count is verified. The session catalog keeps these names in lower case.
     """
 
     def __init__(self, spark: SparkSession, name: str, table_format: str = "parquet") -> None:
@@ -26,20 +32,38 @@ class CatalogDatabase:
         return f"the catalog database {self.name}"
 
     def tables(self) -> list[str]:
-        listed = self._spark.sql("SHOW TABLES IN IDENTIFIER(:name)", args={"name": self.name})
-        return sorted(row.tableName for row in listed.collect() if not row.isTemporary)
+        """The tables and views, without the tables of single loads that lie behind the views."""
+        return [name for name in self._listed("TABLES") if not _LOAD_TABLE.fullmatch(name)]
 
     def read(self, name: str) -> DataFrame:
         return self._spark.table(self._qualified(resolve(name, self.tables(), self)))
 
     def load(self, name: str, rows: DataFrame) -> Load:
+        """Publish `rows` under `name`. If that fails, readers keep seeing what they saw before."""
+        view, table = self._qualified(name), self._qualified(f"{name}__{uuid4().hex}")
         self._spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": self.name})
         try:
             sent = rows.count()
-            rows.write.saveAsTable(self._qualified(name), self._format, mode="overwrite")
+            rows.write.saveAsTable(table, self._format)
+            load = Load(name, sent, self._spark.table(table).count()).verified()
+            verb = "ALTER" if self._spark.catalog.tableExists(view) else "CREATE"
+            self._spark.sql(f"{verb} VIEW {view} AS SELECT * FROM {table}")
         except (PySparkException, Py4JJavaError) as error:
             raise WriteFailed(name, error) from error
-        return Load(name, sent, self.read(name).count()).verified()
+        return load
+
+    def unused_tables(self) -> list[str]:
+        """The tables of loads that no view shows, for a retention job to drop between loads."""
+        definitions = [
+            self._spark.sql(f"SHOW CREATE TABLE {self._qualified(view)}").first()[0].lower()
+            for view in self._listed("VIEWS")
+        ]
+        loads = filter(_LOAD_TABLE.fullmatch, self._listed("TABLES"))
+        return [name for name in loads if not any(name.lower() in text for text in definitions)]
+
+    def _listed(self, kind: str) -> list[str]:
+        listed = self._spark.sql(f"SHOW {kind} IN IDENTIFIER(:name)", args={"name": self.name})
+        return sorted(name for _, name, is_temporary in listed.collect() if not is_temporary)
 
     def _qualified(self, table: str) -> str:
         return f"{self.name}.`{table.replace('`', '``')}`"
