@@ -26,9 +26,8 @@ DEFINITIONS = {
     if not path.name.endswith(".spark.sql")
 }
 
-ID, INT, TEXT, TIME, MONEY = pa.int64(), pa.int32(), pa.string(), pa.timestamp("us"), pa.decimal128(
-    12, 2
-)
+ID, INT, TEXT = pa.int64(), pa.int32(), pa.string()
+TIME, MONEY = pa.timestamp("us"), pa.decimal128(12, 2)
 ACCOUNT_TEXTS = (
     "first_name",
     "last_name",

@@ -20,18 +20,16 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, hot_from_three_rows
     chain, star, loop = nodes[:100], nodes[100:137], nodes[137:]
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairwise(loop + loop), (7, 7)]
     found = defaultdict(set)
-    for node, component in connected_components(
-        spark.createDataFrame(edges, "a long, b long"), few_edges
-    ).collect():
+    graph = spark.createDataFrame(edges, "a long, b long")
+    for node, component in connected_components(graph, few_edges).collect():
         found[component].add(node)
     assert sorted(found.values(), key=len) == [set(loop), set(star), set(chain)]
 
 
 def test_itemsets_with_baskets_that_hold_everything(spark):
     draw = random.Random(1)
-    baskets = [
-        draw.sample(range(12), draw.randint(1, 5)) for _ in range(80)
-    ] + [list(range(40))] * 3
+    baskets = [draw.sample(range(12), draw.randint(1, 5)) for _ in range(80)]
+    baskets += [list(range(40))] * 3
     counts = Counter(
         s for basket in baskets for size in (1, 2, 3) for s in combinations(sorted(basket), size)
     )

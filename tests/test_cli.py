@@ -32,9 +32,8 @@ def test_documentation_lists_every_query_with_its_purpose():
 def test_monthly_run_succeeds_or_reports_its_first_failure(
     spark, generated, odd, empty, tmp_path, caplog
 ):
-    assert run(
-        "monthly", "--source", generated, "--store", tmp_path, "--loaded-at", "2025-06-01T02:00"
-    ) == 0
+    in_june = ("--loaded-at", "2025-06-01T02:00")
+    assert run("monthly", "--source", generated, "--store", tmp_path, *in_june) == 0
     assert run("monthly", "--source", empty, "--store", tmp_path) == 1
     assert "shop_orders: the source table has no rows" in caplog.text
     assert run("monthly", "--source", odd, "--store", tmp_path) == 1
@@ -58,8 +57,7 @@ def test_failed_key_test_fails_the_command_but_keeps_the_marts(spark, odd, tmp_p
 
 
 def test_report_takes_parameters_and_stores_its_result(spark, odd, tmp_path):
-    assert run(
-        "run", "summary_first_n", "--source", odd, "--set", "rows=2", "--output", tmp_path
-    ) == 0
+    report = ("run", "summary_first_n", "--source", odd)
+    assert run(*report, "--set", "rows=2", "--output", tmp_path) == 0
     assert Table(spark, str(tmp_path)).read().count() == 2
-    assert run("run", "summary_first_n", "--source", odd, "--set", "colour=red") == 1
+    assert run(*report, "--set", "colour=red") == 1

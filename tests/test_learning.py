@@ -142,9 +142,8 @@ def test_recommendations_are_new_complete_and_better_than_popularity(spark, requ
     hits = baseline = 0
     for customer, bought in earlier.items():
         unbought = [product for product in popular if product not in bought]
-        assert len(
-            set(lists[customer]) & set(unbought)
-        ) == len(lists[customer]) == min(5, len(unbought))
+        new_to_them = set(lists[customer]) & set(unbought)
+        assert len(new_to_them) == len(lists[customer]) == min(5, len(unbought))
         hits += bool(later[customer] & set(lists[customer]))
         baseline += bool(later[customer] & set(unbought[:5]))
     assert data == "odd" or hits >= 1.4 * baseline
@@ -186,12 +185,10 @@ def test_anomalies_are_found_and_seasons_and_weekends_are_not(spark, shop_with):
     draw, orders, lines = np.random.default_rng(0), [(-1, datetime(2020, 5, 5))], [(-1, 1)]
     for number in range(730):
         day = date(2023, 1, 1) + timedelta(days=number)
-        usual = 40 * (
-            0.5 if day.weekday() >= 5 else 1
-        ) * (2 if day.month == 12 else 1) * 1.2 ** (number / 365)
-        orders += [
-            (number, datetime(day.year, day.month, day.day)),
-        ] * {missed: 0, doubled: 2}.get(day, 1)
+        weekday, season = 0.5 if day.weekday() >= 5 else 1, 2 if day.month == 12 else 1
+        usual = 40 * weekday * season * 1.2 ** (number / 365)
+        copies = {missed: 0, doubled: 2}.get(day, 1)
+        orders += [(number, datetime(day.year, day.month, day.day))] * copies
         for product, part in [(1, 3.0), (2, 1.0), (3, 0.1 * (8 if day == promoted else 1))]:
             lines += [(number, product)] * draw.poisson(usual * part)
     folder = shop_with(
@@ -204,9 +201,8 @@ def test_anomalies_are_found_and_seasons_and_weekends_are_not(spark, shop_with):
         (missed, "no_sales"),
         (doubled, "surge"),
     }
-    assert {
-        (f.sales_date, f.product_name) for f in flags if not f.shop_wide
-    } == {(promoted, "Gamma")}
+    own_shocks = {(f.sales_date, f.product_name) for f in flags if not f.shop_wide}
+    assert own_shocks == {(promoted, "Gamma")}
 
 
 def test_anomalies_of_odd_rows_have_finite_scores(spark, odd):

@@ -72,15 +72,10 @@ def test_unreadable_dates_are_quarantined_unchanged_and_reported(spark, shop_wit
     orders = records(
         "order_id order_date", (1, "2024-01-05 10:00:00"), (2, None), (3, " 2024-01-05"), (4, "")
     )
-    [report] = loads.typed_load_reconcile(
-        spark, shop_with(wholesale_orders=orders), store.path
-    ).collect()
-    assert (
-        report.rows_sent,
-        report.rows_landed,
-        report.rows_rejected,
-        report.verified,
-    ) == (4, 2, 2, False)
+    folder = shop_with(wholesale_orders=orders)
+    [report] = loads.typed_load_reconcile(spark, folder, store.path).collect()
+    assert (report.rows_sent, report.rows_landed, report.rows_rejected) == (4, 2, 2)
+    assert report.verified is False
     rejected = store.layer(loads.QUARANTINE).read("wholesale_orders")
     assert sorted(row.order_date for row in rejected.collect()) == ["", " 2024-01-05"]
     assert "wholesale_orders: 4 rows were sent but 2 landed" in caplog.text

@@ -193,9 +193,8 @@ def test_sql_comes_from_a_file_and_leaves_the_session_alone(spark, shop, tmp_pat
         "WITH p AS (SELECT * FROM products)\n"
         "SELECT product_name FROM p WHERE product_name RLIKE '.{6}';\n"
     )
-    assert sql_transform(
-        spark, shop, sql_file=str(query), tables=["products"]
-    ).collect() == [("Unsold",)]
+    stored = sql_transform(spark, shop, sql_file=str(query), tables=["products"])
+    assert stored.collect() == [("Unsold",)]
     assert not spark.catalog.tableExists("products")
 
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.support import settings
 from tillroll.menu import QUERIES, SECTIONS
 
 REPORTS = [
@@ -37,6 +38,22 @@ def test_summary_reads_only_the_columns_that_it_needs(plan_of):
     }
 
 
+@pytest.mark.parametrize(
+    ("name", "key", "tables"),
+    [
+        ("monthly_sales_summary", "order_id", 2),
+        ("reconcile_summary_to_fact", "order_id", 2),
+        ("pageview_visits", "website_session_id", 1),
+        ("channel_conversion", "website_session_id", 2),
+        ("landing_page_conversion", "website_session_id", 3),
+    ],
+)
+def test_each_large_table_is_shuffled_once(spark, plan_of, name, key, tables):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffles = re.findall(r"Arguments: hashpartitioning\((.*)", plan_of(name))
+    assert sum(key in columns for columns in shuffles) == tables
+
+
 def test_lookup_pushes_month_and_product_into_the_scans(plan_of):
     pushed = " ".join(re.findall(r"PushedFilters: (.*)", plan_of("summary_lookup")))
     assert "GreaterThanOrEqual(created_at,2024-12-01" in pushed

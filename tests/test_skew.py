@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, settings
 from tillroll.operators.ordered import OrderedGroups
-from tillroll.operators.skew import hot_keys, lookup_join, many_to_many_join, salted_join
+from tillroll.operators.skew import hot_keys, lookup_join, many_to_many_join, per_key, salted_join
 
 pytestmark = pytest.mark.usefixtures("hot_from_three_rows")
 
@@ -57,6 +57,22 @@ def test_lookup_is_broadcast_only_within_its_size(
         assert bag(joined) == bag(left.join(right, "key", "left"))
 
 
+def test_work_per_key_equals_the_plain_work(left, right):
+    def work(left, right):
+        counts = right.distinct().groupBy("key").agg(F.count("*").alias("values"))
+        return left.groupBy("key", "a").count().join(counts, "key", "left")
+
+    assert bag(per_key([left, right], "key", work)) == bag(work(left, right))
+
+
+def test_work_per_key_shrinks_a_hot_key_before_it_reaches_one_task(spark):
+    number = F.col("id")
+    rows = spark.range(9_000).select(F.when(number % 3 > 0, number).otherwise(0).alias("key"))
+    with settings(spark, AS_ON_A_CLUSTER):
+        assert largest_share(per_key([rows], "key", lambda part: part, hot=[])) > 1 / 3
+        assert largest_share(per_key([rows], "key", lambda part: part)) < 1 / 3
+
+
 def test_default_threshold_finds_the_hot_key_only(spark):
     rows = spark.range(900_000).select(
         F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key")
@@ -66,13 +82,12 @@ def test_default_threshold_finds_the_hot_key_only(spark):
 
 
 def test_hot_key_is_spread_on_either_side_even_if_its_rows_are_identical(spark):
-    hot, one = spark.range(
-        64_000, numPartitions=64
-    ).select(F.lit(1).alias("key")), spark.range(1, 2).toDF("key")
+    hot = spark.range(64_000, numPartitions=64).select(F.lit(1).alias("key"))
+    one = spark.range(1, 2).toDF("key")
+    # The planner must not see that the key is a constant, or it would not shuffle by it.
+    opaque = hot.withColumn("key", F.expr("key + 0 * spark_partition_id()"))
     with settings(spark, AS_ON_A_CLUSTER):
-        assert largest_share(
-            hot.withColumn("key", F.expr("key + 0 * spark_partition_id()")).join(one, "key")
-        ) == 1
+        assert largest_share(opaque.join(one, "key")) == 1
         assert largest_share(salted_join(hot, one, "key")) < 0.5
         assert largest_share(many_to_many_join(one, hot, "key", "left")) < 0.5
 
@@ -95,9 +110,8 @@ def test_chunked_windows_equal_plain_windows(spark):
         )
 
     window = Window.partitionBy("key").orderBy("at")
-    before, after = window.rowsBetween(Window.unboundedPreceding, -1), window.rowsBetween(
-        1, Window.unboundedFollowing
-    )
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    after = window.rowsBetween(1, Window.unboundedFollowing)
     expected = rows.select(
         "*",
         F.last(value, True).over(before),

@@ -54,10 +54,9 @@ def fct_order_items_clean(
         _KEYS,
         lambda name: settle(shop.table(name), _KEYS[name], stored.table(QUARANTINE, name)),
     )
-    lines, headers = stage_order_items(kept["order_items"]), fact_headers(
-        stage_orders(kept["orders"])
-    )
-    fact = fact_columns(salted_join(lines.drop("created_at"), headers, "order_id", "left"))
+    lines = stage_order_items(kept["order_items"]).drop("created_at")
+    headers = fact_headers(stage_orders(kept["orders"]))
+    fact = fact_columns(salted_join(lines, headers, "order_id", "left"))
 
     table = stored.table(MARTS, "fct_order_items_clean")
     table.replace(fact, audit=Constraints(not_null=(FACT_KEY,), key=(FACT_KEY,)).enforce)

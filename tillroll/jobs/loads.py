@@ -38,10 +38,9 @@ def load_with_dates(rows: DataFrame, column: str, table: Table, quarantine: Tabl
     """
     day = read_date(rows, column)
     unreadable = F.col(column).isNotNull() & day.isNull()
+    typed = rows.where(~unreadable).withColumn(column, day)
     writes = {
-        "landed": lambda: table.replace(
-            rows.where(~unreadable).withColumn(column, day)
-        ).rows_landed,
+        "landed": lambda: table.replace(typed).rows_landed,
         "rejected": lambda: quarantine.replace(rows.where(unreadable)).rows_landed,
         "sent": rows.count,
     }

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.defaults import CALENDAR_DAYS, CALENDAR_START
@@ -89,9 +89,8 @@ def detect_sales_anomalies(
 
 def _trading_days(totals: dict[date, int]) -> pd.Series:
     """Units on every day from the start of trade to its last sale, with 0 on days without any."""
-    daily = pd.Series(
-        list(totals.values()), index=pd.DatetimeIndex(list(totals)), dtype="int64"
-    ).sort_index()
+    days = pd.DatetimeIndex(list(totals))
+    daily = pd.Series(list(totals.values()), index=days, dtype="int64").sort_index()
     if daily.empty:
         return daily
     month_units = daily.groupby(daily.index.to_period("M")).transform("sum")
@@ -104,7 +103,7 @@ def _expected_per_product(sold: DataFrame, shop_days: DataFrame, last_day: date)
 
     Every window here holds one product's days, so the calendar bounds it.
     """
-    rhythm = shop_days.select("day", F.col("expected_items").alias("expected_items"), "shop_wide")
+    rhythm = shop_days.select("day", "expected_items", "shop_wide")
     series = (
         sold.where(F.col("day") <= last_day)
         .groupBy("product_id")
@@ -116,7 +115,7 @@ def _expected_per_product(sold: DataFrame, shop_days: DataFrame, last_day: date)
         .repartition("product_id")
     )
 
-    def adjusted(rows: DataFrame, window, prior_units: float) -> DataFrame:
+    def adjusted(rows: DataFrame, window: WindowSpec, prior_units: float) -> DataFrame:
         """Scale the expectation by how the window's other ordinary days compare with theirs."""
 
         def on_other_days(name: str) -> Column:
@@ -137,9 +136,8 @@ def _expected_per_product(sold: DataFrame, shop_days: DataFrame, last_day: date)
 def _scored(series: DataFrame) -> DataFrame:
     """Add the `score`: the Poisson deviance residual, scaled down where a series is noisier."""
     seen, expected = F.col("items_sold"), F.col("expected_items")
-    deviance = 2 * (
-        F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) - (seen - expected)
-    )
+    log_ratio = F.when(seen > 0, F.log(seen / expected)).otherwise(0)
+    deviance = 2 * (seen * log_ratio - (seen - expected))
     residual = F.signum(seen - expected) * F.sqrt(F.greatest(deviance, F.lit(0.0)))
     # For normal noise, the standard deviation is 1.4826 times the median absolute value.
     noise = 1.4826 * F.median(F.abs(residual)).over(Window.partitionBy("product_id"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.errors import JobError
@@ -39,9 +39,8 @@ def _solve(moves: DataFrame, goal: str) -> DataFrame:
     onward = table[table["next_state"].notna() & (table["state"] != goal)]
     visits = table.groupby("state")["count"].sum().reindex(names).to_numpy()
     steps = np.zeros((len(names), len(names)))
-    steps[
-        names.searchsorted(onward["state"]), names.searchsorted(onward["next_state"])
-    ] = onward["count"]
+    origins, destinations = (names.searchsorted(onward[end]) for end in ("state", "next_state"))
+    steps[origins, destinations] = onward["count"]
     steps /= visits[:, None]
 
     # States from which no chain of moves leads to the goal stay out, and so get exactly 0.
@@ -72,12 +71,12 @@ def _iterate(moves: DataFrame, states: DataFrame, goal: str) -> DataFrame:
     known = states.withColumns(
         {"probability": is_goal.cast("double"), "undecided": (~is_goal).cast("double")}
     )
-    for _ in range(_MOST_STEPS):
-        ahead = known.select(F.col("state").alias("next_state"), "probability", "undecided")
 
-        def mean(name: str):
-            return F.sum(F.zeroifnull(name) * F.col("count")) / F.sum("count")
+    def mean(name: str) -> Column:
+        return F.sum(F.zeroifnull(name) * F.col("count")) / F.sum("count")
 
+    for _ in range(_MOST_STEPS):
+        ahead = known.select(F.col("state").alias("next_state"), "probability", "undecided")
         stepped = salted_join(moves, ahead, "next_state", "left", hot).groupBy("state").agg(
             F.sum("count").alias("visits"),
             F.when(is_goal, 1.0).otherwise(mean("probability")).alias("probability"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import hot_keys, is_hot
@@ -101,7 +101,7 @@ class OrderedGroups:
     ) -> OrderedGroups:
         """Fold `value` over the rows that come before each row in the given direction."""
 
-        def before(group: Sequence[str], order: Sequence[str]):
+        def before(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
             window = Window.partitionBy(*group).orderBy(*map(direction, order))
             return window.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -17,11 +17,8 @@ def one_edit_pairs(spellings: DataFrame, block: str, text: str) -> DataFrame:
     value, gap = F.col(text), F.col("gap")
     # The gap after the last character leaves out nothing.
     shortened = F.concat(F.substring(value, 1, gap - 1), F.substr(value, gap + 1))
-    forms = spellings.withColumn(
-        "gap", F.explode(F.sequence(F.lit(1), F.length(value) + 1))
-    ).select(
-        F.xxhash64(block, shortened).alias("form"), block, text
-    )
+    gaps = spellings.withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(value) + 1)))
+    forms = gaps.select(F.xxhash64(block, shortened).alias("form"), block, text)
     first, second = (forms.withColumnRenamed(text, name) for name in ("text_a", "text_b"))
     # The planner takes the forms to be as few as the texts, and must not broadcast them.
     return (

@@ -1,20 +1,21 @@
-"""Joins that stay spread out when one key holds a large part of all rows.
+"""Joins and aggregations that stay spread out when one key holds a large part of all rows.
 
 A guest account, a crawler or a best seller sends all of its rows to a single task in a plain join.
-Where rows cannot be aggregated before the join, these functions find such keys in a quick pass over
-a sample and deal their rows out over all tasks. Without hot keys they are plain joins. The sample
+These functions find such keys in a quick pass over a sample, and then shrink their rows before the
+shuffle or deal them out over all tasks. All other keys take the plain and cheapest way. The sample
 only decides where rows are processed, never what the result is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tillroll.functions.keys import any_null, named
+from tillroll.operators.frames import union_all
 
 HOT_KEY_ROWS_SETTING = "spark.tillroll.hotKeyRows"
 _HOT_KEY_ROWS = 100_000
@@ -47,11 +48,39 @@ def hot_keys(rows: DataFrame, key: Key, min_rows: int | None = None) -> list[int
     return sorted(item for item, count in found if count >= min_rows * fraction)
 
 
+def hot_keys_among(tables: Sequence[DataFrame], key: Key) -> list[int]:
+    """The `hot_keys` of several tables taken together, found in one pass."""
+    return hot_keys(union_all(rows.select(*map(named, _names(key))) for rows in tables), key)
+
+
 def is_hot(key: Key, hot: Sequence[int]) -> Column:
     """Whether a row's key is among those that `hot_keys` found. It is never null."""
     return _fingerprint(key).isin(list(hot))
 
 
+def per_key(
+    tables: Sequence[DataFrame],
+    key: str,
+    work: Callable[..., DataFrame],
+    hot_work: Callable[..., DataFrame] | None = None,
+    hot: Sequence[int] | None = None,
+) -> DataFrame:
+    """`work(*tables)` with one shuffle per table, for work whose every step groups or joins by key.
+
+    Left alone, Spark shuffles anew for each step that groups by other columns beside the key. Here
+    ordinary keys are shuffled by the key alone, once, which serves all steps. Hot keys would swamp
+    a task that way, so they go through the steps as written, or through `hot_work` if given, where
+    each aggregation shrinks them before its shuffle.
+    """
+    tables = _with_same_key_types(tables, [key])
+    hot = hot_keys_among(tables, key) if hot is None else hot
+    if not hot:
+        return work(*(rows.repartition(key) for rows in tables))
+    crowded = is_hot(key, hot)
+    ordinary = work(*(rows.where(~crowded).repartition(key) for rows in tables))
+    return ordinary.unionByName((hot_work or work)(*(rows.where(crowded) for rows in tables)))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -68,7 +97,7 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of the kind {how!r}")
     on = _names(on)
-    rows, lookup = _with_same_key_types(rows, lookup, on)
+    rows, lookup = _with_same_key_types([rows, lookup], on)
     hot = hot_keys(rows, on) if hot is None else hot
     if not hot:
         return rows.join(lookup, on, how)
@@ -109,7 +138,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Key, how: str = "in
     if how not in ("inner", "left"):
         raise ValueError(f"a many-to-many join cannot be of the kind {how!r}")
     on = _names(on)
-    left, right = _with_same_key_types(left, right.where(~any_null(on)), on)
+    left, right = _with_same_key_types([left, right.where(~any_null(on))], on)
     hot_right = hot_keys(right, on)
     if not hot_right:
         return salted_join(left, right, on, how)
@@ -132,18 +161,14 @@ def _fingerprint(key: Key) -> Column:
 def _bytes(value: Column, kind: DataType) -> Column:
     """About the room that a value takes in memory."""
     varies = isinstance(kind, StringType | BinaryType | ArrayType | MapType | StructType)
-    return _BYTES_PER_FIELD + (
-        F.zeroifnull(F.octet_length(value.cast("string"))) if varies else F.lit(0)
-    )
+    content = F.zeroifnull(F.octet_length(value.cast("string"))) if varies else F.lit(0)
+    return _BYTES_PER_FIELD + content
 
 
-def _with_same_key_types(
-    left: DataFrame, right: DataFrame, on: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
+def _with_same_key_types(tables: Sequence[DataFrame], on: Sequence[str]) -> Sequence[DataFrame]:
     """Widen the keys to common types, since equal values of different types hash differently."""
-    left_key, right_key = (side.select(*map(named, on)) for side in (left, right))
-    if left_key.dtypes == right_key.dtypes:
-        return left, right
-    common = left_key.union(right_key).schema
-    casts = {name: named(name).cast(field.dataType) for name, field in zip(on, common)}
-    return left.withColumns(casts), right.withColumns(casts)
+    keys = [rows.select(*map(named, on)) for rows in tables]
+    if all(key.dtypes == keys[0].dtypes for key in keys):
+        return tables
+    casts = {name: named(name).cast(f.dataType) for name, f in zip(on, union_all(keys).schema)}
+    return [rows.withColumns(casts) for rows in tables]

@@ -3,7 +3,8 @@
 The raw tables declare no keys. A line is a sale once for each header row with its order id, so a
 repeated header multiplies its lines. Instead of producing those pairs, both sides are aggregated
 per order first and the line totals are multiplied by the number of header rows. An order with
-millions of lines or of copies then enters the join as a handful of rows.
+millions of lines or of copies then enters the join as a handful of rows, and all other orders are
+shuffled only once, for both the aggregation and the join.
 """
 
 from __future__ import annotations
@@ -15,33 +16,51 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_of, month_of
 from tillroll.functions.money import cents
-from tillroll.operators.skew import hot_keys, lookup_join, salted_join
+from tillroll.operators.skew import hot_keys, lookup_join, per_key, salted_join
 from tillroll.plans.staging import staged
 from tillroll.shop import Shop
 
 
 def sum_per_order(
-    headers: DataFrame, lines: DataFrame, by: Sequence[str] = (), **sums: Column
+    headers: DataFrame,
+    lines: DataFrame,
+    by: Sequence[str] = (),
+    hot: Sequence[int] | None = None,
+    **sums: Column,
 ) -> DataFrame:
     """One row per distinct row of `headers` and per value of the line columns `by`.
 
     `headers` has `order_id` and only those further columns that the caller will group by. Each of
-    `sums` is added up over the sales behind the row, and is null if all its values are.
+    `sums` is added up over the sales behind the row, and is null if all its values are. If `lines`
+    is costly to compute, pass the `hot` order ids of the tables that both sides stem from.
     """
-    per_order = lines.groupBy("order_id", *by).agg(*(F.sum(v).alias(n) for n, v in sums.items()))
-    copies = headers.groupBy(*headers.columns).agg(F.count("*").alias("_copies"))
-    # An order id has few dates, but a placeholder id can be shared by any number of customers.
-    hot = hot_keys(headers, "order_id") if "customer_id" in headers.columns else []
-    matched = salted_join(copies, per_order, "order_id", hot=hot)
-    return matched.withColumns({n: F.col(n) * F.col("_copies") for n in sums}).drop("_copies")
+
+    def matched(headers: DataFrame, lines: DataFrame, salted: Sequence[int] = ()) -> DataFrame:
+        totals = lines.groupBy("order_id", *by).agg(*(F.sum(name).alias(name) for name in sums))
+        copies = headers.groupBy(*headers.columns).agg(F.count("*").alias("_copies"))
+        joined = salted_join(copies, totals, "order_id", hot=salted)
+        return joined.withColumns({n: F.col(n) * F.col("_copies") for n in sums}).drop("_copies")
+
+    def hot_matched(headers: DataFrame, lines: DataFrame) -> DataFrame:
+        # An order id has few dates, but a placeholder id can be shared by any number of customers.
+        shared = hot_keys(headers, "order_id") if "customer_id" in headers.columns else []
+        return matched(headers, lines, salted=shared)
+
+    values = lines.select("order_id", *by, *(value.alias(name) for name, value in sums.items()))
+    sides = [rows.where(F.col("order_id").isNotNull()) for rows in (headers, values)]
+    return per_key(sides, "order_id", matched, hot_matched, hot)
 
 
 def sales(
-    headers: DataFrame, lines: DataFrame, by: Sequence[str] = (), **sums: Column
+    headers: DataFrame,
+    lines: DataFrame,
+    by: Sequence[str] = (),
+    hot: Sequence[int] | None = None,
+    **sums: Column,
 ) -> DataFrame:
     """`sum_per_order` of the shop's one-unit lines, with `items_sold` and `revenue_cents`."""
     usual = {"items_sold": F.lit(1), "revenue_cents": cents("price_usd")}
-    return sum_per_order(headers, lines, by, **usual, **sums)
+    return sum_per_order(headers, lines, by, hot, **usual, **sums)
 
 
 def dated_headers(shop: Shop) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import amount, cents
 from tillroll.functions.text import channel_of, page_of
 from tillroll.operators.latest import earliest_traits
+from tillroll.operators.skew import per_key
 from tillroll.shop import Shop
 
 SESSION = "website_session_id"
@@ -24,10 +25,14 @@ def view_order() -> Column:
     return F.struct("created_at", "website_pageview_id", page.isNull(), page.alias("page"))
 
 
-def orders_per_session(shop: Shop) -> DataFrame:
-    """`order_count` and `revenue_cents` of each session with an order. Equal rows count once."""
-    orders = shop.table("orders").where(F.col(SESSION).isNotNull()).distinct()
-    return orders.groupBy(SESSION).agg(
+def session_orders(orders: DataFrame) -> DataFrame:
+    """The order headers that name a session."""
+    return orders.where(F.col(SESSION).isNotNull())
+
+
+def orders_per_session(orders: DataFrame) -> DataFrame:
+    """`order_count` and `revenue_cents` per session of `session_orders`. Equal rows count once."""
+    return orders.distinct().groupBy(SESSION).agg(
         F.count_distinct("order_id").alias("order_count"),
         F.zeroifnull(F.sum(cents("price_usd"))).alias("revenue_cents"),
     )
@@ -39,19 +44,28 @@ def session_fact(shop: Shop) -> DataFrame:
     Where the log has several rows for a session, the earliest one describes it. All three inputs
     are reduced to one row per session before they meet, so a crawler weighs no more than others.
     """
+    tables = [
+        shop.table("website_sessions"),
+        session_views(shop.table("website_pageviews")),
+        session_orders(shop.table("orders")),
+    ]
+    return per_key(tables, SESSION, _session_rows)
+
+
+def _session_rows(sessions: DataFrame, views: DataFrame, orders: DataFrame) -> DataFrame:
     traits = {
         "customer_id": F.col("user_id"),
         "channel": channel_of("utm_source"),
         "device_type": F.col("device_type"),
     }
-    starts = earliest_traits(shop.table("website_sessions"), SESSION, "created_at", traits)
-    views = session_views(shop.table("website_pageviews")).groupBy(SESSION).agg(
+    viewed = views.groupBy(SESSION).agg(
         F.min(view_order())["page"].alias("landing_page"),
         F.count_distinct("website_pageview_id").alias("view_count"),
     )
     return (
-        starts.join(views, SESSION, "left")
-        .join(orders_per_session(shop), SESSION, "left")
+        earliest_traits(sessions, SESSION, "created_at", traits)
+        .join(viewed, SESSION, "left")
+        .join(orders_per_session(orders), SESSION, "left")
         .select(
             SESSION,
             F.col("created_at").alias("started_at"),

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from tillroll.functions.keys import named
 from tillroll.operators.frames import small_frame, union_all
@@ -24,22 +24,20 @@ def profile(rows: DataFrame) -> DataFrame:
     types = list(dict.fromkeys(field.dataType for field in fields))
     slots = [f"value_{index}" for index in range(len(types))]
 
-    def cell(position: int):
-        field = fields[position]
+    def cell(position: int, field: StructField) -> list[Column]:
         values = (
             named(field.name) if kind == field.dataType else F.lit(None).cast(kind)
             for kind in types
         )
-        return F.lit(position), *values
+        return [F.lit(position), *values]
 
-    cells = [part for position in range(len(fields)) for part in cell(position)]
+    cells = [part for position, field in enumerate(fields) for part in cell(position, field)]
     values = rows.select(F.stack(F.lit(len(fields)), *cells).alias("position", *slots))
     counted = values.groupBy("position", *slots).agg(F.count("*").alias("rows"))
 
     is_null = F.coalesce(*(F.when(F.col(slot).isNotNull(), False) for slot in slots), F.lit(True))
-    text = F.col(
-        slots[types.index(StringType())]
-    ) if StringType() in types else F.lit(None).cast("string")
+    has_text = StringType() in types
+    text = F.col(slots[types.index(StringType())]) if has_text else F.lit(None).cast("string")
     measured = counted.groupBy("position").agg(
         F.sum("rows").alias("row_count"),
         F.sum(F.when(is_null, F.col("rows"))).alias("null_count"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of
 from tillroll.functions.money import amount, cents, total
-from tillroll.operators.skew import lookup_join
+from tillroll.operators.skew import lookup_join, per_key
 from tillroll.plans.staging import staged
 from tillroll.shop import Location, Shop
 
@@ -19,16 +19,19 @@ def reconcile_summary_to_fact(spark: SparkSession, source: Location) -> DataFram
     """
     shop = Shop.open(spark, source)
     catalog = staged(shop, "products").select("product_id", F.lit(True).alias("in_catalog"))
-    lines = (
-        lookup_join(staged(shop, "order_items"), catalog, "product_id", "left")
-        .groupBy("order_id", F.col("in_catalog").isNotNull().alias("in_catalog"))
-        .agg(F.count("*").alias("lines"), F.sum(cents("price_usd")).alias("cents"))
-    )
-    headers = (
-        staged(shop, "orders")
-        .groupBy("order_id", month_of("created_at").alias("month"))
-        .agg(F.count("*").alias("headers"))
+    lines = lookup_join(staged(shop, "order_items"), catalog, "product_id", "left").select(
+        "order_id",
+        F.col("in_catalog").isNotNull().alias("in_catalog"),
+        cents("price_usd").alias("cents"),
     )
+    headers = staged(shop, "orders").select("order_id", month_of("created_at").alias("month"))
+
+    def matched(lines: DataFrame, headers: DataFrame) -> DataFrame:
+        totals = lines.groupBy("order_id", "in_catalog").agg(
+            F.count("*").alias("lines"), F.sum("cents").alias("cents")
+        )
+        copies = headers.groupBy("order_id", "month").agg(F.count("*").alias("headers"))
+        return totals.join(copies, "order_id", "left")
 
     has_header, in_catalog = F.col("headers").isNotNull(), F.col("in_catalog")
     times = F.coalesce("headers", F.lit(1))
@@ -38,7 +41,7 @@ def reconcile_summary_to_fact(spark: SparkSession, source: Location) -> DataFram
         return total(F.when(condition, revenue))
 
     return (
-        lines.join(headers, "order_id", "left")
+        per_key([lines, headers], "order_id", matched)
         .groupBy("month")
         .agg(
             F.sum(rows).alias("fact_rows"),

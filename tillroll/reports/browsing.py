@@ -17,6 +17,7 @@ from tillroll.functions.money import ratio
 from tillroll.functions.text import page_of
 from tillroll.operators.markov import goal_probabilities
 from tillroll.operators.ordered import OrderedGroups
+from tillroll.operators.skew import per_key
 from tillroll.plans.sessions import SESSION, session_views, view_order
 from tillroll.shop import Location, Shop
 
@@ -30,12 +31,17 @@ FUNNEL_PAGES = ("/catalog", CART_PAGE, "/shipping", "/billing", PURCHASE_PAGE)
 def pageview_visits(
     spark: SparkSession, source: Location, pause: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
-    """Cut each session into visits at longer pauses, each with its entry page and bounce flag.
+    """Cut each session into visits at longer pauses, each with its entry page and bounce flag."""
+    views = session_views(Shop.open(spark, source).table("website_pageviews"))
+    return per_key([views], SESSION, lambda rows: _visits(rows.distinct(), pause))
+
+
+def _visits(views: DataFrame, pause: timedelta) -> DataFrame:
+    """The visits among distinct views.
 
     Within a slot of time as long as the pause, no visit can end. So the views are first reduced to
     one row per session and slot, and only those, which the calendar bounds, are sorted per session.
     """
-    views = session_views(Shop.open(spark, source).table("website_pageviews")).distinct()
     slots = views.groupBy(SESSION, slot_of(F.col("created_at"), pause).alias("slot")).agg(
         F.min(view_order()).alias("entry"),
         F.max("created_at").alias("ended_at"),
@@ -62,7 +68,7 @@ def checkout_funnel(
 ) -> DataFrame:
     """How many of each month's sessions get to each step, having seen all earlier ones in order."""
     views = session_views(Shop.open(spark, source).table("website_pageviews"))
-    step, steps = F.col("step"), F.lit(list(pages))
+    step, reached, steps = F.col("step"), F.col("reached"), F.lit(list(pages))
     step_of_view = F.zeroifnull(F.array_position(steps, page_of("pageview_url"))).cast("int")
 
     def views_that_matter(rows: DataFrame) -> DataFrame:
@@ -77,19 +83,17 @@ def checkout_funnel(
         collapse=views_that_matter,
     ).with_column("reached", F.when(step == 1, 1))
     for number in range(2, len(pages) + 1):
-        timeline = timeline.with_previous(
-            "on_the_way", F.when(F.col("reached") == number - 1, True)
-        )
-        timeline = timeline.with_column(
-            "reached",
-            F.when((step == number) & F.col("on_the_way"), number).otherwise(F.col("reached")),
+        took_last_step = F.when(reached == number - 1, True)
+        takes_this_step = (step == number) & F.col("on_the_way")
+        timeline = timeline.with_previous("on_the_way", took_last_step).with_column(
+            "reached", F.when(takes_this_step, number).otherwise(reached)
         )
 
     sessions = timeline.rows().groupBy(SESSION).agg(
         month_of(F.min("created_at")).alias("month"),
         F.zeroifnull(F.max("reached")).alias("reached"),
     )
-    at_least = [F.count_if(F.col("reached") >= number) for number in range(len(pages) + 1)]
+    at_least = [F.count_if(reached >= number) for number in range(len(pages) + 1)]
     counts = F.col("counts")
     return (
         sessions.groupBy("month")
@@ -115,13 +119,15 @@ def page_purchase_probability(
     """
     views = Shop.open(spark, source).table("website_pageviews").dropna()
     page = F.col("page")
+
+    def distinct_views(rows: DataFrame) -> DataFrame:
+        return rows.distinct().withColumn("page", page_of("pageview_url")).drop("pageview_url")
+
     timeline = OrderedGroups.of(
         views,
         key=SESSION,
         order=["created_at", "website_pageview_id", "page"],
-        collapse=lambda rows: rows.distinct().withColumn(
-            "page", page_of("pageview_url")
-        ).drop("pageview_url"),
+        collapse=distinct_views,
     )
     moves = (
         timeline.with_previous("bought_before", F.when(page == goal, True))

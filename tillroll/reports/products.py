@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_number
 from tillroll.functions.money import amount, cents, ratio, share, total
-from tillroll.operators.skew import lookup_join, salted_join
+from tillroll.operators.skew import hot_keys_among, lookup_join, salted_join
 from tillroll.plans.marts import product_dimension
 from tillroll.plans.sales import catalog_lines, dated_headers, named_lines, product_names, sales
 from tillroll.plans.staging import staged
@@ -98,11 +98,17 @@ def refunds_per_line(shop: Shop) -> DataFrame:
 def net_revenue_after_refunds(spark: SparkSession, source: Location) -> DataFrame:
     """Monthly revenue per product net of refunds, which count in the month of the sale."""
     shop = Shop.open(spark, source)
-    lines = catalog_lines(shop).select("order_item_id", "order_id", "product_name", "price_usd")
+    headers = dated_headers(shop).select("order_id", "month")
+    lines = (
+        catalog_lines(shop)
+        .where(F.col("order_id").isNotNull())
+        .select("order_item_id", "order_id", "product_name", "price_usd")
+    )
     sold = sales(
-        dated_headers(shop).select("order_id", "month"),
+        headers,
         salted_join(lines, refunds_per_line(shop), "order_item_id", "left"),
         by=["product_name"],
+        hot=hot_keys_among([headers, lines], "order_id"),
         refunded_cents=F.zeroifnull("refunded_cents"),
         items_refunded=F.col("refunded_cents").isNotNull().cast("int"),
     )

@@ -12,8 +12,8 @@ from tillroll.functions.money import cents, ratio, total
 from tillroll.functions.text import channel_of
 from tillroll.operators.frames import union_all
 from tillroll.operators.ordered import OrderedGroups
-from tillroll.operators.skew import hot_keys
-from tillroll.plans.sessions import orders_per_session, session_fact
+from tillroll.operators.skew import hot_keys_among, per_key
+from tillroll.plans.sessions import SESSION, orders_per_session, session_fact, session_orders
 from tillroll.shop import Location, Shop
 
 # Among events at the same time, a look-back opens first and an order comes last, so that touches
@@ -29,11 +29,14 @@ def channel_conversion(spark: SparkSession, source: Location) -> DataFrame:
         shop.table("website_sessions")
         .where(F.col("created_at").isNotNull())
         .withColumns({"month": month_of("created_at"), "channel": channel_of("utm_source")})
-        .select("website_session_id", *group)
-        .distinct()
+        .select(SESSION, *group)
     )
+
+    def with_orders(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+        return sessions.distinct().join(orders_per_session(orders), SESSION, "left")
+
     return (
-        sessions.join(orders_per_session(shop), "website_session_id", "left")
+        per_key([sessions, session_orders(shop.table("orders"))], SESSION, with_orders)
         .groupBy(*group)
         .agg(
             F.count("*").alias("sessions"),
@@ -97,7 +100,7 @@ def order_attribution(
         collapse=lambda events: events.groupBy("user_id", *place, "ordered_at").agg(
             F.count("*").alias("orders"), F.sum("revenue_cents").alias("revenue_cents")
         ),
-        hot=hot_keys(orders.select("user_id").union(sessions.select("user_id")), "user_id"),
+        hot=hot_keys_among([orders, sessions], "user_id"),
     )
 
     touch = F.when(kind == _TOUCH, F.struct("at", "channel"))
