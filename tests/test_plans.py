@@ -42,6 +42,7 @@ def test_summary_reads_only_the_columns_that_it_needs(plan_of):
     ("name", "key", "tables"),
     [
         ("monthly_sales_summary", "order_id", 2),
+        ("daily_sales_calendar", "order_id", 2),
         ("reconcile_summary_to_fact", "order_id", 2),
         ("pageview_visits", "website_session_id", 1),
         ("channel_conversion", "website_session_id", 2),

@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from fractions import Fraction
@@ -150,8 +151,10 @@ def _show_and_require(report: DataFrame, verdict: str) -> None:
 
 
 def _session() -> SparkSession:
-    """The session that `spark-submit` has configured, or else a local one."""
-    return SparkSession.builder.appName("tillroll").getOrCreate()
+    """The session that `spark-submit` has configured, or else a local one without a web page."""
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    settings = {} if submitted else {"spark.ui.enabled": "false"}
+    return SparkSession.builder.appName("tillroll").config(map=settings).getOrCreate()
 
 
 def _open(place: str, options_file: Path | None, load_number: int | None = None) -> Source:

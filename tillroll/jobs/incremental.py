@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import add_months, date_of, month_of
 from tillroll.functions.money import cents, total
-from tillroll.operators.id_ranges import ID_RANGE, id_range, id_ranges, is_near
+from tillroll.operators.id_ranges import ID_RANGE, BatchIds, id_range, id_ranges, is_near
 from tillroll.operators.latest import latest_rows
 from tillroll.operators.skew import lookup_join, salted_join
 from tillroll.plans.conformed import CONTRACTS
 from tillroll.plans.marts import order_line_fact
-from tillroll.plans.summary import SUMMARY_KEY, line_sums, order_months, summary_measures
+from tillroll.plans.summary import (
+    SUMMARY_COLUMNS,
+    SUMMARY_KEY,
+    line_sums,
+    order_months,
+    summary_measures,
+)
 from tillroll.sources.layer import Layer
 from tillroll.sources.table import Table
 
@@ -23,9 +29,7 @@ from tillroll.sources.table import Table
 _STORED_LINES = """
     order_item_id bigint, order_id bigint, product_id bigint, quantity int, price_usd decimal(12,2),
     batch int, headers bigint, month date"""
-_STORED_SUMMARY = """
-    month date, product_name string, total_revenue decimal(33,2), order_count bigint,
-    avg_order_value double, total_items_sold bigint, last_batch int"""
+_STORED_SUMMARY = f"{SUMMARY_COLUMNS}, last_batch int"
 
 
 class IncrementalSummary:
@@ -54,6 +58,7 @@ class IncrementalSummary:
             months = self._lines.partitions(pending)
             summary = self._summarize(self._lines.read(months))
             self._summary.refresh(summary, months, batch=pending[-1])
+        self._lines.compact()
 
     def read(self) -> DataFrame:
         """The stored summary. `last_batch` is the latest batch with a sale in the row's month."""
@@ -73,7 +78,7 @@ class IncrementalSummary:
             .groupBy(*SUMMARY_KEY, "order_id")
             .agg(*sums, F.max("batch").alias("batch"))
             .groupBy(*SUMMARY_KEY)
-            .agg(*summary_measures(), F.max("batch").alias("last_batch"))
+            .agg(*summary_measures(F.count("*")), F.max("batch").alias("last_batch"))
             .withColumn("last_batch", F.max("last_batch").over(Window.partitionBy("month")))
         )
 
@@ -142,15 +147,13 @@ class MergedTable:
             {"first_batch": F.lit(batch), "last_batch": F.lit(batch), ID_RANGE: id_range(self._key)}
         )
         self._table.create(changes.schema, ID_RANGE)
-        touched = id_ranges(changes, self._key) if self._table.partitions() else []
-        merged = latest_rows(
-            self._table.read(touched).unionByName(changes),
-            [self._key],
-            self._version,
-            first_batch=F.min("first_batch"),
-            last_batch=F.max("last_batch"),
-        )
-        self._table.refresh(merged, touched, batch=batch)
+        if not self._table.partitions():
+            self._table.append(self._winners(changes), batch=batch)
+            return
+        ranges, ids = id_ranges(changes, self._key), BatchIds(changes, self._key)
+        stored = self._table.read(ranges)
+        merged = self._winners(ids.touched(stored).unionByName(changes))
+        self._table.refresh(ids.untouched(stored).unionByName(merged), ranges, batch=batch)
 
     def read(self) -> DataFrame:
         """The stored rows, with the `action` of the last merge: 'kept', 'inserted' or 'matched'."""
@@ -165,3 +168,7 @@ class MergedTable:
             .withColumn("action", action)
             .drop("first_batch", "last_batch", ID_RANGE)
         )
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        seen = {"first_batch": F.min("first_batch"), "last_batch": F.max("last_batch")}
+        return latest_rows(rows, [self._key], self._version, **seen)

@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.keys import named
+
 ID_RANGE = "id_range"
 _NARROWEST_RANGE_BITS = 16
 _RANGES_PER_DOUBLING_BITS = 4
+# This many ids take 32 MB as a broadcast.
+MOST_BROADCAST_IDS = 2_000_000
 
 
 def id_range(key: str) -> Column:
@@ -37,3 +41,28 @@ def is_near(key: str, rows: DataFrame) -> Column:
     """
     ranges = id_ranges(rows, key)
     return (F.col(key) >= min(ranges, default=0)) & id_range(key).isin(ranges)
+
+
+class BatchIds:
+    """Divides stored rows into those that a batch may concern and those that it certainly does not.
+
+    The ids of a small batch are broadcast, which sorts out the stored rows where they lie, so that
+    only a few of them have to be shuffled. A larger batch is taken to concern them all.
+    """
+
+    def __init__(self, batch: DataFrame, key: str) -> None:
+        self._key = key
+        self._ids = F.broadcast(batch.select(key)) if batch.count() <= MOST_BROADCAST_IDS else None
+
+    def touched(self, stored: DataFrame) -> DataFrame:
+        """At least the stored rows whose id is in the batch."""
+        return stored if self._ids is None else self._matched(stored, "left_semi")
+
+    def untouched(self, stored: DataFrame) -> DataFrame:
+        """Exactly the stored rows that `touched` leaves out."""
+        if self._ids is None:
+            return stored.where(F.lit(False))
+        return self._matched(stored, "left_anti")
+
+    def _matched(self, stored: DataFrame, how: str) -> DataFrame:
+        return stored.join(self._ids, self._key, how).select(*map(named, stored.columns))

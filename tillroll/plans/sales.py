@@ -35,10 +35,12 @@ def sum_per_order(
     is costly to compute, pass the `hot` order ids of the tables that both sides stem from.
     """
 
+    def totals(lines: DataFrame) -> DataFrame:
+        return lines.groupBy("order_id", *by).agg(*(F.sum(name).alias(name) for name in sums))
+
     def matched(headers: DataFrame, lines: DataFrame, salted: Sequence[int] = ()) -> DataFrame:
-        totals = lines.groupBy("order_id", *by).agg(*(F.sum(name).alias(name) for name in sums))
         copies = headers.groupBy(*headers.columns).agg(F.count("*").alias("_copies"))
-        joined = salted_join(copies, totals, "order_id", hot=salted)
+        joined = salted_join(copies, totals(lines) if by else lines, "order_id", hot=salted)
         return joined.withColumns({n: F.col(n) * F.col("_copies") for n in sums}).drop("_copies")
 
     def hot_matched(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -47,8 +49,12 @@ def sum_per_order(
         return matched(headers, lines, salted=shared)
 
     values = lines.select("order_id", *by, *(value.alias(name) for name, value in sums.items()))
-    sides = [rows.where(F.col("order_id").isNotNull()) for rows in (headers, values)]
-    return per_key(sides, "order_id", matched, hot_matched, hot)
+    headers, values = (rows.where(F.col("order_id").isNotNull()) for rows in (headers, values))
+    if not by:
+        # Totals per order need the same shuffle as the join, so they can always be taken before it.
+        values = totals(values)
+        hot = hot_keys(headers, "order_id") if hot is None else hot
+    return per_key([headers, values], "order_id", matched, hot_matched, hot)
 
 
 def sales(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import slot_of
 from tillroll.functions.text import page_of
-from tillroll.operators.id_ranges import ID_RANGE, id_range
+from tillroll.operators.id_ranges import ID_RANGE, BatchIds, id_range
 from tillroll.plans.sessions import SESSION, session_views
 from tillroll.reports.browsing import CART_PAGE, PURCHASE_PAGE
 from tillroll.shop import Location, Shop
@@ -56,7 +56,7 @@ def stream_abandoned_carts(
     """Keep the list of sessions that viewed the cart and did not finish an order in time.
 
     A cart is listed until a purchase clears it, so readers who want only the carts whose time is up
-    filter on `last_cart_at`. A batch judges anew the ranges of session ids that it has views in.
+    filter on `last_cart_at`. A batch judges anew the sessions that it has views of.
     """
     shop = Shop.open(spark, source)
     layer = job_layer(Store(spark, store), "abandoned_carts")
@@ -70,7 +70,10 @@ def stream_abandoned_carts(
 
     def apply(number: int, batch: Batch) -> None:
         views.add(number, checkout_views(batch["website_pageviews"]))
-        abandoned.refresh(judged(views.near(views, number)), views.ranges(number), batch=number)
+        ranges, sessions = views.ranges(number), BatchIds(views.new(number), SESSION)
+        kept = sessions.untouched(abandoned.read(ranges))
+        judged_anew = judged(sessions.touched(views.near(views, number)))
+        abandoned.refresh(kept.unionByName(judged_anew), ranges, batch=number)
 
     follow(shop, ["website_pageviews"], layer, apply, pace)
     return abandoned.read().drop(ID_RANGE)

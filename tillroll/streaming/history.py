@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillroll.operators.id_ranges import ID_RANGE, id_range, id_ranges
+from tillroll.operators.id_ranges import ID_RANGE, BatchIds, id_range, id_ranges
 from tillroll.sources.table import Table
 
 
@@ -20,11 +20,12 @@ class History:
         self._table.append(self._with_range(rows), batch=batch)
 
     def add_unseen(self, batch: int, rows: DataFrame) -> None:
-        """Store each row of a batch once, leaving out those that an earlier batch has brought."""
+        """Store once each row of a batch that has an id and that no earlier batch has brought."""
+        rows = rows.dropna(subset=[self._key])
         unseen = rows.distinct()
         if self._table.partitions():
-            earlier = self._table.read([*id_ranges(rows, self._key), None])
-            unseen = unseen.subtract(earlier.drop(ID_RANGE))
+            earlier = self._table.read(id_ranges(rows, self._key)).drop(ID_RANGE)
+            unseen = unseen.subtract(BatchIds(rows, self._key).touched(earlier))
         self.add(batch, unseen)
 
     def ranges(self, batch: int) -> set[str | None]:
@@ -36,9 +37,14 @@ class History:
         return self._table.read(batches=[batch]).drop(ID_RANGE)
 
     def near(self, other: History, batch: int, earlier_only: bool = False) -> DataFrame:
-        """The rows, up to or before this batch, that could share an id with its rows in `other`."""
+        """The rows, up to or before a batch, in the ranges of ids that it has in `other`."""
         batches = range(batch if earlier_only else batch + 1)
         return self._table.read(other.ranges(batch), batches).drop(ID_RANGE)
 
+    def partners(self, other: History, batch: int, earlier_only: bool = False) -> DataFrame:
+        """The `near` rows, thinned out towards those that share an id with the batch in `other`."""
+        rows = self.near(other, batch, earlier_only)
+        return BatchIds(other.new(batch), self._key).touched(rows) if batch > 0 else rows
+
     def _with_range(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(ID_RANGE, id_range(self._key))

@@ -44,10 +44,10 @@ def stream_fact_order_items(
         arrived = _fact_inputs(batch)
         side_by_side(spark, seen, lambda name: seen[name].add(number, arrived[name]))
         new_lines, new_headers = lines.new(number), headers.new(number)
-        joined = many_to_many_join(new_lines, headers.near(lines, number), "order_id", "left")
+        joined = many_to_many_join(new_lines, headers.partners(lines, number), "order_id", "left")
         changes = [_fact_rows(joined)]
         if number > 0:
-            earlier_lines = lines.near(headers, number, earlier_only=True)
+            earlier_lines = lines.partners(headers, number, earlier_only=True)
             changes.append(_fact_rows(many_to_many_join(earlier_lines, new_headers, "order_id")))
             answered = new_headers.select("order_id").distinct()
             changes.append(salted_join(fact.read([_WAITING]), answered, "order_id", "left_anti"))
@@ -116,13 +116,11 @@ def stream_refund_matching(
     pairs = layer.table("refund_pairs").create(definition)
 
     def apply(number: int, batch: Batch) -> None:
-        matchable = {
-            name: batch[name].dropna(subset=["order_item_id", "created_at"]) for name in seen
-        }
-        side_by_side(spark, seen, lambda name: seen[name].add_unseen(number, matchable[name]))
-        found = [refund_pairs(lines.new(number), refunds.near(lines, number), return_period)]
+        dated = {name: batch[name].dropna(subset=["created_at"]) for name in seen}
+        side_by_side(spark, seen, lambda name: seen[name].add_unseen(number, dated[name]))
+        found = [refund_pairs(lines.new(number), refunds.partners(lines, number), return_period)]
         if number > 0:
-            earlier_lines = lines.near(refunds, number, earlier_only=True)
+            earlier_lines = lines.partners(refunds, number, earlier_only=True)
             found.append(refund_pairs(earlier_lines, refunds.new(number), return_period))
         pairs.append(union_all(found), batch=number)
 

@@ -9,26 +9,45 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_of, hour_of, is_any_day, month_of
 from tillroll.functions.money import cents, total
-from tillroll.jobs.incremental import IncrementalSummary
+from tillroll.operators.id_ranges import BatchIds, is_near
 from tillroll.plans.conformed import CONTRACTS, conformed
+from tillroll.plans.summary import SUMMARY_COLUMNS, extended_summary
 from tillroll.shop import Location, Shop
 from tillroll.sources.layer import Store
+from tillroll.streaming.history import History
 from tillroll.streaming.runner import Batch, Pace, follow, job_layer, no_rows
 
 
 def stream_monthly_summary(
     spark: SparkSession, source: Location, store: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the monthly summary current while lines arrive. Headers and products are at rest."""
+    """Keep the monthly summary current while lines arrive. Headers and products are at rest.
+
+    Each batch is added to the stored figures. The lines are kept as well, to tell whether an order
+    has been counted for a product before.
+    """
     shop = Shop.open(spark, source)
     layer = job_layer(Store(spark, store), "monthly_summary")
-    summary = IncrementalSummary(layer, conformed(shop, "orders"), conformed(shop, "products"))
+    orders, products = conformed(shop, "orders"), conformed(shop, "products")
+
+    def needed(order_items: DataFrame) -> DataFrame:
+        conformed_lines = CONTRACTS["order_items"].apply("order_items", order_items)
+        return conformed_lines.select("order_id", "product_id", "quantity", "price_usd")
+
+    lines = History(layer.table("order_items"), needed(no_rows(shop, "order_items")), "order_id")
+    summary = layer.table("monthly_sales_summary").create(SUMMARY_COLUMNS)
 
     def apply(number: int, batch: Batch) -> None:
-        summary.apply(number, CONTRACTS["order_items"].apply("order_items", batch["order_items"]))
+        lines.add(number, needed(batch["order_items"]))
+        new = lines.new(number)
+        ids = BatchIds(new, "order_id")
+        headers = ids.touched(orders.where(is_near("order_id", new)))
+        earlier = ids.touched(lines.near(lines, number, earlier_only=True))
+        extended = extended_summary(summary.read(), headers, new, earlier, products)
+        summary.refresh(extended, batch=number)
 
     follow(shop, ["order_items"], layer, apply, pace)
-    return summary.read().drop("last_batch")
+    return summary.read()
 
 
 def hourly_sales(orders: DataFrame) -> DataFrame:
