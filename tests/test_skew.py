@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import bag, settings
+from tests.support import DEFINITIONS, assert_matches_sql, bag, records, settings
 from tillroll.operators.ordered import OrderedGroups
 from tillroll.operators.skew import hot_keys, lookup_join, many_to_many_join, per_key, salted_join
+from tillroll.reports.baskets import cross_sell_pairs
 
 pytestmark = pytest.mark.usefixtures("hot_from_three_rows")
 
@@ -119,3 +120,12 @@ def test_chunked_windows_equal_plain_windows(spark):
         F.zeroifnull(F.sum(value).over(before)),
     )
     assert bag(result.rows()) == bag(expected)
+
+
+def test_large_order_counts_once_for_each_of_its_pairs(spark, shop_with):
+    large = [(1, product, product % 2) for product in range(60)] * 2
+    others = [(2, 1, 1), (2, 2, 0), (3, 1, 1), (4, 2, 0), (5, 1, 1), (5, 1, 0), (5, None, 0)]
+    shop = shop_with(order_items=records("order_id product_id is_primary_item", *large, *others))
+    with settings(spark, AS_ON_A_CLUSTER):
+        pairs = cross_sell_pairs(spark, shop)
+        assert_matches_sql(pairs, shop, DEFINITIONS["cross_sell_pairs"].read_text())

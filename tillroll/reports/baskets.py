@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import ratio
 from tillroll.operators.itemsets import frequent_itemsets
+from tillroll.operators.skew import hot_key_rows
 from tillroll.plans.staging import staged
 from tillroll.shop import Location, Shop
 from tillroll.sources.scratch import materialize
@@ -36,7 +37,8 @@ def cross_sell_pairs(spark: SparkSession, source: Location) -> DataFrame:
     with_or_without = F.array_append("addons", F.lit(None))
     all_orders = F.max(F.when(addon.isNull(), F.col("order_count")))
     return (
-        orders.select(F.explode("primaries").alias("primary_product_id"), "addons")
+        _large_orders_split(orders)
+        .select(F.explode("primaries").alias("primary_product_id"), "addons")
         .select("primary_product_id", F.explode(with_or_without).alias("addon_product_id"))
         .groupBy("primary_product_id", "addon_product_id")
         .agg(F.count("*").alias("order_count"))
@@ -46,6 +48,24 @@ def cross_sell_pairs(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+def _large_orders_split(orders: DataFrame) -> DataFrame:
+    """Deal the `primaries` of each order with very many pairs out over several tasks."""
+    spark = orders.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = F.size("primaries").cast("long") * F.size("addons")
+    shares, share = F.col("shares"), F.col("share")
+    sized = orders.withColumn("shares", F.least(F.ceil(pairs / hot_key_rows(spark)), F.lit(tasks)))
+    # Shares go by product and not by position, since a retried task may order a set differently.
+    own = F.filter("primaries", lambda product: F.pmod(F.xxhash64(product), shares) == share)
+    large = (
+        sized.where(shares > 1)
+        .withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        .repartition(tasks, "order_id", "share")
+        .select(own.alias("primaries"), "addons")
+    )
+    return sized.where(shares <= 1).select("primaries", "addons").unionByName(large)
+
+
 def frequent_product_sets(
     spark: SparkSession,
     source: Location,
