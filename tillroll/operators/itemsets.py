@@ -25,14 +25,15 @@ def frequent_itemsets(members: DataFrame, min_count: int, max_size: int) -> Data
     baskets = materialize(
         lookup_join(members, singles.select("item"), "item", "left_semi")
         .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .where(F.size("rest") > 1)
-        .groupBy("rest")
+        .agg(F.sort_array(F.collect_list("item")).alias("content"))
+        .where(F.size("content") > 1)
+        .groupBy("content")
         .agg(F.count("*").alias("baskets"))
     )
 
     levels = [singles.select(F.array("item").alias("items"), "count")]
-    growing = _extended(baskets.withColumn("items", F.slice("rest", 1, 0)))
+    nothing_yet = {"items": F.slice("content", 1, 0), "passed": F.lit(0)}
+    growing = _extended(baskets.withColumns(nothing_yet))
     for size in range(2, max_size + 1):
         candidates = _extended(growing)
         counted = candidates.groupBy("items").agg(F.sum("baskets").alias("count"))
@@ -45,9 +46,15 @@ def frequent_itemsets(members: DataFrame, min_count: int, max_size: int) -> Data
 
 
 def _extended(sets: DataFrame) -> DataFrame:
-    """Each set of `items` grown by one item from the `rest` of its basket, in ascending order."""
-    picked = sets.select("items", "rest", "baskets", F.posexplode("rest").alias("position", "item"))
-    later = F.slice("rest", F.col("position") + 2, F.size("rest"))
-    return picked.select(
-        F.array_append("items", F.col("item")).alias("items"), later.alias("rest"), "baskets"
+    """Each set of `items` grown by one item of its basket's `content` that it has not `passed`.
+
+    A set keeps a position instead of its own copy of the later items, since most sets prove rare
+    and a copy for each would make the cost of a large basket cubic.
+    """
+    later = F.slice("content", F.col("passed") + 1, F.size("content"))
+    return sets.select("*", F.posexplode(later).alias("position", "item")).select(
+        F.array_append("items", F.col("item")).alias("items"),
+        (F.col("passed") + F.col("position") + 1).alias("passed"),
+        "content",
+        "baskets",
     )
