@@ -31,6 +31,13 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and host, as it holds on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden entries. A missing folder has none."""
         if not self.exists(folder):
