@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding with a given vocabulary, by a two-tier lookup.
 
-A pattern cuts the text into pre-tokens. Most of them are in the vocabulary as a whole, and a minimal
-perfect hash resolves those. The others are merged from their bytes, which are linked in a list, with
-a heap of the neighbouring pairs by rank. That takes n log n steps for a pre-token of any length.
+A pattern cuts the text into pre-tokens. Many are in the vocabulary as a whole, and a minimal
+perfect hash resolves those. The others are merged from their bytes, which are linked in a list,
+with a heap of the neighbouring pairs by rank. That takes n log n steps for any length.
 
 The pattern's classes are those of the installed `regex` package. A character so new to Unicode that
 another tokenizer does not know it yet can be split differently there; it still decodes exactly.
@@ -128,7 +128,7 @@ class Tokenizer:
 
 
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> tuple[int, ...]:
-    """The ids that are left when the pair of lowest rank, leftmost first, is merged over and over."""
+    """The ids that are left once no pair can be merged, lowest rank and then leftmost first."""
     size, rank_of = len(piece), ranks.get
     # A part is known by the offset at which it starts. One that has been absorbed links to 0.
     after, before = list(range(1, size + 2)), list(range(-1, size))

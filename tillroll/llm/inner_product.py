@@ -5,13 +5,14 @@ its length times theirs falls below its k-th best score. Until then, vectors are
 singular directions, so that a partial sum over the leading ones plus the product of the remaining
 lengths bounds a score tightly. Only the pairs that pass are scored in full, in integers.
 
-Across the cluster, candidates lie in bands by length. The first band gives each query a floor, and a
-query is then sent only to the bands that could still reach it. A task holds one band and one block
-of queries, and all pruning is safe, so the result is that of a full comparison.
+Across the cluster, candidates lie in bands by length. The first band gives each query a floor, and
+a query is then sent only to the bands that could still reach it. A task holds one band and one
+block of queries, and all pruning is safe, so the result is that of a full comparison.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from functools import partial
 
@@ -53,9 +54,9 @@ def top_inner_products(
 
     Both tables have a `vec_id` and a `vector` of integers. Ties go to the smaller id, and a
     candidate with the query's own id is passed over. Rows take no part if the id, the vector or a
-    component is null, or if the squared length exceeds 2**62, where scores could overflow. A shorter
-    vector ends in zeros. Repeated candidates are listed as often as they occur; of repeated query
-    ids the least vector counts. `band_rows` and `block_rows` only size the tasks.
+    component is null, or if the squared length exceeds 2**62, where scores could overflow. A
+    shorter vector ends in zeros. Repeated candidates are listed as often as they occur; of repeated
+    query ids the least vector counts. `band_rows` and `block_rows` only size the tasks.
     """
     asked = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     asked, query_count = materialize_counted(_with_length(asked))
@@ -78,7 +79,8 @@ def top_inner_products(
         floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(floor)
         asked = asked.join(floors, "vec_id", "left")
         asked = asked.withColumn("floor", F.coalesce("floor", F.lit(_NO_FLOOR)))
-        bands = F.from_json(F.lit(str([[band, longest[band]] for band in later])), "array<array<double>>")
+        listed = json.dumps([[band, longest[band]] for band in later])
+        bands = F.from_json(F.lit(listed), "array<array<double>>")
         reach = F.filter(bands, lambda band: band[1] * F.col("length") * _SLACK >= F.col("floor"))
         sent = asked.withColumn("band", F.explode(F.transform(reach, lambda b: b[0].cast("int"))))
         found = found.unionByName(search(sent, later))
@@ -108,15 +110,13 @@ def _search(
     blocks = F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))).alias("block")
     offered = banded.where(F.col("band").between(bands[0], bands[-1])).select("*", blocks)
     # A tile is little data but much work, so tiles must not be merged into few tasks by size.
-    sides = (
-        side.repartition(2 * len(bands) * block_count, *tile).groupBy(*tile)
-        for side in (asked, offered)
-    )
+    tasks = 2 * len(bands) * block_count
+    asking, offering = (side.repartition(tasks, *tile).groupBy(*tile) for side in (asked, offered))
 
     def search_tile(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         return _search_tile(queries, candidates, k)
 
-    return next(sides).cogroup(next(sides)).applyInArrow(search_tile, _FOUND)
+    return asking.cogroup(offering).applyInArrow(search_tile, _FOUND)
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:

@@ -32,7 +32,7 @@ _LETTERS_ONLY = bytes(b if b >= 0x80 or chr(b).isalpha() else _SPACE for b in ra
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """For each language its n-grams as integers, most frequent first, and at most `size` of them."""
+    """For each language its n-grams as integers, most frequent first, and `size` at most."""
 
     grams: Mapping[str, Sequence[int]]
     size: int

@@ -2,8 +2,8 @@
 
 Both models see the same tokens: the words between ASCII white space with A-Z lower-cased, and then
 one end token. The byte model, `context_tree`, codes them joined by spaces, with a line feed as the
-end. One pass counts every word and gram exactly, and a second one scores the texts. The frequent
-keys, of which there is a fixed most, are broadcast; the rare ones are joined, and no join is skewed.
+end. One pass counts every word and gram exactly, and a second one scores the texts. A bounded
+number of frequent keys is broadcast. All others are joined, so the model can have any size.
 """
 
 from __future__ import annotations
@@ -74,8 +74,9 @@ def score_texts(
     counts = materialize(counted.groupBy("gram", "word").agg(*sums))
     words = counts.where(F.col("word").isNotNull()).select("word", "trained")
     grams = counts.where(F.col("gram").isNotNull()).select("gram", "seen", "trained")
-    totals = F.count("gram"), F.count("word"), F.sum(F.when(F.col("gram").isNull(), F.col("trained")))
-    [(gram_count, distinct, train_tokens)] = counts.agg(*totals).collect()
+    tokens = F.zeroifnull(F.sum(F.when(F.col("word").isNotNull(), F.col("trained"))))
+    totals = counts.agg(F.count("gram"), F.count("word"), tokens)
+    gram_count, distinct, train_tokens = totals.first()
     grams = materialize(gram_probabilities(grams, gram_count, depth))
 
     short = words.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
@@ -101,12 +102,13 @@ def score_texts(
     rows = rows.join(rare_words, "row", "left").join(rare_grams, "row", "left")
 
     score = F.col("score") + F.zeroifnull("rare_score")
-    log_total = F.log10(F.lit((train_tokens or 0) + distinct + 1))
+    log_counts = F.col("log_counts") + F.zeroifnull("rare_logs")
+    log_total = F.log10(F.lit(train_tokens + distinct + 1))
     results = {
         "n_tokens": F.col("n_tokens"),
         "n_known": F.col("n_known") + F.zeroifnull("rare_known"),
-        "train_tokens": F.lit(train_tokens or 0).cast("long"),
-        "base_score": F.col("log_counts") + F.zeroifnull("rare_logs") - F.col("n_tokens") * log_total,
+        "train_tokens": F.lit(train_tokens).cast("long"),
+        "base_score": log_counts - F.col("n_tokens") * log_total,
         "score": score,
         "bits_per_byte": -score / F.log10(F.lit(2)) / F.col("n_bytes"),
     }
@@ -137,7 +139,7 @@ def _grams(tokens: list[bytes], depth: int) -> Iterator[np.ndarray]:
 def _count(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     words: Counter[bytes] = Counter()
 
-    def rows(key: str, keys: Sequence, seen: Sequence[int], trained: Sequence[int]) -> pa.RecordBatch:
+    def rows(key: str, keys: Sequence, seen: np.ndarray, trained: np.ndarray) -> pa.RecordBatch:
         columns = dict.fromkeys(_COUNTS.names, pa.nulls(len(keys)))
         return pa.record_batch(columns | {key: keys, "seen": seen, "trained": trained}, _COUNTS)
 

@@ -81,7 +81,9 @@ class Ftrl:
         shrunk = np.sign(pull) * np.maximum(np.abs(pull) - self.l1, 0)
         return -shrunk / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def update(self, state: np.ndarray, columns: np.ndarray, values: np.ndarray, label: int) -> None:
+    def update(
+        self, state: np.ndarray, columns: np.ndarray, values: np.ndarray, label: float
+    ) -> None:
         """Learn from one example. `state` has a row of pulls and one of squared gradients."""
         pull, squares = state[0, columns], state[1, columns]
         weights = self.weights(pull, squares)
@@ -131,10 +133,8 @@ def train_classifier(
     tasks = max(1, math.ceil(count / _EXAMPLES_PER_TASK))
     texts = docs.select("doc_id", text_of("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("y").alias("y"))
-    examples = examples.select(F.pmod(draw, F.lit(tasks)).alias("task"), draw.alias("draw"), "*")
-    examples = examples.repartitionById(tasks, F.col("task").cast("int"))
-    # The epochs run on one shuffle's output, which Spark keeps and recomputes if it gets lost.
-    examples = examples.sortWithinPartitions("draw", "doc_id").select("text", "y").persist()
+    examples = examples.repartitionById(tasks, F.pmod(draw, F.lit(tasks)).cast("int"))
+    examples = examples.sortWithinPartitions(draw, "doc_id").select("text", "y").persist()
 
     state = np.zeros((2, features.width), np.float32)
     for _ in range(epochs if count else 0):

@@ -35,6 +35,25 @@ _QUALITY_FOLD = (4, 2)
 _LIKELIHOOD_FOLD = (7, 2)
 _BYTES_PER_RECORD = 16
 
+# What `embedding_neighbours` returns, as a full comparison in DuckDB's SQL.
+EMBEDDING_NEIGHBOURS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+        FROM embeddings
+        WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+    ),
+    scores AS (
+        SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+        FROM vectors q JOIN vectors c ON q.vec_id % 50 = 0 AND c.vec_id <> q.vec_id
+    )
+    SELECT
+        query_id,
+        row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+        vec_id,
+        score
+    FROM scores
+    QUALIFY rank <= 5"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus tables."""
@@ -66,7 +85,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), *_LANGUAGE_FOLD)
     nearest = learn_profiles(docs.where(~held_out)).identify("text")
     found = docs.select("doc_id", held_out.alias("held_out"), nearest.alias("nearest"))
-    return found.select("doc_id", "held_out", F.col("nearest.lang").alias("lang_pred"), "nearest.score")
+    return found.select("doc_id", "held_out", "nearest.*").withColumnRenamed("lang", "lang_pred")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +107,7 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under models of six sevenths of them."""
     docs = read_table(spark, folder, "documents")
-    docs = docs.select("doc_id", "text", in_fold(F.col("doc_id"), *_LIKELIHOOD_FOLD).alias("held_out"))
+    docs = docs.withColumn("held_out", in_fold(F.col("doc_id"), *_LIKELIHOOD_FOLD))
     return score_texts(docs, ~F.col("held_out"), keep=("doc_id", "held_out"))
 
 
@@ -119,7 +138,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    """For every fiftieth vector, the five others with the highest inner product in steps of 1/256."""
+    """For every fiftieth vector, the five others with the highest quantised inner product."""
     vector = quantised(F.col("embedding"), 256).alias("vector")
     vectors = read_table(spark, folder, "embeddings").select("vec_id", vector)
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)

@@ -1,7 +1,7 @@
-"""Labelled findings with which a secret scanner can start before reviewers have settled any.
+"""Labelled findings with which a secret scanner can start before any have been settled by hand.
 
 Every value is made up: drawn at random in a format that issuers publish, or put together from
-dictionary words. Findings from a real review can be added with `unionByName`, or replace these.
+dictionary words. Findings from real scans can be added with `unionByName`, or replace these.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ _ALPHANUMERIC = string.ascii_letters + string.digits
 _BASE64 = _ALPHANUMERIC + "+/"
 
 # What stands before a value, and where it lies, in the kinds of findings below.
-_SECRET_NAMES = ("token", "api_key", "SECRET_KEY", "client_secret", "password", "DB_PASSWORD", "auth")
+_SECRET_NAMES = ("token", "api_key", "SECRET_KEY", "secret", "password", "DB_PASSWORD", "auth")
 _HARMLESS_NAMES = ("commit", "sha256", "md5", "checksum", "etag", "request_id", "version", "uuid")
 _OTHER_NAMES = ("name", "title", "class", "href", "value", "data")
 _SIGNS = ("=", " = ", ' = "', ": ", '": "', "='")
@@ -26,7 +26,7 @@ _PLAIN_PATHS = ("", "web", "crawl/page.html", "src/main.py", "notes.txt")
 _SETTINGS_PATHS = (".env", "config/production.yml", "deploy/settings.py", "credentials")
 _TRIAL_PATHS = ("tests/test_login.py", "docs/setup.md", "examples/client.js", "yarn.lock")
 _PLACEHOLDERS = ("your_api_key_here", "x" * 24, "changeme123", "${ACCESS_TOKEN}", "EXAMPLEKEY12345")
-_COMMON_WORDS = ("request", "handler", "service", "public", "content", "default", "manager", "value")
+_COMMON_WORDS = ("request", "handler", "service", "public", "content", "default", "manager")
 
 
 def starter_findings(
@@ -74,6 +74,7 @@ def starter_findings(
 
     secret_name = draw.one_of(*[after_name(_SECRET_NAMES)] * 7, "Authorization: Bearer ")
     harmless_name = draw.one_of(after_name(_HARMLESS_NAMES), F.concat(prose, F.lit("commit ")))
+    dummy_name = F.concat(F.lit("a dummy "), draw.one_of(*_SECRET_NAMES), F.lit("="))
     neutral = draw.one_of(prose, prose, after_name(_OTHER_NAMES))
     any_path = draw.one_of(*_PLAIN_PATHS, *_PLAIN_PATHS, *_SETTINGS_PATHS, *_TRIAL_PATHS)
     settings_path, trial_path = draw.one_of(*_SETTINGS_PATHS), draw.one_of(*_TRIAL_PATHS)
@@ -93,7 +94,7 @@ def starter_findings(
         (False, random_value, harmless_name, any_path),
         (False, random_value, neutral, other_path),
         (False, draw.one_of(wording, single, draw.one_of(*_PLACEHOLDERS)), secret_name, any_path),
-        (False, random_value, F.concat(F.lit("a dummy "), draw.one_of(*_SECRET_NAMES), F.lit("=")), trial_path),
+        (False, random_value, dummy_name, trial_path),
     ]
     findings = (
         F.struct(

@@ -61,10 +61,12 @@ class SecretScanner:
         scores = F.expr(f"transform({name}, x -> {self._vote()})")
         return findings.withColumn(name, features).withColumn("score", scores[0]).drop(name)
 
-    def scan(self, docs: DataFrame, path: Column | None = None, threshold: float = 0.5) -> DataFrame:
+    def scan(
+        self, docs: DataFrame, path: Column | None = None, threshold: float = 0.5
+    ) -> DataFrame:
         """`docs` with `n_candidates`, the `secrets` among them, and the `redacted` text.
 
-        A secret has a `start` in characters from 0, a `length` and a `score` of `threshold` or more.
+        A secret has a `start` in characters from 0, a `length` and a `score` from `threshold` up.
         It is replaced by `[SECRET]`, and all else stays as it is. A null text has no candidates and
         stays null, and a null path says nothing. Each row is judged by itself, and columns with the
         names of the results are replaced.
@@ -73,7 +75,9 @@ class SecretScanner:
         kept = (_carried(docs, name) for name in docs.columns if name.lower() not in results)
         return rows.select(*kept, *(value.alias(name) for name, value in results.items()))
 
-    def redact(self, docs: DataFrame, path: Column | None = None, threshold: float = 0.5) -> DataFrame:
+    def redact(
+        self, docs: DataFrame, path: Column | None = None, threshold: float = 0.5
+    ) -> DataFrame:
         """`docs` with the same columns, and `text` redacted as by `scan`."""
         rows, results = self._scanned(docs, path, threshold)
         columns = [
@@ -93,7 +97,8 @@ class SecretScanner:
         found = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(CANDIDATE), 0)
         rows = _step(rows, "values", found)
         has_none = F.size("values") == 0
-        rows = _step(rows, "gaps", F.when(has_none, F.array()).otherwise(F.split("text", CANDIDATE)))
+        gaps = F.when(has_none, F.array()).otherwise(F.split("text", CANDIDATE))
+        rows = _step(rows, "gaps", gaps)
         findings = f"""transform(values, (v, i) -> named_struct(
             'value', v,
             'before', right(gaps[i], {_CONTEXT_CHARS}),
@@ -121,7 +126,7 @@ class SecretScanner:
 
 
 def frequent_words(docs: DataFrame, most: int = 5_000) -> list[str]:
-    """A dictionary: the words of A-Z among the `most` frequent space-separated runs of the corpus."""
+    """A dictionary: the words of A-Z among the corpus's `most` frequent space-separated runs."""
     words = docs.select(F.explode(F.split(text_of("text"), " ")).alias("word"))
     counts = words.where(F.octet_length("word").between(_PIECE, 24)).groupBy("word").count()
     top = counts.orderBy(F.desc("count"), "word").take(most)
@@ -136,7 +141,7 @@ def train_scanner(
     most_findings: int = 200_000,
     seed: int = 0,
 ) -> SecretScanner:
-    """Fit the forest to findings whose `is_secret` a reviewer has settled.
+    """Fit the forest to findings whose `is_secret` someone has settled.
 
     Of more than `most_findings`, that many are drawn by hash. Findings without a label are passed
     over, and other nulls count as empty. Without labelled findings, every candidate is a secret.
@@ -153,10 +158,10 @@ def train_scanner(
     try:
         if examples.isEmpty():
             return SecretScanner(pieces, ["1"])
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         forest = RandomForestClassifier(
             numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.4", seed=seed
-        ).fit(vectors)
+        ).fit(assembler.transform(examples))
     finally:
         examples.unpersist()
     described = forest.toDebugString.split("Tree ")[1:]

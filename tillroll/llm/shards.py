@@ -15,7 +15,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.keys import named
 from tillroll.llm.columns import content_hash
 from tillroll.sources.files import Files, escape_glob
 from tillroll.sources.scratch import new_folder
@@ -71,8 +70,8 @@ def assign_shards(
 
 
 def write_shards(rows: DataFrame, folder: str, shards: int, seed: int = 0) -> None:
-    """Write the rows of `assign_shards` to a new Parquet folder, with a subfolder for each shard."""
-    placed = assign_shards(rows, shards, seed).sortWithinPartitions(named("shard"), named("slot"))
+    """Write the rows of `assign_shards` to a new Parquet folder, with a subfolder per shard."""
+    placed = assign_shards(rows, shards, seed).sortWithinPartitions("shard", "slot")
     placed.write.parquet(folder, mode="errorifexists", partitionBy="shard")
 
 

@@ -13,7 +13,7 @@ import base64
 import hashlib
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import BinaryIO
 from urllib.parse import quote
@@ -38,8 +38,10 @@ _HEADERS_END = re.compile(rb"\r?\n\r?\n")
 _UNFIT_FOR_HEADER = re.compile(r"[\x00-\x20\x7f]")
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-# The fields of version 2 header lines that have no place in WARC are kept under these names.
-_ARC_FIELDS = {
+# The headers under which fields of an ARC line are kept, and what stands there for no value.
+_NOT_KNOWN = (None, "-", "0.0.0.0")
+_CARRIED_FIELDS = {
+    "ip": "WARC-IP-Address",
     "result_code": "ARC-Result-Code",
     "checksum": "ARC-Checksum",
     "location": "ARC-Location",
@@ -66,8 +68,8 @@ def convert_arc(
     `preference` stays and the others revisit it. That column may use `url`, `date` and
     `http_header`; by default the earliest capture stays, and ties go by record id.
 
-    The report has a row per file with its `records`, the `revisits` and `truncated` ones among them,
-    and the `faults` that `ArcReader` passed over. A folder without archives gives no rows.
+    The report has a row per file with its `records`, how many are `revisits` and `truncated`, and
+    the `faults` that `ArcReader` passed over. A folder without archives gives no rows.
     """
     files = Files(spark, target)
     if files.names(target):
@@ -94,8 +96,9 @@ def convert_arc(
 
     # These rows are few and small, so without a number Spark would give all files to one task.
     paths, count = materialize_counted(listed)
-    by_file = (side.repartition(max(1, count), "path").groupBy("path") for side in (paths, revisits))
-    return materialize(next(by_file).cogroup(next(by_file)).applyInArrow(convert, _REPORT))
+    paths, revisits = (side.repartition(max(1, count), "path") for side in (paths, revisits))
+    by_file = paths.groupBy("path").cogroup(revisits.groupBy("path"))
+    return materialize(by_file.applyInArrow(convert, _REPORT))
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +123,9 @@ def _listed(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return reader.option("pathGlobFilter", pattern).load(escape_glob(folder)).select("path")
 
 
-def _per_file(paths: DataFrame, rows_of, columns: str) -> DataFrame:
+def _per_file(
+    paths: DataFrame, rows_of: Callable[[str], Iterable[tuple]], columns: str
+) -> DataFrame:
     """The rows that `rows_of(path)` gives for each file, in batches of a bounded size."""
     kind = pa.struct(to_arrow_schema(StructType.fromDDL(columns)))
 
@@ -175,15 +180,14 @@ def _convert(path: str, source: str, target: str, originals: dict[int, dict]) ->
 def _warc_record(record: ArcRecord, place: str, file_name: str, original: dict | None) -> bytes:
     record_id, url, date = _identity(record, place)
     http_headers, payload = _http_parts(record.content)
-    block, content_type = record.content, record.fields["content_type"]
+    block, content_type = record.content, " ".join(record.fields["content_type"].split())
     fields = {"WARC-Type": "resource", "WARC-Record-ID": record_id, "WARC-Date": date}
     if record.describes_file:
         fields |= {"WARC-Type": "warcinfo", "WARC-Filename": file_name}
     else:
         fields |= {"WARC-Target-URI": url, "WARC-Payload-Digest": _digest(payload)}
-        known = {name: value for name, value in record.fields.items() if value not in ("-", "0.0.0.0")}
-        names = {"ip": "WARC-IP-Address", **_ARC_FIELDS}
-        fields |= {header: _escaped(known[name]) for name, header in names.items() if name in known}
+        given = {header: record.fields.get(name) for name, header in _CARRIED_FIELDS.items()}
+        fields |= {header: _escaped(v) for header, v in given.items() if v not in _NOT_KNOWN}
     if http_headers:
         fields["WARC-Type"], content_type = "response", "application/http;msgtype=response"
     if original:
@@ -199,7 +203,7 @@ def _warc_record(record: ArcRecord, place: str, file_name: str, original: dict |
         fields["WARC-Truncated"] = "unspecified"
     fields |= {
         "WARC-Block-Digest": _digest(block),
-        "Content-Type": " ".join(content_type.split()) if "/" in content_type else "application/octet-stream",
+        "Content-Type": content_type if "/" in content_type else "application/octet-stream",
         "Content-Length": len(block),
     }
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
