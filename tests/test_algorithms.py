@@ -4,12 +4,14 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_shop import odd_shop
 from tests.support import assert_same_rows
 from tillroll.operators.components import connected_components
-from tillroll.operators.itemsets import frequent_itemsets
+from tillroll.operators.itemsets import extended, frequent_itemsets
 from tillroll.operators.markov import goal_probabilities
 from tillroll.reports.browsing import page_purchase_probability
 
@@ -40,6 +42,15 @@ def test_itemsets_with_baskets_that_hold_everything(spark):
     assert found == {items: count for items, count in counts.items() if count >= 4}
 
 
+@pytest.mark.usefixtures("hot_from_three_rows")
+def test_one_huge_basket_is_extended_on_several_tasks(spark):
+    schema = "basket long, stem array<long>, choices array<long>, baskets long"
+    pairs = extended(spark.createDataFrame([(1, [], list(range(400)), 1)], schema).coalesce(1))
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == pairs.select("items").distinct().count() == 400 * 399 / 2
+    assert len(per_task) >= 4 and max(per_task) < 0.45 * sum(per_task)
+
+
 def walk(moves, goal):
     """Visits and the chance of the goal per state, by following the moves many times over."""
     visits = Counter()
@@ -54,8 +65,8 @@ def walk(moves, goal):
     return [(state, count, chance[state]) for state, count in visits.items()]
 
 
-@pytest.mark.parametrize("most_states_to_solve", [0, 100])
-def test_goal_probabilities_directly_and_by_steps(spark, most_states_to_solve):
+@pytest.mark.parametrize("block_states", [1, 100])
+def test_goal_probabilities_in_one_block_and_in_several(spark, block_states):
     moves = {
         ("home", "cart"): 300,
         ("home", "help"): 100,
@@ -68,11 +79,36 @@ def test_goal_probabilities_directly_and_by_steps(spark, most_states_to_solve):
     rows = spark.createDataFrame(
         [(*move, n) for move, n in moves.items()], "state string, next_state string, count long"
     )
-    found = goal_probabilities(rows, "goal", most_states_to_solve).collect()
+    found = goal_probabilities(rows, "goal", block_states).collect()
     assert_same_rows(found, walk(moves, "goal"))
     assert {row.state: row.probability for row in found}["help"] == 0
 
 
+def test_thousands_of_pages_and_crawlers_that_loop_or_run_on_are_solved_in_few_rounds(spark):
+    draw, moves = random.Random(0), Counter()
+    for _ in range(6_000):
+        pages = [f"page{draw.randrange(2_300)}" for _ in range(draw.randint(1, 3))]
+        moves.update(pairwise(["home", *pages, *["goal"] * (draw.random() < 0.2), None]))
+    loop = [f"loop{draw.randrange(6)}" for _ in range(200_000)]
+    run = [f"run{number}" for number in range(300)]
+    moves.update(pairwise([*loop, *["stuck"] * 1_000, *run, "home", None]))
+    moves.update(pairwise(["ring0", "ring1"] * 50 + [None]))
+
+    states = sorted({state for state, _ in moves})
+    index, matrix = {s: at for at, s in enumerate(states)}, np.zeros((len(states), len(states)))
+    for (state, following), count in moves.items():
+        matrix[index[state], index[state]] += count
+        if following and state != "goal":
+            matrix[index[state], index[following]] -= count
+    expected = np.linalg.solve(matrix, matrix[:, index["goal"]].clip(0))
+
+    rows = [(*move, count) for move, count in moves.items()]
+    table = spark.createDataFrame(rows, "state string, next_state string, count long")
+    found = {row.state: row.probability for row in goal_probabilities(table, "goal").collect()}
+    assert [found[state] for state in states] == pytest.approx(expected, abs=1e-9)
+    assert len(states) > 2_000 and found["loop0"] > 0.1 and found["ring0"] == 0
+
+
 @pytest.mark.parametrize("hot", [False, True])
 def test_page_purchase_probability(spark, odd, request, hot):
     if hot:

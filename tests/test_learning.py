@@ -150,12 +150,17 @@ def test_recommendations_are_new_complete_and_better_than_popularity(spark, requ
 
 
 @pytest.mark.usefixtures("hot_from_three_rows")
-def test_too_large_a_catalog_falls_back_on_popularity(spark, odd):
-    earlier, _, popular = purchases(odd)
-    lists = recommended(spark, odd, most_modelled_products=1)
-    assert all(
-        lists[c] == [p for p in popular if p not in bought][:5] for c, bought in earlier.items()
+def test_recommendations_follow_taste_and_an_account_that_buys_everything_is_not_paired_up(
+    spark, shop_with
+):
+    baskets = {buyer: [1, 2] for buyer in range(5)} | {buyer: [3] for buyer in range(5, 30)}
+    baskets |= {100: [1], 101: range(1, 20_001)}
+    folder = shop_with(
+        shop_orders=records("order_id user_id created_at", *((n, n, "2024-01-01") for n in baskets)),
+        order_items=records("order_id product_id", *((n, p) for n in baskets for p in baskets[n])),
     )
+    lists = recommended(spark, folder)
+    assert lists[100][0] == 2 and len(lists[100]) == 5 and 101 not in lists
 
 
 @pytest.mark.parametrize("data", ["generated", "generated_large"])
@@ -173,6 +178,14 @@ def test_segments_are_compact(spark, request, data):
     assert distances[np.arange(len(points)), segments].sum() <= 0.32 * (points**2).sum()
 
 
+def test_one_far_outlier_does_not_cost_the_others_their_segments(spark, shop_with):
+    orders = records("order_id user_id created_at", *((n, n, "2024-05-05") for n in range(601)))
+    prices = [*(f"{100 + n / 100:.2f}" for n in range(600)), "9999999999.00"]
+    lines = records("order_id price_usd", *enumerate(prices))
+    rows = customer_segments(spark, shop_with(shop_orders=orders, order_items=lines)).collect()
+    assert {row.segment for row in rows} == set(range(5))
+
+
 def test_identical_customers_share_a_segment(spark, shop_with):
     orders = records("order_id user_id created_at", *((n, n, "2024-05-05") for n in range(3)))
     lines = records("order_id price_usd", *((n, "-1.00") for n in range(3)))
@@ -200,10 +213,47 @@ def test_anomalies_are_found_and_seasons_and_weekends_are_not(spark, shop_with):
     assert {(f.sales_date, f.finding) for f in flags if f.scope == "shop"} == {
         (missed, "no_sales"),
         (doubled, "surge"),
+        (date(2020, 5, 5), "stray_date"),
     }
     own_shocks = {(f.sales_date, f.product_name) for f in flags if not f.shop_wide}
     assert own_shocks == {(promoted, "Gamma")}
 
 
 def test_anomalies_of_odd_rows_have_finite_scores(spark, odd):
-    assert all(np.isfinite(flag.score) for flag in detect_sales_anomalies(spark, odd).collect())
+    flags = detect_sales_anomalies(spark, odd).collect()
+    assert all(f.score is None if f.finding == "stray_date" else np.isfinite(f.score) for f in flags)
+
+
+def test_a_broken_latest_month_a_stopped_load_and_an_unlisted_product_are_flagged(spark, shop_with):
+    days = [date(2016, 1, 1) + timedelta(days=number) for number in range(731)]
+    draw, promoted = np.random.default_rng(0), date(2017, 3, 3)
+    lines = []
+    for number, day in enumerate(days):
+        loaded = 0.02 if day >= date(2017, 12, 1) else 1
+        lines += [(number, 1)] * max(1, draw.poisson(100 * loaded))
+        lines += [(number, 99)] * draw.poisson(30 if day == promoted else 2 * loaded)
+    folder = shop_with(
+        shop_orders=records("order_id created_at", *enumerate(map(str, days))),
+        order_items=records("order_id product_id", *lines),
+    )
+    flags = detect_sales_anomalies(spark, folder, as_of=date(2018, 1, 5)).collect()
+    assert {f.sales_date: f.finding for f in flags if f.scope == "shop"} == {
+        **dict.fromkeys(days[-31:], "drop"),
+        **{date(2018, 1, day): "no_sales" for day in range(1, 6)},
+    }
+    assert [(f.sales_date, f.product_id) for f in flags if not f.shop_wide] == [(promoted, 99)]
+
+
+def test_the_refund_delay_decides_which_lines_are_learned_from(spark, shop_with):
+    sold = [(n, n % 2, "2024-06-20" if n < 40 else "2024-07-02") for n in range(42)]
+    refunds = [(n, n, "2024-06-25") for n in range(1, 40, 2)]
+    folder = shop_with(
+        order_items=records("order_item_id product_id created_at", *sold),
+        order_item_refunds=records("order_item_refund_id order_item_id created_at", *refunds),
+    )
+
+    def gap(**options):
+        kept, returned = sorted(predict_refund_risk(spark, folder, **options).collect())
+        return returned.score - kept.score
+
+    assert gap() == 0 < gap(refund_delay=timedelta(0))

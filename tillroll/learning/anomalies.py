@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.defaults import CALENDAR_DAYS, CALENDAR_START
 from tillroll.learning.seasons import usual_counts
 from tillroll.operators.frames import small_frame
 from tillroll.plans.sales import dated_headers, product_names, sales
@@ -20,16 +20,12 @@ from tillroll.sources.scratch import materialize
 _LEVEL_DAYS = 60
 # A product's own season or weekday factor is believed halfway once this many units stand behind it.
 _FACTOR_PRIOR_UNITS = 50
-# A month with less than this part of the usual volume, before or after trade, holds stray dates.
-_STRAY_MONTH_SHARE = 0.05
+# Sales that so long a silence parts from the trade after it bear placeholder dates, such as 1970.
+_SILENCE_BEFORE_TRADE = timedelta(days=366)
 
 
 def detect_sales_anomalies(
-    spark: SparkSession,
-    source: Location,
-    threshold: float = 5.0,
-    start: date = CALENDAR_START,
-    days: int = CALENDAR_DAYS,
+    spark: SparkSession, source: Location, threshold: float = 5.0, as_of: date | None = None
 ) -> DataFrame:
     """One row per day and product, or whole shop, whose units sold are far from the usual.
 
@@ -37,19 +33,27 @@ def detect_sales_anomalies(
     listed from `threshold` on. `finding` is 'no_sales', 'drop' or 'surge'. Where `shop_wide` is
     true the whole shop was off that day, which points at a missed or doubled load or at a closure.
     Otherwise the shock is the product's own, such as a stock-out or a promotion.
+
+    Every day from the start of trade up to `as_of` is scored, so pass the last day that should have
+    been loaded to catch a load that has stopped. By default it is the last day with a sale that is
+    not in the future. A day with sales outside that span is listed as 'stray_date', with no score.
     """
     shop = Shop.open(spark, source)
-    in_calendar = F.col("order_date").between(start, start + timedelta(days=days - 1))
-    headers = (
-        dated_headers(shop).where(in_calendar).select("order_id", F.col("order_date").alias("day"))
-    )
+    headers = dated_headers(shop).select("order_id", F.col("order_date").alias("day"))
     sold = materialize(
         sales(headers, staged(shop, "order_items"), by=["product_id"])
         .groupBy("product_id", "day")
         .agg(F.sum("items_sold").alias("items_sold"))
     )
 
-    totals = _trading_days(dict(sold.groupBy("day").agg(F.sum("items_sold")).collect()))
+    by_day = dict(sold.groupBy("day").agg(F.sum("items_sold")).collect())
+    totals = _trading_days(by_day, as_of)
+    trading = set(totals.index.date)
+    strays = small_frame(
+        spark,
+        ((day, units, 0.0, True, "shop") for day, units in by_day.items() if day not in trading),
+        "day date, items_sold bigint, expected_items double, shop_wide boolean, scope string",
+    )
     usual = usual_counts(totals, totals.index, by_weekday=True)
     shop_days = _scored(
         small_frame(
@@ -59,13 +63,13 @@ def detect_sales_anomalies(
         )
     ).withColumn("shop_wide", F.abs("score") >= threshold)
 
-    last_day = totals.index.max().date() if len(totals) else start
-    product_days = _scored(_expected_per_product(sold, shop_days, last_day)).join(
-        product_names(shop), "product_id"
-    )
+    span = min(trading, default=date.today()), max(trading, default=date.today())
+    product_days = _scored(_expected_per_product(sold, shop_days, *span))
+    product_days = product_days.join(product_names(shop), "product_id", "left")
 
     finding = (
-        F.when(F.col("items_sold") == 0, "no_sales")
+        F.when(F.col("score").isNull(), "stray_date")
+        .when(F.col("items_sold") == 0, "no_sales")
         .when(F.col("score") < 0, "drop")
         .otherwise("surge")
     )
@@ -73,6 +77,7 @@ def detect_sales_anomalies(
         shop_days.withColumn("scope", F.lit("shop"))
         .unionByName(product_days.withColumn("scope", F.lit("product")), allowMissingColumns=True)
         .where(F.abs("score") >= threshold)
+        .unionByName(strays, allowMissingColumns=True)
         .select(
             F.col("day").alias("sales_date"),
             "scope",
@@ -87,25 +92,28 @@ def detect_sales_anomalies(
     )
 
 
-def _trading_days(totals: dict[date, int]) -> pd.Series:
-    """Units on every day from the start of trade to its last sale, with 0 on days without any."""
-    days = pd.DatetimeIndex(list(totals))
-    daily = pd.Series(list(totals.values()), index=days, dtype="int64").sort_index()
-    if daily.empty:
-        return daily
-    month_units = daily.groupby(daily.index.to_period("M")).transform("sum")
-    trade = daily.index[month_units >= _STRAY_MONTH_SHARE * month_units.median()]
-    return daily.reindex(pd.date_range(trade.min(), trade.max()), fill_value=0)
+def _trading_days(totals: dict[date, int], as_of: date | None) -> pd.Series:
+    """Units on every day from the start of trade to `as_of`, with 0 on days without any."""
+    days = sorted(day for day in totals if day <= (as_of or date.today()))
+    if not days:
+        return pd.Series([], index=pd.DatetimeIndex([]), dtype="int64")
+    resumed = [day for before, day in pairwise(days) if day - before > _SILENCE_BEFORE_TRADE]
+    # A silence within the later half of the selling days is an outage, and is scored as one.
+    first = max((day for day in resumed if day <= days[len(days) // 2]), default=days[0])
+    span = pd.date_range(first, as_of or days[-1], unit="s")
+    return pd.Series([totals.get(day, 0) for day in span.date], index=span, dtype="int64")
 
 
-def _expected_per_product(sold: DataFrame, shop_days: DataFrame, last_day: date) -> DataFrame:
+def _expected_per_product(
+    sold: DataFrame, shop_days: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
     """Each product's days from its first sale on, with the shop's rhythm fitted to its own sales.
 
     Every window here holds one product's days, so the calendar bounds it.
     """
     rhythm = shop_days.select("day", "expected_items", "shop_wide")
     series = (
-        sold.where(F.col("day") <= last_day)
+        sold.where(F.col("day").between(first_day, last_day) & F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.min("day").alias("first_day"))
         .select("product_id", F.explode(F.sequence("first_day", F.lit(last_day))).alias("day"))

@@ -21,9 +21,6 @@ from tillroll.plans.staging import staged
 from tillroll.shop import Location, Shop
 from tillroll.sources.scratch import materialize
 
-# Most refunds come within this time. A younger line without one says little yet.
-_REFUND_DELAY = timedelta(days=30)
-
 
 def predict_repeat_purchase(
     spark: SparkSession, source: Location, cutoff: date = TRAINING_END, horizon_months: int = 6
@@ -97,9 +94,16 @@ def predict_session_conversion(
 
 
 def predict_refund_risk(
-    spark: SparkSession, source: Location, cutoff: date = TRAINING_END
+    spark: SparkSession,
+    source: Location,
+    cutoff: date = TRAINING_END,
+    refund_delay: timedelta = timedelta(days=30),
 ) -> DataFrame:
-    """For each new order line, the chance of a refund, mostly from its product's record."""
+    """For each new order line, the chance of a refund, mostly from its product's record.
+
+    A line that was sold less than `refund_delay` before the cutoff may still come back, so it would
+    teach too low a risk and is not learned from. With a delay of 0 every earlier line is.
+    """
     shop = Shop.open(spark, source)
     traits = {"product": F.col("product_id").cast("string"), "is_primary": F.col("is_primary_item")}
     dated = staged(shop, "order_items").dropna(subset=["order_item_id", "created_at"])
@@ -114,6 +118,6 @@ def predict_refund_risk(
     )
 
     new = lines.where(F.col("created_at") >= clock_time(cutoff))
-    settled = lines.where(F.col("created_at") < clock_time(cutoff - _REFUND_DELAY))
+    settled = lines.where(F.col("created_at") < clock_time(cutoff) - refund_delay)
     scored = with_scores(new, settled, list(traits), "refunded_by_cutoff", caution=2.0)
     return scored.select("order_item_id", "score", "refunded")

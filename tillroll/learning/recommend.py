@@ -1,37 +1,32 @@
 """Product recommendations from what similar customers bought.
 
-The table of how often two products share a buyer is never built, since a customer with many
-products would pair them all. Its few main directions are found instead, by multiplying the
-purchases with a thin matrix a few times (subspace iteration with a Nyström approximation; Halko,
-Martinsson and Tropp, 2011). Each pass is linear in the purchases, and every product is scored for
-every customer.
+Each product gets a short list of neighbours: the products that its buyers most often bought too. A
+customer's candidates are the neighbours of their own products and a few best sellers. Every step
+is a join or an aggregation that is linear in the purchases, whatever the size of the catalog.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.defaults import TRAINING_END
+from tillroll.operators.frames import union_all
 from tillroll.operators.ordered import OrderedGroups
 from tillroll.operators.skew import salted_join
 from tillroll.plans.sales import dated_headers, sales
 from tillroll.plans.staging import staged
 from tillroll.shop import Location, Shop
-from tillroll.sources.scratch import materialize, materialize_counted
+from tillroll.sources.scratch import materialize
 
-_DIRECTIONS = 16
-_PASSES = 5
+# A customer with more products has them dealt into hands of about this many, paired only within.
+_HAND = 32
 # Added to each product's buyers, so that a product with a handful does not look like a taste.
 _PRIOR_BUYERS = 5
-# At this many products, the model that every task holds takes 128 MB.
-MOST_MODELLED_PRODUCTS = 1_000_000
-_SCORES_AT_A_TIME = 4_000_000
+# Weights are whole numbers, so that their sums do not depend on the order of rows.
+_UNIT = 10**6
 
 
 def recommend_products(
@@ -39,128 +34,77 @@ def recommend_products(
     source: Location,
     cutoff: date = TRAINING_END,
     count: int = 5,
-    most_modelled_products: int = MOST_MODELLED_PRODUCTS,
+    neighbours: int = 10,
 ) -> DataFrame:
     """For each customer, the best products that they had not bought before `cutoff`, by rank.
 
-    With more products than the model can hold, customers get the most popular ones instead.
+    A product scores the sum of its affinities to the customer's products, among whose `neighbours`
+    it is. Best sellers settle ties and fill up a list that would be too short.
     """
     shop = Shop.open(spark, source)
     headers = (
         dated_headers(shop).where(F.col("order_date") < cutoff).select("order_id", "customer_id")
     )
     sold = sales(headers.dropna(), staged(shop, "order_items"), by=["product_id"])
-    purchases = sold.select("customer_id", "product_id").dropna()
-    # A customer's set of products is bounded by the catalog, however many orders they place.
-    baskets = materialize(
-        purchases.groupBy("customer_id").agg(F.collect_set("product_id").alias("products"))
+    purchases = materialize(sold.select("customer_id", "product_id").dropna().distinct())
+    buyers = materialize(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    owned = materialize(purchases.groupBy("customer_id").agg(F.count("*").alias("products")))
+
+    similar = materialize(_neighbours(purchases, buyers, owned, neighbours))
+    suggested = salted_join(purchases, similar, "product_id").select(
+        "customer_id", F.col("neighbour").alias("product_id"), "affinity"
     )
-    buyers, products = materialize_counted(
-        baskets.select(F.explode("products").alias("product_id"))
-        .groupBy("product_id")
-        .agg(F.count("*").alias("buyers"))
+    bought = purchases.withColumn("bought", F.lit(True))
+    candidates = (
+        union_all([suggested, _best_sellers(buyers, owned, count), bought])
+        .groupBy("customer_id", "product_id")
+        .agg(F.sum("affinity"), F.min("place"), F.max("bought"))
+        .toDF("customer_id", "product_id", "score", "place", "bought")
     )
-    if not 0 < products <= most_modelled_products:
-        return most_popular_unbought(baskets, buyers, count)
-    return _by_taste(baskets, buyers, count)
-
-
-def most_popular_unbought(baskets: DataFrame, buyers: DataFrame, count: int) -> DataFrame:
-    """The products with most buyers that each customer lacks, for a catalog of any size.
-
-    A customer with n products finds them among the n + `count` most popular, so only those are
-    looked at.
-    """
-    ranking = OrderedGroups.of(
-        buyers.select(
-            F.lit(0).alias("all"), (-F.col("buyers")).alias("fewer_buyers"), "product_id"
-        ),
-        key="all",
-        order=["fewer_buyers", "product_id"],
-    ).with_sum_before("place", F.lit(1))
-    places = F.sequence(F.lit(0).cast("long"), F.size("products") + (count - 1))
-    wanted = baskets.select("customer_id", F.explode(places).alias("place"))
-    bought = baskets.select("customer_id", F.explode("products").alias("product_id"))
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
+    order = [F.desc_nulls_last("score"), F.asc_nulls_last("place"), "product_id"]
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(*order))
     return (
-        salted_join(wanted, ranking.rows().select("place", "product_id"), "place")
-        .join(bought, ["customer_id", "product_id"], "left_anti")
+        candidates.where(F.col("bought").isNull())
         .select("customer_id", rank.alias("recommendation_rank"), "product_id")
         .where(F.col("recommendation_rank") <= count)
     )
 
 
-def _by_taste(baskets: DataFrame, buyers: DataFrame, count: int) -> DataFrame:
-    catalog = buyers.toArrow().sort_by("product_id")
-    ids, popularity = catalog["product_id"].to_numpy(), catalog["buyers"].to_numpy()
-    damping = (popularity + _PRIOR_BUYERS) ** -0.5
-
-    spread = np.random.default_rng(0).normal(size=(len(ids), min(_DIRECTIONS, len(ids))))
-    for _ in range(_PASSES):
-        basis = np.linalg.qr(spread).Q
-        spread = _through_customers(baskets, ids, basis * damping[:, None]) * damping[:, None]
-    strengths, turn = np.linalg.eigh(basis.T @ spread)
-    real = strengths > 1e-9 * strengths.max()
-    factors = spread @ turn[:, real] / np.sqrt(strengths[real])
-    return _best_unbought(baskets, ids, factors, damping, count)
-
-
-def _through_customers(baskets: DataFrame, ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """For each product, the sum over its buyers of the mean vector of that buyer's products."""
-    shared = baskets.sparkSession.sparkContext.broadcast((ids, vectors))
-    columns = [f"sum_{index}" for index in range(vectors.shape[1])]
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, vectors = shared.value
-        sums = np.zeros_like(vectors)
-        for batch in filter(len, batches):
-            sizes = batch["products"].value_lengths().to_numpy()
-            bought = ids.searchsorted(batch["products"].flatten().to_numpy())
-            means = np.add.reduceat(vectors[bought], sizes.cumsum() - sizes) / sizes[:, None]
-            np.add.at(sums, bought, means.repeat(sizes, axis=0))
-        touched = np.flatnonzero(sums.any(axis=1))
-        yield pa.record_batch([touched, *sums[touched].T], names=["index", *columns])
+def _neighbours(purchases: DataFrame, buyers: DataFrame, owned: DataFrame, most: int) -> DataFrame:
+    """For each product the `most` others with the highest `affinity`, their share in its buyers.
 
-    schema = ", ".join(["index bigint", *(f"{name} double" for name in columns)])
-    partial = baskets.select("products").mapInArrow(partial_sums, schema)
-    summed = partial.groupBy("index").agg(*(F.sum(name).alias(name) for name in columns)).toArrow()
-    shared.unpersist()
-    result = np.zeros_like(vectors)
-    result[summed["index"].to_numpy()] = np.column_stack(
-        [summed[name].to_numpy() for name in columns]
+    A buyer's voice is divided among their products, so a shared account does not link everything.
+    """
+    hand = F.pmod(F.xxhash64("customer_id", "product_id"), F.ceil(F.col("products") / _HAND))
+    hands = (
+        salted_join(purchases, owned.where(F.col("products") > 1), "customer_id", "inner")
+        .groupBy("customer_id", hand)
+        .agg(F.collect_list("product_id").alias("hand"))
+    )
+    together = (
+        hands.select("hand", F.explode("hand").alias("product_id"))
+        .select("*", F.explode("hand").alias("neighbour"))
+        .where(F.col("product_id") != F.col("neighbour"))
+        .groupBy("product_id", "neighbour")
+        .agg(F.sum(F.floor(_UNIT / F.size("hand"))).alias("weight"))
+    )
+    closest = Window.partitionBy("product_id").orderBy(F.desc("weight"), "neighbour")
+    affinity = F.ceil(F.col("weight") / (F.col("buyers") + _PRIOR_BUYERS)).alias("affinity")
+    return (
+        together.withColumn("rank", F.row_number().over(closest))
+        .where(F.col("rank") <= most)
+        .join(buyers, "product_id")
+        .select("product_id", "neighbour", affinity)
     )
-    return result
-
-
-def _best_unbought(
-    baskets: DataFrame, ids: np.ndarray, factors: np.ndarray, damping: np.ndarray, count: int
-) -> DataFrame:
-    shared = baskets.sparkSession.sparkContext.broadcast((ids, factors, damping))
-    customers_at_a_time = max(1, _SCORES_AT_A_TIME // len(ids))
 
-    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, factors, damping = shared.value
-        tastes, appeal = factors * damping[:, None], (factors / damping[:, None]).T
-        for batch in batches:
-            for offset in range(0, len(batch), customers_at_a_time):
-                part = batch.slice(offset, customers_at_a_time)
-                sizes = part["products"].value_lengths().to_numpy()
-                bought = ids.searchsorted(part["products"].flatten().to_numpy())
-                customers = np.arange(len(part))
-                # Rounding lets popularity settle ties, instead of the noise of summing in parallel.
-                scores = (np.add.reduceat(tastes[bought], sizes.cumsum() - sizes) @ appeal).round(6)
-                scores -= 1e-7 * damping
-                scores[customers.repeat(sizes), bought] = -np.inf
-                for rank in range(1, count + 1):
-                    chosen = scores.argmax(axis=1)
-                    found = np.isfinite(scores[customers, chosen])
-                    scores[customers, chosen] = -np.inf
-                    ranks = np.full(len(part), rank, dtype=np.int32)
-                    yield pa.record_batch(
-                        [part["customer_id"].cast(pa.int64()), ranks, ids[chosen].astype(np.int64)],
-                        names=["customer_id", "recommendation_rank", "product_id"],
-                    ).filter(pa.array(found))
 
-    return baskets.mapInArrow(
-        best, "customer_id bigint, recommendation_rank int, product_id bigint"
-    )
+def _best_sellers(buyers: DataFrame, owned: DataFrame, count: int) -> DataFrame:
+    """For a customer with n products, the n + `count` most popular, which hold enough new ones."""
+    ranking = OrderedGroups.of(
+        buyers.select(F.lit(0).alias("all"), (-F.col("buyers")).alias("fewer"), "product_id"),
+        key="all",
+        order=["fewer", "product_id"],
+    ).with_sum_before("place", F.lit(1))
+    places = F.sequence(F.lit(0).cast("long"), F.col("products") + (count - 1))
+    wanted = owned.select("customer_id", F.explode(places).alias("place"))
+    return salted_join(wanted, ranking.rows().select("place", "product_id"), "place")

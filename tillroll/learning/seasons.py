@@ -37,11 +37,13 @@ def usual_counts(
     spreads[:2] = _LEVEL_SPREAD, _YEARLY_GROWTH_SPREAD
     weights = np.zeros(known.shape[1])
     weights[0] = np.log(counts.mean())
-    for _ in range(_NEWTON_STEPS):
+    for step in range(_NEWTON_STEPS):
         expected = np.exp(known @ weights)
         surprise = np.abs(counts - expected) / np.sqrt(expected)
         noise = max(1.0, 1.4826 * np.median(surprise))
-        trust = np.minimum(1.0, 2 * noise / np.maximum(surprise, 1e-9)) / noise**2
+        # Once the fit is near, a far period's pull fades with its distance instead of staying even.
+        fading = 1 if step < _NEWTON_STEPS // 2 else 2
+        trust = np.minimum(1.0, 2 * noise / np.maximum(surprise, 1e-9)) ** fading / noise**2
         slope = known.T @ (trust * (counts - expected)) - weights / spreads**2
         curvature = (known.T * (trust * expected)) @ known + np.diag(1 / spreads**2)
         weights += np.clip(np.linalg.solve(curvature, slope), -1, 1)

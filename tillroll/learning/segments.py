@@ -16,8 +16,6 @@ from tillroll.shop import Location, Shop
 from tillroll.sources.scratch import materialize
 
 _MEASURES = ("recency_days", "order_count", "revenue")
-# Customers are pooled into cells of this width, in standard deviations, before the fit.
-_CELL_WIDTH = 0.05
 # K-means can settle on a poor split, so the best of several starts is taken.
 _STARTS = 4
 
@@ -32,8 +30,8 @@ def customer_segments(
     """Group the buyers into segments of similar recency, frequency and spending, by k-means.
 
     The measures are taken as logarithms and standardized, so that no one of them and no big spender
-    dominates. K-means iterates over weighted cells, whose number hardly grows with the customers,
-    and then every customer goes to the nearest centre. Segment 0 has the lowest spending.
+    dominates. K-means iterates over the distinct points, each weighted by its customers, and then
+    every customer goes to the nearest centre. Segment 0 has the lowest spending.
     """
     buyers = materialize(recency_frequency_spending(Shop.open(spark, source), as_of))
     logarithms = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
@@ -50,15 +48,13 @@ def customer_segments(
 
 
 def _centres(rows: DataFrame, point: list[Column], count: int, seed: int) -> list[list[float]]:
-    cells = rows.groupBy(*(F.floor(axis / _CELL_WIDTH) for axis in point)).agg(
-        array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("weight")
-    )
-    cells = materialize(cells.select("features", "weight"))
+    points = rows.groupBy(F.array(*point).alias("features")).agg(F.count("*").alias("weight"))
+    points = materialize(points.withColumn("features", array_to_vector("features")))
 
     def fit(start: int) -> KMeansModel:
         # The default solver fails where there are fewer distinct points than centres.
-        means = KMeans(k=count, seed=start, weightCol="weight", maxIter=100, tol=5e-3, solver="row")
-        return means.fit(cells)
+        means = KMeans(k=count, seed=start, weightCol="weight", maxIter=100, tol=1e-3, solver="row")
+        return means.fit(points)
 
     models = side_by_side(rows.sparkSession, range(seed, seed + _STARTS), fit).values()
     best = min(models, key=lambda model: model.summary.trainingCost)

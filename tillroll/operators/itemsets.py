@@ -1,8 +1,9 @@
 """Frequent item sets up to a given size, found level by level (Agrawal and Srikant, 1994).
 
 MLlib's FP-growth cannot stop at a size: three very large baskets that share forty items would make
-it list a trillion sets. Here a basket only ever extends sets that have proved frequent, by items
-that are frequent themselves, so its work is bounded by those two lists and not by its own size.
+it list a trillion sets. Here a basket only ever extends sets that have proved frequent, and only by
+items that made a frequent set on the level before. What is left of the baskets is stored once per
+level, and a row with much to extend is dealt out over several tasks by its next item.
 """
 
 from __future__ import annotations
@@ -11,50 +12,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import union_all
-from tillroll.operators.skew import lookup_join
+from tillroll.operators.skew import hot_key_rows, lookup_join
 from tillroll.sources.scratch import materialize, materialize_counted
 
 
 def frequent_itemsets(members: DataFrame, min_count: int, max_size: int) -> DataFrame:
     """The sorted `items` and the `count` of each set that at least `min_count` baskets contain.
 
-    `members` has each pair of `basket` and `item` once. Sets of one item are included. Equal
-    baskets are counted first and then extended only once.
+    `members` has each pair of `basket` and `item` once. Sets of one item are included.
     """
     singles = materialize(members.groupBy("item").count().where(F.col("count") >= min_count))
-    baskets = materialize(
-        lookup_join(members, singles.select("item"), "item", "left_semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("content"))
-        .where(F.size("content") > 1)
-        .groupBy("content")
-        .agg(F.count("*").alias("baskets"))
-    )
-
     levels = [singles.select(F.array("item").alias("items"), "count")]
-    nothing_yet = {"items": F.slice("content", 1, 0), "passed": F.lit(0)}
-    growing = _extended(baskets.withColumns(nothing_yet))
+    found = lookup_join(members, singles.select("item"), "item", "left_semi").select(
+        "basket", F.slice(F.array("item"), 1, 0).alias("stem"), "item", F.lit(1).alias("baskets")
+    )
     for size in range(2, max_size + 1):
-        candidates = _extended(growing)
+        candidates = extended(materialize(_choices(found)))
         counted = candidates.groupBy("items").agg(F.sum("baskets").alias("count"))
-        frequent, found = materialize_counted(counted.where(F.col("count") >= min_count))
+        frequent, count = materialize_counted(counted.where(F.col("count") >= min_count))
         levels.append(frequent)
-        if not found or size == max_size:
+        if not count or size == max_size:
             break
-        growing = lookup_join(candidates, frequent.select("items"), "items", "left_semi")
+        found = lookup_join(candidates, frequent.select("items"), "items", "left_semi")
     return union_all(levels)
 
 
-def _extended(sets: DataFrame) -> DataFrame:
-    """Each set of `items` grown by one item of its basket's `content` that it has not `passed`.
+def _choices(found: DataFrame) -> DataFrame:
+    """Each `stem` with the `choices` that make it a frequent set in a basket, if there are two.
 
-    A set keeps a position instead of its own copy of the later items, since most sets prove rare
-    and a copy for each would make the cost of a large basket cubic.
+    The list holds frequent items only. Baskets with the same stem and choices become one row.
     """
-    later = F.slice("content", F.col("passed") + 1, F.size("content"))
-    return sets.select("*", F.posexplode(later).alias("position", "item")).select(
-        F.array_append("items", F.col("item")).alias("items"),
-        (F.col("passed") + F.col("position") + 1).alias("passed"),
-        "content",
-        "baskets",
+    return (
+        found.groupBy("basket", "stem", "baskets")
+        .agg(F.sort_array(F.collect_list("item")).alias("choices"))
+        .where(F.size("choices") > 1)
+        .groupBy("stem", "choices")
+        .agg(F.min("basket").alias("basket"), F.sum("baskets").alias("baskets"))
+    )
+
+
+def extended(rows: DataFrame) -> DataFrame:
+    """The `items` of each stem with two of its choices. The first joins the `stem`, as the next."""
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = F.size("choices").cast("long")
+    shares = F.least(F.ceil(size * (size - 1) / 2 / hot_key_rows(spark)), F.lit(tasks)).cast("int")
+    large = rows.where(shares > 1).withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    dealt = large.repartition(tasks, "basket", "stem", "share").unionByName(
+        rows.where(shares <= 1).withColumn("share", F.lit(0))
+    )
+    firsts = F.sequence("share", F.size("choices") - 1, shares)
+    later = F.slice("choices", F.col("first") + 2, F.size("choices"))
+    return (
+        dealt.where(F.col("share") < size)
+        .select("*", F.explode(firsts).alias("first"))
+        .select(
+            "basket",
+            F.array_append("stem", F.col("choices")[F.col("first")]).alias("stem"),
+            "baskets",
+            F.explode(later).alias("item"),
+        )
+        .withColumn("items", F.array_append("stem", F.col("item")))
     )

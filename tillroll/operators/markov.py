@@ -1,89 +1,182 @@
-"""The chance that a random walk over observed moves reaches a goal."""
+"""The chance that a random walk over observed moves reaches a goal.
+
+Following the moves one at a time takes as many rounds as the longest walk has steps, and a crawler
+makes that millions. So the linear equations are solved instead, in three stages:
+
+1. A move from a state to itself is divided out.
+2. Runs of states with a single way on are jumped over, doubling the distance in each round.
+3. The states that fork are solved for with restarted GMRES (Saad and Schultz, 1986). It is
+   preconditioned by solving blocks of states exactly, each in one task. States are put into blocks
+   by their visits, since a loop in which a walk stays for long has many.
+"""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillroll.errors import JobError
 from tillroll.operators.frames import small_frame
 from tillroll.operators.skew import hot_keys, salted_join
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, materialize_counted
 
-# Up to this many states, the matrix of moves takes at most 32 MB and is solved directly.
-MOST_STATES_TO_SOLVE = 2_000
-_TOLERANCE = 1e-11
-_MOST_STEPS = 10_000
+# The matrix of a block of this many states takes 32 MB.
+BLOCK_STATES = 2_000
+_TOLERANCE = 1e-13
+_GAIN_PER_RESTART = 1e-6
 
 
-def goal_probabilities(
-    moves: DataFrame, goal: str, most_states_to_solve: int = MOST_STATES_TO_SOLVE
-) -> DataFrame:
+def goal_probabilities(moves: DataFrame, goal: str, block_states: int = BLOCK_STATES) -> DataFrame:
     """Per `state`: its `visits`, and the `probability` of going on from there to the goal.
 
     `moves` has one row per `state` and `next_state` with their `count`, where a null next state is
-    the end of a walk. Every next state occurs as a state too, and every walk has an end.
+    the end of a walk. Every next state occurs as a state too, and every walk has an end. Where no
+    chain of moves leads to the goal, the probability is exactly 0.
     """
     moves = materialize(moves)
-    states = moves.groupBy("state").agg(F.sum("count").alias("visits"))
-    if states.count() <= most_states_to_solve:
-        return _solve(moves, goal)
-    return _iterate(moves, materialize(states), goal)
-
-
-def _solve(moves: DataFrame, goal: str) -> DataFrame:
-    """Solve the linear system of a small number of states."""
-    table = moves.toArrow().to_pandas()
-    names = np.sort(table["state"].unique())
-    onward = table[table["next_state"].notna() & (table["state"] != goal)]
-    visits = table.groupby("state")["count"].sum().reindex(names).to_numpy()
-    steps = np.zeros((len(names), len(names)))
-    origins, destinations = (names.searchsorted(onward[end]) for end in ("state", "next_state"))
-    steps[origins, destinations] = onward["count"]
-    steps /= visits[:, None]
-
-    # States from which no chain of moves leads to the goal stay out, and so get exactly 0.
-    is_goal = names == goal
-    reaches, frontier = is_goal.copy(), is_goal
-    while frontier.any():
-        frontier = steps[:, frontier].any(axis=1) & ~reaches
-        reaches |= frontier
-    chance = np.zeros(len(names))
-    system = np.eye(reaches.sum()) - steps[np.ix_(reaches, reaches)]
-    chance[reaches] = np.linalg.solve(system, is_goal[reaches].astype(float)).clip(0, 1)
-    chance[is_goal] = 1.0
-    return small_frame(
-        moves.sparkSession,
-        zip(names.tolist(), visits.tolist(), chance.tolist()),
-        "state string, visits bigint, probability double",
+    state, ahead = F.col("state"), F.col("next_state")
+    states = materialize(
+        moves.groupBy("state").agg(
+            F.sum("count").alias("visits"),
+            F.sum(F.when(~ahead.eqNullSafe(state), F.col("count"))).alias("exits"),
+            F.count_if(ahead != state).alias("ways"),
+        )
     )
+    steps = salted_join(moves.where((ahead != state) & (state != goal)), states, "state")
+    steps = materialize(steps.withColumn("chance", F.col("count") / F.col("exits")))
+
+    jumps = _jumps(steps.where(F.col("ways") == 1).select("state", "next_state", "chance"))
+    forks = materialize(_jumped(steps.where(F.col("ways") > 1), jumps).drop("jumped"))
+    at_goal = small_frame(moves.sparkSession, [(goal, 1.0)], "state string, probability double")
+    known = _Equations(forks, goal, block_states).solved().unionByName(at_goal)
+
+    starts = states.select("state", "visits", state.alias("next_state"), F.lit(1.0).alias("chance"))
+    ends = known.withColumnRenamed("state", "next_state")
+    reached = salted_join(materialize(_jumped(starts, jumps)), ends, "next_state", "left")
+    probability = F.greatest(F.col("chance") * F.col("probability"), F.lit(0.0))
+    return reached.select("state", "visits", F.least(probability, F.lit(1.0)).alias("probability"))
 
 
-def _iterate(moves: DataFrame, states: DataFrame, goal: str) -> DataFrame:
-    """Follow all walks one move further per step, for any number of states.
+def _jumps(links: DataFrame) -> DataFrame:
+    """For each state with a single way on, the first state that is not such, and its chance.
 
-    Beside the chance of having reached the goal, each state keeps the chance that its walk is
-    `undecided` so far. That is an upper bound on the error, so the result is within the tolerance.
+    A state on a closed ring still points into the ring afterwards, and nothing there has a value.
     """
-    is_goal = F.col("state") == goal
-    hot = hot_keys(moves, "next_state")
-    known = states.withColumns(
-        {"probability": is_goal.cast("double"), "undecided": (~is_goal).cast("double")}
+    jumps, count = materialize_counted(links)
+    for _ in range(count.bit_length()):
+        progress = Observation()
+        doubled = _jumped(jumps, jumps).observe(progress, F.count_if("jumped").alias("rows"))
+        jumps = materialize(doubled.drop("jumped"))
+        if not progress.get["rows"]:
+            break
+    return jumps
+
+
+def _jumped(steps: DataFrame, jumps: DataFrame) -> DataFrame:
+    onward = jumps.select(
+        F.col("state").alias("next_state"),
+        F.struct("next_state", "chance").alias("jump"),
     )
+    changes = {
+        "next_state": F.coalesce("jump.next_state", "next_state"),
+        "chance": F.col("chance") * F.coalesce("jump.chance", F.lit(1.0)),
+        "jumped": F.col("jump").isNotNull(),
+    }
+    return salted_join(steps, onward, "next_state", "left").withColumns(changes).drop("jump")
 
-    def mean(name: str) -> Column:
-        return F.sum(F.zeroifnull(name) * F.col("count")) / F.sum("count")
 
-    for _ in range(_MOST_STEPS):
-        ahead = known.select(F.col("state").alias("next_state"), "probability", "undecided")
-        stepped = salted_join(moves, ahead, "next_state", "left", hot).groupBy("state").agg(
-            F.sum("count").alias("visits"),
-            F.when(is_goal, 1.0).otherwise(mean("probability")).alias("probability"),
-            F.when(is_goal, 0.0).otherwise(mean("undecided")).alias("undecided"),
+class _Equations:
+    """The system (I - P) x = b, with P the `steps` among forks and b their steps to the goal."""
+
+    def __init__(self, steps: DataFrame, goal: str, block_states: int) -> None:
+        direct = F.zeroifnull(F.sum(F.when(F.col("next_state") == goal, F.col("chance"))))
+        states, count = materialize_counted(
+            steps.groupBy("state").agg(F.max("visits").alias("visits"), direct.alias("direct"))
         )
-        progress = Observation()
-        known = materialize(stepped.observe(progress, F.max("undecided").alias("error")))
-        if progress.get["error"] < _TOLERANCE:
-            return known.drop("undecided")
-    raise JobError(f"walks were still undecided after {_MOST_STEPS:,} moves")
+        blocks = max(1, math.ceil(count / block_states))
+        in_blocks = states.repartitionByRange(blocks, F.desc("visits"), "state")
+        self._states = materialize(
+            in_blocks.select("state", "direct", F.spark_partition_id().alias("block"))
+        )
+        self._steps = steps.select("state", "next_state", "chance")
+        self._hot = hot_keys(steps, "next_state")
+        places = self._states.select("state", "block")
+        placed = salted_join(self._steps, places, "state")
+        ends = places.withColumnRenamed("state", "next_state")
+        self._within_blocks = materialize(salted_join(placed, ends, ends.columns, "left_semi"))
+
+    def solved(self) -> DataFrame:
+        """The `probability` of each `state`, refined until rounding is all that is left."""
+        rows = self._states.withColumns({"probability": F.lit(0.0), "residual": F.col("direct")})
+        size, before = _norm(rows, F.col("residual")), math.inf
+        while _TOLERANCE < size < before / 2:
+            rows = self._applied(self._improved(rows, size), "probability")
+            rows = materialize(rows.withColumn("residual", F.col("direct") - F.col("applied")))
+            size, before = _norm(rows, F.col("residual")), size
+        return rows.select("state", "probability")
+
+    def _improved(self, rows: DataFrame, size: float) -> DataFrame:
+        """One cycle of GMRES. Each state carries its entries of the `basis` and `directions`."""
+        rows = rows.withColumn("basis", F.array(F.col("residual") / size))
+        rows = rows.withColumn("directions", F.slice("basis", 1, 0))
+        hessenberg = np.zeros((1, 0))
+        while True:
+            rows = materialize(self._applied(self._with_direction(rows), "direction"))
+            count = len(hessenberg)
+            products = (F.sum(F.col("applied") * F.col("basis")[at]) for at in range(count))
+            overlaps = list(rows.agg(*products).first())
+            remainder = F.col("applied") - _combined("basis", overlaps)
+            length = _norm(rows, remainder)
+            hessenberg = np.pad(hessenberg, (0, 1))
+            hessenberg[:, -1] = *overlaps, length
+            wanted = np.append(size, np.zeros(count))
+            weights = np.linalg.lstsq(hessenberg, wanted)[0]
+            left = np.linalg.norm(hessenberg @ weights - wanted)
+
+            rows = rows.withColumn("directions", F.array_append("directions", F.col("direction")))
+            if left <= max(_GAIN_PER_RESTART * size, _TOLERANCE / 2) or not length:
+                better = F.col("probability") + _combined("directions", weights.tolist())
+                return rows.select("state", "direct", "block", better.alias("probability"))
+            rows = rows.withColumn("basis", F.array_append("basis", remainder / length))
+
+    def _with_direction(self, rows: DataFrame) -> DataFrame:
+        """Solve each block by itself for the last vector of the basis."""
+        rows = rows.withColumn("direction", F.element_at("basis", -1))
+        by_block = rows.groupBy("block").cogroup(self._within_blocks.groupBy("block"))
+
+        def solve(states: pd.DataFrame, steps: pd.DataFrame) -> pd.DataFrame:
+            names, target = pd.Index(states["state"]), states["direction"].to_numpy()
+            matrix = np.zeros((len(names), len(names)))
+            places = names.get_indexer(steps["state"]), names.get_indexer(steps["next_state"])
+            np.add.at(matrix, places, steps["chance"].to_numpy(float))
+            # States that lead to no entry of the target stay out, and so keep exactly 0.
+            reaches = frontier = target != 0
+            while frontier.any():
+                frontier = matrix[:, frontier].any(axis=1) & ~reaches
+                reaches = reaches | frontier
+            system = np.eye(reaches.sum()) - matrix[np.ix_(reaches, reaches)]
+            direction = np.zeros(len(names))
+            direction[reaches] = np.linalg.solve(system, target[reaches])
+            return states.assign(direction=direction)
+
+        return materialize(by_block.applyInPandas(solve, rows.schema))
+
+    def _applied(self, rows: DataFrame, vector: str) -> DataFrame:
+        """`rows` with (I - P) times the column `vector`, as `applied`."""
+        values = rows.select(F.col("state").alias("next_state"), F.col(vector).alias("value"))
+        ahead = salted_join(self._steps, values, "next_state", hot=self._hot)
+        means = ahead.groupBy("state").agg(F.sum(F.col("chance") * F.col("value")).alias("mean"))
+        applied = F.col(vector) - F.zeroifnull("mean")
+        return rows.join(means, "state", "left").withColumn("applied", applied).drop("mean")
+
+
+def _combined(vectors: str, weights: list[float]) -> Column:
+    terms = F.zip_with(vectors, F.lit(weights), lambda entry, weight: entry * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
+def _norm(rows: DataFrame, vector: Column) -> float:
+    return math.sqrt(rows.agg(F.zeroifnull(F.sum(F.pow(vector, 2)))).first()[0])

@@ -21,8 +21,8 @@ _SET_COLUMNS = ("product_a", "product_b", "product_c", "product_d")
 def cross_sell_pairs(spark: SparkSession, source: Location) -> DataFrame:
     """How often each add-on is bought with each primary product, and in what share of its orders.
 
-    An order is first reduced to its distinct products, of which it has no more than the shop sells,
-    however many lines it has. Every pair that it then yields is a row of the result.
+    An order is first reduced to its distinct product ids, however many lines it has. Every pair
+    that it then yields is a row of the result, and an order with many pairs is split over tasks.
     """
     lines = staged(Shop.open(spark, source), "order_items").dropna(
         subset=["order_id", "product_id", "is_primary_item"]
