@@ -29,15 +29,23 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def generated() -> Path:
+def test_data() -> Path:
+    """The folder that holds the generated tables at each size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def generated(test_data) -> Path:
     """The folder of generated shop tables with about 8,000 order lines."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return test_data / "sf0.01"
 
 
 @pytest.fixture(scope="session")
-def generated_large() -> Path:
+def generated_large(test_data) -> Path:
     """The folder of generated shop tables with about 80,000 order lines."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+    return test_data / "sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -7,6 +7,7 @@ import pytest
 
 from tillroll import menu
 from tillroll.cli import main
+from tillroll.jobs.monthly import SUMMARY_SQL
 from tillroll.sources.layer import Layer
 from tillroll.sources.table import Table
 
@@ -61,3 +62,24 @@ def test_report_takes_parameters_and_stores_its_result(spark, odd, tmp_path):
     assert run(*report, "--set", "rows=2", "--output", tmp_path) == 0
     assert Table(spark, str(tmp_path)).read().count() == 2
     assert run(*report, "--set", "colour=red") == 1
+
+
+@pytest.mark.parametrize("name", ["refresh_summary", "run_monthly_sales", "enforce_constraints"])
+def test_a_refusal_still_gives_its_report_and_then_fails(spark, odd, tmp_path, caplog, name):
+    assert run("run", name, "--source", odd, "--output", tmp_path) == 1
+    assert "not published" in caplog.text and Table(spark, str(tmp_path)).read().count() > 0
+
+
+def test_monthly_run_takes_a_sql_file_and_publishes_to_the_catalog(spark, odd, tmp_path):
+    faulty = tmp_path / "faulty.sql"
+    faulty.write_text("SELEC 1")
+    monthly = ("monthly", "--source", odd, "--store", "catalog:cli_")
+    assert run(*monthly, "--sql", SUMMARY_SQL) == 0
+    assert run(*monthly, "--sql", faulty) == 1
+    assert spark.newSession().table("cli_analytics.monthly_sales_summary").count() > 0
+
+
+def test_a_parameter_without_a_default_can_be_set(spark, odd, tmp_path):
+    at_noon = ("--set", "loaded_at=2025-06-01T12:00", "--output", tmp_path)
+    assert run("run", "monthly_sales_summary", "--source", odd, *at_noon) == 0
+    assert Table(spark, str(tmp_path)).read().first().loaded_at == datetime(2025, 6, 1, 12)

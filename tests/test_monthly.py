@@ -13,7 +13,9 @@ from tillroll.jobs.transform import publish_sql, run_sql, sql_transform
 from tillroll.plans.conformed import CONTRACTS, preview_rows
 from tillroll.plans.summary import monthly_sales_summary, sales_summary, summary_lookup
 from tillroll.quality.drift import check_incoming_columns
+from tillroll.reports.periods import monthly_sales_by_channel
 from tillroll.shop import Shop
+from tillroll.sources.catalog import Catalog
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 FIRST_RUN, SECOND_RUN = datetime(2024, 3, 1, 2), datetime(2024, 4, 1, 2)
@@ -89,6 +91,44 @@ def test_summary_takes_quantities_float_prices_and_any_date_type(spark, date_typ
     assert tuple(row) == (JANUARY, "Alpha", Decimal("40.19"), 2, 20.095, 5)
 
 
+def test_the_largest_quantity_at_the_highest_price_is_exact(spark, shop_with):
+    folder = shop_with(
+        wholesale_orders=records("order_id order_date", (1, "2024-01-15")),
+        wholesale_order_items=records(
+            "order_id product_id quantity price_usd", (1, 1, 2**31 - 1, "99999999.99")
+        ),
+        products=SHOP["products"],
+    )
+    [row] = monthly.refresh_summary(spark, folder).collect()
+    assert (row.total_revenue, row.published) == (Decimal("214748364678525163.53"), True)
+    assert monthly_sales_by_channel(spark, folder).first().revenue == row.total_revenue
+
+
+def test_a_run_is_stamped_with_the_clock_unless_it_is_given_a_time(spark, shop):
+    started = datetime.now()
+    assert started <= monthly_sales_summary(spark, shop).first().loaded_at <= datetime.now()
+
+
+def test_plain_sql_reads_the_last_good_summary_of_an_edited_query(spark, shop):
+    catalog, sql = Catalog(spark), monthly.SUMMARY_SQL.read_text()
+
+    def published():
+        rows = spark.newSession().sql("SELECT * FROM analytics.monthly_sales_summary").collect()
+        return sorted((row.product_name, row.total_items_sold, row.loaded_at) for row in rows)
+
+    monthly.set_up(catalog)
+    assert published() == []
+    monthly.run_monthly(shop, catalog, FIRST_RUN)
+    assert published() == [("Alpha", 3, FIRST_RUN), ("Beta", 2, FIRST_RUN)]
+    monthly.run_monthly(shop, catalog, SECOND_RUN, sql=sql)
+    with pytest.raises(Refused, match="repeated"):
+        monthly.run_monthly(shop, catalog, sql=f"({sql}) UNION ALL ({sql})")
+    with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
+        monthly.run_monthly(shop, catalog, sql="SELECT no_such_column FROM raw.orders")
+    assert published() == [("Alpha", 3, SECOND_RUN), ("Beta", 1, SECOND_RUN)]
+    assert spark.newSession().table("raw.order_items").count() == len(SHOP["order_items"])
+
+
 def test_contract_renames_in_place_and_only_defaults_absent_columns(spark):
     orders = spark.createDataFrame(
         [(1, "x", 7, "kept")], ["order_id", "created_at", "user_id", "extra"]

@@ -6,16 +6,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import DEFINITIONS, assert_matches_sql, bag, breaking, settings
-from tillroll.errors import CountMismatch, NoTables, WriteFailed
+from tillroll.errors import CountMismatch, NoTables, StaleLoad, WriteFailed
 from tillroll.jobs import star
-from tillroll.jobs.replication import compare, inventory, mirror, replicate
+from tillroll.jobs.replication import (
+    compare,
+    inventory,
+    mirror,
+    mirror_tables,
+    replicate,
+    replicate_verified,
+    table_inventory,
+)
 from tillroll.operators.frames import upper_case_columns
 from tillroll.plans.marts import date_dimension
 from tillroll.plans.staging import STAGING_MODELS, stg_customers
 from tillroll.shop import Shop
 from tillroll.sources import table as table_module
 from tillroll.sources.base import Frames
-from tillroll.sources.catalog import CatalogDatabase
+from tillroll.sources.catalog import Catalog, CatalogDatabase
 from tillroll.sources.folder import ParquetFolder
 
 
@@ -92,6 +100,43 @@ def test_restart_finishes_a_failed_load_without_copying_finished_tables(spark, s
     assert target.read("A").count() == 9
 
 
+def test_a_repeated_load_is_logged_as_skipped_and_an_older_one_is_an_error(spark, store, caplog):
+    def load(number, rows):
+        return replicate(spark, Frames({"a": spark.range(rows)}), store.layer("warehouse", number))
+
+    load(5, rows=10)
+    with caplog.at_level("INFO", logger="tillroll"):
+        assert load(5, rows=10)[0].skipped
+    assert "A: skipped" in caplog.text and "loaded and verified" not in caplog.text
+    with pytest.raises(StaleLoad, match="A: load 4 comes after load 5"):
+        load(4, rows=99)
+
+
+def test_a_table_that_nobody_has_listed_goes_the_whole_way(spark, shop_with, store):
+    folder = shop_with()
+    spark.range(3).write.parquet(str(folder / "gift_cards.parquet"))
+    assert ("gift_cards", 1, 3, False, None) in table_inventory(spark, folder).collect()
+    assert ("gift_cards", "id", 1, 3, 0) in mirror_tables(spark, folder).collect()
+    assert ("GIFT_CARDS", "ID", 3, 3, True) in replicate_verified(spark, folder).collect()
+    star.run_warehouse_route(Shop.open(spark, folder), store)
+    assert store.layer(star.WAREHOUSE).read("GIFT_CARDS").count() == 3
+
+
+def test_the_route_into_a_catalog_leaves_views_that_follow_their_sources(spark, odd):
+    folder = Shop.open(spark, odd)
+    tables = {folder.physical_name(name): folder.raw(name) for name in STAGING_MODELS}
+    catalog = Catalog(spark, "route_")
+    star.run_warehouse_route(Shop.open(spark, tables), catalog)
+    for name in ("stg_orders", "stg_order_items", "stg_customers", "fct_order_items"):
+        published = spark.newSession().sql(f"SELECT * FROM route_marts.{name}")
+        assert_matches_sql(published, odd, DEFINITIONS[name].read_text())
+
+    catalog.layer(star.WAREHOUSE).load("products", tables["products"].limit(1))
+    reader = spark.newSession()
+    assert reader.table("route_marts.stg_products").count() == 1
+    assert reader.table("route_marts.dim_products").count() == tables["products"].count()
+
+
 def test_catalog_database_is_a_target_and_a_source(spark, tables):
     database = CatalogDatabase(spark, "mirrored_shop")
     for _ in range(2):
@@ -122,7 +167,7 @@ def test_catalog_load_does_not_drop_a_table_that_it_did_not_make(spark):
 
 
 def test_failed_stage_stops_the_later_ones(spark, store, odd):
-    source = Shop.open(spark, odd).database()
+    source = Shop.open(spark, odd).source
     tables = {name: source.read(name) for name in source.tables()}
     with pytest.raises(WriteFailed, match="employees"):
         star.run_warehouse_route(

@@ -1,5 +1,6 @@
 """Stored tables change all at once, and batches count once."""
 
+import json
 from datetime import date
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, breaking
 from tillroll.errors import JobError, MissingTable, SchemaDrift, WriteFailed
 from tillroll.sources import scratch, table as table_module
+from tillroll.sources.files import Files
 from tillroll.sources.table import NO_BATCH, Table
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
@@ -130,3 +132,20 @@ def test_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(JobError, match="all executors share"):
         scratch.shared_folder(spark)
+
+
+def test_a_table_lists_its_versions_once_however_many_there_are(spark, tmp_path, monkeypatch):
+    writer = Table(spark, str(tmp_path)).create("id long")
+    first = (tmp_path / "_versions" / "0000000001.json").read_text()
+    for number in range(2, 1_001):
+        listed = json.dumps({**json.loads(first), "number": number})
+        (tmp_path / "_versions" / f"{number:010d}.json").write_text(listed)
+    listings, names = [], Files.names
+    monkeypatch.setattr(Files, "names", lambda *given: listings.append(given) or names(*given))
+
+    reader = Table(spark, str(tmp_path))
+    for batch in range(3):
+        writer.append(spark.range(2), batch=batch)
+        writer.compact()
+        assert (reader.last_batch(), reader.read().count()) == (batch, 2 * batch + 2)
+    assert len(listings) == 1

@@ -11,6 +11,8 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from fractions import Fraction
 from pathlib import Path
+from types import NoneType
+from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +25,7 @@ from tillroll.jobs.star import build_marts, run_warehouse_route
 from tillroll.plans.conformed import CHANNELS
 from tillroll.shop import Shop
 from tillroll.sources.base import Selection, Source, Target
-from tillroll.sources.catalog import CatalogDatabase
+from tillroll.sources.catalog import Catalog, CatalogDatabase
 from tillroll.sources.database import Database
 from tillroll.sources.folder import ParquetFolder
 from tillroll.sources.layer import Layer, Store
@@ -75,7 +77,8 @@ def _list(options: argparse.Namespace) -> None:
 def _monthly(options: argparse.Namespace) -> None:
     """Land the three sales tables, then rebuild and publish the monthly summary."""
     shop = _shop(options)
-    run_monthly(shop, Store(shop.spark, options.store), options.loaded_at, options.channel)
+    sql = options.sql.read_text(encoding="utf-8") if options.sql else None
+    run_monthly(shop, _store(options), options.loaded_at, options.channel, sql)
 
 
 def _publish(options: argparse.Namespace) -> None:
@@ -83,7 +86,7 @@ def _publish(options: argparse.Namespace) -> None:
     target = _target(options)
     if not isinstance(target, Database):
         raise JobError("--target must be a JDBC URL")
-    summary = Store(_session(), options.store).table(ANALYTICS, SUMMARY_TABLE).read()
+    summary = _store(options).table(ANALYTICS, SUMMARY_TABLE).read()
     publish_to_database(summary, target, options.target_table)
 
 
@@ -110,17 +113,23 @@ def _marts(options: argparse.Namespace) -> None:
 def _route(options: argparse.Namespace) -> None:
     """Mirror, replicate and build the star schema. Fails at the end if a key test does."""
     shop = _shop(options)
-    report = run_warehouse_route(shop, Store(shop.spark, options.store), options.load_number)
+    report = run_warehouse_route(shop, _store(options), options.load_number)
     _show_and_require(report, "passed")
 
 
 def _run(options: argparse.Namespace) -> None:
-    """Run one of the jobs and reports that `list` shows."""
+    """Run one of the jobs and reports that `list` shows. Fails at the end after a refusal."""
     query = menu.QUERIES[options.name]
     parameters = dict(list(inspect.signature(query).parameters.items())[2:])
+    refusals: list[JobError] = []
     given = {"store": options.store, "pace": Pace(every=options.every)}
+    given["on_refusal"] = refusals.append
     values = {name: value for name, value in given.items() if name in parameters}
-    readers = {name: _reader(parameter.default) for name, parameter in parameters.items()}
+    kinds = get_type_hints(query)
+    readers = {
+        name: _reader(parameter.default) or _optional_reader(kinds[name])
+        for name, parameter in parameters.items()
+    }
     for name, text in options.set:
         if not readers.get(name):
             settable = ", ".join(filter(readers.get, readers)) or "nothing"
@@ -133,6 +142,8 @@ def _run(options: argparse.Namespace) -> None:
         Table(shop.spark, options.output).replace(result)
     else:
         result.show(_SHOWN_ROWS, truncate=60)
+    if refusals:
+        raise refusals[0]
 
 
 def _reader(default: object) -> Callable[[str], object] | None:
@@ -143,6 +154,11 @@ def _reader(default: object) -> Callable[[str], object] | None:
     return next((read for kind, read in _READERS.items() if isinstance(default, kind)), None)
 
 
+def _optional_reader(kind: object) -> Callable[[str], object] | None:
+    """How to read text for a parameter that is of the type `X | None`."""
+    return _READERS.get(get_args(kind)[0]) if NoneType in get_args(kind) else None
+
+
 def _show_and_require(report: DataFrame, verdict: str) -> None:
     """Print a report with a row per table or test, and fail unless all have a true `verdict`."""
     report.show(report.count(), truncate=False)
@@ -170,6 +186,13 @@ def _open(place: str, options_file: Path | None, load_number: int | None = None)
     return ParquetFolder(spark, place)
 
 
+def _store(options: argparse.Namespace) -> Store | Catalog:
+    kind, colon, prefix = options.store.partition(":")
+    if kind == "catalog" and colon:
+        return Catalog(_session(), prefix)
+    return Store(_session(), options.store)
+
+
 def _shop(options: argparse.Namespace) -> Shop:
     return Shop(_session(), _open(options.source, options.source_options), dict(options.table))
 
@@ -213,8 +236,12 @@ def _parser() -> argparse.ArgumentParser:
             "type": int,
             "help": "lets a restart skip the tables that it has finished",
         },
-        "--store": {"required": True, "help": "the folder that holds the layers"},
-        "--loaded-at": {"type": datetime.fromisoformat, "default": datetime.now()},
+        "--store": {
+            "required": True,
+            "help": "the folder that holds the layers, or catalog:[PREFIX] for a database each",
+        },
+        "--loaded-at": {"type": datetime.fromisoformat, "help": "by default now"},
+        "--sql": {"type": Path, "help": "a file with your own query for the summary"},
         "--channel": {"choices": CHANNELS, "default": "shop"},
         "--set": {
             **repeated,
@@ -236,7 +263,7 @@ def _parser() -> argparse.ArgumentParser:
 
     source = ("--source", "--source-options")
     target = ("--target", "--target-options", "--load-number")
-    add(_monthly, *source, "--table", "--store", "--loaded-at", "--channel")
+    add(_monthly, *source, "--table", "--store", "--loaded-at", "--channel", "--sql")
     add(_publish, "--store", *target, "--target-table")
     for copying in (_mirror, _replicate, _verify):
         add(copying, *source, "--only", *target)

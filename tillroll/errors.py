@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 
 
 class JobError(RuntimeError):
     """A job stopped for a reason that its operator can act on."""
 
 
+OnRefusal = Callable[[JobError], None]
+"""Is told why a job published nothing, in cases where the job still returns its report."""
+
+
+def log_refusal(error: JobError) -> None:
+    """The usual `OnRefusal`."""
+    logging.getLogger(__package__).error("%s", error)
+
+
 class NoTables(JobError):
     """The source holds no table at all, which points at a wrong address or missing rights."""
 
@@ -50,8 +62,21 @@ class WriteFailed(TableError):
     """A write broke off. Readers still see what the table held before."""
 
     def __init__(self, table: str, cause: BaseException) -> None:
-        headline = str(cause).strip().partition("\n")[0]
-        super().__init__(table, f"the write failed: {headline}")
+        super().__init__(table, f"the write failed: {_headline(cause)}")
+
+
+class ReadFailed(TableError):
+    """A source table exists but cannot be read."""
+
+    def __init__(self, table: str, cause: BaseException) -> None:
+        super().__init__(table, f"the read failed: {_headline(cause)}")
+
+
+class StaleLoad(TableError):
+    """A load has a lower number than one that the table has taken already."""
+
+    def __init__(self, table: str, load_number: int, last_number: int) -> None:
+        super().__init__(table, f"load {load_number} comes after load {last_number}")
 
 
 class CountMismatch(TableError):
@@ -66,9 +91,14 @@ class CountMismatch(TableError):
 class Refused(TableError):
     """New rows broke a constraint and were not published.
 
-    `reason` is 'empty', 'null_value' or 'repeated_key'.
+    `reason` is 'empty', 'null_value' or 'repeated_key', and `rows` are the rows that were refused.
     """
 
-    def __init__(self, table: str, reason: str, detail: str) -> None:
+    def __init__(self, table: str, reason: str, detail: str, rows: DataFrame) -> None:
         super().__init__(table, f"not published, because {detail}")
         self.reason = reason
+        self.rows = rows
+
+
+def _headline(error: BaseException) -> str:
+    return str(error).strip().partition("\n")[0]

@@ -1,7 +1,8 @@
 """Money is added up in whole cents and reported as decimal dollars.
 
 Sums of integers are exact and do not depend on the order of rows. They also cost Spark about a
-third less than sums of wide decimals, and 64 bits hold ninety quadrillion dollars.
+third less than sums of wide decimals, and 64 bits hold ninety quadrillion dollars. A price times a
+quantity can exceed that in a single line, so such cents are decimals.
 """
 
 from __future__ import annotations
@@ -20,9 +21,14 @@ def cents(price: Column | str) -> Column:
     return F.rint(_double(price) * 100).cast("long")
 
 
+def line_cents(quantity: Column | str, price: Column | str) -> Column:
+    """A quantity times a price in whole cents, exact for any two, and with room for their sums."""
+    return _column(quantity) * cents(price).cast("decimal(12,0)")
+
+
 def dollars(in_cents: Column | str) -> Column:
     """Cents as a reported amount. Null stays null."""
-    return (_column(in_cents).cast("decimal(20,0)") * Decimal("0.01")).cast(AMOUNT)
+    return (_column(in_cents).cast("decimal(35,0)") * Decimal("0.01")).cast(AMOUNT)
 
 
 def amount(in_cents: Column | str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import add_months, date_of, month_of
 from tillroll.functions.money import cents, total
-from tillroll.operators.id_ranges import ID_RANGE, BatchIds, id_range, id_ranges, is_near
+from tillroll.operators.batch_ids import BatchIds
 from tillroll.operators.latest import latest_rows
 from tillroll.operators.skew import lookup_join, salted_join
 from tillroll.plans.conformed import CONTRACTS
@@ -31,6 +31,9 @@ _STORED_LINES = """
     batch int, headers bigint, month date"""
 _STORED_SUMMARY = f"{SUMMARY_COLUMNS}, last_batch int"
 
+_SETTLED, _PENDING = "settled", "pending"
+_MOST_PENDING_SHARE = 0.25
+
 
 class IncrementalSummary:
     """The monthly summary, fed with batches of conformed order lines.
@@ -67,7 +70,7 @@ class IncrementalSummary:
     def _dated(self, order_items: DataFrame) -> DataFrame:
         """The lines with their header's month. Only headers near their order ids are read."""
         lines = order_items.select(*CONTRACTS["order_items"].required)
-        nearby = self._orders.where(is_near("order_id", lines))
+        nearby = self._orders.where(BatchIds(lines, "order_id").near)
         headers = nearby.groupBy("order_id", "month").agg(F.count("*").alias("headers"))
         return salted_join(lines, headers, "order_id", "left")
 
@@ -104,7 +107,9 @@ class MonthlyFact:
         # The span of days reaches the scan of the headers, which the list of months does not.
         span = (day >= min(months)) & (day < add_months(max(months), 1))
         headers = orders.where(span & month_of(day).isin(list(months)))
-        fact = order_line_fact(lines, headers).where(F.col("order_date").isNotNull())
+        # Lines have no order date, so the bounds of those headers' ids are what reaches theirs.
+        nearby = lines.where(BatchIds(headers, "order_id").near)
+        fact = order_line_fact(nearby, headers).where(F.col("order_date").isNotNull())
         self._table.refresh(_by_month(fact, load_number), months)
 
     def month_report(self) -> DataFrame:
@@ -125,8 +130,10 @@ class MergedTable:
     """A table with one row per id, into which extracts and change logs are merged.
 
     The row with the greatest `version` wins, whichever batch brought it, so batches may overlap or
-    arrive out of order. The table has a folder per range of ids, and a merge rewrites only the
-    ranges that its rows fall into. A failed merge leaves the table as it was.
+    arrive out of order. A merge only appends its own winners as pending, and `read` settles them
+    against the rest. Once they take a quarter as much room as that, the table is rewritten with
+    them settled. Over time a merge thus costs a fixed multiple of its batch, however the ids are
+    spread. A failed merge leaves the table as it was.
     """
 
     def __init__(self, table: Table, key: str, version: Sequence[str]) -> None:
@@ -134,26 +141,26 @@ class MergedTable:
         self._key = key
         self._version = version
 
+    def create(self, example: DataFrame) -> MergedTable:
+        """Define the table for rows like `example`, unless it exists already."""
+        self._table.create(_in_state(_from_batch(example, 0), _SETTLED).schema, "state")
+        return self
+
     def merge(self, rows: DataFrame, batch: int | None = None) -> None:
         """Merge rows as the next batch, or under a `batch` number unless that one is in already.
 
         Rows without an id are ignored. Merging the same rows again changes none of their columns.
         """
-        last = self._table.last_batch()
-        batch = last + 1 if batch is None else batch
-        if batch <= last:
+        table = self.create(rows)._table
+        batch = table.last_batch() + 1 if batch is None else batch
+        if batch <= table.last_batch():
             return
-        changes = rows.where(F.col(self._key).isNotNull()).withColumns(
-            {"first_batch": F.lit(batch), "last_batch": F.lit(batch), ID_RANGE: id_range(self._key)}
-        )
-        self._table.create(changes.schema, ID_RANGE)
-        if not self._table.partitions():
-            self._table.append(self._winners(changes), batch=batch)
-            return
-        ranges, ids = id_ranges(changes, self._key), BatchIds(changes, self._key)
-        stored = self._table.read(ranges)
-        merged = self._winners(ids.touched(stored).unionByName(changes))
-        self._table.refresh(ids.untouched(stored).unionByName(merged), ranges, batch=batch)
+        winners = self._winners(_from_batch(rows.where(F.col(self._key).isNotNull()), batch))
+        state = _PENDING if table.partitions() else _SETTLED
+        table.refresh(_in_state(winners, state), partitions=(), batch=batch, gather=False)
+        if table.size(_PENDING) > _MOST_PENDING_SHARE * table.size(_SETTLED):
+            table.refresh(_in_state(self._settled(), _SETTLED), gather=False)
+        table.compact()
 
     def read(self) -> DataFrame:
         """The stored rows, with the `action` of the last merge: 'kept', 'inserted' or 'matched'."""
@@ -163,12 +170,24 @@ class MergedTable:
             .when(F.col("first_batch") == last, "inserted")
             .otherwise("matched")
         )
-        return (
-            self._table.read()
-            .withColumn("action", action)
-            .drop("first_batch", "last_batch", ID_RANGE)
-        )
+        return self._settled().withColumn("action", action).drop("first_batch", "last_batch")
+
+    def _settled(self) -> DataFrame:
+        settled, pending = (self._table.read([part]).drop("state") for part in (_SETTLED, _PENDING))
+        if _PENDING not in self._table.partitions():
+            return settled
+        ids = BatchIds(pending, self._key)
+        contested = ids.touched(settled).unionByName(pending)
+        return ids.untouched(settled).unionByName(self._winners(contested))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         seen = {"first_batch": F.min("first_batch"), "last_batch": F.max("last_batch")}
         return latest_rows(rows, [self._key], self._version, **seen)
+
+
+def _from_batch(rows: DataFrame, batch: int) -> DataFrame:
+    return rows.withColumns({"first_batch": F.lit(batch), "last_batch": F.lit(batch)})
+
+
+def _in_state(rows: DataFrame, state: str) -> DataFrame:
+    return rows.withColumn("state", F.lit(state))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.concurrency import side_by_side
-from tillroll.errors import CountMismatch, Refused
+from tillroll.errors import CountMismatch, OnRefusal, Refused, log_refusal
 from tillroll.functions.dates import read_date
 from tillroll.operators.checks import Constraints
 from tillroll.shop import SCHEMAS, Location, Shop
@@ -101,13 +101,14 @@ def enforce_constraints(
     store: str | None = None,
     table: str = "wholesale_order_items",
     constraints: Constraints = WHOLESALE_LINE_CONSTRAINTS,
+    on_refusal: OnRefusal = log_refusal,
 ) -> DataFrame:
     """Publish a source table only if it keeps its constraints, and list the rows that don't."""
     rows = Shop.open(spark, source).table(table)
     try:
         constraints.enforce(table, rows)
     except Refused as error:
-        log.error("%s", error)
+        on_refusal(error)
     else:
         Store(spark, store).table(LOADED, table).replace(rows)
     return constraints.violations(rows)

@@ -1,4 +1,4 @@
--- The second monthly run's summary, which is published unless it holds a null.
+-- The summary of a run in May 2025, which is published unless it holds a null.
 WITH summary AS (
     SELECT
         date_trunc('month', o.created_at)::DATE AS month,

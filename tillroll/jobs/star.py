@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import side_by_side
 from tillroll.functions.money import cents, total
 from tillroll.jobs.replication import MIRROR, WAREHOUSE, mirror, replicate
-from tillroll.operators.checks import repeated_keys, rows_with_nulls
+from tillroll.operators.checks import key_failures
 from tillroll.operators.frames import small_frame
 from tillroll.operators.skew import lookup_join, salted_join
 from tillroll.plans import marts
+from tillroll.plans.orders import order_fact
 from tillroll.plans.sessions import session_fact
-from tillroll.plans.staging import STAGING_MODELS, staged, staging_view
+from tillroll.plans.staging import STAGING_MODELS, staged, staging_query, staging_view
 from tillroll.shop import Location, Shop
 from tillroll.sources.base import Selection, Source, Target
+from tillroll.sources.catalog import Catalog, CatalogDatabase
 from tillroll.sources.layer import Store
 
 log = logging.getLogger(__name__)
@@ -33,11 +35,14 @@ MART_MODELS: dict[str, Callable[[Shop], DataFrame]] = {
     "dim_date": lambda shop: marts.date_dimension(shop.spark),
 }
 
-# Each test gives the rows that fail it.
-FACT_TESTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    f"unique_{marts.FACT_KEY}": lambda fact: repeated_keys(fact, [marts.FACT_KEY]),
-    f"not_null_{marts.FACT_KEY}": lambda fact: rows_with_nulls(fact, [marts.FACT_KEY]),
-}
+FACT_TESTS = (f"unique_{marts.FACT_KEY}", f"not_null_{marts.FACT_KEY}")
+
+
+def land_sources(shop: Shop, raw: Target) -> Shop:
+    """Replace the four tables that the star schema is made of in `raw`, and return that copy."""
+    names = [shop.physical_name(name) for name in STAGING_MODELS]
+    side_by_side(shop.spark, names, lambda name: raw.load(name, shop.source.read(name)))
+    return shop.copied_to(raw)
 
 
 def build_marts(shop: Shop, target: Target) -> DataFrame:
@@ -45,14 +50,16 @@ def build_marts(shop: Shop, target: Target) -> DataFrame:
 
     The report has a row per view, table and test. A failed test is logged and reported, but leaves
     the tables in place: marts with a few doubled lines serve better than none.
+
+    If the shop and the target both lie in the catalog, the views are kept there and follow the
+    shop's tables. Otherwise they last as long as the session.
     """
     spark = shop.spark
-    views = side_by_side(spark, STAGING_MODELS, lambda name: staging_view(shop, name).count())
+    views = side_by_side(spark, STAGING_MODELS, lambda name: _view(shop, name, target).count())
     loads = side_by_side(
         spark, MART_MODELS, lambda name: target.load(name, MART_MODELS[name](shop))
     )
-    fact = target.read(FACT)
-    failures = side_by_side(spark, FACT_TESTS, lambda name: FACT_TESTS[name](fact).count())
+    failures = dict(zip(FACT_TESTS, key_failures(target.read(FACT), [marts.FACT_KEY])))
     for name, count in failures.items():
         if count:
             log.warning("%s: test %s has %d failures", FACT, name, count)
@@ -67,14 +74,16 @@ def build_marts(shop: Shop, target: Target) -> DataFrame:
     )
 
 
-def run_warehouse_route(shop: Shop, store: Store, load_number: int | None = None) -> DataFrame:
+def run_warehouse_route(
+    shop: Shop, store: Store | Catalog, load_number: int | None = None
+) -> DataFrame:
     """Mirror the source, replicate the mirror, and build the marts from the replica.
 
     A failed stage stops the later ones. With a `load_number`, a restart skips the tables that this
     load has finished. Returns the report of `build_marts`.
     """
     raw, warehouse, star = (store.layer(name, load_number) for name in (MIRROR, WAREHOUSE, MARTS))
-    mirrored = mirror(shop.spark, shop.database(), raw)
+    mirrored = mirror(shop.spark, shop.source, raw)
     replicate(shop.spark, Selection(raw, (load.table for load in mirrored)), warehouse)
     return build_marts(shop.copied_to(warehouse), star)
 
@@ -140,6 +149,20 @@ def fct_sessions(spark: SparkSession, source: Location, store: str | None = None
     return table.read()
 
 
+def fct_orders(spark: SparkSession, source: Location, store: str | None = None) -> DataFrame:
+    """Store a fact with one row per order, its basket, refunds and profit, and return it."""
+    table = Store(spark, store).table(MARTS, "fct_orders")
+    table.replace(order_fact(Shop.open(spark, source)))
+    return table.read()
+
+
+def _view(shop: Shop, name: str, target: Target) -> DataFrame:
+    if isinstance(shop.source, CatalogDatabase) and isinstance(target, CatalogDatabase):
+        table = shop.source.table(shop.physical_name(name))
+        return target.table(f"stg_{name}").show(staging_query(name, table.identifier))
+    return staging_view(shop, name)
+
+
 def _build_one(spark: SparkSession, source: Location, store: str | None, name: str) -> DataFrame:
     target = Store(spark, store).layer(MARTS)
     target.load(name, MART_MODELS[name](Shop.open(spark, source)))

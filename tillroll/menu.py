@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tillroll.jobs import (
     clean_fact,
     customers as customer_jobs,
+    erasure,
     loads,
     monthly,
     replication,
@@ -56,6 +57,7 @@ SECTIONS: dict[str, tuple[Query, ...]] = {
         loads.staged_file_load,
         loads.enforce_constraints,
         sampling.customer_sample_extract,
+        erasure.erase_closed_accounts,
     ),
     "Star schema": (
         star.source_to_marts,
@@ -67,6 +69,7 @@ SECTIONS: dict[str, tuple[Query, ...]] = {
         star.fct_order_items,
         star.dim_customers,
         star.dim_products,
+        star.fct_orders,
         star.fct_sessions,
         clean_fact.fct_order_items_clean,
         customer_jobs.dim_customers_upsert,

@@ -24,6 +24,14 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counted.agg(F.count("*").alias("key_rows")).where(F.col("key_rows") > 1)
 
 
+def key_failures(rows: DataFrame, key: Sequence[str]) -> tuple[int, int]:
+    """How many `repeated_keys` and how many `rows_with_nulls` there are, from one pass."""
+    counted = rows.groupBy(*map(named, key)).agg(F.count("*").alias("_rows"))
+    repeated = F.count_if(~any_null(key) & (F.col("_rows") > 1))
+    with_nulls = F.zeroifnull(F.sum(F.when(any_null(key), F.col("_rows"))))
+    return tuple(counted.agg(repeated, with_nulls).first())
+
+
 def orphan_counts(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
     """One row that tells how many child rows have no value, or one that the parent lacks.
 
@@ -100,12 +108,12 @@ class Constraints:
         ).collect()
 
         if not row_count and not self.allow_empty:
-            raise Refused(table, "empty", "there are no rows")
+            raise Refused(table, "empty", "there are no rows", rows)
         if with_nulls := [column for column, count in zip(self.not_null, nulls) if count]:
-            raise Refused(table, "null_value", f"there are nulls in {', '.join(with_nulls)}")
+            raise Refused(table, "null_value", f"there are nulls in {', '.join(with_nulls)}", rows)
         if repeats:
-            key = ", ".join(self.key)
-            raise Refused(table, "repeated_key", f"{repeats:,} values of ({key}) are repeated")
+            detail = f"{repeats:,} values of ({', '.join(self.key)}) are repeated"
+            raise Refused(table, "repeated_key", detail, rows)
 
     def violations(self, rows: DataFrame) -> DataFrame:
         """The offending rows, each as often as it occurs.

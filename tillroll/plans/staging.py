@@ -2,53 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.shop import Location, Shop
 
+_CREATED_AT = "CAST(created_at AS TIMESTAMP_NTZ) AS created_at"
 
-def stage_orders(orders: DataFrame) -> DataFrame:
-    """Order headers. Their totals get names that cannot be mixed up with a line's price."""
-    return orders.select(
+# Each model is a select list, so that it serves as a DataFrame and as a view in a catalog alike.
+_COLUMNS = {
+    "orders": (
         "order_id",
-        _created_at(),
+        _CREATED_AT,
         "website_session_id",
-        F.col("user_id").alias("customer_id"),
+        "user_id AS customer_id",
         "primary_product_id",
         "items_purchased",
-        F.col("price_usd").alias("order_total_usd"),
-        F.col("cogs_usd").alias("order_cogs_usd"),
-    )
-
-
-def stage_order_items(order_items: DataFrame) -> DataFrame:
-    """Order lines. Any flag other than 0 marks the order's primary item."""
-    return order_items.select(
+        "price_usd AS order_total_usd",
+        "cogs_usd AS order_cogs_usd",
+    ),
+    "order_items": (
         "order_item_id",
-        _created_at(),
+        _CREATED_AT,
         "order_id",
         "product_id",
-        F.col("is_primary_item").cast("boolean").alias("is_primary_item"),
+        "CAST(is_primary_item AS BOOLEAN) AS is_primary_item",
         "price_usd",
         "cogs_usd",
-    )
-
-
-def stage_products(products: DataFrame) -> DataFrame:
-    """The product catalog."""
-    return products.select(
-        "product_id",
-        _created_at(),
-        "product_name",
-        F.col("description").alias("product_description"),
-    )
-
-
-def stage_customers(users: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The customer master with its misspelt street column repaired, and the columns to `keep`."""
-    return users.select(
-        F.col("user_id").alias("customer_id"),
+    ),
+    "products": ("product_id", _CREATED_AT, "product_name", "description AS product_description"),
+    "customers": (
+        "user_id AS customer_id",
         "first_name",
         "last_name",
         "email",
@@ -57,14 +40,34 @@ def stage_customers(users: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "billing_state",
         "billing_postal_code",
         "billing_country",
-        F.col("shipping_street_ddress").alias("shipping_street_address"),
+        "shipping_street_ddress AS shipping_street_address",
         "shipping_city",
         "shipping_state",
         "shipping_postal_code",
         "shipping_country",
-        _created_at(),
-        *keep,
-    )
+        _CREATED_AT,
+    ),
+}
+
+
+def stage_orders(orders: DataFrame) -> DataFrame:
+    """Order headers. Their totals get names that cannot be mixed up with a line's price."""
+    return orders.selectExpr(*_COLUMNS["orders"])
+
+
+def stage_order_items(order_items: DataFrame) -> DataFrame:
+    """Order lines. Any flag other than 0 marks the order's primary item."""
+    return order_items.selectExpr(*_COLUMNS["order_items"])
+
+
+def stage_products(products: DataFrame) -> DataFrame:
+    """The product catalog."""
+    return products.selectExpr(*_COLUMNS["products"])
+
+
+def stage_customers(users: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The customer master with its misspelt street column repaired, and the columns to `keep`."""
+    return users.selectExpr(*_COLUMNS["customers"], *keep)
 
 
 STAGING_MODELS = {
@@ -80,6 +83,11 @@ def staged(shop: Shop, name: str) -> DataFrame:
     return STAGING_MODELS[name](shop.table(name))
 
 
+def staging_query(name: str, table: str) -> str:
+    """The same model as SQL over a table in the catalog."""
+    return f"SELECT {', '.join(_COLUMNS[name])} FROM {table}"
+
+
 def staging_view(shop: Shop, name: str) -> DataFrame:
     """Offer a staging model to the session's SQL as the view `stg_<name>`, and read that view."""
     staged(shop, name).createOrReplaceTempView(f"stg_{name}")
@@ -104,7 +112,3 @@ def stg_products(spark: SparkSession, source: Location) -> DataFrame:
 def stg_customers(spark: SparkSession, source: Location) -> DataFrame:
     """The view `stg_customers`: the customer master."""
     return staging_view(Shop.open(spark, source), "customers")
-
-
-def _created_at() -> Column:
-    return F.col("created_at").cast("timestamp_ntz").alias("created_at")

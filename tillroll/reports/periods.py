@@ -17,6 +17,7 @@ from tillroll.plans.sales import catalog_lines, dated_headers, sales, sum_per_or
 from tillroll.plans.staging import staged
 from tillroll.plans.summary import line_sums, order_months
 from tillroll.shop import Location, Shop
+from tillroll.sources.scratch import materialize
 
 # The grains of the dashboard: the unit of time of each, if any, and whether it is per product.
 GRAINS = {
@@ -101,25 +102,27 @@ def sales_rollup(spark: SparkSession, source: Location) -> DataFrame:
     """Subtotals by month, year and product, with orders and customers counted anew for each."""
     shop = Shop.open(spark, source)
     headers = dated_headers(shop).select("order_id", "customer_id", "month")
-    sold = sales(headers, catalog_lines(shop), by=["product_name"])
+    sold = materialize(sales(headers, catalog_lines(shop), by=["product_name"]))
     group = ["grain", "period", "product_name"]
 
-    # Unlike grouping sets, these expansions leave the rows where they are. With all rows of an
-    # order or of a customer in one place, they are counted without being shuffled six times over.
-    orders = _at_every_grain(sold).groupBy(*group).agg(
-        total("revenue_cents").alias("revenue"),
-        F.sum("items_sold").alias("items_sold"),
-        F.count_distinct("order_id").alias("order_count"),
+    # Sums add up, so they are rolled up from the finest grain.
+    finest = sold.groupBy("month", "product_name").agg(
+        F.sum("revenue_cents").alias("revenue_cents"), F.sum("items_sold").alias("items_sold")
     )
-    purchases = (
-        sold.select("customer_id", "month", "product_name").distinct().repartition("customer_id")
-    )
-    customers = _at_every_grain(purchases).groupBy(*group).agg(
-        F.count_distinct("customer_id").alias("customer_count")
+    sums = _at_every_grain(finest).groupBy(*group).agg(
+        total("revenue_cents").alias("revenue"), F.sum("items_sold").alias("items_sold")
     )
+
+    # Unlike grouping sets, these expansions leave the rows where they are. With all rows of an
+    # order or of a customer in one place, they are counted without being shuffled six times over.
+    def counted(key: str, name: str) -> DataFrame:
+        members = sold.select(key, "month", "product_name").distinct().repartition(key)
+        return _at_every_grain(members).groupBy(*group).agg(F.count_distinct(key).alias(name))
+
+    counts = [counted("order_id", "order_count"), counted("customer_id", "customer_count")]
     measures = ["revenue", "items_sold", "order_count", "customer_count"]
     return (
-        orders.unionByName(customers, allowMissingColumns=True)
+        union_all([sums, *counts])
         .groupBy(*group)
         .agg(*(F.max(name).alias(name) for name in measures))
         .withColumn("avg_order_value", ratio("revenue", "order_count"))

@@ -8,24 +8,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.frames import lower_case_columns
-from tillroll.sources.base import Frames, Selection, Source
+from tillroll.sources.base import Frames, Source
 from tillroll.sources.folder import ParquetFolder
 
 # Models ask for tables by logical name. These two are stored under another one.
 PHYSICAL_NAMES = {"orders": "shop_orders", "customers": "shop_users"}
 
-# The tables of the shop's own database, as opposed to others that are exported beside them.
-DATABASE_TABLES = (
-    "orders",
-    "order_items",
-    "products",
-    "customers",
-    "website_sessions",
-    "website_pageviews",
-    "order_item_refunds",
-    "employees",
-)
-
 # The declared columns of the tables that are read as streams or from text files. The spelling
 # of shipping_street_ddress is the source's.
 _ACCOUNT = """
@@ -83,10 +71,6 @@ class Shop:
     def physical_name(self, name: str) -> str:
         return self._names.get(name, name)
 
-    def database(self) -> Source:
-        """The shop's database alone, without other tables that share its location."""
-        return Selection(self.source, map(self.physical_name, DATABASE_TABLES))
-
     def raw(self, name: str) -> DataFrame:
         """A table exactly as the source has it."""
         if name not in self._opened:

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from tillroll.errors import CountMismatch, MissingTable, NoTables
+from tillroll.errors import CountMismatch, MissingTable, NoTables, SchemaDrift
+from tillroll.functions.keys import named
+
+Audit = Callable[[str, DataFrame], None]
+"""Looks at a table's name and its newly written rows, and raises to keep them from readers."""
 
 
 @dataclass(frozen=True)
 class Load:
-    """How many rows went to a table, and how many a reader then found there."""
+    """How many rows went to a table, and how many a reader then found there.
+
+    If it was `skipped`, an earlier attempt at the same load had finished, and the counts are its.
+    """
 
     table: str
     rows_sent: int
     rows_landed: int
+    skipped: bool = False
 
     def verified(self) -> Load:
         """This load, provided that its two counts agree."""
@@ -61,6 +70,13 @@ def resolve(name: str, known: Collection[str], source: object) -> str:
     raise MissingTable(name, source)
 
 
+def as_defined(table: str, rows: DataFrame, schema: StructType) -> DataFrame:
+    """`rows` in the order and with the types of a table's columns, which must be the same ones."""
+    if unmatched := sorted(set(rows.columns) ^ set(schema.names)):
+        raise SchemaDrift(table, unmatched, "missing or unexpected")
+    return rows.select(*(named(f.name).cast(f.dataType).alias(f.name) for f in schema))
+
+
 class Frames:
     """DataFrames that the caller already has, as a source."""
 

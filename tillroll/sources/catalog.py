@@ -1,4 +1,9 @@
-"""A database in Spark's catalog, such as a Hive metastore, as a source or a target."""
+"""Databases in Spark's catalog, such as a Hive metastore, for readers that use plain SQL.
+
+Spark's overwrite drops a table before it writes the new rows. So each load goes to a table of its
+own instead, and the name that readers know is a view, which is pointed at that table once it has
+been checked. Every session sees the change at once. The session catalog keeps names in lower case.
+"""
 
 from __future__ import annotations
 
@@ -8,62 +13,123 @@ from uuid import uuid4
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillroll.errors import WriteFailed
-from tillroll.sources.base import Load, resolve
+from tillroll.operators.frames import small_frame
+from tillroll.sources.base import Audit, Load, as_defined, resolve
+from tillroll.sources.scratch import write_counted
 
 _LOAD_TABLE = re.compile(r".+__[0-9a-f]{32}")
 
 
 class CatalogDatabase:
-    """The tables of one catalog database, for readers that use plain SQL.
-
-    Spark's overwrite drops a table before it writes the new rows. So each load goes to a table of
-    its own instead, and the name that readers know is a view, which is pointed at that table once
-    its row count is verified. The session catalog keeps these names in lower case.
-    """
+    """The tables of one catalog database, which the first write creates if it is missing."""
 
     def __init__(self, spark: SparkSession, name: str, table_format: str = "parquet") -> None:
-        self._spark = spark
-        self._format = table_format
+        self.spark = spark
+        self.table_format = table_format
         self.name = name
 
     def __str__(self) -> str:
         return f"the catalog database {self.name}"
 
+    def table(self, name: str) -> CatalogTable:
+        """The table of this name, which need not exist yet."""
+        return CatalogTable(self, name)
+
     def tables(self) -> list[str]:
         """The tables and views, without the tables of single loads that lie behind the views."""
         return [name for name in self._listed("TABLES") if not _LOAD_TABLE.fullmatch(name)]
 
     def read(self, name: str) -> DataFrame:
-        return self._spark.table(self._qualified(resolve(name, self.tables(), self)))
+        return self.table(resolve(name, self.tables(), self)).read()
 
     def load(self, name: str, rows: DataFrame) -> Load:
         """Publish `rows` under `name`. If that fails, readers keep seeing what they saw before."""
-        view, table = self._qualified(name), self._qualified(f"{name}__{uuid4().hex}")
-        self._spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": self.name})
-        try:
-            sent = rows.count()
-            rows.write.saveAsTable(table, self._format)
-            load = Load(name, sent, self._spark.table(table).count()).verified()
-            verb = "ALTER" if self._spark.catalog.tableExists(view) else "CREATE"
-            self._spark.sql(f"{verb} VIEW {view} AS SELECT * FROM {table}")
-        except (PySparkException, Py4JJavaError) as error:
-            raise WriteFailed(name, error) from error
-        return load
+        return self.table(name).replace(rows)
+
+    def create(self) -> None:
+        """Create the database, unless it exists already."""
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": self.name})
 
     def unused_tables(self) -> list[str]:
         """The tables of loads that no view shows, for a retention job to drop between loads."""
-        definitions = [
-            self._spark.sql(f"SHOW CREATE TABLE {self._qualified(view)}").first()[0].lower()
-            for view in self._listed("VIEWS")
-        ]
+        definitions = [self.table(view).definition() for view in self._listed("VIEWS")]
         loads = filter(_LOAD_TABLE.fullmatch, self._listed("TABLES"))
         return [name for name in loads if not any(name.lower() in text for text in definitions)]
 
     def _listed(self, kind: str) -> list[str]:
-        listed = self._spark.sql(f"SHOW {kind} IN IDENTIFIER(:name)", args={"name": self.name})
+        listed = self.spark.sql(f"SHOW {kind} IN IDENTIFIER(:name)", args={"name": self.name})
         return sorted(name for _, name, is_temporary in listed.collect() if not is_temporary)
 
-    def _qualified(self, table: str) -> str:
-        return f"{self.name}.`{table.replace('`', '``')}`"
+
+class CatalogTable:
+    """A name in a catalog database, with the same ways to change it as a stored `Table`."""
+
+    def __init__(self, database: CatalogDatabase, name: str) -> None:
+        self._database = database
+        self._spark = database.spark
+        self.name = name
+        self.identifier = f"{database.name}.`{name.replace('`', '``')}`"
+
+    def exists(self) -> bool:
+        return self._spark.catalog.tableExists(self.identifier)
+
+    def definition(self) -> str:
+        """The statement that defines it, in lower case."""
+        return self._spark.sql(f"SHOW CREATE TABLE {self.identifier}").first()[0].lower()
+
+    def is_stored(self) -> bool:
+        """Whether it shows the rows of a load, as opposed to a query that follows other tables."""
+        return bool(_LOAD_TABLE.search(self.definition()))
+
+    def read(self) -> DataFrame:
+        return self._spark.table(self.identifier)
+
+    def create(self, schema: StructType | str) -> CatalogTable:
+        """Define the table, unless it exists already."""
+        if not self.exists():
+            self.replace(small_frame(self._spark, [], schema))
+        return self
+
+    def replace(self, rows: DataFrame, *, audit: Audit | None = None) -> Load:
+        """Replace the rows and the definition, once the count and the `audit` are right."""
+        new = self._database.table(f"{self.name}__{uuid4().hex}")
+        table_format = self._database.table_format
+        self._database.create()
+        try:
+            sent = write_counted(rows, lambda out: out.saveAsTable(new.identifier, table_format))
+            load = Load(self.name, sent, new.read().count()).verified()
+            if audit:
+                audit(self.name, new.read())
+            self.show(f"SELECT * FROM {new.identifier}")
+        except (PySparkException, Py4JJavaError) as error:
+            raise WriteFailed(self.name, error) from error
+        return load
+
+    def refresh(self, rows: DataFrame, *, audit: Audit | None = None) -> Load:
+        """Replace the rows and keep the definition."""
+        return self.replace(as_defined(self.name, rows, self.read().schema), audit=audit)
+
+    def show(self, query: str) -> DataFrame:
+        """Make the name a lasting view of `query`, in one step, and read it."""
+        self._database.create()
+        verb = "ALTER" if self.exists() else "CREATE"
+        self._spark.sql(f"{verb} VIEW {self.identifier} AS {query}")
+        return self.read()
+
+
+class Catalog:
+    """In place of a `Store`: each layer is the catalog database of its name, after a `prefix`."""
+
+    def __init__(self, spark: SparkSession, prefix: str = "") -> None:
+        self.spark = spark
+        self.prefix = prefix
+
+    def layer(self, name: str, load_number: int | None = None) -> CatalogDatabase:
+        """A catalog does not remember load numbers, so a restart loads every table again."""
+        return CatalogDatabase(self.spark, self.prefix + name)
+
+    def table(self, layer: str, name: str) -> CatalogTable:
+        return self.layer(layer).table(name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.errors import StaleLoad
 from tillroll.sources.base import Load, resolve
 from tillroll.sources.files import Files, child
 from tillroll.sources.scratch import new_folder
@@ -14,13 +15,15 @@ class Layer:
     """A folder of `Table`s, created if it is missing.
 
     With a `load_number`, `load` leaves alone every table that this load has finished already. A
-    load of many large tables can then be restarted and only pays for what was left to do.
+    load of many large tables can then be restarted and only pays for what was left to do. A number
+    below that of a table's last load is an error.
     """
 
     def __init__(self, spark: SparkSession, path: str, load_number: int | None = None) -> None:
         self._spark = spark
         self._files = Files(spark, path)
         self._load_number = load_number
+        self._tables: dict[str, Table] = {}
         self.path = path
 
     def __str__(self) -> str:
@@ -30,7 +33,9 @@ class Layer:
         """The table of exactly this name, which need not exist yet."""
         if not name or "/" in name or name.startswith(("_", ".")):
             raise ValueError(f"{name!r} cannot be the name of a table")
-        return Table(self._spark, child(self.path, name))
+        if name not in self._tables:
+            self._tables[name] = Table(self._spark, child(self.path, name))
+        return self._tables[name]
 
     def tables(self) -> list[str]:
         return [name for name in self._files.names(self.path) if self.table(name).exists()]
@@ -40,9 +45,11 @@ class Layer:
         return (table if table.exists() else self.table(resolve(name, self.tables(), self))).read()
 
     def load(self, name: str, rows: DataFrame) -> Load:
-        table = self.table(name)
-        load = table.replace(rows, batch=self._load_number)
-        return load or Load(name, table.rows_written(), table.read().count()).verified()
+        table, number = self.table(name), self._load_number
+        if number is not None and number < table.last_batch():
+            raise StaleLoad(name, number, table.last_batch())
+        load = table.replace(rows, batch=number)
+        return load or Load(name, table.rows_written(), table.read().count(), True).verified()
 
 
 class Store:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.errors import JobError
@@ -37,14 +38,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), "tillroll", f"{purpose}-{uuid4().hex}")
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> int:
-    """Write `rows` to a new folder and return their number, counted on the way out."""
+def write_counted(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
+    """Let `save` write `rows`, and return their number, counted on the way out."""
     sent = Observation()
-    writer = rows.observe(sent, F.count("*").alias("rows")).write
-    writer.parquet(folder, mode="errorifexists", partitionBy=partition_by)
+    save(rows.observe(sent, F.count("*").alias("rows")).write.mode("errorifexists"))
     return sent.get["rows"]
 
 
+def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> int:
+    """Write `rows` to a new folder and return their number."""
+    return write_counted(rows, lambda writer: writer.parquet(folder, partitionBy=partition_by))
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, and also tell the number of rows."""
     spark = rows.sparkSession

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Container, Iterable
+from collections.abc import Container, Iterable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -27,10 +27,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.errors import MissingTable, SchemaDrift, TableError, WriteFailed
+from tillroll.errors import MissingTable, TableError, WriteFailed
 from tillroll.functions.keys import named
 from tillroll.operators.frames import small_frame
-from tillroll.sources.base import Load
+from tillroll.sources.base import Audit, Load, as_defined
 from tillroll.sources.files import Files, child, escape_glob
 from tillroll.sources.scratch import write_parquet
 
@@ -40,9 +40,6 @@ _SMALL_FOLDER_BYTES = 128 * 2**20
 _VERSIONS = "_versions"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-Audit = Callable[[str, DataFrame], None]
-"""Looks at a table's name and its newly written rows, and raises to keep them from readers."""
-
 
 class _Part(NamedTuple):
     folder: str
@@ -73,11 +70,12 @@ class Table:
         self._spark = spark
         self._files = Files(spark, path)
         self._versions = child(path, _VERSIONS)
+        self._known: _Version | None = None
         self.path = path
         self.name = path.rstrip("/").rpartition("/")[2]
 
     def exists(self) -> bool:
-        return bool(self._files.names(self._versions))
+        return self._newest() is not None
 
     def last_batch(self) -> int:
         """The greatest batch number written so far, or `NO_BATCH`."""
@@ -92,6 +90,10 @@ class Table:
         parts = self._current().parts
         return {part.partition for part in parts if batches is None or part.batch in batches}
 
+    def size(self, partition: str) -> int:
+        """The bytes that a partition takes."""
+        return sum(part.size for part in self._current().parts if part.partition == partition)
+
     def read(
         self, partitions: Iterable[object] | None = None, batches: Container[int] | None = None
     ) -> DataFrame:
@@ -144,9 +146,8 @@ class Table:
         old = self._current()
         dropped = None if partitions is None else _as_text(partitions)
         kept = () if dropped is None else tuple(p for p in old.parts if p.partition not in dropped)
-        return self._write(
-            self._as_defined(rows, old.schema), replace(old, parts=kept), audit, batch, gather
-        )
+        defined = as_defined(self.name, rows, old.schema)
+        return self._write(defined, replace(old, parts=kept), audit, batch, gather)
 
     def append(self, rows: DataFrame, *, batch: int | None = None) -> Load | None:
         """Add rows."""
@@ -171,7 +172,7 @@ class Table:
     def unused_paths(self) -> list[str]:
         """What the table no longer reads: earlier lists, and superseded, refused or broken writes.
 
-        They can be removed once no write is under way and earlier readers have finished.
+        They can be removed, in this order, once no write is under way and earlier readers are done.
         """
         used = {part.folder for part in self._current().parts}
         unused = [child(_VERSIONS, name) for name in self._files.names(self._versions)[:-1]]
@@ -236,27 +237,43 @@ class Table:
         reader = self._spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*map(named, schema.names))
 
-    def _as_defined(self, rows: DataFrame, schema: StructType) -> DataFrame:
-        unmatched = sorted(set(rows.columns) ^ set(schema.names))
-        if unmatched:
-            raise SchemaDrift(self.name, unmatched, "missing or unexpected")
-        return rows.select(*(named(f.name).cast(f.dataType).alias(f.name) for f in schema))
-
     def _current(self) -> _Version:
-        names = self._files.names(self._versions)
-        if not names:
+        if (version := self._newest()) is None:
             raise MissingTable(self.name, self.path)
-        listed = json.loads(self._files.read_text(child(self._versions, names[-1])))
-        listed["schema"] = StructType.fromJson(listed["schema"])
-        listed["parts"] = tuple(_Part(*part) for part in listed["parts"])
-        return _Version(**listed)
+        return version
+
+    def _newest(self) -> _Version | None:
+        """The folder of lists is read once. After that, looking for the next number is enough."""
+
+        def path(number: int) -> str:
+            return child(self._versions, _list_name(number))
+
+        if self._known and self._files.exists(path(self._known.number)):
+            number = self._known.number
+        elif names := self._files.names(self._versions):
+            number = int(names[-1].partition(".")[0])
+        else:
+            return None
+        while self._files.exists(path(number + 1)):
+            number += 1
+        if not self._known or self._known.number != number:
+            listed = json.loads(self._files.read_text(path(number)))
+            listed["schema"] = StructType.fromJson(listed["schema"])
+            listed["parts"] = tuple(_Part(*part) for part in listed["parts"])
+            self._known = _Version(**listed)
+        return self._known
 
     def _publish(self, version: _Version) -> None:
         listed = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
         try:
-            self._files.write_new_text(self._versions, f"{version.number:010d}.json", listed)
+            self._files.write_new_text(self._versions, _list_name(version.number), listed)
         except FileExistsError as error:
             raise TableError(self.name, "another writer has changed the table meanwhile") from error
+        self._known = version
+
+
+def _list_name(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 def _gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import slot_of
 from tillroll.functions.text import page_of
-from tillroll.operators.id_ranges import ID_RANGE, BatchIds, id_range
+from tillroll.jobs.incremental import MergedTable
+from tillroll.operators.frames import union_all
 from tillroll.plans.sessions import SESSION, session_views
 from tillroll.reports.browsing import CART_PAGE, PURCHASE_PAGE
 from tillroll.shop import Location, Shop
@@ -61,19 +62,21 @@ def stream_abandoned_carts(
     shop = Shop.open(spark, source)
     layer = job_layer(Store(spark, store), "abandoned_carts")
 
-    def judged(views: DataFrame) -> DataFrame:
-        return abandoned_carts(views, patience).withColumn(ID_RANGE, id_range(SESSION))
+    def verdicts(new: DataFrame, all_views: DataFrame, number: int) -> DataFrame:
+        """Each session of the batch is cleared, unless the same batch finds it abandoned."""
+        cleared = new.select(SESSION, F.lit(False).alias("is_abandoned"))
+        found = abandoned_carts(all_views, patience).withColumn("is_abandoned", F.lit(True))
+        return union_all([found, cleared]).withColumn("judged_in", F.lit(number))
 
     nothing = checkout_views(no_rows(shop, "website_pageviews"))
     views = History(layer.table("checkout_views"), nothing, SESSION)
-    abandoned = layer.table("abandoned_carts").create(judged(nothing).schema, ID_RANGE)
+    carts = MergedTable(layer.table("abandoned_carts"), SESSION, ["judged_in", "is_abandoned"])
+    carts.create(verdicts(nothing, nothing, 0))
 
     def apply(number: int, batch: Batch) -> None:
         views.add(number, checkout_views(batch["website_pageviews"]))
-        ranges, sessions = views.ranges(number), BatchIds(views.new(number), SESSION)
-        kept = sessions.untouched(abandoned.read(ranges))
-        judged_anew = judged(sessions.touched(views.near(views, number)))
-        abandoned.refresh(kept.unionByName(judged_anew), ranges, batch=number)
+        new = views.new(number)
+        carts.merge(verdicts(new, views.partners(new, number), number), batch=number)
 
     follow(shop, ["website_pageviews"], layer, apply, pace)
-    return abandoned.read().drop(ID_RANGE)
+    return carts.read().where("is_abandoned").drop("is_abandoned", "judged_in", "action")

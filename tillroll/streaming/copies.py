@@ -8,20 +8,39 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import date_of
 from tillroll.jobs.customers import CurrentCustomers
 from tillroll.shop import Location, Shop
+from tillroll.sources.base import Load
+from tillroll.sources.files import Files, child
 from tillroll.sources.layer import Store
-from tillroll.sources.table import Table
-from tillroll.streaming.runner import Batch, Pace, follow, job_layer, no_rows
+from tillroll.streaming.runner import Batch, Pace, arriving, follow, job_layer, progress_folder
 
+# Spark remembers a query's last hundred batches, so they are noted down well before it forgets.
+_SECONDS_BETWEEN_LOOKS = 2
 
-def mirror_continuously(shop: Shop, name: str, store: Store, pace: Pace = Pace()) -> Table:
-    """Append every arriving row of a table, unchanged and exactly once, to a raw copy.
 
-    A batch only becomes visible after the rows found in its files have matched the rows read.
+def mirror_continuously(shop: Shop, name: str, store: Store, pace: Pace = Pace()) -> DataFrame:
+    """Append every arriving row of a table, unchanged and exactly once, to a raw copy, and read it.
+
+    The copy is a folder of Spark's file sink, whose log hides the files of an unfinished batch.
+    When the run ends, the copy must have grown by as many rows as were read.
     """
-    layer = job_layer(store, f"mirror_{name}")
-    copy = layer.table(shop.physical_name(name)).create(no_rows(shop, name).schema)
-    follow(shop, [name], layer, lambda number, batch: copy.append(batch[name], batch=number), pace)
-    return copy
+    layer, rows = job_layer(store, f"mirror_{name}"), arriving(shop, name, pace)
+    folder = child(layer.path, shop.physical_name(name))
+
+    def copy() -> DataFrame:
+        return shop.spark.read.schema(rows.schema).parquet(folder)
+
+    before = copy().count() if Files(shop.spark, folder).exists(folder) else 0
+    writer = rows.writeStream.option("checkpointLocation", progress_folder(layer))
+    query = writer.trigger(**pace.trigger()).start(folder, "parquet")
+    read, has_ended = {}, False
+    try:
+        while not has_ended:
+            has_ended = query.awaitTermination(_SECONDS_BETWEEN_LOOKS)
+            read |= {p.batchId: p.numInputRows for p in query.recentProgress if p.numInputRows}
+    finally:
+        query.stop()
+    Load(shop.physical_name(name), sum(read.values()), copy().count() - before).verified()
+    return copy()
 
 
 def mirror_pageviews(
@@ -31,14 +50,10 @@ def mirror_pageviews(
     copy = mirror_continuously(
         Shop.open(spark, source), "website_pageviews", Store(spark, store), pace
     )
-    return (
-        copy.read()
-        .groupBy(date_of("created_at").alias("view_date"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("website_pageview_id").alias("pageview_count"),
-            F.count_distinct("website_session_id").alias("session_count"),
-        )
+    return copy.groupBy(date_of("created_at").alias("view_date")).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("website_pageview_id").alias("pageview_count"),
+        F.count_distinct("website_session_id").alias("session_count"),
     )
 
 

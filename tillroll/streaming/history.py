@@ -1,50 +1,40 @@
-"""What a stream has delivered so far, stored so that a batch only reads the part near its ids."""
+"""What a stream has delivered so far, of which a batch reads only the part near its ids."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillroll.operators.id_ranges import ID_RANGE, BatchIds, id_range, id_ranges
+from tillroll.operators.batch_ids import BatchIds
 from tillroll.sources.table import Table
 
 
 class History:
-    """An append-only table of rows like `example`, with a folder per batch and range of `key`."""
+    """An append-only table of rows like `example`, which batches look up by `key`."""
 
     def __init__(self, table: Table, example: DataFrame, key: str) -> None:
         self._key = key
-        self._table = table.create(self._with_range(example).schema, ID_RANGE)
+        self._table = table.create(example.schema)
 
     def add(self, batch: int, rows: DataFrame) -> None:
         """Store a batch's rows, unless that batch is stored already."""
-        self._table.append(self._with_range(rows), batch=batch)
+        self._table.append(rows, batch=batch)
 
     def add_unseen(self, batch: int, rows: DataFrame) -> None:
         """Store once each row of a batch that has an id and that no earlier batch has brought."""
-        rows = rows.dropna(subset=[self._key])
-        unseen = rows.distinct()
-        if self._table.partitions():
-            earlier = self._table.read(id_ranges(rows, self._key)).drop(ID_RANGE)
-            unseen = unseen.subtract(BatchIds(rows, self._key).touched(earlier))
+        unseen = rows.dropna(subset=[self._key]).distinct()
+        if batch > 0:
+            unseen = unseen.subtract(BatchIds(rows, self._key).touched(self.before(batch)))
         self.add(batch, unseen)
 
-    def ranges(self, batch: int) -> set[str | None]:
-        """The ranges of ids into which a batch's rows fell."""
-        return self._table.partitions([batch])
-
     def new(self, batch: int) -> DataFrame:
         """The rows of one batch."""
-        return self._table.read(batches=[batch]).drop(ID_RANGE)
-
-    def near(self, other: History, batch: int, earlier_only: bool = False) -> DataFrame:
-        """The rows, up to or before a batch, in the ranges of ids that it has in `other`."""
-        batches = range(batch if earlier_only else batch + 1)
-        return self._table.read(other.ranges(batch), batches).drop(ID_RANGE)
+        return self._table.read(batches=[batch])
 
-    def partners(self, other: History, batch: int, earlier_only: bool = False) -> DataFrame:
-        """The `near` rows, thinned out towards those that share an id with the batch in `other`."""
-        rows = self.near(other, batch, earlier_only)
-        return BatchIds(other.new(batch), self._key).touched(rows) if batch > 0 else rows
+    def before(self, batch: int) -> DataFrame:
+        """The rows of all earlier batches."""
+        return self._table.read(batches=range(batch))
 
-    def _with_range(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(ID_RANGE, id_range(self._key))
+    def partners(self, rows: DataFrame, batch: int) -> DataFrame:
+        """At least those rows, up to and with a batch, that share an id with `rows`."""
+        so_far = self.before(batch + 1)
+        return BatchIds(rows, self._key).touched(so_far) if batch > 0 else so_far

@@ -1,7 +1,7 @@
 """Joins of two streams in which either partner may come first, by any length of time.
 
-Both sides are kept in a folder per range of the join key. A batch adds the pairs that it brings
-about, which are its rows with all rows of the other side, and never rewrites earlier pairs.
+Both sides are kept. A batch adds the pairs that it brings about, which are its rows with all rows
+of the other side, and never rewrites earlier pairs.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import side_by_side
+from tillroll.functions.dates import slot_of
+from tillroll.operators.batch_ids import BatchIds
 from tillroll.operators.frames import union_all
 from tillroll.operators.skew import many_to_many_join, salted_join
 from tillroll.plans.marts import fact_columns, fact_headers
@@ -21,7 +23,8 @@ from tillroll.sources.layer import Store
 from tillroll.streaming.history import History
 from tillroll.streaming.runner import Batch, Pace, follow, job_layer, no_rows
 
-_WAITING, _FINAL = "waiting", "final"
+_FINAL = "final"
+_BATCHES_PER_WAITING_ROOM = 32
 
 
 def stream_fact_order_items(
@@ -29,29 +32,36 @@ def stream_fact_order_items(
 ) -> DataFrame:
     """Build the order-line fact from arriving lines and arriving headers.
 
-    A line without a header is in the fact at once, in a small partition of waiting rows. When its
-    header comes, one publication adds the complete row and withdraws the waiting one.
+    A line without a header is in the fact at once, in a partition for the waiting rows of a few
+    batches. When its header comes, one publication adds the complete row and rewrites that
+    partition without the waiting one. Lines whose header never comes are thus soon left alone.
     """
     shop = Shop.open(spark, source)
     layer = job_layer(Store(spark, store), "fact_order_items")
     nothing = _fact_inputs({name: no_rows(shop, name) for name in ("order_items", "orders")})
     seen = {name: History(layer.table(name), nothing[name], "order_id") for name in nothing}
     lines, headers = seen["order_items"], seen["orders"]
-    definition = _fact_rows(nothing["order_items"].join(nothing["orders"], "order_id")).schema
+    definition = _fact_rows(nothing["order_items"].join(nothing["orders"], "order_id"), 0).schema
     fact = layer.table("fct_order_items").create(definition, "state")
 
     def apply(number: int, batch: Batch) -> None:
         arrived = _fact_inputs(batch)
         side_by_side(spark, seen, lambda name: seen[name].add(number, arrived[name]))
         new_lines, new_headers = lines.new(number), headers.new(number)
-        joined = many_to_many_join(new_lines, headers.partners(lines, number), "order_id", "left")
-        changes = [_fact_rows(joined)]
+        partners = headers.partners(new_lines, number)
+        changes = [_fact_rows(many_to_many_join(new_lines, partners, "order_id", "left"), number)]
+        rooms: list[str] = []
         if number > 0:
-            earlier_lines = lines.partners(headers, number, earlier_only=True)
-            changes.append(_fact_rows(many_to_many_join(earlier_lines, new_headers, "order_id")))
+            ids = BatchIds(new_headers, "order_id")
+            earlier_lines = ids.touched(lines.before(number))
+            completed = many_to_many_join(earlier_lines, new_headers, "order_id")
             answered = new_headers.select("order_id").distinct()
-            changes.append(salted_join(fact.read([_WAITING]), answered, "order_id", "left_anti"))
-        fact.refresh(union_all(changes), [_WAITING], batch=number, gather=False)
+            waiting = ids.touched(fact.read(fact.partitions() - {_FINAL}))
+            leaving = salted_join(waiting, answered, "order_id", "left_semi")
+            rooms = [room for (room,) in leaving.select("state").distinct().collect()]
+            staying = salted_join(fact.read(rooms), answered, "order_id", "left_anti")
+            changes += [_fact_rows(completed, number), staying]
+        fact.refresh(union_all(changes), rooms, batch=number, gather=False)
 
     follow(shop, list(seen), layer, apply, pace)
     return fact.read().drop("state")
@@ -66,10 +76,10 @@ def _fact_inputs(batch: Batch) -> Batch:
     }
 
 
-def _fact_rows(joined: DataFrame) -> DataFrame:
+def _fact_rows(joined: DataFrame, batch: int) -> DataFrame:
     """Fact rows with their `state`. A line without an order id has no header to wait for."""
     waits = F.col("has_header").isNull() & F.col("order_id").isNotNull()
-    state = F.when(waits, _WAITING).otherwise(_FINAL)
+    state = F.when(waits, f"waiting-{batch // _BATCHES_PER_WAITING_ROOM}").otherwise(_FINAL)
     return fact_columns(joined.withColumn("state", state), "state")
 
 
@@ -84,8 +94,13 @@ def refund_pairs(lines: DataFrame, refunds: DataFrame, return_period: timedelta)
         F.col("created_at").alias("refunded_at"),
         "refund_amount_usd",
     )
+    # A refund in time lies in the slot of its sale or in the next, so only those have to meet.
+    width = max(return_period, timedelta(0)) + timedelta(seconds=1)
+    slot = slot_of(F.col("refunded_at"), width)
+    sold = sold.withColumn("slot", slot_of(F.col("sold_at"), width))
+    paid_back = paid_back.withColumn("slot", F.explode(F.array(slot, slot - 1)))
     return (
-        many_to_many_join(sold, paid_back, "order_item_id")
+        many_to_many_join(sold, paid_back, ["order_item_id", "slot"])
         .where(F.col("refunded_at").between(F.col("sold_at"), F.col("sold_at") + return_period))
         .select(
             "order_item_refund_id",
@@ -118,10 +133,11 @@ def stream_refund_matching(
     def apply(number: int, batch: Batch) -> None:
         dated = {name: batch[name].dropna(subset=["created_at"]) for name in seen}
         side_by_side(spark, seen, lambda name: seen[name].add_unseen(number, dated[name]))
-        found = [refund_pairs(lines.new(number), refunds.partners(lines, number), return_period)]
+        new_lines, new_refunds = lines.new(number), refunds.new(number)
+        found = [refund_pairs(new_lines, refunds.partners(new_lines, number), return_period)]
         if number > 0:
-            earlier_lines = lines.partners(refunds, number, earlier_only=True)
-            found.append(refund_pairs(earlier_lines, refunds.new(number), return_period))
+            earlier_lines = BatchIds(new_refunds, "order_item_id").touched(lines.before(number))
+            found.append(refund_pairs(earlier_lines, new_refunds, return_period))
         pairs.append(union_all(found), batch=number)
 
     follow(shop, list(seen), layer, apply, pace)

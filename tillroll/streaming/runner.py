@@ -51,6 +51,19 @@ def no_rows(shop: Shop, name: str) -> DataFrame:
     return small_frame(shop.spark, [], SCHEMAS[name])
 
 
+def progress_folder(layer: Layer) -> str:
+    """Where Spark notes the files that a job has taken in."""
+    return child(layer.path, "_progress")
+
+
+def arriving(shop: Shop, name: str, pace: Pace) -> DataFrame:
+    """The stream of a table's rows as its files arrive, read with its declared schema."""
+    if not isinstance(shop.source, ParquetFolder):
+        raise JobError(f"only a folder of Parquet files can be read as a stream, not {shop.source}")
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return shop.source.stream(shop.physical_name(name), schema, **pace.source_options())
+
+
 def follow(
     shop: Shop, names: Sequence[str], layer: Layer, apply: Callable[[int, Batch], None], pace: Pace
 ) -> None:
@@ -60,13 +73,10 @@ def follow(
     number and the same files. Several tables form one query, so `apply` sees them in step. Between
     batches, the small files that they leave in the layer's tables are compacted.
     """
-    if not isinstance(shop.source, ParquetFolder):
-        raise JobError(f"only a folder of Parquet files can be read as a stream, not {shop.source}")
 
-    def arriving(name: str) -> DataFrame:
-        schema = StructType.fromDDL(SCHEMAS[name])
-        rows = shop.source.stream(shop.physical_name(name), schema, **pace.source_options())
-        return rows.select(F.lit(name).alias("table"), F.struct(*schema.names).alias(name))
+    def tagged(name: str) -> DataFrame:
+        rows = arriving(shop, name, pace)
+        return rows.select(F.lit(name).alias("table"), F.struct(*rows.columns).alias(name))
 
     def apply_to_tables(rows: DataFrame, number: int) -> None:
         batch = {name: rows.where(F.col("table") == name).select(f"{name}.*") for name in names}
@@ -75,9 +85,9 @@ def follow(
             layer.table(name).compact()
 
     query = (
-        union_all(map(arriving, names))
+        union_all(map(tagged, names))
         .writeStream.foreachBatch(apply_to_tables)
-        .option("checkpointLocation", child(layer.path, "_progress"))
+        .option("checkpointLocation", progress_folder(layer))
         .trigger(**pace.trigger())
         .start()
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_of, hour_of, is_any_day, month_of
 from tillroll.functions.money import cents, total
-from tillroll.operators.id_ranges import BatchIds, is_near
+from tillroll.operators.batch_ids import BatchIds
 from tillroll.plans.conformed import CONTRACTS, conformed
 from tillroll.plans.summary import SUMMARY_COLUMNS, extended_summary
 from tillroll.shop import Location, Shop
@@ -41,8 +41,7 @@ def stream_monthly_summary(
         lines.add(number, needed(batch["order_items"]))
         new = lines.new(number)
         ids = BatchIds(new, "order_id")
-        headers = ids.touched(orders.where(is_near("order_id", new)))
-        earlier = ids.touched(lines.near(lines, number, earlier_only=True))
+        headers, earlier = ids.touched(orders), ids.touched(lines.before(number))
         extended = extended_summary(summary.read(), headers, new, earlier, products)
         summary.refresh(extended, batch=number)
 
