@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.blocks import block_function, blocks, mixed, token_hashes
 from tillroll.llm.columns import text_of
+from tillroll.llm.sums import summed
 from tillroll.sources.scratch import materialize_counted
 
 _EXAMPLES_PER_TASK = 4_000
@@ -139,25 +140,23 @@ def train_classifier(
     state = np.zeros((2, features.width), np.float32)
     for _ in range(epochs if count else 0):
         epoch = partial(_epoch, start=state, features=features, ftrl=ftrl)
-        ends = examples.mapInArrow(epoch, "state binary").collect()
-        state = np.mean([np.frombuffer(end, np.float32) for (end,) in ends], axis=0).reshape(2, -1)
+        state = state + summed(examples, epoch, state.shape) / tasks
     examples.unpersist()
     return QualityClassifier(features, ftrl.weights(*state))
 
 
 def _epoch(
     batches: Iterator[pa.RecordBatch], start: np.ndarray, features: Features, ftrl: Ftrl
-) -> Iterator[pa.RecordBatch]:
-    state, seen = start.astype(np.float64), 0
+) -> np.ndarray:
+    """How one task's examples change the state."""
+    state = start.astype(np.float64)
     for batch in batches:
         for block in blocks(batch, batch["text"]):
             rows, columns, values = features.of(block["text"])
             bounds = np.searchsorted(rows, np.arange(len(block) + 1))
             for first, end, label in zip(bounds, bounds[1:], block["y"].to_pylist()):
                 ftrl.update(state, columns[first:end], values[first:end], label)
-            seen += len(block)
-    if seen:
-        yield pa.record_batch({"state": [state.astype(np.float32).tobytes()]})
+    return state - start
 
 
 def _logistic(margin: np.ndarray) -> np.ndarray:
