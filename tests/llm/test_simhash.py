@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
+from tests.llm.corpus import ODD_TEXTS, documents, edited, final_plan, prose
+from tests.support import settings
 from tillroll.llm import simhash
 from tillroll.llm.simhash import Ring, drop_near_copies, near_copy_groups
 
@@ -72,7 +73,7 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     rows = [(7, first), (3, first), (3, first), (3, second), (None, third), (None, third)]
     rows += [(None, None), (9, ""), (8, " ")]
     ids, texts = zip(*rows)
-    docs = documents(spark, texts, ids, _key=["clash"] * len(rows)).withColumn("tags", F.create_map())
+    docs = documents(spark, texts, ids, _id=["clash"] * len(rows)).withColumn("tags", F.create_map())
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert sorted((r[:2] for r in kept.collect()), key=str) == sorted(
@@ -80,5 +81,11 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     )
 
 
+def test_the_texts_are_shuffled_once(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(drop_near_copies(documents(spark, ["a", "b"])))
+    assert plan.count("Exchange hashpartitioning(_id") == 2
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_copies(documents(spark, [])).collect() == []

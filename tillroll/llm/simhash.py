@@ -74,13 +74,14 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, most_bits: int = 3
     firsts = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     kept = firsts.groupBy("component", "doc_id").agg(F.min("text_hash").alias("text_hash"))
 
-    key, place = unused_name(docs, "_key"), unused_name(docs, "_place")
-    kept = kept.select(F.struct("doc_id", "text_hash").alias(key))
-    keyed = docs.withColumn(key, F.struct("doc_id", _text_hash()))
+    # Plain keys that are never null let one shuffle of the texts serve the window and the join.
+    *key, place = (unused_name(docs, name) for name in ("_id", "_hash", "_place"))
+    kept = kept.select(text_of("doc_id"), "text_hash").toDF(*key)
+    keyed = docs.withColumns(dict(zip(key, (text_of("doc_id"), _text_hash()))))
     numbered = keyed.withColumn(
-        place, F.row_number().over(Window.partitionBy(key).orderBy(content_hash(docs)))
+        place, F.row_number().over(Window.partitionBy(*key).orderBy(content_hash(docs)))
     )
-    return numbered.where(F.col(place) == 1).join(kept, key, "left_semi").drop(key, place)
+    return numbered.where(F.col(place) == 1).join(kept, key, "left_semi").drop(*key, place)
 
 
 @dataclass(frozen=True)
