@@ -47,11 +47,11 @@ def documents(
     spark: SparkSession,
     texts: Sequence[str | None],
     ids: Iterable[int | None] | None = None,
-    **columns: Sequence,
+    **columns: Sequence[str | None],
 ) -> DataFrame:
-    """Documents numbered from 0 unless they have `ids`, in three partitions."""
+    """Documents numbered from 0 unless they have `ids`, with more text `columns`."""
     ids = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
-    more = {name: pa.array(values, None if any(values) else pa.string()) for name, values in columns.items()}
+    more = {name: pa.array(values, pa.string()) for name, values in columns.items()}
     table = pa.table({"doc_id": ids, "text": pa.array(texts, pa.string()), **more})
     return spark.createDataFrame(table).coalesce(3)
 

@@ -26,8 +26,9 @@ def published():
     lines = Path(os.environ[FOLDER_VARIABLE], VOCABULARY).read_bytes().splitlines()
     pairs = (line.partition(b" ") for line in lines)
     ranks = {base64.b64decode(token): int(rank) for token, _, rank in pairs}
-    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    return tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 def test_ids_are_those_of_the_published_library_and_decode_to_the_text(spark, tokenizer, published):

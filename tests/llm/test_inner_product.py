@@ -1,3 +1,5 @@
+from operator import mul
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ def vectors(spark, rows):
 def full_comparison(queries, candidates, k):
     found = []
     for query_id, query in queries:
-        others = [(-sum(a * b for a, b in zip(query, v)), i) for i, v in candidates if i != query_id]
+        others = [(-sum(map(mul, query, v)), i) for i, v in candidates if i != query_id]
         found += [(query_id, r, i, -s) for r, (s, i) in enumerate(sorted(others)[:k], 1)]
     return sorted(found)
 
@@ -31,7 +33,12 @@ def test_results_are_those_of_a_full_comparison(spark, band_rows):
 
 def test_the_bounds_spare_most_exact_scores(spark, monkeypatch):
     scored, exact = [], inner_product._exact_scores
-    monkeypatch.setattr(inner_product, "_exact_scores", lambda *a: scored.append(len(a[2])) or exact(*a))
+
+    def counting(asking, offered, rows, columns):
+        scored.append(len(rows))
+        return exact(asking, offered, rows, columns)
+
+    monkeypatch.setattr(inner_product, "_exact_scores", counting)
     values = np.random.default_rng(1).normal(size=(4_000, 16)) * np.geomspace(200, 5, 16)
     table = inner_product._with_length(vectors(spark, list(enumerate(values.astype(int).tolist()))))
     table = table.withColumn("floor", F.lit(-(2**63))).toArrow()
@@ -54,4 +61,5 @@ def test_quantising_rounds_down_and_marks_what_is_not_finite(spark):
 
 def test_empty_tables(spark):
     none, one = vectors(spark, []), vectors(spark, [(1, [1])])
-    assert top_inner_products(none, one, 3).collect() == top_inner_products(one, none, 3).collect() == []
+    assert top_inner_products(none, one, 3).collect() == []
+    assert top_inner_products(one, none, 3).collect() == []

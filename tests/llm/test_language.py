@@ -40,20 +40,22 @@ def identified(spark, profiles, texts):
 
 def test_distances_are_those_of_plain_profiles(spark, training, profiles):
     plain = {lang: profile(t for t, own in training if own == lang) for lang in sorted(SYLLABLES)}
-    long_text = prose(1, 60_000, "de")
-    cases = [(f"{prose(50, 30, lang).title()}, 42!", lang) for lang in SYLLABLES] + [(long_text, "de")]
+    cases = [(f"{prose(50, 30, lang).title()}, 42!", lang) for lang in SYLLABLES]
+    cases.append((prose(1, 60_000, "de"), "de"))
     found = identified(spark, profiles, [text for text, _ in cases])
     for number, (text, lang) in enumerate(cases):
         own = profile([text])
-        assert found[number].lang == lang
-        assert found[number].score == pytest.approx(1 - out_of_place(own, plain[lang]) / SIZE / len(own))
+        score = 1 - out_of_place(own, plain[lang]) / SIZE / len(own)
+        assert found[number][1:] == (lang, pytest.approx(score))
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, profiles):
     texts = [*ODD_TEXTS, "123 !? ́ 🙂"]
     for number, row in identified(spark, profiles, texts).items():
-        has_letter = any(map(str.isalpha, texts[number] or ""))
-        assert (row.lang in SYLLABLES and 0 <= row.score <= 1) if has_letter else row[1:] == ("und", 0)
+        if any(map(str.isalpha, texts[number] or "")):
+            assert row.lang in SYLLABLES and 0 <= row.score <= 1
+        else:
+            assert row[1:] == ("und", 0)
 
 
 def test_a_tie_goes_to_the_first_name(spark):

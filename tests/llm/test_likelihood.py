@@ -25,7 +25,7 @@ def decisions(text):
 
 
 class PlainWeighting:
-    """Context-tree weighting as first published: a prediction is a ratio of weighted probabilities."""
+    """The method as first published: a prediction is a ratio of weighted probabilities."""
 
     def __init__(self, texts):
         self.counts, self.children = defaultdict(lambda: [0, 0]), defaultdict(set)
@@ -79,7 +79,7 @@ def test_rows_are_scored_apart_and_a_long_text_whole(spark):
     long_text = "ab cd " * 300_000
     docs = documents(spark, [long_text, "ab cd", "zq", "zq"], ids=[1, 1, None, None])
     rows = sorted(score_texts(docs, F.col("doc_id") == 1).collect(), key=lambda row: row.n_tokens)
-    assert [(row.doc_id, row.n_tokens) for row in rows] == [(None, 2), (None, 2), (1, 3), (1, 600_001)]
+    assert [row[:2] for row in rows] == [(None, 2), (None, 2), (1, 3), (1, 600_001)]
     assert rows[3].bits_per_byte < 0.01 < 5 < rows[0].bits_per_byte
 
 

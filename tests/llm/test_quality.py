@@ -33,7 +33,7 @@ def test_held_out_texts_are_told_apart_when_several_tasks_share_the_training(spa
     texts, marks = zip(*map(text_and_label, range(500)))
     known = labels(spark, list(enumerate(marks[:400])))
     classifier = train_classifier(documents(spark, texts), known, most_examples=300)
-    assert [int(score >= 0.7) for score in scores(spark, classifier, texts[400:])] == list(marks[400:])
+    assert tuple(score >= 0.7 for score in scores(spark, classifier, texts[400:])) == marks[400:]
 
 
 def test_an_update_follows_the_published_formulas():

@@ -15,7 +15,8 @@ from tillroll.llm import queries
 
 @pytest.fixture(scope="module")
 def docs(generated):
-    return {doc["doc_id"]: doc for doc in pq.read_table(generated / "documents.parquet").to_pylist()}
+    rows = pq.read_table(generated / "documents.parquet").to_pylist()
+    return {doc["doc_id"]: doc for doc in rows}
 
 
 def remainder(doc_id, folds):

@@ -85,7 +85,8 @@ def test_settled_findings_teach_the_forest(spark):
     settled = [(HEX, "commit ", None, None, True), (HEX, "token=", "", "", False)] * 20
     scanner = train_scanner(spark.createDataFrame([*settled, (None,) * 5], FINDINGS), [], trees=5)
     docs = documents(spark, [f"commit {HEX}", f"token={HEX}"])
-    assert [row.text for row in scanner.redact(docs).collect()] == ["commit [SECRET]", f"token={HEX}"]
+    texts = [row.text for row in scanner.redact(docs).collect()]
+    assert texts == ["commit [SECRET]", f"token={HEX}"]
 
 
 def test_empty_tables(spark, scanner):
@@ -96,5 +97,5 @@ def test_empty_tables(spark, scanner):
 
 
 def test_the_dictionary_holds_the_most_frequent_words(spark):
-    docs = documents(spark, ["Often Often Often rare seldom seldom a1b2 a1b2 a1b2 a1b2 to to", None])
+    docs = documents(spark, ["Often " * 3 + "rare seldom seldom " + "a1b2 to " * 4, None])
     assert frequent_words(docs, most=3) == ["often", "seldom"]

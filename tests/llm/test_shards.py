@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -27,11 +28,12 @@ def test_shards_are_exact_mixed_and_independent_of_the_layout(spark):
     assert np.abs(np.corrcoef(np.array(rows).T) - np.eye(3)).max() < 0.03
     assert set(assign_shards(numbers.repartition(3), 7).collect()) == set(rows)
     assert len(set(assign_shards(numbers, 7, seed=1).collect()) & set(rows)) < 10
-    assert not any(word in final_plan(placed) for word in ("Python", "Arrow", "RDD", "SinglePartition"))
+    assert not re.search("Python|Arrow|RDD|SinglePartition", final_plan(placed))
 
 
 def test_identical_rows_are_scattered_like_others(spark):
-    rows = assign_shards(spark.range(6_000).select((F.col("id") % 3 == 0).alias("copy")), 4).collect()
+    two_kinds = spark.range(6_000).select((F.col("id") % 3 == 0).alias("copy"))
+    rows = assign_shards(two_kinds, 4).collect()
     assert places(rows) == exact_places(6_000, 4)
     assert all(420 < count < 580 for count in Counter(r.shard for r in rows if r.copy).values())
 

@@ -1,6 +1,6 @@
-import itertools
 import random
 import re
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ def plain_components(values, links):
 
 
 def near(values, most_bits):
-    return [(a, b) for a, b in itertools.combinations(values, 2) if (a ^ b).bit_count() <= most_bits]
+    return [(a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= most_bits]
 
 
 def test_groups_are_those_of_a_full_comparison(spark):
@@ -41,7 +41,8 @@ def test_groups_are_those_of_a_full_comparison(spark):
     links = [(a, b) for a in numbers for b in range(a) if (prints[a] ^ prints[b]).bit_count() <= 3]
     least = plain_components(numbers, links)
     found = near_copy_groups(documents(spark, texts, fingerprint=["clash"] * len(texts))).collect()
-    assert sorted((a, b % 2**64, c) for a, b, c in found) == [(n, prints[n], least[n]) for n in numbers]
+    unsigned = sorted((doc_id, value % 2**64, group) for doc_id, value, group in found)
+    assert unsigned == [(n, prints[n], least[n]) for n in numbers]
     assert 20 < len(set(least.values())) < len(set(prints))
 
 
@@ -54,7 +55,7 @@ def test_every_link_has_a_probe_whose_chain_passes(most_bits):
         differing = sum(1 << (bit + shift) % 64 for bit in bits)
         assert any(
             not differing & mask
-            and all((differing & int(masks[start])).bit_count() <= most for masks, most in ring.checks())
+            and all((differing & int(m[start])).bit_count() <= most for m, most in ring.checks())
             for start, mask in ring.probes()
         )
 
@@ -73,7 +74,8 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     rows = [(7, first), (3, first), (3, first), (3, second), (None, third), (None, third)]
     rows += [(None, None), (9, ""), (8, " ")]
     ids, texts = zip(*rows)
-    docs = documents(spark, texts, ids, _id=["clash"] * len(rows)).withColumn("tags", F.create_map())
+    docs = documents(spark, texts, ids, _id=["clash"] * len(rows))
+    docs = docs.withColumn("tags", F.create_map())
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert sorted((r[:2] for r in kept.collect()), key=str) == sorted(

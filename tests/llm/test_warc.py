@@ -13,7 +13,7 @@ from tillroll.llm.arc import ArcReader
 from tillroll.llm.warc import convert_arc, http_header, read_warc
 
 HEAD = b"HTTP/1.0 200 OK\r\nX-Rank: %d\r\n\r\n"
-TRAP = b"line one\nhttp://trap.example/ 192.0.2.9 19990101000000 text/html 5\nWARC/1.1\r\n\r\n\x00\xff"
+TRAP = b"one\nhttp://trap.example/ 192.0.2.9 19990101000000 text/html 5\nWARC/1.1\r\n\r\n\x00\xff"
 
 
 def record(version, url, content, date="19990102030405", kind="text/html"):
@@ -22,7 +22,7 @@ def record(version, url, content, date="19990102030405", kind="text/html"):
 
 
 def archive(version, *records):
-    description = record(version, "filedesc://old.arc", b"%d 0 test\nfields\n" % version, kind="text/plain")
+    description = record(version, "filedesc://old.arc", b"%d 0 test\nfields\n" % version)
     return [description, *(record(version, *parts) for parts in records)]
 
 
@@ -76,7 +76,8 @@ def test_both_versions_become_records_with_ids_dates_types_and_digests(spark, le
     assert len({row.record_id for row in found.values()}) == len(found)
     original, revisit = found["http://b.example/"], found["http://c.example/"]
     assert (original.date, original.payload) == ("1997-01-01T00:00:00Z", TRAP)
-    assert (revisit.refers_to, revisit.payload, revisit.payload_digest) == (original.record_id, b"", sha1(TRAP))
+    assert (revisit.refers_to, revisit.payload) == (original.record_id, b"")
+    assert revisit.payload_digest == original.payload_digest == sha1(TRAP)
     assert revisit.http_headers.encode() == HEAD % 4
     assert len(found["http://long.example/"].payload) == 5_120_000
 
@@ -88,7 +89,7 @@ def test_both_versions_become_records_with_ids_dates_types_and_digests(spark, le
         convert_arc(spark, legacy, str(tmp_path / "new"))
 
 
-def test_the_caller_chooses_the_original_and_whether_empty_payloads_revisit(spark, legacy, tmp_path):
+def test_the_caller_chooses_the_original_and_the_least_payload(spark, legacy, tmp_path):
     rank = http_header("x-rank").cast("int")
     _, found = converted(spark, legacy, tmp_path / "new", preference=rank, fewest_revisit_bytes=0)
     urls = {row.record_id: url for url, row in found.items()}
@@ -109,7 +110,8 @@ def test_the_reader_follows_versions_and_survives_damage():
     assert [found.is_truncated for found in records] == [False] * 4 + [True]
     assert (cut.content, reader.faults) == (b"cut sh", 1)
 
-    reader = ArcReader(gzip.GzipFile(fileobj=io.BytesIO(b"".join(map(gzip.compress, joined[:2]))[:-25])))
+    cut_gzip = b"".join(map(gzip.compress, joined[:2]))[:-25]
+    reader = ArcReader(gzip.GzipFile(fileobj=io.BytesIO(cut_gzip)))
     assert (len(list(reader)), reader.faults) == (1, 1)
 
 
