@@ -1,4 +1,4 @@
-"""Adding up arrays that several tasks compute, so that only their sum leaves the cluster."""
+"""Bringing a bounded result into the application's process, however many tasks contribute."""
 
 from __future__ import annotations
 
@@ -7,10 +7,22 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _PIECE = 2**16
 
 
+def most_frequent(keys: DataFrame, count: str, most: int) -> DataFrame:
+    """The rows with the highest `count`, as far as whole steps of a fifth fit into `most` rows.
+
+    Sorting would have each partition send its own `most` rows. This takes one small histogram.
+    """
+    step = F.floor(4 * F.log2(count))
+    steps = sorted(keys.groupBy(step).count().collect(), reverse=True)
+    fitting = np.searchsorted(np.cumsum([rows for _, rows in steps]), most, "right")
+    return keys.where(step >= steps[fitting - 1][0] if fitting else F.lit(False))
+
+
 def summed(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:

@@ -23,6 +23,7 @@ from tillroll.functions.keys import named
 from tillroll.llm.blocks import as_bytes, block_function, blocks, tally
 from tillroll.llm.columns import text_of
 from tillroll.llm.context_tree import gram_probabilities
+from tillroll.llm.gathering import most_frequent
 from tillroll.sources.scratch import materialize
 
 _END = b"\n"
@@ -80,8 +81,8 @@ def score_texts(
     grams = materialize(gram_probabilities(grams, gram_count, depth))
 
     short = words.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-    common_words = _most_frequent(short, "trained", broadcast_keys)
-    common_grams = _most_frequent(grams, "seen", broadcast_keys)
+    common_words = most_frequent(short, "trained", broadcast_keys).toArrow()
+    common_grams = most_frequent(grams, "seen", broadcast_keys).toArrow()
     common = docs.sparkSession.sparkContext.broadcast(
         (
             dict(zip(as_bytes(common_words["word"]), common_words["trained"].to_pylist())),
@@ -116,14 +117,6 @@ def score_texts(
     return rows.select(*kept, *(value.alias(name) for name, value in results.items()))
 
 
-def _most_frequent(keys: DataFrame, count: str, most: int) -> pa.Table:
-    """The rows with the highest `count`, as far as whole steps of it fit into `most` rows."""
-    step = F.floor(4 * F.log2(count))
-    steps = sorted(keys.groupBy(step).count().collect(), reverse=True)
-    fitting = np.searchsorted(np.cumsum([rows for _, rows in steps]), most, "right")
-    return keys.where(step >= steps[fitting - 1][0] if fitting else F.lit(False)).toArrow()
-
-
 def _tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), _END]
 

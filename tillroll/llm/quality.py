@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.blocks import block_function, blocks, mixed, token_hashes
 from tillroll.llm.columns import text_of
-from tillroll.llm.sums import summed
+from tillroll.llm.gathering import summed
 from tillroll.sources.scratch import materialize_counted
 
 _EXAMPLES_PER_TASK = 4_000

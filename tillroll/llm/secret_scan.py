@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.keys import named
 from tillroll.llm.columns import text_of, unused_name
+from tillroll.llm.gathering import most_frequent
+from tillroll.sources.scratch import materialize
 
 REDACTED = "[SECRET]"
 
@@ -126,10 +128,10 @@ class SecretScanner:
 
 
 def frequent_words(docs: DataFrame, most: int = 5_000) -> list[str]:
-    """A dictionary: the words of A-Z among the corpus's `most` frequent space-separated runs."""
+    """A dictionary: the words of A-Z among up to `most` frequent space-separated runs."""
     words = docs.select(F.explode(F.split(text_of("text"), " ")).alias("word"))
     counts = words.where(F.octet_length("word").between(_PIECE, 24)).groupBy("word").count()
-    top = counts.orderBy(F.desc("count"), "word").take(most)
+    top = most_frequent(materialize(counts), "count", most).collect()
     return sorted({word.lower() for word, _ in top if word.isascii() and word.isalpha()})
 
 
