@@ -1,4 +1,4 @@
-"""Closed accounts vanish from the stored tables, and nothing else changes. The people are made up."""
+"""Closed accounts vanish from the stored tables, and nothing else changes. They are made up."""
 
 import pytest
 
@@ -51,7 +51,7 @@ def test_a_restart_finishes_the_erasure_and_erasing_again_changes_nothing(
     for _ in range(2):
         erase(shop, raw)
         for name, left in LEFT.items():
-            shown = [column for column in SHOP[name][0] if column not in ("updated_at", "is_deleted")]
+            shown = [c for c in SHOP[name][0] if c not in ("updated_at", "is_deleted")]
             assert bag(raw.read(name).select(shown)) == left
 
 

@@ -156,7 +156,7 @@ def test_recommendations_follow_taste_and_an_account_that_buys_everything_is_not
     baskets = {buyer: [1, 2] for buyer in range(5)} | {buyer: [3] for buyer in range(5, 30)}
     baskets |= {100: [1], 101: range(1, 20_001)}
     folder = shop_with(
-        shop_orders=records("order_id user_id created_at", *((n, n, "2024-01-01") for n in baskets)),
+        shop_orders=[{"order_id": n, "user_id": n, "created_at": "2024-01-01"} for n in baskets],
         order_items=records("order_id product_id", *((n, p) for n in baskets for p in baskets[n])),
     )
     lists = recommended(spark, folder)
@@ -221,7 +221,8 @@ def test_anomalies_are_found_and_seasons_and_weekends_are_not(spark, shop_with):
 
 def test_anomalies_of_odd_rows_have_finite_scores(spark, odd):
     flags = detect_sales_anomalies(spark, odd).collect()
-    assert all(f.score is None if f.finding == "stray_date" else np.isfinite(f.score) for f in flags)
+    for flag in flags:
+        assert flag.score is None if flag.finding == "stray_date" else np.isfinite(flag.score)
 
 
 def test_a_broken_latest_month_a_stopped_load_and_an_unlisted_product_are_flagged(spark, shop_with):

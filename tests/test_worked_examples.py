@@ -81,8 +81,8 @@ def test_a_refund_counts_from_the_sale_up_to_the_last_second_of_thirty_days(spar
 
 def test_half_of_the_carts_end_in_a_purchase(spark, shop_with):
     sessions = [["/", "/Cart?x=1", "/thank-you", "/"], ["/", "/", "/cart"], ["/", "/help"]]
-    views = [(n, at, "2024-01-01", url) for n, urls in enumerate(sessions) for at, url in enumerate(urls)]
-    columns = "website_session_id website_pageview_id created_at pageview_url"
+    views = [(n, "2024-01-01", *v) for n, urls in enumerate(sessions) for v in enumerate(urls)]
+    columns = "website_session_id created_at website_pageview_id pageview_url"
     found = page_purchase_probability(spark, shop_with(website_pageviews=records(columns, *views)))
     assert {row.page: row[1:] for row in found.collect()} == {
         "/": (4, pytest.approx(1 / 3)),
