@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import DEFINITIONS, assert_matches_sql, bag, records, settings
+from tillroll.operators import skew
 from tillroll.operators.ordered import OrderedGroups
 from tillroll.operators.skew import hot_keys, lookup_join, many_to_many_join, per_key, salted_join
 from tillroll.reports.baskets import cross_sell_pairs
@@ -74,6 +75,13 @@ def test_work_per_key_shrinks_a_hot_key_before_it_reaches_one_task(spark):
         assert largest_share(per_key([rows], "key", lambda part: part)) < 1 / 3
 
 
+def test_no_key_is_gathered_in_one_task_when_the_list_of_hot_keys_is_full(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_MOST_HOT_KEYS", 1)
+    rows = spark.range(9_000, numPartitions=8).select((F.col("id") % 2).alias("key"))
+    with settings(spark, {skew.HOT_KEY_ROWS_SETTING: "100"}):
+        assert largest_share(per_key([rows], "key", lambda part: part)) < 1 / 4
+
+
 def test_default_threshold_finds_the_hot_key_only(spark):
     rows = spark.range(900_000).select(
         F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key")

@@ -70,12 +70,15 @@ def per_key(
     Left alone, Spark shuffles anew for each step that groups by other columns beside the key. Here
     ordinary keys are shuffled by the key alone, once, which serves all steps. Hot keys would swamp
     a task that way, so they go through the steps as written, or through `hot_work` if given, where
-    each aggregation shrinks them before its shuffle.
+    each aggregation shrinks them before its shuffle. If there may be more hot keys than can be
+    listed, all keys go that way.
     """
     tables = _with_same_key_types(tables, [key])
     hot = hot_keys_among(tables, key) if hot is None else hot
     if not hot:
         return work(*(rows.repartition(key) for rows in tables))
+    if len(hot) >= _MOST_HOT_KEYS:
+        return (hot_work or work)(*tables)
     crowded = is_hot(key, hot)
     ordinary = work(*(rows.where(~crowded).repartition(key) for rows in tables))
     return ordinary.unionByName((hot_work or work)(*(rows.where(crowded) for rows in tables)))
