@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2**20
 _BYTES_PER_ROW = 64
-_TALLY_KEYS = 2**20
+_TALLY_KEYS = 2**19
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
