@@ -46,6 +46,20 @@ def test_the_bounds_spare_most_exact_scores(spark, monkeypatch):
     assert sum(scored) < 0.02 * 50 * 4_000
 
 
+def test_one_query_that_needs_every_band_does_not_send_them_to_every_block(spark):
+    floors = [(0, 1.0, -5), *((n, 1.0, 50) for n in range(1, 40)), (40, 1.0, 500)]
+    asked = spark.createDataFrame(floors, "vec_id long, length double, floor long")
+    rows = inner_product._blocks_by_reach(asked, {1: 100.0, 2: 10.0, 3: 1.0}, blocks=4).collect()
+    assert {row.vec_id: row.last_band for row in rows} == {0: 3} | dict.fromkeys(range(1, 40), 1)
+    assert len({row.block for row in rows}) == 4
+
+
+def test_a_search_can_end_in_the_first_band(spark):
+    rows = [(n, [1_000 - n if n < 20 else 1]) for n in range(100)]
+    found = top_inner_products(vectors(spark, rows[::25]), vectors(spark, rows), 3, band_rows=50)
+    assert sorted(map(tuple, found.collect())) == full_comparison(rows[::25], rows, 3)
+
+
 def test_odd_vectors(spark):
     fit = [(1, [2, 1]), (2, [-3]), (3, []), (4, [2**30, 1]), (4, [2**30, 1]), (5, [2**30, 2])]
     unfit = [(None, [1, 1]), (6, None), (7, [1, None]), (8, [2**40, 1])]

@@ -7,7 +7,8 @@ lengths bounds a score tightly. Only the pairs that pass are scored in full, in
 
 Across the cluster, candidates lie in bands by length. The first band gives each query a floor, and
 a query is then sent only to the bands that could still reach it. A task holds one band and one
-block of queries, and all pruning is safe, so the result is that of a full comparison.
+block of queries, and a band is copied only for the blocks that need it. All pruning is safe, so the
+result is that of a full comparison.
 """
 
 from __future__ import annotations
@@ -68,22 +69,18 @@ def top_inner_products(
     longest = dict(sorted(banded.groupBy("band").agg(F.max("length")).collect()))
     first, *later = list(longest) or [0]
 
-    block_count = max(1, math.ceil(query_count / block_rows))
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(block_count)).cast("int"))
-    search = partial(_search, banded=banded, block_count=block_count, k=k)
-    opening = asked.withColumns({"band": F.lit(first), "floor": F.lit(_NO_FLOOR)})
-    found = materialize(search(opening, [first]))
+    blocks = max(1, math.ceil(query_count / block_rows))
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    opening = {"block": block, "last_band": F.lit(first), "floor": F.lit(_NO_FLOOR)}
+    found = materialize(_search(asked.withColumns(opening), banded, [first], k))
 
     if later:
         floor = F.when(F.count("*") == k, F.min("score")).alias("floor")
         floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(floor)
         asked = asked.join(floors, "vec_id", "left")
         asked = asked.withColumn("floor", F.coalesce("floor", F.lit(_NO_FLOOR)))
-        listed = json.dumps([[band, longest[band]] for band in later])
-        bands = F.from_json(F.lit(listed), "array<array<double>>")
-        reach = F.filter(bands, lambda band: band[1] * F.col("length") * _SLACK >= F.col("floor"))
-        sent = asked.withColumn("band", F.explode(F.transform(reach, lambda b: b[0].cast("int"))))
-        found = found.unionByName(search(sent, later))
+        unfinished = _blocks_by_reach(asked, {band: longest[band] for band in later}, blocks)
+        found = found.unionByName(_search(unfinished, banded, later, k))
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -102,16 +99,31 @@ def _with_length(rows: DataFrame) -> DataFrame:
     return rows.withColumn("length", F.sqrt(_squared()))
 
 
-def _search(
-    asked: DataFrame, bands: list[int], banded: DataFrame, block_count: int, k: int
-) -> DataFrame:
-    """The best `k` of each band for the queries that were sent to it."""
+def _blocks_by_reach(asked: DataFrame, longest: dict[int, float], blocks: int) -> DataFrame:
+    """The queries whose `floor` one of these bands could reach, with the `last_band` that could.
+
+    Queries that go equally far share a `block`, so the few that go to the end do not make every
+    block need every band.
+    """
+    bands = F.from_json(F.lit(json.dumps(list(longest.items()))), "array<array<double>>")
+    reach = F.filter(bands, lambda band: band[1] * F.col("length") * _SLACK >= F.col("floor"))
+    unfinished = asked.withColumn("last_band", F.array_max(reach)[0].cast("int"))
+    ranges = unfinished.dropna(subset="last_band").repartitionByRange(blocks, "last_band", "vec_id")
+    return materialize(ranges.withColumn("block", F.spark_partition_id()))
+
+
+def _search(asked: DataFrame, banded: DataFrame, bands: list[int], k: int) -> DataFrame:
+    """For each query, the best `k` of each of the `bands` up to its `last_band`."""
     tile = ["band", "block"]
-    blocks = F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))).alias("block")
-    offered = banded.where(F.col("band").between(bands[0], bands[-1])).select("*", blocks)
+    band = F.explode(F.sequence(F.lit(bands[0]), "last_band")).alias("band")
+    reach = asked.groupBy("block").agg(F.max("last_band").alias("last_band"))
+    tiles, count = materialize_counted(reach.select(band, "block"))
+    offered = banded.where(F.col("band").between(bands[0], bands[-1])).join(tiles, "band")
     # A tile is little data but much work, so tiles must not be merged into few tasks by size.
-    tasks = 2 * len(bands) * block_count
-    asking, offering = (side.repartition(tasks, *tile).groupBy(*tile) for side in (asked, offered))
+    asking, offering = (
+        side.repartition(max(1, 2 * count), *tile).groupBy(*tile)
+        for side in (asked.select("*", band), offered)
+    )
 
     def search_tile(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         return _search_tile(queries, candidates, k)
