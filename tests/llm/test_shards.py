@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, final_plan
+from tillroll.llm import shards as sharding
 from tillroll.llm.shards import assign_shards, communication_matrix, write_shards
 
 
@@ -38,6 +39,20 @@ def test_identical_rows_are_scattered_like_others(spark):
     assert all(420 < count < 580 for count in Counter(r.shard for r in rows if r.copy).values())
 
 
+def test_a_row_that_is_a_third_of_all_crowds_no_block(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "MOST_BLOCKS", 12)
+    value = F.when(F.col("id") % 3 > 0, F.col("id")).alias("value")
+    table = spark.range(9_000).select(value, F.create_map(F.lit("a"), F.lit(1)).alias("tags"))
+    sizes = sharding._in_blocks(table, blocks=12, crowded_from=1_500, seed=0)[1]
+    assert sizes.sum() == 9_000 and sizes.max() < 850
+
+    rows = assign_shards(table, 4, block_rows=100).collect()
+    assert places(rows) == exact_places(9_000, 4)
+    assert Counter(row.value for row in rows) == Counter(row.value for row in table.collect())
+    copies = Counter(row.shard for row in rows if row.value is None)
+    assert all(650 < count < 850 for count in copies.values())
+
+
 def test_odd_rows_and_more_shards_than_rows(spark, tmp_path):
     texts = [*ODD_TEXTS, "long " * 500_000, "twice", "twice"]
     ids = [None, None, *range(len(texts) - 4), 1, 1]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.columns import content_hash
 from tillroll.sources.files import Files, escape_glob
-from tillroll.sources.scratch import new_folder
+from tillroll.sources.scratch import materialize, new_folder
 
 FEWEST_BLOCKS = 256
 MOST_BLOCKS = 2_048
@@ -33,10 +33,11 @@ def assign_shards(
     Shard sizes are at most one apart, and all such arrangements are equally likely. The result
     depends on the rows and the seed alone, not on their order or partitioning. Null and repeated
     rows get places like any others, and columns named `shard` or `slot` are replaced. `rows` is
-    computed three times and must give the same rows each time.
+    computed several times and must give the same rows each time.
 
     Blocks and pieces hold about `block_rows`. The matrix of counts is kept to `MOST_BLOCKS` a side,
-    beyond which they grow instead, and Spark sorts them on disk.
+    beyond which they grow instead, and Spark sorts them on disk. A row that is repeated so often
+    that it would crowd its block is dealt out over all of them.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -45,11 +46,7 @@ def assign_shards(
     blocks = min(MOST_BLOCKS, max(FEWEST_BLOCKS, math.ceil(total / block_rows)))
     pieces_per_shard = math.ceil(blocks / shards)
 
-    packed = rows.select(F.struct("*").alias("row"), content_hash(rows).alias("content"))
-    packed = packed.withColumn("block", F.pmod(_lot(seed, 0, "content"), F.lit(blocks)))
-    block_sizes = np.zeros(blocks, np.int64)
-    for block, size in packed.groupBy("block").count().collect():
-        block_sizes[block] = size
+    packed, block_sizes = _in_blocks(rows, blocks, 2 * max(block_rows, total // blocks), seed)
     shard_sizes = total // shards + (np.arange(shards) < total % shards)
     piece_bounds = shard_sizes[:, None] * np.arange(pieces_per_shard + 1) // pieces_per_shard
     matrix = communication_matrix(block_sizes, np.diff(piece_bounds).ravel(), seed)
@@ -86,6 +83,40 @@ def communication_matrix(sources: np.ndarray, targets: np.ndarray, seed: int) ->
     return matrix
 
 
+def _in_blocks(
+    rows: DataFrame, blocks: int, crowded_from: int, seed: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Each `row` with the hash of its `content` and its `block`, and the size of each block."""
+
+    def sizes_of(packed: DataFrame) -> np.ndarray:
+        sizes = np.zeros(blocks, np.int64)
+        for block, size in packed.groupBy("block").count().collect():
+            sizes[block] = size
+        return sizes
+
+    packed = rows.select(F.struct("*").alias("row"), content_hash(rows).alias("content"))
+    packed = packed.withColumn("block", F.pmod(_lot(seed, 0, "content"), F.lit(blocks)))
+    sizes = sizes_of(packed)
+    crowded = np.flatnonzero(sizes >= crowded_from).tolist()
+    if not crowded:
+        return packed, sizes
+    is_crowded = F.col("block").isin(crowded)
+    packed = packed.where(~is_crowded).unionByName(_copies_dealt(packed.where(is_crowded), blocks))
+    return packed, sizes_of(packed)
+
+
+def _copies_dealt(packed: DataFrame, blocks: int) -> DataFrame:
+    """The same rows, with the n-th copy of each moved n blocks on. Copies travel as a count."""
+    count, step = F.col("count"), F.col("step")
+    steps = F.explode(F.sequence(F.lit(0), F.least(count, F.lit(blocks)) - 1))
+    shares = packed.groupBy(*packed.columns).count().withColumn("step", steps)
+    shares = shares.withColumn("block", (F.col("block") + step) % blocks)
+    copies = F.call_function("div", count - step - 1, F.lit(blocks)) + 1
+    # Shares are little data, so without a number Spark would let one task unfold them all.
+    dealt = materialize(shares).repartition(blocks, "block")
+    return dealt.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).select(packed.columns)
+
+
 def _hypergeometric(random: np.random.Generator, stock: np.ndarray, wanted: int) -> np.ndarray:
     """How many of each kind are among `wanted` items that are drawn without replacement.
 
