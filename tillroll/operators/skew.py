@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from tillroll.concurrency import side_by_side
 from tillroll.functions.keys import any_null, named
 from tillroll.operators.frames import union_all
 
@@ -136,19 +137,26 @@ def lookup_join(
     return salted_join(rows, lookup, on, how)
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, on: Key, how: str = "inner") -> DataFrame:
-    """An inner or left join in which either side, or both, may crowd on a key."""
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, on: Key, how: str = "inner", min_rows: int | None = None
+) -> DataFrame:
+    """An inner or left join in which either side, or both, may crowd on a key.
+
+    Where both sides repeat a key, their rows multiply. `min_rows` then lets smaller keys be hot.
+    """
     if how not in ("inner", "left"):
         raise ValueError(f"a many-to-many join cannot be of the kind {how!r}")
     on = _names(on)
     left, right = _with_same_key_types([left, right.where(~any_null(on))], on)
-    hot_right = hot_keys(right, on)
+    sides = {"left": left, "right": right}
+    hot = side_by_side(left.sparkSession, sides, lambda side: hot_keys(sides[side], on, min_rows))
+    hot_left, hot_right = hot["left"], hot["right"]
     if not hot_right:
-        return salted_join(left, right, on, how)
+        return salted_join(left, right, on, how, hot_left)
 
     # A key that is hot on the right has a match for certain, so its rows can swap sides.
     crowded = is_hot(on, hot_right)
-    usual = salted_join(left.where(~crowded), right.where(~crowded), on, how)
+    usual = salted_join(left.where(~crowded), right.where(~crowded), on, how, hot_left)
     swapped = salted_join(right.where(crowded), left.where(crowded), on, "inner", hot_right)
     return usual.unionByName(swapped)
 

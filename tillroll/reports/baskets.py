@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import ratio
 from tillroll.operators.itemsets import frequent_itemsets
-from tillroll.operators.skew import hot_key_rows
+from tillroll.operators.skew import hot_key_rows, many_to_many_join
 from tillroll.plans.staging import staged
 from tillroll.shop import Location, Shop
 from tillroll.sources.scratch import materialize
@@ -21,49 +21,27 @@ _SET_COLUMNS = ("product_a", "product_b", "product_c", "product_d")
 def cross_sell_pairs(spark: SparkSession, source: Location) -> DataFrame:
     """How often each add-on is bought with each primary product, and in what share of its orders.
 
-    An order is first reduced to its distinct product ids, however many lines it has. Every pair
-    that it then yields is a row of the result, and an order with many pairs is split over tasks.
+    An order is first reduced to its distinct products, however many lines it has. Every pair that
+    it then yields counts towards a row of the result. No row or task holds a large order whole:
+    its products are dealt out over all tasks before they are paired.
     """
-    lines = staged(Shop.open(spark, source), "order_items").dropna(
-        subset=["order_id", "product_id", "is_primary_item"]
+    lines = staged(Shop.open(spark, source), "order_items")
+    members = materialize(
+        lines.select("order_id", "product_id", "is_primary_item").dropna().distinct()
     )
     is_primary, product = F.col("is_primary_item"), F.col("product_id")
-    orders = lines.groupBy("order_id").agg(
-        F.collect_set(F.when(is_primary, product)).alias("primaries"),
-        F.collect_set(F.when(~is_primary, product)).alias("addons"),
-    )
-    # Every order also gets a null add-on, whose count is that of the primary product's orders.
-    addon = F.col("addon_product_id")
-    with_or_without = F.array_append("addons", F.lit(None))
-    all_orders = F.max(F.when(addon.isNull(), F.col("order_count")))
-    return (
-        _large_orders_split(orders)
-        .select(F.explode("primaries").alias("primary_product_id"), "addons")
-        .select("primary_product_id", F.explode(with_or_without).alias("addon_product_id"))
-        .groupBy("primary_product_id", "addon_product_id")
-        .agg(F.count("*").alias("order_count"))
-        .withColumn("primary_orders", all_orders.over(Window.partitionBy("primary_product_id")))
-        .where(addon.isNotNull())
-        .withColumn("attach_rate", ratio("order_count", "primary_orders"))
+    primaries = members.where(is_primary).select("order_id", product.alias("primary_product_id"))
+    addons = members.where(~is_primary).select("order_id", product.alias("addon_product_id"))
+    # With so many products on each side, an order has as many pairs as a hot key has rows.
+    large = math.isqrt(hot_key_rows(spark))
+    pairs = many_to_many_join(primaries, addons, "order_id", min_rows=large)
+    together = pairs.groupBy("primary_product_id", "addon_product_id").agg(
+        F.count("*").alias("order_count")
     )
-
-
-def _large_orders_split(orders: DataFrame) -> DataFrame:
-    """Deal the `primaries` of each order with very many pairs out over several tasks."""
-    spark = orders.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = F.size("primaries").cast("long") * F.size("addons")
-    shares, share = F.col("shares"), F.col("share")
-    sized = orders.withColumn("shares", F.least(F.ceil(pairs / hot_key_rows(spark)), F.lit(tasks)))
-    # Shares go by product and not by position, since a retried task may order a set differently.
-    own = F.filter("primaries", lambda product: F.pmod(F.xxhash64(product), shares) == share)
-    large = (
-        sized.where(shares > 1)
-        .withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
-        .repartition(tasks, "order_id", "share")
-        .select(own.alias("primaries"), "addons")
+    all_orders = primaries.groupBy("primary_product_id").agg(F.count("*").alias("primary_orders"))
+    return together.join(all_orders, "primary_product_id").withColumn(
+        "attach_rate", ratio("order_count", "primary_orders")
     )
-    return sized.where(shares <= 1).select("primaries", "addons").unionByName(large)
 
 
 def frequent_product_sets(
