@@ -49,9 +49,10 @@ def test_the_bounds_spare_most_exact_scores(spark, monkeypatch):
 def test_one_query_that_needs_every_band_does_not_send_them_to_every_block(spark):
     floors = [(0, 1.0, -5), *((n, 1.0, 50) for n in range(1, 40)), (40, 1.0, 500)]
     asked = spark.createDataFrame(floors, "vec_id long, length double, floor long")
-    rows = inner_product._blocks_by_reach(asked, {1: 100.0, 2: 10.0, 3: 1.0}, blocks=4).collect()
+    rows = inner_product._blocks_by_reach(asked, {1: 100.0, 2: 10.0, 3: 1.0}, 10).collect()
     assert {row.vec_id: row.last_band for row in rows} == {0: 3} | dict.fromkeys(range(1, 40), 1)
-    assert len({row.block for row in rows}) == 4
+    assert {row.block for row in rows} == {0, 1, 2, 3}
+    assert {row.block for row in rows if row.last_band == 3} == {3}
 
 
 def test_a_search_can_end_in_the_first_band(spark):

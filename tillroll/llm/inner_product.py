@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import math
-from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +79,7 @@ def top_inner_products(
         floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(floor)
         asked = asked.join(floors, "vec_id", "left")
         asked = asked.withColumn("floor", F.coalesce("floor", F.lit(_NO_FLOOR)))
-        unfinished = _blocks_by_reach(asked, {band: longest[band] for band in later}, blocks)
+        unfinished = _blocks_by_reach(asked, {band: longest[band] for band in later}, block_rows)
         found = found.unionByName(_search(unfinished, banded, later, k))
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -99,7 +99,7 @@ def _with_length(rows: DataFrame) -> DataFrame:
     return rows.withColumn("length", F.sqrt(_squared()))
 
 
-def _blocks_by_reach(asked: DataFrame, longest: dict[int, float], blocks: int) -> DataFrame:
+def _blocks_by_reach(asked: DataFrame, longest: dict[int, float], block_rows: int) -> DataFrame:
     """The queries whose `floor` one of these bands could reach, with the `last_band` that could.
 
     Queries that go equally far share a `block`, so the few that go to the end do not make every
@@ -108,8 +108,14 @@ def _blocks_by_reach(asked: DataFrame, longest: dict[int, float], blocks: int) -
     bands = F.from_json(F.lit(json.dumps(list(longest.items()))), "array<array<double>>")
     reach = F.filter(bands, lambda band: band[1] * F.col("length") * _SLACK >= F.col("floor"))
     unfinished = asked.withColumn("last_band", F.array_max(reach)[0].cast("int"))
-    ranges = unfinished.dropna(subset="last_band").repartitionByRange(blocks, "last_band", "vec_id")
-    return materialize(ranges.withColumn("block", F.spark_partition_id()))
+    unfinished = materialize(unfinished.dropna(subset="last_band"))
+
+    # In order of reach, each last band takes a span of places, in which its queries draw theirs.
+    sizes = dict(sorted(unfinished.groupBy("last_band").count().collect()))
+    spans = json.dumps(dict(zip(sizes, zip(accumulate(sizes.values(), initial=0), sizes.values()))))
+    span = F.from_json(F.lit(spans), "map<string, array<long>>")[F.col("last_band").cast("string")]
+    place = span[0] + F.pmod(F.xxhash64("vec_id"), span[1])
+    return unfinished.withColumn("block", F.floor(place / block_rows).cast("int"))
 
 
 def _search(asked: DataFrame, banded: DataFrame, bands: list[int], k: int) -> DataFrame:
