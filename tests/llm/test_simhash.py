@@ -69,6 +69,23 @@ def test_splitting_crowded_buckets_loses_no_link(spark):
     assert plain_components(values, edges) == plain_components(values, near(values, 3))
 
 
+def test_a_chain_of_near_copies_is_joined_up_without_collecting_links(spark, monkeypatch):
+    # Each text stands for its own fingerprint, three bits away from the one before.
+    docs = documents(spark, [str(8**step - 1) for step in range(8)])
+    monkeypatch.setattr(simhash, "fingerprint", lambda text, _: F.col(text).cast("long"))
+    collect, sizes = type(docs).collect, []
+
+    def counted(rows):
+        found = collect(rows)
+        sizes.append(len(found))
+        return found
+
+    monkeypatch.setattr(type(docs), "collect", counted)
+    groups = near_copy_groups(docs)
+    assert max(sizes) <= 1
+    assert [row.component_id for row in groups.collect()] == [0] * 8
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     first, second, third = (prose(seed, 80) for seed in range(3))
     rows = [(7, first), (3, first), (3, first), (3, second), (None, third), (None, third)]

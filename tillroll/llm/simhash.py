@@ -6,7 +6,8 @@ proportional share of d. The start of such a chain is nearly free of differences
 to shuffle by; the rest of it prunes the pairs that meet, before the full Hamming check.
 
 Nothing pairs up a large group. Equal fingerprints count once, a crowded bucket is split by further
-bits until its parts are small, and a bucket reports a spanning forest instead of its pairs.
+bits until its parts are small, and a bucket reports a spanning forest instead of its pairs. The
+forests are contracted on the executors until no link is left, however few there are.
 """
 
 from __future__ import annotations
@@ -157,7 +158,7 @@ def _grouped(docs: DataFrame, shingle_words: int, most_bits: int, bucket_rows: i
     rows = materialize(docs.select("doc_id", _text_hash(), simhash))
     prints = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
 
-    components = connected_components(_links(prints, ring, bucket_rows))
+    components = connected_components(_links(prints, ring, bucket_rows), few_edges=0)
     placed = prints.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     placed = materialize(placed.withColumn("component", F.coalesce("component", "fingerprint")))
     names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
