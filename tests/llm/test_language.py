@@ -1,9 +1,11 @@
+import pickle
 import re
 from collections import Counter
 
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose
+from tillroll.llm import language
 from tillroll.llm.language import learn_profiles
 
 SIZE = 60
@@ -67,3 +69,10 @@ def test_empty_tables(spark, profiles):
     nothing = learn_profiles(documents(spark, [], lang=[]))
     assert identified(spark, nothing, ["words"])[0][1:] == ("und", 0)
     assert identified(spark, profiles, []) == {}
+
+
+def test_many_languages_take_room_in_proportion_to_their_profiles():
+    # Made up for the test: 300 languages that share no n-gram, the worst case for the table.
+    profiles = {f"l{n}": range(1_000 * n + 1, 1_000 * n + 1_001) for n in range(300)}
+    table = pickle.dumps(language._RankTable(profiles, 1_000))
+    assert len(table) < 40 * 300 * 1_000

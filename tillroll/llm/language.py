@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.errors import JobError
-from tillroll.llm.blocks import added_up, as_bytes, block_function, blocks, folded, tally
+from tillroll.llm.blocks import (
+    added_up,
+    as_bytes,
+    block_function,
+    blocks,
+    folded,
+    places_within,
+    tally,
+)
 from tillroll.llm.columns import text_of
 
 UNDETERMINED = "und"
@@ -66,17 +75,20 @@ def learn_profiles(docs: DataFrame, size: int = 1_000) -> LanguageProfiles:
 
 
 class _RankTable:
-    """The rank of every profiled n-gram in every language, for comparing with all at once."""
+    """For each profiled n-gram, the languages that have it and its rank in each of them."""
 
     def __init__(self, profiles: Mapping[str, Sequence[int]], size: int) -> None:
         self.size = size
         self.languages = sorted(profiles)
-        self.grams = np.array(sorted({0}.union(*profiles.values())), np.int64)
-        # An absent n-gram stands so far away that it always costs the full penalty of `size`.
-        self.ranks = np.full((len(self.grams), len(self.languages)), 2 * size, np.int32)
-        for column, language in enumerate(self.languages):
-            grams = profiles[language]
-            self.ranks[np.searchsorted(self.grams, grams), column] = np.arange(len(grams))
+        listed = [profiles[language] for language in self.languages]
+        lengths = np.fromiter(map(len, listed), np.int64)
+        grams = np.fromiter(chain.from_iterable(listed), np.int64)
+        order = np.argsort(grams, kind="stable")
+        self.owners = np.repeat(np.arange(len(listed)), lengths)[order]
+        self.ranks = places_within(lengths)[order]
+        # No n-gram is 0, so every search ends at or after this first row, which has no entries.
+        self.grams = np.union1d(grams, [0])
+        self.bounds = np.append(np.searchsorted(grams[order], self.grams), len(grams))
 
     def identify(self, texts: pa.Array) -> pa.Array:
         has_letter = pc.match_substring_regex(texts, r"\pL").to_pylist()
@@ -94,9 +106,13 @@ class _RankTable:
         grams, counts = parts[0] if len(parts) == 1 else added_up(parts)
         profile = grams[np.argsort(-counts, kind="stable")[: self.size]]
         rows = np.searchsorted(self.grams, profile, "right") - 1
-        rows[self.grams[rows] != profile] = 0
-        apart = np.abs(self.ranks[rows].T - np.arange(len(profile), dtype=np.int32), order="C")
-        distances = np.minimum(apart, self.size).sum(axis=1)
+        firsts = self.bounds[rows]
+        shared = np.where(self.grams[rows] == profile, self.bounds[rows + 1] - firsts, 0)
+        entries = np.repeat(firsts, shared) + places_within(shared)
+        apart = np.abs(self.ranks[entries] - np.repeat(np.arange(len(profile)), shared))
+        # An n-gram that a language lacks costs the full penalty of `size`, and any other less.
+        saved = np.bincount(self.owners[entries], self.size - apart, len(self.languages))
+        distances = self.size * len(profile) - saved
         best = int(distances.argmin())
         return self.languages[best], 1 - distances[best] / (self.size * len(profile))
 
