@@ -130,6 +130,21 @@ def test_chunked_windows_equal_plain_windows(spark):
     assert bag(result.rows()) == bag(expected)
 
 
+def test_every_window_is_chunked_when_the_list_of_hot_keys_is_full(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_MOST_HOT_KEYS", 1)
+    number = F.col("id")
+    key = F.when(number % 5 < 2, 0).when(number % 5 < 4, 1).when(number > 50, number)
+    rows = spark.range(2_000, numPartitions=8).select(key.alias("key"), number.alias("at"))
+    with settings(spark, AS_ON_A_CLUSTER):
+        groups = OrderedGroups.of(rows, "key", ["at"])
+        summed = groups.with_sum_before("sum", F.col("at")).rows()
+        assert groups.ordinary.isEmpty()
+        assert max(size for _, size in groups.chunked.groupBy("_chunk").count().collect()) < 500
+
+    before = Window.partitionBy("key").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    assert bag(summed) == bag(rows.select("*", F.zeroifnull(F.sum("at").over(before))))
+
+
 def test_large_order_counts_once_for_each_of_its_pairs(spark, shop_with):
     large = [(1, product, product % 2) for product in range(60)] * 2
     others = [(2, 1, 1), (2, 2, 0), (3, 1, 1), (4, 2, 0), (5, 1, 1), (5, 1, 0), (5, None, 0)]

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.operators.skew import hot_keys, is_hot
+from tillroll.operators.skew import hot_keys, is_full, is_hot
 from tillroll.sources.scratch import materialize
 
 _CHUNK = "_chunk"
@@ -42,12 +42,13 @@ class OrderedGroups:
         """Arrange `rows`, after `collapse` has merged those that tie on key and order.
 
         `collapse` must group by the key, among other columns. Ordinary groups then need a single
-        shuffle for everything, and hot groups shed their copies before they are shuffled.
+        shuffle for everything, and hot groups shed their copies before they are shuffled. If there
+        may be more hot keys than can be listed, all groups are cut into chunks.
         """
         hot = hot_keys(rows, key) if hot is None else hot
         if not hot:
             return cls(key, tuple(order), collapse(rows.repartition(key)), None)
-        crowded = is_hot(key, hot)
+        crowded = F.lit(True) if is_full(hot) else is_hot(key, hot)
         ordinary = collapse(rows.where(~crowded).repartition(key))
         ranges = collapse(rows.where(crowded)).repartitionByRange(key, *order)
         # The bounds of the ranges come from a sample. Writing the chunks down fixes them for good.
@@ -116,12 +117,13 @@ class OrderedGroups:
                 F.struct(self.key, _CHUNK).alias("_place"),
                 fold(F.col("_own")).over(before([self.key], [_CHUNK])).alias("_carried"),
             )
+            .where(F.col("_carried").isNotNull())
         )
-        # There is one carried row per chunk: at most the shuffle partitions plus the hot keys.
+        # Only a chunk's first group can have begun earlier, so there is at most one row per chunk.
         within = fold(value).over(before([self.key, _CHUNK], self.order))
         chunked = (
             self.chunked.withColumn("_place", F.struct(self.key, _CHUNK))
-            .join(F.broadcast(materialize(carried)), "_place")
+            .join(F.broadcast(materialize(carried)), "_place", "left")
             .withColumn(name, combine(within, F.col("_carried")))
             .drop("_place", "_carried")
         )

@@ -54,6 +54,11 @@ def hot_keys_among(tables: Sequence[DataFrame], key: Key) -> list[int]:
     return hot_keys(union_all(rows.select(*map(named, _names(key))) for rows in tables), key)
 
 
+def is_full(hot: Sequence[int]) -> bool:
+    """Whether `hot_keys` ran out of room, so that keys which it did not list may be hot too."""
+    return len(hot) >= _MOST_HOT_KEYS
+
+
 def is_hot(key: Key, hot: Sequence[int]) -> Column:
     """Whether a row's key is among those that `hot_keys` found. It is never null."""
     return _fingerprint(key).isin(list(hot))
@@ -78,7 +83,7 @@ def per_key(
     hot = hot_keys_among(tables, key) if hot is None else hot
     if not hot:
         return work(*(rows.repartition(key) for rows in tables))
-    if len(hot) >= _MOST_HOT_KEYS:
+    if is_full(hot):
         return (hot_work or work)(*tables)
     crowded = is_hot(key, hot)
     ordinary = work(*(rows.where(~crowded).repartition(key) for rows in tables))
