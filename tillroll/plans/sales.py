@@ -45,8 +45,9 @@ def sum_per_order(
 
     def hot_matched(headers: DataFrame, lines: DataFrame) -> DataFrame:
         # An order id has few dates, but a placeholder id can be shared by any number of customers.
-        shared = hot_keys(headers, "order_id") if "customer_id" in headers.columns else []
-        return matched(headers, lines, salted=shared)
+        if "customer_id" not in headers.columns:
+            return matched(headers, lines)
+        return matched(headers, lines, salted=hot_keys(headers, "order_id") if by else hot)
 
     values = lines.select("order_id", *by, *(value.alias(name) for name, value in sums.items()))
     headers, values = (rows.where(F.col("order_id").isNotNull()) for rows in (headers, values))
