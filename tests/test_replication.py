@@ -105,6 +105,7 @@ def test_a_repeated_load_is_logged_as_skipped_and_an_older_one_is_an_error(spark
         return replicate(spark, Frames({"a": spark.range(rows)}), store.layer("warehouse", number))
 
     load(5, rows=10)
+    caplog.clear()
     with caplog.at_level("INFO", logger="tillroll"):
         assert load(5, rows=10)[0].skipped
     assert "A: skipped" in caplog.text and "loaded and verified" not in caplog.text
