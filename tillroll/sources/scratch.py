@@ -13,6 +13,7 @@ from tillroll.errors import JobError
 from tillroll.sources.files import child, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -65,3 +66,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     size of the rows, on which it bases its choice of a broadcast.
     """
     return materialize_counted(rows)[0]
+
+
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, and have Spark let go of this step's shuffles as soon as it is written.
+
+    It otherwise keeps them until the application happens to collect its garbage, so that a chain of
+    large steps needs the disk of all of them together.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
