@@ -6,10 +6,12 @@ import zlib
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import by_id
+from tests.llm.test_repeats import plain_removal
 from tillroll.llm import queries
 
 
@@ -90,3 +92,37 @@ def test_shards_have_equal_numbers_of_rows(spark, generated, docs):
         content = doc["text"].encode()
         assert found[doc_id][1:4] == (len(content) + 16, zlib.crc32(content), "rows")
     assert Counter(row.shard for row in found.values()) == dict.fromkeys(range(40), len(docs) // 40)
+
+
+def test_benchmark_matches_are_those_of_the_sql(spark, generated):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.register(name, pq.read_table(generated / f"{name}.parquet"))
+        expected = connection.sql(queries.BENCHMARK_MATCHES_SQL).fetchall()
+    found = queries.benchmark_matches(spark, generated).collect()
+    assert expected and sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_whitened_embeddings_are_those_of_a_direct_decomposition(spark, generated):
+    table = pq.read_table(generated / "embeddings.parquet").sort_by("vec_id")
+    x = np.floor(64 * np.array(table["embedding"].to_pylist())).astype(np.int64) + 1_000_000
+    offsets = len(x) * x - x.sum(axis=0)
+    values, vectors = np.linalg.eigh(offsets.T @ offsets / len(x) ** 3)
+    expected = (offsets / len(x) @ vectors / np.sqrt(values))[:, :-33:-1]
+
+    rows = queries.whitened_embeddings(spark, generated).orderBy("vec_id", "component").toArrow()
+    found = {name: rows[name].to_numpy().reshape(len(x), 32) for name in rows.column_names}
+    signs = np.sign((found["whitened"] * expected).sum(axis=0))
+    assert np.abs(found["whitened"] * signs - expected).max() < 1e-10
+    assert np.abs(found["explained"] - values[:-33:-1] / values.sum()).max() < 1e-14
+    assert (found["deviation"] == (offsets**2).sum(axis=1)[:, None]).all()
+    assert (found["n"] == len(x)).all() and (found["identity_error"] < 1e-12).all()
+
+
+def test_repeats_are_those_of_a_set_of_all_windows(spark, generated, docs):
+    ids = sorted(docs)
+    found = by_id(queries.document_repeats(spark, generated))
+    for doc_id, (spans, kept) in zip(ids, plain_removal([docs[i]["text"] for i in ids], 100)):
+        size = len(docs[doc_id]["text"].encode())
+        digest = hashlib.sha256(kept).hexdigest()
+        assert found[doc_id][1:] == (size, size - len(kept), len(spans), digest)

@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.bpe import Tokenizer
-from tillroll.llm.columns import in_fold
+from tillroll.llm.columns import in_fold, text_of
 from tillroll.llm.decontamination import find_leaks
 from tillroll.llm.inner_product import quantised, top_inner_products
 from tillroll.llm.language import learn_profiles
+from tillroll.llm.lexical_search import top_documents
 from tillroll.llm.likelihood import score_texts
 from tillroll.llm.quality import QualityClassifier, train_classifier
+from tillroll.llm.repeats import remove_repeats
 from tillroll.llm.secret_examples import starter_findings
 from tillroll.llm.secret_scan import SecretScanner, frequent_words, train_scanner
 from tillroll.llm.shards import assign_shards
 from tillroll.llm.simhash import near_copy_groups
+from tillroll.llm.whitening import fit_whitening, identity_error, is_usable
 from tillroll.sources.folder import ParquetFolder
 from tillroll.sources.scratch import materialize
 
@@ -29,6 +32,7 @@ SHINGLE_WORDS = 3
 MOST_DIFFERING_BITS = 3
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 40
+REPEAT_BYTES = 100
 
 _LANGUAGE_FOLD = (3, 1)
 _QUALITY_FOLD = (4, 2)
@@ -54,6 +58,43 @@ EMBEDDING_NEIGHBOURS_SQL = """
     FROM scores
     QUALIFY rank <= 5"""
 
+# What `benchmark_matches` returns, as a join on terms in DuckDB's SQL.
+BENCHMARK_MATCHES_SQL = r"""
+    WITH texts AS (
+        SELECT doc_id, NULL AS item_id, text FROM documents
+        UNION ALL
+        SELECT NULL, item_id, text FROM benchmark
+    ),
+    terms AS (
+        SELECT doc_id, item_id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM texts
+    ),
+    uses AS (SELECT doc_id, term, count(*) AS tf FROM terms WHERE doc_id IS NOT NULL GROUP BY ALL),
+    lengths AS (SELECT doc_id, sum(tf) AS n FROM uses GROUP BY ALL),
+    norms AS (SELECT doc_id, 50 + 50 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths),
+    weights AS (
+        SELECT term, floor(1000 * ln(
+            (SELECT 2 * count(*) + 2 FROM lengths) / (2 * count(*) + 1)))::BIGINT AS w
+        FROM uses
+        GROUP BY term
+    ),
+    scores AS (
+        SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+        FROM (SELECT DISTINCT item_id, term FROM terms WHERE doc_id IS NULL)
+        JOIN weights USING (term) JOIN uses USING (term) JOIN norms USING (doc_id)
+        GROUP BY ALL
+    )
+    SELECT
+        item_id,
+        row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+        doc_id,
+        score
+    FROM scores
+    WHERE score > 0
+    QUALIFY rank <= 50"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus tables."""
@@ -157,3 +198,51 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the fifty documents that match its terms best."""
+    docs, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return top_documents(docs, items, k=50)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 leading whitened components of each quantised vector, as one row each.
+
+    `deviation` is n squared times the vector's squared distance from the mean. It is exact, or null
+    beyond the range of a long. `identity_error` is measured on the whitened rows themselves.
+    """
+    usable = read_table(spark, folder, "embeddings").where(is_usable(F.col("embedding")))
+    shifted = F.transform("embedding", lambda entry: F.floor(64 * entry.cast("double")) + 1_000_000)
+    vectors = materialize(usable.select("vec_id", shifted.alias("vector")))
+    model = fit_whitening(vectors, "vector", components=32)
+
+    n = F.lit(model.centre.count).cast("long")
+    sums = F.array(*(F.lit(total).cast("long") for total in model.centre.sums)).cast("array<long>")
+    offsets = F.zip_with("vector", sums, lambda entry, total: n * F.zeroifnull(entry) - total)
+    deviation = F.aggregate(offsets, n * 0, lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    rows = vectors.select("vec_id", deviation.alias("deviation"), model.apply("vector").alias("all"))
+    rows = materialize(rows)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return rows.select("*", F.posexplode("all").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("place")].alias("explained"),
+        F.lit(identity_error(rows, "all")).alias("identity_error"),
+    )
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what is left of it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return remove_repeats(docs, REPEAT_BYTES).select(
+        "doc_id",
+        F.octet_length(text_of("text")).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
