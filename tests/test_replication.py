@@ -159,12 +159,14 @@ def test_catalog_readers_keep_the_old_rows_until_a_load_is_verified(spark):
     assert spark.table(f"published_shop.{unused}").count() == 3
 
 
-def test_catalog_load_does_not_drop_a_table_that_it_did_not_make(spark):
+def test_catalog_load_replaces_but_does_not_drop_a_table_that_it_did_not_make(spark):
     spark.sql("CREATE DATABASE shared_shop")
     spark.range(4).write.saveAsTable("shared_shop.orders")
-    with pytest.raises(WriteFailed, match="orders"):
-        CatalogDatabase(spark, "shared_shop").load("orders", spark.range(1))
-    assert spark.table("shared_shop.orders").count() == 4
+    database = CatalogDatabase(spark, "shared_shop")
+    database.load("orders", spark.range(1).toDF("order_id"))
+    [retired] = database.unused_tables()
+    assert spark.table("shared_shop.orders").count() == 1
+    assert spark.table(f"shared_shop.{retired}").count() == 4
 
 
 def test_failed_stage_stops_the_later_ones(spark, store, odd):

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tillroll.errors import CountMismatch, MissingTable, NoTables, SchemaDrift
+from tillroll.errors import CountMismatch, MissingTable, NoTables, SchemaDrift, StaleLoad
 from tillroll.functions.keys import named
 
 Audit = Callable[[str, DataFrame], None]
@@ -52,6 +52,41 @@ class Target(Source, Protocol):
         """Create the table or replace its rows and columns, and verify the row count."""
 
 
+class Size(NamedTuple):
+    """A table's numbers of columns and rows, and as text its latest time, if it has one."""
+
+    columns: int
+    rows: int
+    latest: str | None
+
+
+@runtime_checkable
+class Measuring(Protocol):
+    """A source that measures its tables itself, which is far cheaper than sending their rows."""
+
+    def is_empty(self, name: str) -> bool:
+        """Whether a table has no rows."""
+
+    def size(self, name: str, time_column: str) -> Size:
+        """A table's size, with the greatest value of `time_column`."""
+
+
+def measuring(source: Source) -> Measuring | None:
+    """What can measure the source's tables without reading them, if anything."""
+    if isinstance(source, Selection):
+        return measuring(source.whole)
+    return source if isinstance(source, Measuring) else None
+
+
+def is_finished(table: str, load_number: int | None, last_number: str | None) -> bool:
+    """Whether a table has taken this numbered load. If it has taken a later one, that fails."""
+    if load_number is None or last_number is None:
+        return False
+    if load_number < int(last_number):
+        raise StaleLoad(table, load_number, int(last_number))
+    return load_number == int(last_number)
+
+
 def discover(source: Source) -> list[str]:
     """The names of a source's tables, of which there must be at least one."""
     names = source.tables()
@@ -97,16 +132,16 @@ class Selection:
     """The part of a source that belongs to one application, where several share it."""
 
     def __init__(self, source: Source, names: Iterable[str]) -> None:
-        self._source = source
+        self.whole = source
         self._names = {name.lower() for name in names}
 
     def __str__(self) -> str:
-        return str(self._source)
+        return str(self.whole)
 
     def tables(self) -> list[str]:
-        return [name for name in self._source.tables() if name.lower() in self._names]
+        return [name for name in self.whole.tables() if name.lower() in self._names]
 
     def read(self, name: str) -> DataFrame:
         if name.lower() not in self._names:
             raise MissingTable(name, self)
-        return self._source.read(name)
+        return self.whole.read(name)

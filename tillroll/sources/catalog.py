@@ -1,35 +1,101 @@
 """Databases in Spark's catalog, such as a Hive metastore, for readers that use plain SQL.
 
-Spark's overwrite drops a table before it writes the new rows. So each load goes to a table of its
-own instead, and the name that readers know is a view, which is pointed at that table once it has
-been checked. Every session sees the change at once. The session catalog keeps names in lower case.
+Spark's overwrite drops a table before it writes the new rows. So each load goes to a folder of its
+own instead, is checked there, and is only then given the name that readers know:
+
+- If columns and layout stay the same, the table's location is changed, which is one step.
+- Otherwise, and for a partitioned table, the old table is renamed aside and the new one takes its
+  name. For that instant the name is missing, and the next load finishes a swap that stopped there.
+
+Either way the name is an ordinary table, whoever made it first, and no file is deleted. A session
+that has read the table before sees the change after `REFRESH TABLE`. The session catalog keeps
+names in lower case.
 """
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Mapping
+from dataclasses import dataclass
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.errors import WriteFailed
+from tillroll.functions.keys import named
 from tillroll.operators.frames import small_frame
-from tillroll.sources.base import Audit, Load, as_defined, resolve
+from tillroll.sources.base import Audit, Load, as_defined, is_finished, resolve
+from tillroll.sources.files import Files, child
 from tillroll.sources.scratch import write_counted
 
-_LOAD_TABLE = re.compile(r".+__[0-9a-f]{32}")
+LOAD_NUMBER_PROPERTY = "tillroll.load_number"
+ROWS_PROPERTY = "tillroll.rows"
 
+_SIDE_TABLE = re.compile(r".+__(new|old)_[0-9a-f]{32}")
+_LOAD_FOLDER = re.compile(r".+__[0-9a-f]{32}")
 
-class CatalogDatabase:
-    """The tables of one catalog database, which the first write creates if it is missing."""
 
-    def __init__(self, spark: SparkSession, name: str, table_format: str = "parquet") -> None:
+@dataclass(frozen=True)
+class Layout:
+    """How a table's files are arranged: in a folder per value of some columns, in hash buckets by
+    others, or neither. Partition columns come last in the table.
+    """
+
+    partition_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
+    buckets: int = 0
+
+    def fits(self, rows: DataFrame) -> bool:
+        return {*self.partition_by, *self.bucket_by} <= set(map(str.lower, rows.columns))
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """One file per bucket or partition, or several where that is too much for one task."""
+        if self.bucket_by:
+            return rows.hint("rebalance", self.buckets, *map(named, self.bucket_by))
+        return rows.hint("rebalance", *map(named, self.partition_by)) if self.partition_by else rows
+
+    def declared(self, writer: DataFrameWriter) -> DataFrameWriter:
+        if self.bucket_by:
+            writer = writer.bucketBy(self.buckets, *self.bucket_by).sortBy(*self.bucket_by)
+        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
+
+
+@dataclass(frozen=True)
+class Definition:
+    """What the catalog says about a name. Its `kind` is 'table' or 'view'."""
+
+    kind: str
+    columns: list[tuple[str, str]]
+    table_format: str | None
+    layout: Layout
+    location: str | None
+    properties: dict[str, str]
+
+
+class CatalogDatabase:
+    """The tables of one catalog database, which the first write creates if it is missing.
+
+    `layouts` arranges the tables that it names. Any other keeps its layout while its columns allow.
+    With a `load_number`, `load` skips the tables that this load has finished, as a `Layer` does.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        table_format: str = "parquet",
+        layouts: Mapping[str, Layout] | None = None,
+        load_number: int | None = None,
+    ) -> None:
         self.spark = spark
         self.table_format = table_format
         self.name = name
+        self.layouts = {table.lower(): layout for table, layout in (layouts or {}).items()}
+        self.load_number = load_number
 
     def __str__(self) -> str:
         return f"the catalog database {self.name}"
@@ -39,28 +105,48 @@ class CatalogDatabase:
         return CatalogTable(self, name)
 
     def tables(self) -> list[str]:
-        """The tables and views, without the tables of single loads that lie behind the views."""
-        return [name for name in self._listed("TABLES") if not _LOAD_TABLE.fullmatch(name)]
+        """The tables and views, without those that are not yet or no longer published."""
+        return [name for name in self._listed() if not _SIDE_TABLE.fullmatch(name)]
 
     def read(self, name: str) -> DataFrame:
         return self.table(resolve(name, self.tables(), self)).read()
 
     def load(self, name: str, rows: DataFrame) -> Load:
         """Publish `rows` under `name`. If that fails, readers keep seeing what they saw before."""
-        return self.table(name).replace(rows)
+        return self.table(name).replace(rows, load_number=self.load_number)
 
     def create(self) -> None:
         """Create the database, unless it exists already."""
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": self.name})
 
-    def unused_tables(self) -> list[str]:
-        """The tables of loads that no view shows, for a retention job to drop between loads."""
-        definitions = [self.table(view).definition() for view in self._listed("VIEWS")]
-        loads = filter(_LOAD_TABLE.fullmatch, self._listed("TABLES"))
-        return [name for name in loads if not any(name.lower() in text for text in definitions)]
+    def share_buckets(self, *names: str, key: str) -> bool:
+        """Whether rows of these tables with the same `key` lie in buckets of the same number."""
+        layouts = [self.table(name).definition().layout for name in names]
+        return {(layout.bucket_by, layout.buckets) for layout in layouts} == {
+            ((key,), layouts[0].buckets)
+        }
 
-    def _listed(self, kind: str) -> list[str]:
-        listed = self.spark.sql(f"SHOW {kind} IN IDENTIFIER(:name)", args={"name": self.name})
+    def unused_tables(self) -> list[str]:
+        """Replaced tables and those of stopped loads, for a retention job to drop between loads."""
+        listed = self._listed()
+        aside = filter(_SIDE_TABLE.fullmatch, listed)
+        return [name for name in aside if name.rpartition("__")[0] in listed]
+
+    def unused_paths(self) -> list[str]:
+        """The folders of superseded, refused and broken loads, which no table reads any more."""
+        folder, listed = self.location(), self._listed()
+        locations = (self.table(name).definition().location or "" for name in listed)
+        used = {location.rstrip("/").rpartition("/")[2] for location in locations}
+        entries = set(Files(self.spark, folder).names(folder)) - used
+        return [child(folder, e) for e in sorted(entries) if e in listed or _LOAD_FOLDER.match(e)]
+
+    def location(self) -> str:
+        return self.spark.catalog.getDatabase(self.name).locationUri
+
+    def _listed(self) -> list[str]:
+        if not self.spark.catalog.databaseExists(self.name):
+            return []
+        listed = self.spark.sql("SHOW TABLES IN IDENTIFIER(:name)", args={"name": self.name})
         return sorted(name for _, name, is_temporary in listed.collect() if not is_temporary)
 
 
@@ -76,40 +162,75 @@ class CatalogTable:
     def exists(self) -> bool:
         return self._spark.catalog.tableExists(self.identifier)
 
-    def definition(self) -> str:
-        """The statement that defines it, in lower case."""
-        return self._spark.sql(f"SHOW CREATE TABLE {self.identifier}").first()[0].lower()
-
-    def is_stored(self) -> bool:
-        """Whether it shows the rows of a load, as opposed to a query that follows other tables."""
-        return bool(_LOAD_TABLE.search(self.definition()))
+    def definition(self) -> Definition:
+        [(text,)] = self._spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").collect()
+        found = json.loads(text)
+        partition_by, bucket_by = (
+            tuple(map(str.lower, found.get(f"{kind}_columns", ())))
+            for kind in ("partition", "bucket")
+        )
+        comment = {"comment": found["comment"]} if found.get("comment") else {}
+        return Definition(
+            kind="view" if found["type"] == "VIEW" else "table",
+            columns=self.read().dtypes,
+            table_format=found.get("provider", "").lower() or None,
+            layout=Layout(partition_by, bucket_by, int(found.get("num_buckets", 0))),
+            location=found.get("location"),
+            properties=(found.get("table_properties") or {}) | comment,
+        )
 
     def read(self) -> DataFrame:
         return self._spark.table(self.identifier)
 
     def create(self, schema: StructType | str) -> CatalogTable:
         """Define the table, unless it exists already."""
-        if not self.exists():
+        if not self.settle():
             self.replace(small_frame(self._spark, [], schema))
         return self
 
-    def replace(self, rows: DataFrame, *, audit: Audit | None = None) -> Load:
-        """Replace the rows and the definition, once the count and the `audit` are right."""
-        new = self._database.table(f"{self.name}__{uuid4().hex}")
-        table_format = self._database.table_format
+    def settle(self) -> Definition | None:
+        """Finish a swap that was stopped between its renames, and tell what the name is, if any."""
+        if self.exists():
+            return self.definition()
+        prefix, listed = f"{self.name.lower()}__old_", self._database._listed()
+        for mark in (name.removeprefix(prefix) for name in listed if name.startswith(prefix)):
+            if (new := self._beside("new", mark)).exists():
+                new._rename(self)
+                return self.definition()
+        return None
+
+    def replace(
+        self, rows: DataFrame, *, audit: Audit | None = None, load_number: int | None = None
+    ) -> Load:
+        """Replace the rows and the columns, once the count and the `audit` are right.
+
+        The table keeps its comment and its properties, among which is the `load_number`.
+        """
         self._database.create()
+        old = self.settle()
+        properties = old.properties if old else {}
+        if is_finished(self.name, load_number, properties.get(LOAD_NUMBER_PROPERTY)):
+            sent = int(properties[ROWS_PROPERTY])
+            return Load(self.name, sent, self.read().count(), skipped=True).verified()
+
+        mark = uuid4().hex
+        new = self._beside("new", mark)
         try:
-            sent = write_counted(rows, lambda out: out.saveAsTable(new.identifier, table_format))
+            sent = new._write(rows, self._layout_for(rows, old), f"{self.name.lower()}__{mark}")
             load = Load(self.name, sent, new.read().count()).verified()
             if audit:
                 audit(self.name, new.read())
-            self.show(f"SELECT * FROM {new.identifier}")
+            numbered = {} if load_number is None else {LOAD_NUMBER_PROPERTY: str(load_number)}
+            self._publish(mark, old, {ROWS_PROPERTY: str(sent), **numbered})
         except (PySparkException, Py4JJavaError) as error:
             raise WriteFailed(self.name, error) from error
+        finally:
+            if self.exists() or not old:
+                self._spark.sql(f"DROP TABLE IF EXISTS {new.identifier}")
         return load
 
     def refresh(self, rows: DataFrame, *, audit: Audit | None = None) -> Load:
-        """Replace the rows and keep the definition."""
+        """Replace the rows and keep the columns."""
         return self.replace(as_defined(self.name, rows, self.read().schema), audit=audit)
 
     def show(self, query: str) -> DataFrame:
@@ -119,17 +240,76 @@ class CatalogTable:
         self._spark.sql(f"{verb} VIEW {self.identifier} AS {query}")
         return self.read()
 
+    def set_properties(self, properties: Mapping[str, str]) -> None:
+        pairs = ", ".join(f"{_literal(key)} = {_literal(text)}" for key, text in properties.items())
+        self._spark.sql(f"ALTER TABLE {self.identifier} SET TBLPROPERTIES ({pairs})")
+
+    def _layout_for(self, rows: DataFrame, old: Definition | None) -> Layout:
+        inherited = old.layout if old and old.layout.fits(rows) else Layout()
+        return self._database.layouts.get(self.name.lower(), inherited)
+
+    def _write(self, rows: DataFrame, layout: Layout, folder: str) -> int:
+        """Given a path, the table is external: renaming or dropping it leaves its files alone."""
+        table_format, path = self._database.table_format, child(self._database.location(), folder)
+        return write_counted(
+            layout.gathered(rows),
+            lambda out: layout.declared(out).saveAsTable(self.identifier, table_format, path=path),
+        )
+
+    def _publish(self, mark: str, old: Definition | None, properties: Mapping[str, str]) -> None:
+        new, retired = self._beside("new", mark), self._beside("old", mark)
+        if old and _only_files_differ(old, written := new.definition()):
+            location = _literal(written.location)
+            self._spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {location}")
+            self.set_properties(properties)
+        elif old:
+            new.set_properties({**old.properties, **properties})
+            self._rename(retired, old.kind)
+            try:
+                new._rename(self)
+            except (PySparkException, Py4JJavaError):
+                retired._rename(self, old.kind)
+                raise
+        else:
+            new.set_properties(properties)
+            new._rename(self)
+
+    def _rename(self, to: CatalogTable, kind: str = "table") -> None:
+        self._spark.sql(f"ALTER {kind} {self.identifier} RENAME TO {to.identifier}")
+
+    def _beside(self, role: str, mark: str) -> CatalogTable:
+        return self._database.table(f"{self.name.lower()}__{role}_{mark}")
+
 
 class Catalog:
     """In place of a `Store`: each layer is the catalog database of its name, after a `prefix`."""
 
-    def __init__(self, spark: SparkSession, prefix: str = "") -> None:
+    def __init__(
+        self, spark: SparkSession, prefix: str = "", layouts: Mapping[str, Layout] | None = None
+    ) -> None:
         self.spark = spark
         self.prefix = prefix
+        self._layouts = layouts
+
+    @classmethod
+    def for_trial(cls, spark: SparkSession, layouts: Mapping[str, Layout] | None = None) -> Catalog:
+        """Databases under a prefix that nothing has used before."""
+        return cls(spark, f"trial_{uuid4().hex[:12]}_", layouts)
 
     def layer(self, name: str, load_number: int | None = None) -> CatalogDatabase:
-        """A catalog does not remember load numbers, so a restart loads every table again."""
-        return CatalogDatabase(self.spark, self.prefix + name)
+        return CatalogDatabase(
+            self.spark, self.prefix + name, layouts=self._layouts, load_number=load_number
+        )
 
     def table(self, layer: str, name: str) -> CatalogTable:
         return self.layer(layer).table(name)
+
+
+def _only_files_differ(old: Definition, new: Definition) -> bool:
+    """Partitions have locations of their own, which would not follow the table's."""
+    shapes = [(side.columns, side.table_format, side.layout) for side in (old, new)]
+    return shapes[0] == shapes[1] and not old.layout.partition_by
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
