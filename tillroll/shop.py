@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.frames import lower_case_columns
-from tillroll.sources.base import Frames, Source
+from tillroll.sources.base import Frames, Source, measuring
 from tillroll.sources.folder import ParquetFolder
 
 # Models ask for tables by logical name. These two are stored under another one.
@@ -77,6 +77,12 @@ class Shop:
             self._opened[name] = self.source.read(self.physical_name(name))
         return self._opened[name]
 
+    def is_empty(self, name: str) -> bool:
+        """Whether a table has no rows. A database is asked that, instead of being read."""
+        if database := measuring(self.source):
+            return database.is_empty(self.physical_name(name))
+        return self.raw(name).isEmpty()
+
     def table(self, name: str) -> DataFrame:
         """A table under lower-case column names, whatever their case in the source."""
         return lower_case_columns(self.raw(name))
