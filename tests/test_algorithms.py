@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_shop import odd_shop
 from tests.support import assert_same_rows
+from tillroll.operators import markov
 from tillroll.operators.components import connected_components
 from tillroll.operators.itemsets import extended, frequent_itemsets
 from tillroll.operators.markov import goal_probabilities
@@ -109,6 +110,22 @@ def test_thousands_of_pages_and_crawlers_that_loop_or_run_on_are_solved_in_few_r
     assert len(states) > 2_000 and found["loop0"] > 0.1 and found["ring0"] == 0
 
 
+def test_a_long_path_that_is_leafed_through_both_ways_takes_few_rounds(spark, monkeypatch):
+    pages = [f"page{number}" for number in random.Random(0).sample(range(10**6), 4_500)]
+    moves = Counter(pairwise([*pages, "goal", None])) + Counter(pairwise([*pages[::-1], None]))
+    rows = [(*move, count) for move, count in moves.items()]
+    table = spark.createDataFrame(rows, "state string, next_state string, count long")
+    rounds, one_round = iter(range(5)), markov._Equations._with_direction
+
+    def counted(equations, states):
+        assert next(rounds, None) is not None
+        return one_round(equations, states)
+
+    monkeypatch.setattr(markov._Equations, "_with_direction", counted)
+    found = {row.state: row.probability for row in goal_probabilities(table, "goal").collect()}
+    assert [found[page] for page in pages] == pytest.approx(np.arange(1, 4_501) / 4_501, abs=1e-9)
+
+
 @pytest.mark.parametrize("hot", [False, True])
 def test_page_purchase_probability(spark, odd, request, hot):
     if hot:

@@ -1,11 +1,13 @@
 """The chance that a random walk over observed moves reaches a goal.
 
 Following the moves one at a time takes as many rounds as the longest walk has steps, and a crawler
-makes that millions. So the linear equations are solved instead, in three stages:
+makes that millions. So the linear equations are solved instead, in four stages:
 
 1. A move from a state to itself is divided out.
 2. Runs of states with a single way on are jumped over, doubling the distance in each round.
-3. The states that fork are solved for with restarted GMRES (Saad and Schultz, 1986). It is
+3. States with few neighbours are eliminated, no two adjacent ones in a round, which shrinks a path
+   that is walked both ways by a third each time.
+4. The states that are left are solved for with restarted GMRES (Saad and Schultz, 1986). It is
    preconditioned by solving blocks of states exactly, each in one task. States are put into blocks
    by their visits, since a loop in which a walk stays for long has many.
 """
@@ -19,14 +21,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillroll.operators.frames import small_frame
+from tillroll.errors import JobError
+from tillroll.operators.frames import small_frame, union_all
 from tillroll.operators.skew import hot_keys, salted_join
 from tillroll.sources.scratch import materialize, materialize_counted
 
 # The matrix of a block of this many states takes 32 MB.
 BLOCK_STATES = 2_000
 _TOLERANCE = 1e-13
+_WORST_RESIDUAL = 1e-10
 _GAIN_PER_RESTART = 1e-6
+_RESTART_LENGTH = 40
+_FEWEST_ELIMINATED = 8
 
 
 def goal_probabilities(moves: DataFrame, goal: str, block_states: int = BLOCK_STATES) -> DataFrame:
@@ -51,7 +57,12 @@ def goal_probabilities(moves: DataFrame, goal: str, block_states: int = BLOCK_ST
     jumps = _jumps(steps.where(F.col("ways") == 1).select("state", "next_state", "chance"))
     forks = materialize(_jumped(steps.where(F.col("ways") > 1), jumps).drop("jumped"))
     at_goal = small_frame(moves.sparkSession, [(goal, 1.0)], "state string, probability double")
-    known = _Equations(forks, goal, block_states).solved().unionByName(at_goal)
+    core, eliminated = _thinned(forks, block_states)
+    known = _Equations(core, goal, block_states).solved().unionByName(at_goal)
+    for own_steps in reversed(eliminated):
+        onward = salted_join(own_steps, known.toDF("next_state", "probability"), "next_state")
+        mean = F.sum(F.col("chance") * F.col("probability")).alias("probability")
+        known = materialize(known.unionByName(onward.groupBy("state").agg(mean)))
 
     starts = states.select("state", "visits", state.alias("next_state"), F.lit(1.0).alias("chance"))
     ends = known.withColumnRenamed("state", "next_state")
@@ -88,6 +99,39 @@ def _jumped(steps: DataFrame, jumps: DataFrame) -> DataFrame:
     return salted_join(steps, onward, "next_state", "left").withColumns(changes).drop("jump")
 
 
+def _thinned(steps: DataFrame, block_states: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The steps among the states that are left, and round by round those of the eliminated ones.
+
+    A state can go if leading its entries on to its exits adds no steps. Elimination is exact, so
+    where it stops only decides how much the next stage has to do.
+    """
+    state, ahead, eliminated = F.col("state"), F.col("next_state"), []
+    while True:
+        links = steps.where(state != ahead).select("state", "next_state")
+        ends = union_all([links, links.select(ahead.alias("state"), state.alias("origin"))])
+        degrees = ends.groupBy("state").agg(F.count("origin"), F.count("next_state"))
+        degrees, count = materialize_counted(degrees.toDF("state", "ins", "outs").where("outs > 0"))
+        if count <= block_states or len(eliminated) > 2 * count.bit_length():
+            return steps, eliminated
+
+        cheap = degrees.where("ins * outs <= ins + outs").select("state")
+        rivals = materialize(salted_join(links, cheap, "state", "left_semi"))
+        rivals = salted_join(rivals, cheap.toDF("next_state"), "next_state", "left_semi")
+        loser = F.when(F.xxhash64(state) > F.xxhash64(ahead), state).otherwise(ahead)
+        chosen, count = materialize_counted(cheap.subtract(rivals.select(loser).distinct()))
+        if count < _FEWEST_ELIMINATED:
+            return steps, eliminated
+
+        own = materialize(salted_join(steps, chosen, "state", "left_semi"))
+        loops = own.where(state == ahead).groupBy("state").agg(F.sum("chance").alias("loop"))
+        onward = salted_join(own.where(state != ahead), loops, "state", "left")
+        chance = (F.col("chance") / (1 - F.zeroifnull("loop"))).alias("chance")
+        eliminated.append(materialize(onward.select("state", "next_state", chance)))
+        others = materialize(salted_join(steps, chosen, "state", "left_anti"))
+        led_on = _jumped(others, eliminated[-1]).groupBy("state", "next_state", "visits")
+        steps = materialize(led_on.agg(F.sum("chance").alias("chance")))
+
+
 class _Equations:
     """The system (I - P) x = b, with P the `steps` among forks and b their steps to the goal."""
 
@@ -112,10 +156,12 @@ class _Equations:
         """The `probability` of each `state`, refined until rounding is all that is left."""
         rows = self._states.withColumns({"probability": F.lit(0.0), "residual": F.col("direct")})
         size, before = _norm(rows, F.col("residual")), math.inf
-        while _TOLERANCE < size < before / 2:
+        while _TOLERANCE < size < before * (0.5 if size < _WORST_RESIDUAL else 0.999):
             rows = self._applied(self._improved(rows, size), "probability")
             rows = materialize(rows.withColumn("residual", F.col("direct") - F.col("applied")))
             size, before = _norm(rows, F.col("residual")), size
+        if size > _WORST_RESIDUAL:
+            raise JobError(f"the probabilities do not settle; a residual of {size:.1e} is left")
         return rows.select("state", "probability")
 
     def _improved(self, rows: DataFrame, size: float) -> DataFrame:
@@ -137,7 +183,8 @@ class _Equations:
             left = np.linalg.norm(hessenberg @ weights - wanted)
 
             rows = rows.withColumn("directions", F.array_append("directions", F.col("direction")))
-            if left <= max(_GAIN_PER_RESTART * size, _TOLERANCE / 2) or not length:
+            is_close = left <= max(_GAIN_PER_RESTART * size, _TOLERANCE / 2)
+            if is_close or not length or count == _RESTART_LENGTH:
                 better = F.col("probability") + _combined("directions", weights.tolist())
                 return rows.select("state", "direct", "block", better.alias("probability"))
             rows = rows.withColumn("basis", F.array_append("basis", remainder / length))
