@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tillroll.concurrency import side_by_side
 from tillroll.functions.money import cents, total
+from tillroll.jobs.layouts import joins_in_place
+from tillroll.jobs.monthly import AnyStore
 from tillroll.jobs.replication import MIRROR, WAREHOUSE, mirror, replicate
 from tillroll.operators.checks import key_failures
 from tillroll.operators.frames import small_frame
@@ -20,7 +22,7 @@ from tillroll.plans.sessions import session_fact
 from tillroll.plans.staging import STAGING_MODELS, staged, staging_query, staging_view
 from tillroll.shop import Location, Shop
 from tillroll.sources.base import Selection, Source, Target
-from tillroll.sources.catalog import Catalog, CatalogDatabase
+from tillroll.sources.catalog import CatalogDatabase
 from tillroll.sources.layer import Store
 
 log = logging.getLogger(__name__)
@@ -29,7 +31,11 @@ MARTS = "marts"
 FACT = "fct_order_items"
 
 MART_MODELS: dict[str, Callable[[Shop], DataFrame]] = {
-    FACT: lambda shop: marts.order_line_fact(staged(shop, "order_items"), staged(shop, "orders")),
+    FACT: lambda shop: marts.order_line_fact(
+        staged(shop, "order_items"),
+        staged(shop, "orders"),
+        bucketed=joins_in_place(shop.source, *map(shop.physical_name, ("orders", "order_items"))),
+    ),
     "dim_customers": lambda shop: marts.customer_dimension(staged(shop, "customers")),
     "dim_products": lambda shop: marts.product_dimension(staged(shop, "products")),
     "dim_date": lambda shop: marts.date_dimension(shop.spark),
@@ -74,9 +80,7 @@ def build_marts(shop: Shop, target: Target) -> DataFrame:
     )
 
 
-def run_warehouse_route(
-    shop: Shop, store: Store | Catalog, load_number: int | None = None
-) -> DataFrame:
+def run_warehouse_route(shop: Shop, store: AnyStore, load_number: int | None = None) -> DataFrame:
     """Mirror the source, replicate the mirror, and build the marts from the replica.
 
     A failed stage stops the later ones. With a `load_number`, a restart skips the tables that this

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.defaults import CALENDAR_DAYS, CALENDAR_START
 from tillroll.functions.dates import date_of, weekday_number
+from tillroll.operators.buckets import per_bucket
 from tillroll.operators.skew import many_to_many_join
 
 FACT_KEY = "order_item_id"
@@ -73,11 +75,20 @@ def fact_columns(matched: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def order_line_fact(lines: DataFrame, orders: DataFrame, *keep: str) -> DataFrame:
+def order_line_fact(
+    lines: DataFrame, orders: DataFrame, *keep: str, bucketed: bool = False
+) -> DataFrame:
     """Each staged line with the customer and date of its header, and any line columns to `keep`.
 
     No line is lost: one without a header has neither customer nor date. Nothing is deduplicated
     either, so a repeated header repeats its lines, which the tests of the fact's key bring out.
+    If both tables are `bucketed` alike by order id, only the rows of hot orders are shuffled.
     """
-    matched = many_to_many_join(lines.drop("created_at"), fact_headers(orders), "order_id", "left")
+
+    def in_place(lines: DataFrame, headers: DataFrame) -> DataFrame:
+        return lines.join(headers, "order_id", "left")
+
+    sides = lines.drop("created_at"), fact_headers(orders)
+    salted = partial(many_to_many_join, on="order_id", how="left")
+    matched = per_bucket(sides, "order_id", in_place, salted) if bucketed else salted(*sides)
     return fact_columns(matched, *keep)

@@ -26,13 +26,15 @@ def sum_per_order(
     lines: DataFrame,
     by: Sequence[str] = (),
     hot: Sequence[int] | None = None,
+    in_place: bool = False,
     **sums: Column,
 ) -> DataFrame:
     """One row per distinct row of `headers` and per value of the line columns `by`.
 
     `headers` has `order_id` and only those further columns that the caller will group by. Each of
     `sums` is added up over the sales behind the row, and is null if all its values are. If `lines`
-    is costly to compute, pass the `hot` order ids of the tables that both sides stem from.
+    is costly to compute, pass the `hot` order ids of the tables that both sides stem from. With
+    `in_place`, both sides lie together by order already, have no hot order, and are not shuffled.
     """
 
     def totals(lines: DataFrame) -> DataFrame:
@@ -55,6 +57,8 @@ def sum_per_order(
         # Totals per order need the same shuffle as the join, so they can always be taken before it.
         values = totals(values)
         hot = hot_keys(headers, "order_id") if hot is None else hot
+    if in_place:
+        return matched(headers, values)
     return per_key([headers, values], "order_id", matched, hot_matched, hot)
 
 
