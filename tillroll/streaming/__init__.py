@@ -1,7 +1,6 @@
 """Jobs that keep tables current while source files arrive.
 
-No row is ever too late for them, so they use no watermark. What a watermark would let Spark forget
-has to be remembered for good, and that belongs in partitioned tables rather than in the executors'
-state stores. Each batch adds to those tables, reads back only the partitions that it touches, and
-publishes its changes under its batch number, which makes a repeated batch harmless.
+No row is ever too late for them, so they use no watermark. What joins, deduplication and counts
+have to remember lies in Spark's keyed state, on RocksDB, where a batch touches only its own keys.
+Each batch publishes its changes under its number, which makes a repeated batch harmless.
 """

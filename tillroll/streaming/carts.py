@@ -15,8 +15,7 @@ from tillroll.plans.sessions import SESSION, session_views
 from tillroll.reports.browsing import CART_PAGE, PURCHASE_PAGE
 from tillroll.shop import Location, Shop
 from tillroll.sources.layer import Store
-from tillroll.streaming.history import History
-from tillroll.streaming.runner import Batch, Pace, follow, job_layer, no_rows
+from tillroll.streaming.runner import Batch, Pace, arriving, follow_with_state, job_layer
 
 
 def checkout_views(pageviews: DataFrame) -> DataFrame:
@@ -29,22 +28,29 @@ def checkout_views(pageviews: DataFrame) -> DataFrame:
     )
 
 
-def abandoned_carts(views: DataFrame, patience: timedelta) -> DataFrame:
-    """The sessions in `checkout_views` whose last cart view no order followed within `patience`."""
-    carts = views.where("is_cart").groupBy(SESSION).agg(
-        F.max("created_at").alias("last_cart_at"),
-        F.count_distinct("website_pageview_id").alias("cart_views"),
-    )
-    # A slot is no longer than the time allowed, so if that time overlaps the slot's purchases at
-    # all, it holds the first or the last of them. Only those two are kept of any number.
-    purchases = (
-        views.where(~F.col("is_cart"))
-        .groupBy(F.col(SESSION).alias("buyer"), slot_of(F.col("created_at"), patience))
-        .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
+def cart_states(views: DataFrame, patience: timedelta) -> DataFrame:
+    """For each session of `checkout_views` and each slot of time, its last cart view there and
+    whether that `is_abandoned`. The session's row without a slot counts all its `cart_views`.
+
+    A slot is as long as the time allowed. Only the last purchase in the same slot or the first in
+    the next can thus clear a cart, and a row's size is fixed however many views a session has.
+    """
+    if patience <= timedelta(0) or patience.microseconds:
+        raise ValueError(f"the time allowed must be a positive number of seconds, not {patience}")
+    at, is_cart = F.col("created_at"), F.col("is_cart")
+    back = F.explode(F.sequence(F.lit(0), (~is_cart).cast("int"))).alias("back")
+    timed = views.select("*", back).withColumn("slot", slot_of(at, patience) - F.col("back"))
+    distinct = views.where(is_cart).select(SESSION, "website_pageview_id").dropDuplicates()
+
+    last_cart_at = F.max(F.when(is_cart, at))
+    bought_within = F.max(F.when(~is_cart & (F.col("back") == 0), at)) >= last_cart_at
+    bought_after = F.min(F.when(F.col("back") == 1, at)) <= last_cart_at + patience
+    by_slot = union_all([timed, distinct]).groupBy(SESSION, "slot")
+    return by_slot.agg(
+        last_cart_at.alias("last_cart_at"),
+        (~(bought_within | bought_after).eqNullSafe(True)).alias("is_abandoned"),
+        F.count_if(at.isNull()).alias("cart_views"),
     )
-    cart_at = F.col("last_cart_at")
-    in_time = (F.col("last_at") >= cart_at) & (F.col("first_at") <= cart_at + patience)
-    return carts.join(purchases, (F.col(SESSION) == F.col("buyer")) & in_time, "left_anti")
 
 
 def stream_abandoned_carts(
@@ -61,22 +67,23 @@ def stream_abandoned_carts(
     """
     shop = Shop.open(spark, source)
     layer = job_layer(Store(spark, store), "abandoned_carts")
+    states = cart_states(checkout_views(arriving(shop, "website_pageviews", pace)), patience)
+    carts = MergedTable(layer.table("abandoned_carts"), SESSION, ["last_cart_at", "judged_in"])
+    counts = MergedTable(layer.table("cart_views"), SESSION, ["cart_views"])
 
-    def verdicts(new: DataFrame, all_views: DataFrame, number: int) -> DataFrame:
-        """Each session of the batch is cleared, unless the same batch finds it abandoned."""
-        cleared = new.select(SESSION, F.lit(False).alias("is_abandoned"))
-        found = abandoned_carts(all_views, patience).withColumn("is_abandoned", F.lit(True))
-        return union_all([found, cleared]).withColumn("judged_in", F.lit(number))
-
-    nothing = checkout_views(no_rows(shop, "website_pageviews"))
-    views = History(layer.table("checkout_views"), nothing, SESSION)
-    carts = MergedTable(layer.table("abandoned_carts"), SESSION, ["judged_in", "is_abandoned"])
-    carts.create(verdicts(nothing, nothing, 0))
+    def changes(number: int, rows: DataFrame) -> dict[MergedTable, DataFrame]:
+        judged = rows.select(SESSION, "last_cart_at", "is_abandoned").dropna()
+        return {
+            carts: judged.withColumn("judged_in", F.lit(number)),
+            counts: rows.where(F.col("slot").isNull()).select(SESSION, "cart_views"),
+        }
 
     def apply(number: int, batch: Batch) -> None:
-        views.add(number, checkout_views(batch["website_pageviews"]))
-        new = views.new(number)
-        carts.merge(verdicts(new, views.partners(new, number), number), batch=number)
+        for table, rows in changes(number, batch["states"]).items():
+            table.merge(rows, batch=number)
 
-    follow(shop, ["website_pageviews"], layer, apply, pace)
-    return carts.read().where("is_abandoned").drop("is_abandoned", "judged_in", "action")
+    for table, example in changes(0, states).items():
+        table.create(example)
+    follow_with_state({"states": states}, layer, apply, pace, "update")
+    listed = carts.read().where("is_abandoned").join(counts.read(), SESSION)
+    return listed.select(SESSION, "last_cart_at", "cart_views")

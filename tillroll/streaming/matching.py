@@ -1,7 +1,7 @@
 """Joins of two streams in which either partner may come first, by any length of time.
 
-Both sides are kept. A batch adds the pairs that it brings about, which are its rows with all rows
-of the other side, and never rewrites earlier pairs.
+Spark keeps both sides as state. A batch adds the pairs that it brings about, which are its rows
+with all rows of the other side, and never rewrites earlier pairs.
 """
 
 from __future__ import annotations
@@ -11,78 +11,61 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.concurrency import side_by_side
 from tillroll.functions.dates import slot_of
-from tillroll.operators.batch_ids import BatchIds
 from tillroll.operators.frames import union_all
-from tillroll.operators.skew import many_to_many_join, salted_join
+from tillroll.operators.skew import salted_join
 from tillroll.plans.marts import fact_columns, fact_headers
 from tillroll.plans.staging import stage_order_items, stage_orders
 from tillroll.shop import Location, Shop
 from tillroll.sources.layer import Store
-from tillroll.streaming.history import History
-from tillroll.streaming.runner import Batch, Pace, follow, job_layer, no_rows
+from tillroll.streaming.runner import Batch, Pace, arriving, follow_with_state, job_layer
 
 _FINAL = "final"
 _BATCHES_PER_WAITING_ROOM = 32
 
 
 def stream_fact_order_items(
-    spark: SparkSession, source: Location, store: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: Location,
+    store: str | None = None,
+    pace: Pace = Pace(),
+    lanes: int = 4,
 ) -> DataFrame:
     """Build the order-line fact from arriving lines and arriving headers.
 
     A line without a header is in the fact at once, in a partition for the waiting rows of a few
     batches. When its header comes, one publication adds the complete row and rewrites that
     partition without the waiting one. Lines whose header never comes are thus soon left alone.
+
+    A stream cannot know its hot orders in advance. So every order's lines are dealt over `lanes`
+    keys, each with a copy of the header. That number must stay the same for a store.
     """
     shop = Shop.open(spark, source)
     layer = job_layer(Store(spark, store), "fact_order_items")
-    nothing = _fact_inputs({name: no_rows(shop, name) for name in ("order_items", "orders")})
-    seen = {name: History(layer.table(name), nothing[name], "order_id") for name in nothing}
-    lines, headers = seen["order_items"], seen["orders"]
-    definition = _fact_rows(nothing["order_items"].join(nothing["orders"], "order_id"), 0).schema
-    fact = layer.table("fct_order_items").create(definition, "state")
+    lines = stage_order_items(arriving(shop, "order_items", pace)).drop("created_at")
+    headers = fact_headers(stage_orders(arriving(shop, "orders", pace)))
+    dealt = lines.withColumn("lane", F.pmod(F.hash(*lines.columns), F.lit(lanes)))
+    copied = headers.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    matched = dealt.join(copied, ["order_id", "lane"]).withColumn("state", F.lit(_FINAL))
+    fact = layer.table("fct_order_items").create(fact_columns(matched, "state").schema, "state")
 
     def apply(number: int, batch: Batch) -> None:
-        arrived = _fact_inputs(batch)
-        side_by_side(spark, seen, lambda name: seen[name].add(number, arrived[name]))
-        new_lines, new_headers = lines.new(number), headers.new(number)
-        partners = headers.partners(new_lines, number)
-        changes = [_fact_rows(many_to_many_join(new_lines, partners, "order_id", "left"), number)]
-        rooms: list[str] = []
-        if number > 0:
-            ids = BatchIds(new_headers, "order_id")
-            earlier_lines = ids.touched(lines.before(number))
-            completed = many_to_many_join(earlier_lines, new_headers, "order_id")
-            answered = new_headers.select("order_id").distinct()
-            waiting = ids.touched(fact.read(fact.partitions() - {_FINAL}))
-            leaving = salted_join(waiting, answered, "order_id", "left_semi")
+        answered = batch["matched"].select("order_id").distinct()
+        room = f"waiting-{number // _BATCHES_PER_WAITING_ROOM}"
+        state = F.when(F.col("order_id").isNotNull(), room).otherwise(_FINAL)
+        unmatched = salted_join(batch["lines"], answered, "order_id", "left_anti")
+        added = union_all([batch["matched"], unmatched.withColumn("state", state)])
+        changes, rooms = [fact_columns(added, "state")], []
+        if occupied := fact.partitions() - {_FINAL}:
+            leaving = salted_join(fact.read(occupied), answered, "order_id", "left_semi")
             rooms = [room for (room,) in leaving.select("state").distinct().collect()]
-            staying = salted_join(fact.read(rooms), answered, "order_id", "left_anti")
-            changes += [_fact_rows(completed, number), staying]
+            changes.append(salted_join(fact.read(rooms), answered, "order_id", "left_anti"))
         fact.refresh(union_all(changes), rooms, batch=number, gather=False)
 
-    follow(shop, list(seen), layer, apply, pace)
+    follow_with_state({"lines": lines, "matched": matched}, layer, apply, pace)
     return fact.read().drop("state")
 
 
-def _fact_inputs(batch: Batch) -> Batch:
-    """The columns of arriving lines and headers that the fact needs."""
-    headers = fact_headers(stage_orders(batch["orders"]))
-    return {
-        "order_items": stage_order_items(batch["order_items"]).drop("created_at"),
-        "orders": headers.withColumn("has_header", F.lit(True)),
-    }
-
-
-def _fact_rows(joined: DataFrame, batch: int) -> DataFrame:
-    """Fact rows with their `state`. A line without an order id has no header to wait for."""
-    waits = F.col("has_header").isNull() & F.col("order_id").isNotNull()
-    state = F.when(waits, f"waiting-{batch // _BATCHES_PER_WAITING_ROOM}").otherwise(_FINAL)
-    return fact_columns(joined.withColumn("state", state), "state")
-
-
 def refund_pairs(lines: DataFrame, refunds: DataFrame, return_period: timedelta) -> DataFrame:
     """Each refund with each of its lines that was sold within the return period before it."""
     sold = lines.select(
@@ -100,7 +83,7 @@ def refund_pairs(lines: DataFrame, refunds: DataFrame, return_period: timedelta)
     sold = sold.withColumn("slot", slot_of(F.col("sold_at"), width))
     paid_back = paid_back.withColumn("slot", F.explode(F.array(slot, slot - 1)))
     return (
-        many_to_many_join(sold, paid_back, ["order_item_id", "slot"])
+        sold.join(paid_back, ["order_item_id", "slot"])
         .where(F.col("refunded_at").between(F.col("sold_at"), F.col("sold_at") + return_period))
         .select(
             "order_item_refund_id",
@@ -124,21 +107,15 @@ def stream_refund_matching(
     """Pair refunds with their order lines as both arrive. A row delivered twice counts once."""
     shop = Shop.open(spark, source)
     layer = job_layer(Store(spark, store), "refund_matching")
-    nothing = {name: no_rows(shop, name) for name in ("order_items", "order_item_refunds")}
-    seen = {name: History(layer.table(name), nothing[name], "order_item_id") for name in nothing}
-    lines, refunds = seen.values()
-    definition = refund_pairs(*nothing.values(), return_period).schema
-    pairs = layer.table("refund_pairs").create(definition)
+    lines, refunds = (
+        arriving(shop, name, pace).dropna(subset=["order_item_id", "created_at"]).dropDuplicates()
+        for name in ("order_items", "order_item_refunds")
+    )
+    found = refund_pairs(lines, refunds, return_period)
+    pairs = layer.table("refund_pairs").create(found.schema)
 
     def apply(number: int, batch: Batch) -> None:
-        dated = {name: batch[name].dropna(subset=["created_at"]) for name in seen}
-        side_by_side(spark, seen, lambda name: seen[name].add_unseen(number, dated[name]))
-        new_lines, new_refunds = lines.new(number), refunds.new(number)
-        found = [refund_pairs(new_lines, refunds.partners(new_lines, number), return_period)]
-        if number > 0:
-            earlier_lines = BatchIds(new_refunds, "order_item_id").touched(lines.before(number))
-            found.append(refund_pairs(earlier_lines, new_refunds, return_period))
-        pairs.append(union_all(found), batch=number)
-
-    follow(shop, list(seen), layer, apply, pace)
+        pairs.append(batch["found"], batch=number)
+
+    follow_with_state({"found": found}, layer, apply, pace)
     return pairs.read()

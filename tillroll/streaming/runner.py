@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillroll.errors import JobError
@@ -15,10 +16,21 @@ from tillroll.shop import SCHEMAS, Shop
 from tillroll.sources.files import child
 from tillroll.sources.folder import ParquetFolder
 from tillroll.sources.layer import Layer, Store
+from tillroll.sources.scratch import materialize
 
 Batch = Mapping[str, DataFrame]
 """The new rows of each table that a job follows, by logical name."""
 
+# State on the executors' disks, of which only a batch's changes go to the progress folder, and one
+# store instead of four for each partition of a join.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -73,24 +85,64 @@ def follow(
     number and the same files. Several tables form one query, so `apply` sees them in step. Between
     batches, the small files that they leave in the layer's tables are compacted.
     """
+    streams = {name: arriving(shop, name, pace) for name in names}
+    _wait_for(_writer(streams, layer, apply, pace, prepare=lambda rows: rows).start())
+
 
-    def tagged(name: str) -> DataFrame:
-        rows = arriving(shop, name, pace)
-        return rows.select(F.lit(name).alias("table"), F.struct(*rows.columns).alias(name))
+def follow_with_state(
+    streams: Mapping[str, DataFrame],
+    layer: Layer,
+    apply: Callable[[int, Batch], None],
+    pace: Pace,
+    output_mode: str = "append",
+) -> None:
+    """Like `follow`, for the output of `streams` that join, deduplicate or aggregate.
 
+    Their state has as many partitions as the session's shuffles have at the first run. A batch is
+    written down before `apply` gets it, since each further reading would work the state again.
+    """
+    writer = _writer(streams, layer, apply, pace, prepare=materialize).outputMode(output_mode)
+    settings = next(iter(streams.values())).sparkSession.conf
+    before = {key: settings.get(key, None) for key in _STATE_SETTINGS}
+    try:
+        for key, value in _STATE_SETTINGS.items():
+            settings.set(key, value)
+        query = writer.start()
+    finally:
+        for key, value in before.items():
+            if value is None:
+                settings.unset(key)
+            else:
+                settings.set(key, value)
+    _wait_for(query)
+
+
+def _writer(
+    streams: Mapping[str, DataFrame],
+    layer: Layer,
+    apply: Callable[[int, Batch], None],
+    pace: Pace,
+    prepare: Callable[[DataFrame], DataFrame],
+) -> DataStreamWriter:
     def apply_to_tables(rows: DataFrame, number: int) -> None:
-        batch = {name: rows.where(F.col("table") == name).select(f"{name}.*") for name in names}
+        rows = prepare(rows)
+        batch = {name: rows.where(F.col("table") == name).select(f"{name}.*") for name in streams}
         apply(number, batch)
         for name in layer.tables():
             layer.table(name).compact()
 
-    query = (
-        union_all(map(tagged, names))
-        .writeStream.foreachBatch(apply_to_tables)
+    tagged = union_all(
+        rows.select(F.lit(name).alias("table"), F.struct(*rows.columns).alias(name))
+        for name, rows in streams.items()
+    )
+    return (
+        tagged.writeStream.foreachBatch(apply_to_tables)
         .option("checkpointLocation", progress_folder(layer))
         .trigger(**pace.trigger())
-        .start()
     )
+
+
+def _wait_for(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:

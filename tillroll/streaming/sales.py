@@ -14,8 +14,15 @@ from tillroll.plans.conformed import CONTRACTS, conformed
 from tillroll.plans.summary import SUMMARY_COLUMNS, extended_summary
 from tillroll.shop import Location, Shop
 from tillroll.sources.layer import Store
-from tillroll.streaming.history import History
-from tillroll.streaming.runner import Batch, Pace, follow, job_layer, no_rows
+from tillroll.streaming.runner import (
+    Batch,
+    Pace,
+    arriving,
+    follow,
+    follow_with_state,
+    job_layer,
+    no_rows,
+)
 
 
 def stream_monthly_summary(
@@ -23,29 +30,28 @@ def stream_monthly_summary(
 ) -> DataFrame:
     """Keep the monthly summary current while lines arrive. Headers and products are at rest.
 
-    Each batch is added to the stored figures. The lines are kept as well, to tell whether an order
-    has been counted for a product before.
+    Each batch is added to the stored figures. Spark's state counts the lines so far per order and
+    product name, which tells whether an order has been counted for a product before.
     """
     shop = Shop.open(spark, source)
     layer = job_layer(Store(spark, store), "monthly_summary")
     orders, products = conformed(shop, "orders"), conformed(shop, "products")
-
-    def needed(order_items: DataFrame) -> DataFrame:
-        conformed_lines = CONTRACTS["order_items"].apply("order_items", order_items)
-        return conformed_lines.select("order_id", "product_id", "quantity", "price_usd")
-
-    lines = History(layer.table("order_items"), needed(no_rows(shop, "order_items")), "order_id")
+    lines = CONTRACTS["order_items"].apply("order_items", arriving(shop, "order_items", pace))
+    lines = lines.select("order_id", "product_id", "quantity", "price_usd")
+    counts = (
+        lines.join(products.select("product_id", "product_name"), "product_id")
+        .groupBy("order_id", "product_name")
+        .agg(F.min("product_id").alias("product_id"), F.count("*").alias("lines"))
+    )
     summary = layer.table("monthly_sales_summary").create(SUMMARY_COLUMNS)
 
     def apply(number: int, batch: Batch) -> None:
-        lines.add(number, needed(batch["order_items"]))
-        new = lines.new(number)
-        ids = BatchIds(new, "order_id")
-        headers, earlier = ids.touched(orders), ids.touched(lines.before(number))
-        extended = extended_summary(summary.read(), headers, new, earlier, products)
+        new = batch["lines"]
+        headers = BatchIds(new, "order_id").touched(orders)
+        extended = extended_summary(summary.read(), headers, new, batch["counts"], products)
         summary.refresh(extended, batch=number)
 
-    follow(shop, ["order_items"], layer, apply, pace)
+    follow_with_state({"lines": lines, "counts": counts}, layer, apply, pace, "update")
     return summary.read()
 
 
