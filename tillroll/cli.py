@@ -19,14 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import menu
 from tillroll.errors import JobError
 from tillroll.jobs.dashboard import publish_to_database
-from tillroll.jobs.monthly import ANALYTICS, SUMMARY_TABLE, run_monthly
-from tillroll.jobs.replication import compare, mirror, replicate
+from tillroll.jobs.erasure import erase
+from tillroll.jobs.layouts import FACT_BY_DAY, order_buckets
+from tillroll.jobs.masking import PERSONAL_COLUMNS, mask_tables
+from tillroll.jobs.monthly import ANALYTICS, SUMMARY_TABLE, AnyStore, run_monthly, set_up
+from tillroll.jobs.reload import reload_tables
+from tillroll.jobs.replication import compare, mirror, mirror_live, replicate
 from tillroll.jobs.star import build_marts, run_warehouse_route
 from tillroll.plans.conformed import CHANNELS
 from tillroll.shop import Shop
 from tillroll.sources.base import Selection, Source, Target
-from tillroll.sources.catalog import Catalog, CatalogDatabase
+from tillroll.sources.catalog import Catalog, CatalogDatabase, Layout
 from tillroll.sources.database import Database
+from tillroll.sources.database_store import DatabaseStore
 from tillroll.sources.folder import ParquetFolder
 from tillroll.sources.layer import Layer, Store
 from tillroll.sources.table import Table
@@ -74,6 +79,11 @@ def _list(options: argparse.Namespace) -> None:
             print(f"  {query.__name__:30} {menu.purpose(query)}")
 
 
+def _setup(options: argparse.Namespace) -> None:
+    """Create the monthly job's layers and tables where they are missing."""
+    set_up(_store(options))
+
+
 def _monthly(options: argparse.Namespace) -> None:
     """Land the three sales tables, then rebuild and publish the monthly summary."""
     shop = _shop(options)
@@ -92,7 +102,36 @@ def _publish(options: argparse.Namespace) -> None:
 
 def _mirror(options: argparse.Namespace) -> None:
     """Copy every table of the source unchanged."""
-    mirror(_session(), _chosen_tables(options), _target(options))
+    if not options.consistent:
+        mirror(_session(), _chosen_tables(options), _target(options))
+    elif isinstance(source := _open(options.source, options.source_options), Database):
+        mirror_live(source, _target(options), options.only, options.work_schema)
+    else:
+        raise JobError("--consistent needs a JDBC URL as --source")
+
+
+def _reload(options: argparse.Namespace) -> None:
+    """Replace catalog tables with those of the source, and show how each column has changed."""
+    target = _target(options)
+    if not isinstance(target, CatalogDatabase):
+        raise JobError("--target must be catalog:DATABASE")
+    report = reload_tables(_chosen_tables(options), target)
+    report.show(report.count(), truncate=False)
+
+
+def _mask(options: argparse.Namespace) -> None:
+    """Copy the tables with personal details, with pseudonyms in their place."""
+    columns = {table: names.split(",") for table, names in options.columns} or PERSONAL_COLUMNS
+    source, secret = _open(options.source, options.source_options), options.secret_file.read_bytes()
+    mask_tables(_session(), source, _target(options), secret.strip(), columns)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Erase closed accounts from the mirror that --source names, without mirroring again."""
+    shop = _shop(options)
+    if not isinstance(shop.source, Layer):
+        raise JobError("--source must be layer:FOLDER")
+    erase(shop, shop.source)
 
 
 def _replicate(options: argparse.Namespace) -> None:
@@ -173,24 +212,39 @@ def _session() -> SparkSession:
     return SparkSession.builder.appName("tillroll").config(map=settings).getOrCreate()
 
 
-def _open(place: str, options_file: Path | None, load_number: int | None = None) -> Source:
+def _open(
+    place: str,
+    options_file: Path | None,
+    load_number: int | None = None,
+    layouts: dict[str, Layout] | None = None,
+) -> Source:
     spark, (kind, _, rest) = _session(), place.partition(":")
     if kind == "layer":
         return Layer(spark, rest, load_number)
     if kind == "catalog":
-        return CatalogDatabase(spark, rest)
+        return CatalogDatabase(spark, rest, layouts=layouts, load_number=load_number)
     if kind == "jdbc":
         settings = json.loads(options_file.read_text()) if options_file else {}
         schema, connections = settings.pop("schema", None), int(settings.pop("connections", 8))
-        return Database(spark, place, settings, schema, connections)
+        return Database(spark, place, settings, schema, connections, load_number)
     return ParquetFolder(spark, place)
 
 
-def _store(options: argparse.Namespace) -> Store | Catalog:
-    kind, colon, prefix = options.store.partition(":")
-    if kind == "catalog" and colon:
-        return Catalog(_session(), prefix)
-    return Store(_session(), options.store)
+def _store(options: argparse.Namespace) -> AnyStore:
+    place, layouts = options.store, _layouts(options, options.store)
+    if place.startswith("catalog:"):
+        return Catalog(_session(), place.removeprefix("catalog:"), layouts)
+    if place.startswith("jdbc:"):
+        return DatabaseStore(_open(place, options.store_options))
+    return Store(_session(), place)
+
+
+def _layouts(options: argparse.Namespace, place: str) -> dict[str, Layout]:
+    layouts = order_buckets(_shop(options), options.buckets) if options.buckets else {}
+    layouts |= FACT_BY_DAY if options.fact_by_day else {}
+    if layouts and not place.startswith("catalog:"):
+        raise JobError("--buckets and --fact-by-day only apply to tables in a catalog")
+    return layouts
 
 
 def _shop(options: argparse.Namespace) -> Shop:
@@ -203,7 +257,8 @@ def _chosen_tables(options: argparse.Namespace) -> Source:
 
 
 def _target(options: argparse.Namespace) -> Target:
-    target = _open(options.target, options.target_options, options.load_number)
+    layouts = _layouts(options, options.target)
+    target = _open(options.target, options.target_options, options.load_number, layouts)
     if isinstance(target, ParquetFolder):
         return Layer(_session(), options.target, options.load_number)
     return target
@@ -238,8 +293,15 @@ def _parser() -> argparse.ArgumentParser:
         },
         "--store": {
             "required": True,
-            "help": "the folder that holds the layers, or catalog:[PREFIX] for a database each",
+            "help": "where the layers lie: a folder, catalog:[PREFIX] or a JDBC URL",
         },
+        "--store-options": {"type": Path, "help": "JSON file of JDBC options for the store"},
+        "--buckets": {"type": int, "help": "land headers and lines in so many buckets by order"},
+        "--fact-by-day": {"action": "store_true", "help": "give the fact a partition per day"},
+        "--consistent": {"action": "store_true", "help": "copy a live database as of one moment"},
+        "--work-schema": {"help": "where --consistent may create tables, if not in the source's"},
+        "--secret-file": {"type": Path, "required": True, "help": "holds the key to pseudonyms"},
+        "--columns": {**repeated, "metavar": "TABLE=COLUMNS", "help": "as in staff=name,email"},
         "--loaded-at": {"type": datetime.fromisoformat, "help": "by default now"},
         "--sql": {"type": Path, "help": "a file with your own query for the summary"},
         "--channel": {"choices": CHANNELS, "default": "shop"},
@@ -256,19 +318,25 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(
             command.__name__[1:], help=command.__doc__, description=command.__doc__
         )
-        sub.set_defaults(command=command)
+        sub.set_defaults(command=command, load_number=None, buckets=None, fact_by_day=False)
         for name in names:
             sub.add_argument(name, **arguments[name])
         return sub
 
     source = ("--source", "--source-options")
     target = ("--target", "--target-options", "--load-number")
-    add(_monthly, *source, "--table", "--store", "--loaded-at", "--channel", "--sql")
-    add(_publish, "--store", *target, "--target-table")
-    for copying in (_mirror, _replicate, _verify):
-        add(copying, *source, "--only", *target)
-    add(_marts, *source, "--table", *target)
-    add(_route, *source, "--table", "--store", "--load-number")
+    store, live = ("--store", "--store-options"), ("--consistent", "--work-schema")
+    add(_setup, *store)
+    add(_monthly, *source, "--table", *store, "--buckets", "--loaded-at", "--channel", "--sql")
+    add(_publish, *store, "--target", "--target-options", "--target-table")
+    add(_mirror, *source, "--only", *target, "--table", "--buckets", *live)
+    add(_replicate, *source, "--only", *target, "--table", "--buckets")
+    add(_verify, *source, "--only", *target)
+    add(_reload, *source, "--only", *target)
+    add(_mask, *source, *target, "--secret-file", "--columns")
+    add(_erase, *source, "--table")
+    add(_marts, *source, "--table", *target, "--fact-by-day")
+    add(_route, *source, "--table", *store, "--load-number", "--buckets", "--fact-by-day")
     add(_list)
     run = add(_run, "name", *source, "--table", "--set", "--every", "--output")
     run.add_argument(

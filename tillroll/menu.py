@@ -10,8 +10,10 @@ from tillroll.jobs import (
     clean_fact,
     customers as customer_jobs,
     erasure,
+    keyed_star,
     loads,
     monthly,
+    quarters,
     replication,
     sampling,
     star,
@@ -74,6 +76,8 @@ SECTIONS: dict[str, tuple[Query, ...]] = {
         clean_fact.fct_order_items_clean,
         customer_jobs.dim_customers_upsert,
         customer_jobs.dim_customers_history,
+        keyed_star.load_keyed_star,
+        quarters.catalog_quarter_sales,
     ),
     "Data quality": (
         drift.check_incoming_columns,
