@@ -1,31 +1,30 @@
-"""Product recommendations from what similar customers bought.
+"""Product recommendations from what customers of the same taste bought.
 
-Each product gets a short list of neighbours: the products that its buyers most often bought too. A
-customer's candidates are the neighbours of their own products and a few best sellers. Every step
-is a join or an aggregation that is linear in the purchases, whatever the size of the catalog.
+Purchases are explained by a mixture of a few tastes, each with its own shares of the products, and
+fitted by expectation-maximisation. A customer is offered the favourites of their likeliest taste.
+Products are never paired, so every step is linear in the purchases, and an account that has bought
+the whole catalog costs no more than its rows.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.defaults import TRAINING_END
-from tillroll.operators.frames import union_all
 from tillroll.operators.ordered import OrderedGroups
-from tillroll.operators.skew import salted_join
+from tillroll.operators.skew import hot_keys, lookup_join, salted_join
 from tillroll.plans.sales import dated_headers, sales
 from tillroll.plans.staging import staged
 from tillroll.shop import Location, Shop
 from tillroll.sources.scratch import materialize
 
-# A customer with more products has them dealt into hands of about this many, paired only within.
-_HAND = 32
-# Added to each product's buyers, so that a product with a handful does not look like a taste.
-_PRIOR_BUYERS = 5
-# Weights are whole numbers, so that their sums do not depend on the order of rows.
+# Each taste gets so many purchases of the average customer, so that a handful do not make one.
+_PRIOR_PURCHASES = 5
+# What is added up is whole numbers, so that no sum depends on the order of rows.
 _UNIT = 10**6
 
 
@@ -34,77 +33,91 @@ def recommend_products(
     source: Location,
     cutoff: date = TRAINING_END,
     count: int = 5,
-    neighbours: int = 10,
+    tastes: int = 32,
+    rounds: int = 2,
 ) -> DataFrame:
     """For each customer, the best products that they had not bought before `cutoff`, by rank.
 
-    A product scores the sum of its affinities to the customer's products, among whose `neighbours`
-    it is. Best sellers settle ties and fill up a list that would be too short.
+    Each of the `tastes` starts as the buyers of one best seller, and is refined in `rounds`. Every
+    taste ranks all products sold, so a list is only short if no more are left.
     """
+    if min(tastes, rounds) < 1:
+        raise ValueError("there must be at least one taste and one round")
     shop = Shop.open(spark, source)
     headers = (
         dated_headers(shop).where(F.col("order_date") < cutoff).select("order_id", "customer_id")
     )
     sold = sales(headers.dropna(), staged(shop, "order_items"), by=["product_id"])
     purchases = materialize(sold.select("customer_id", "product_id").dropna().distinct())
-    buyers = materialize(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    owned = materialize(purchases.groupBy("customer_id").agg(F.count("*").alias("products")))
 
-    similar = materialize(_neighbours(purchases, buyers, owned, neighbours))
-    suggested = salted_join(purchases, similar, "product_id").select(
-        "customer_id", F.col("neighbour").alias("product_id"), "affinity"
-    )
-    bought = purchases.withColumn("bought", F.lit(True))
-    candidates = (
-        union_all([suggested, _best_sellers(buyers, owned, count), bought])
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("affinity"), F.min("place"), F.max("bought"))
-        .toDF("customer_id", "product_id", "score", "place", "bought")
-    )
-    order = [F.desc_nulls_last("score"), F.asc_nulls_last("place"), "product_id"]
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(*order))
-    return (
-        candidates.where(F.col("bought").isNull())
-        .select("customer_id", rank.alias("recommendation_rank"), "product_id")
-        .where(F.col("recommendation_rank") <= count)
-    )
+    customers, hot = _seeded(purchases, tastes), hot_keys(purchases, "customer_id")
+    for _ in range(rounds):
+        shares, sizes = _shares(salted_join(purchases, customers, "customer_id", hot=hot), tastes)
+        customers = materialize(_memberships(lookup_join(purchases, shares, "product_id"), sizes))
+
+    offers = _favourites(shares, customers, count).join(purchases, purchases.columns, "left_anti")
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
+    ranked = offers.select("customer_id", rank.alias("recommendation_rank"), "product_id")
+    return ranked.where(F.col("recommendation_rank") <= count)
 
 
-def _neighbours(purchases: DataFrame, buyers: DataFrame, owned: DataFrame, most: int) -> DataFrame:
-    """For each product the `most` others with the highest `affinity`, their share in its buyers.
+def _seeded(purchases: DataFrame, tastes: int) -> DataFrame:
+    """Each customer's number of `products`, and their `membership` by the best sellers of those."""
+    by_sales = purchases.groupBy("product_id").count().orderBy(F.desc("count"), "product_id")
+    owned = [F.count_if(F.col("product_id") == product) for product, _ in by_sales.head(tastes)]
+    seeds = F.array(*owned, *[F.lit(0)] * (tastes - len(owned))).alias("seeds")
+    counted = purchases.groupBy("customer_id").agg(F.count("*").alias("products"), seeds)
+    return counted.select("customer_id", "products", _normalised("seeds").alias("membership"))
 
-    A buyer's voice is divided among their products, so a shared account does not link everything.
+
+def _shares(purchases: DataFrame, tastes: int) -> tuple[DataFrame, list[float]]:
+    """Each product's `log_shares` in the tastes, and the tastes' sizes.
+
+    A buyer's voice grows with the root of their products, so a shared account drowns no one out.
     """
-    hand = F.pmod(F.xxhash64("customer_id", "product_id"), F.ceil(F.col("products") / _HAND))
-    hands = (
-        salted_join(purchases, owned.where(F.col("products") > 1), "customer_id", "inner")
-        .groupBy("customer_id", hand)
-        .agg(F.collect_list("product_id").alias("hand"))
-    )
-    together = (
-        hands.select("hand", F.explode("hand").alias("product_id"))
-        .select("*", F.explode("hand").alias("neighbour"))
-        .where(F.col("product_id") != F.col("neighbour"))
-        .groupBy("product_id", "neighbour")
-        .agg(F.sum(F.floor(_UNIT / F.size("hand"))).alias("weight"))
+    voice = _UNIT / F.sqrt("products")
+    votes = F.array(*(F.sum(F.floor(F.col("membership")[k] * voice)) for k in range(tastes)))
+    counted = materialize(
+        purchases.groupBy("product_id").agg(F.count("*").alias("buyers"), votes.alias("votes"))
     )
-    closest = Window.partitionBy("product_id").orderBy(F.desc("weight"), "neighbour")
-    affinity = F.ceil(F.col("weight") / (F.col("buyers") + _PRIOR_BUYERS)).alias("affinity")
-    return (
-        together.withColumn("rank", F.row_number().over(closest))
-        .where(F.col("rank") <= most)
-        .join(buyers, "product_id")
-        .select("product_id", "neighbour", affinity)
+    totals = (F.zeroifnull(F.sum(F.col("votes")[k])) for k in range(tastes))
+    everything, *totals = counted.agg(F.zeroifnull(F.sum("buyers")), *totals).first()
+
+    sizes = [total / _UNIT + _PRIOR_PURCHASES for total in totals]
+    prior = _PRIOR_PURCHASES * F.col("buyers") / max(everything, 1)
+    shares = F.zip_with("votes", F.lit(sizes), lambda own, size: (own / _UNIT + prior) / size)
+    logs = F.transform(shares, lambda share: F.floor(_UNIT * F.log(share)))
+    return counted.select("product_id", logs.alias("log_shares")), sizes
+
+
+def _memberships(purchases: DataFrame, sizes: list[float]) -> DataFrame:
+    """Each customer's chances of having each taste, given the `log_shares` of their products."""
+    logs = (F.sum(F.col("log_shares")[k]) / _UNIT + math.log(size) for k, size in enumerate(sizes))
+    scored = purchases.groupBy("customer_id").agg(
+        F.count("*").alias("products"), F.array(*logs).alias("logs")
     )
+    scored = scored.withColumn("best", F.array_max("logs"))
+    odds = scored.withColumn("odds", F.transform("logs", lambda log: F.exp(log - F.col("best"))))
+    return odds.select("customer_id", "products", _normalised("odds").alias("membership"))
+
+
+def _normalised(weights: str) -> Column:
+    def scaled(total: Column) -> Column:
+        return F.transform(weights, lambda weight: weight / F.greatest(total, F.lit(1.0)))
+
+    return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight, scaled)
 
 
-def _best_sellers(buyers: DataFrame, owned: DataFrame, count: int) -> DataFrame:
-    """For a customer with n products, the n + `count` most popular, which hold enough new ones."""
+def _favourites(shares: DataFrame, customers: DataFrame, count: int) -> DataFrame:
+    """For a customer with n products, the n + `count` first of their taste, with their `place`."""
+    liked = shares.select("product_id", F.posexplode("log_shares").alias("taste", "log_share"))
     ranking = OrderedGroups.of(
-        buyers.select(F.lit(0).alias("all"), (-F.col("buyers")).alias("fewer"), "product_id"),
-        key="all",
-        order=["fewer", "product_id"],
+        liked.select("taste", (-F.col("log_share")).alias("less"), "product_id"),
+        key="taste",
+        order=["less", "product_id"],
     ).with_sum_before("place", F.lit(1))
+    taste = (F.array_position("membership", F.array_max("membership")) - 1).cast("int")
     places = F.sequence(F.lit(0).cast("long"), F.col("products") + (count - 1))
-    wanted = owned.select("customer_id", F.explode(places).alias("place"))
-    return salted_join(wanted, ranking.rows().select("place", "product_id"), "place")
+    wanted = customers.select("customer_id", taste.alias("taste"), F.explode(places).alias("place"))
+    key = ["taste", "place"]
+    return salted_join(wanted, ranking.rows().select(*key, "product_id"), key)
