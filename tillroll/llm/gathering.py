@@ -10,6 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _PIECE = 2**16
+_SLOTS = 2**24
+
+
+def slots_of(hashes: np.ndarray) -> np.ndarray:
+    """Which of the bits of `filled_slots` stands for each of these hashes."""
+    return hashes & _SLOTS - 1
+
+
+def filled_slots(rows: DataFrame) -> np.ndarray:
+    """Words of 64 bits, in which the slot of each row's `hash` is set. They take two megabytes."""
+    slots = rows.select(F.col("hash").bitwiseAND(_SLOTS - 1).cast("int").alias("slot"))
+    bits = F.bit_or(F.expr("shiftleft(1L, slot % 64)")).alias("bits")
+    filled = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(bits).toArrow()
+    words = np.zeros(_SLOTS // 64, "<i8")
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return words
 
 
 def most_frequent(keys: DataFrame, count: str, most: int) -> DataFrame:

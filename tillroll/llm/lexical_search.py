@@ -27,11 +27,11 @@ from pyspark.sql.types import StructType
 
 from tillroll.llm.blocks import blocks, places_within, raw_bytes, span_hashes
 from tillroll.llm.columns import text_of
+from tillroll.llm.gathering import filled_slots, slots_of
 from tillroll.operators.skew import salted_join
 from tillroll.sources.scratch import materialize, materialize_counted
 
 _EXACT_DOUBLES = 2**53
-_FILTER_BITS = 24
 _FULL_IMPACT = 10**6
 
 # Letters and digits of ASCII in lower case, all bytes beyond ASCII as they are, and 0 for the rest.
@@ -102,11 +102,11 @@ def top_documents(
         raise ValueError(f"k must be at least 1, not {k}")
     items = items.select("item_id", text_of("text").alias("text"))
     item_id = StructType().add("item_id", items.schema[0].dataType)
-    listed = items.mapInArrow(_item_terms, _with(item_id, "term binary, slot int"))
+    listed = items.mapInArrow(_item_terms, _with(item_id, "term binary, hash long"))
     asked, term_count = materialize_counted(listed.distinct())
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of("text").alias("text"))
-    index = partial(_tiles, wanted=_term_filter(asked), most=tiling.tile_documents)
+    index = partial(_tiles, wanted=filled_slots(asked), most=tiling.tile_documents)
     tiles = materialize(texts.mapInArrow(index, _TILE))
     sums = (F.zeroifnull(F.sum(name)) for name in ("documents", "tokens", "postings"))
     [(documents, tokens, postings)] = tiles.agg(*sums).collect()
@@ -225,30 +225,18 @@ def _terms(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return terms.dictionary_encode(), np.diff(np.searchsorted(edges[runs], offsets))
 
 
-def _slots(terms: pa.Array) -> np.ndarray:
+def _hashes(terms: pa.Array) -> np.ndarray:
     data, offsets = raw_bytes(terms)
-    hashes = span_hashes(data, offsets[:-1], offsets[1:])
-    return (hashes >> np.uint64(64 - _FILTER_BITS)).astype(np.int32)
+    return span_hashes(data, offsets[:-1], offsets[1:]).view(np.int64)
 
 
 def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch, batch["text"]):
-            terms, lengths = _terms(block["text"])
+            numbered, lengths = _terms(block["text"])
             owners = block[0].take(np.repeat(np.arange(len(block)), lengths))
-            slots = _slots(terms.dictionary)[terms.indices.to_numpy()]
-            yield pa.record_batch(
-                {"item_id": owners, "term": terms.dictionary_decode(), "slot": slots}
-            )
-
-
-def _term_filter(asked: DataFrame) -> np.ndarray:
-    """A bit for each slot that an item's term hashes to: two megabytes, for any number of items."""
-    bits = F.bit_or(F.expr("shiftleft(1L, slot % 64)")).alias("bits")
-    filled = asked.groupBy(F.shiftright("slot", 6).alias("word")).agg(bits).toArrow()
-    words = np.zeros(2**_FILTER_BITS // 64, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return words
+            terms = numbered.dictionary_decode()
+            yield pa.record_batch({"item_id": owners, "term": terms, "hash": _hashes(terms)})
 
 
 def _tiles(
@@ -263,7 +251,7 @@ def _tiles(
 
 def _tile(docs: pa.RecordBatch, wanted: np.ndarray) -> pa.RecordBatch:
     terms, lengths = _terms(docs["text"])
-    slots, numbers = _slots(terms.dictionary), terms.indices.to_numpy().astype(np.int64)
+    slots, numbers = slots_of(_hashes(terms.dictionary)), terms.indices.to_numpy().astype(np.int64)
     is_wanted = (wanted[slots >> 6] >> (slots & 63) & 1).astype(bool)
     uses = (numbers << 16 | np.repeat(np.arange(len(docs)), lengths))[is_wanted[numbers]]
     postings, counts = np.unique(uses, return_counts=True)
