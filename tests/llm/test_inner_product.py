@@ -63,15 +63,28 @@ def test_a_search_can_end_in_the_first_band(spark):
 
 def test_odd_vectors(spark):
     fit = [(1, [2, 1]), (2, [-3]), (3, []), (4, [2**30, 1]), (4, [2**30, 1]), (5, [2**30, 2])]
-    unfit = [(None, [1, 1]), (6, None), (7, [1, None]), (8, [2**40, 1])]
+    unfit = [(None, [1, 1]), (6, None), (7, [1, None])]
     table = vectors(spark, fit + unfit)
     found = top_inner_products(table, table, 9).collect()
     assert sorted(map(tuple, found)) == full_comparison(dict(fit).items(), fit, 9)
 
 
+def test_long_vectors_take_part_and_only_a_returned_score_must_fit(spark):
+    far = 2_560_000_000
+    rows = [(0, [256, 0]), (1, [far, 0]), (2, [128, 0]), (50, [far, 256]), (7, [-(2**100), 0])]
+    rows += [(8, [2**70, -far * 2**62]), (9, [0, 0, 2**120])]
+    doubles = [(number, list(map(float, vector))) for number, vector in rows]
+    table = spark.createDataFrame(doubles, "vec_id long, vector array<double>")
+    found = top_inner_products(table.where("vec_id = 50"), table, 5).collect()
+    assert sorted(map(tuple, found)) == full_comparison([rows[3]], rows, 5)
+    with pytest.raises(Exception, match="a score of query 50 exceeds a long"):
+        top_inner_products(table.where("vec_id = 50"), table, 6).collect()
+
+
 def test_quantising_rounds_down_and_marks_what_is_not_finite(spark):
-    values = F.lit([0.5, -0.001, float("nan"), float("inf"), 1e38]).cast("array<float>")
-    assert spark.range(1).select(quantised(values, 256)).first()[0] == [128, -1, None, None, None]
+    values = F.lit([0.5, -0.001, float("nan"), float("inf"), 2.0**120]).cast("array<float>")
+    [(whole,)] = spark.range(1).select(quantised(values, 256)).collect()
+    assert whole == [128, -1, None, None, 2**128]
 
 
 def test_empty_tables(spark):

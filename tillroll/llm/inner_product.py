@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from tillroll.llm.blocks import places_within
 from tillroll.sources.scratch import materialize, materialize_counted
 
-_MOST_SQUARED_LENGTH = 2.0**62
-_NO_FLOOR = -(2**63)
+# The ends of a long's range stand for all scores from there outwards.
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+_NO_FLOOR = _LOWEST
+_SAFE_IN_LONGS = 2.0**62
 _SLACK = 1 + 1e-9
 _LEADING_SHARE = 0.8
 _LARGEST_STEP = 512
@@ -35,11 +37,15 @@ _FOUND = "query_id long, vec_id long, score long"
 
 
 def quantised(vector: Column, scale: int) -> Column:
-    """floor(scale * x) for each component, or null for one that is null, infinite or too large."""
+    """floor(scale * x) for each component as a double, which holds it exactly at any size.
+
+    A component that is null or not finite becomes null.
+    """
 
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < _MOST_SQUARED_LENGTH, F.floor(scaled))
+        small = F.when(F.abs(scaled) < _SAFE_IN_LONGS, F.floor(scaled).cast("double"))
+        return small.when(F.abs(scaled) < math.inf, scaled)
 
     return F.transform(vector, whole)
 
@@ -53,11 +59,12 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's `k` best candidates, as `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    Both tables have a `vec_id` and a `vector` of integers. Ties go to the smaller id, and a
-    candidate with the query's own id is passed over. Rows take no part if the id, the vector or a
-    component is null, or if the squared length exceeds 2**62, where scores could overflow. A
-    shorter vector ends in zeros. Repeated candidates are listed as often as they occur; of repeated
-    query ids the least vector counts. `band_rows` and `block_rows` only size the tasks.
+    Both tables have a `vec_id` and a `vector` of whole numbers, as integers or doubles. Ties go to
+    the smaller id, and a candidate with the query's own id is passed over. Rows take no part if the
+    id, the vector or a component is null. Sums never overflow; it is an error only if a score that
+    is to be returned does not fit in a long. A shorter vector ends in zeros. Repeated candidates
+    are listed as often as they occur; of repeated query ids the least vector counts. `band_rows`
+    and `block_rows` only size the tasks.
     """
     asked = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     asked, query_count = materialize_counted(_with_length(asked))
@@ -83,20 +90,20 @@ def top_inner_products(
         found = found.unionByName(_search(unfinished, banded, later, k))
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    beyond = F.raise_error(F.format_string("a score of query %d exceeds a long", "query_id"))
+    score = F.col("score")
+    return best.withColumn("score", F.when(score.isin(_LOWEST, _HIGHEST), beyond).otherwise(score))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    vectors = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return vectors.where(F.col("vec_id").isNotNull() & (_squared() <= _MOST_SQUARED_LENGTH))
-
-
-def _squared() -> Column:
-    return F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    vectors = rows.select(F.col("vec_id").cast("long"), "vector")
+    return vectors.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
 
 
 def _with_length(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("length", F.sqrt(_squared()))
+    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    return rows.withColumn("length", F.sqrt(squared))
 
 
 def _blocks_by_reach(asked: DataFrame, longest: dict[int, float], block_rows: int) -> DataFrame:
@@ -159,7 +166,7 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         good = (scores >= floors[rows]) & (ids[columns] != own_ids[rows])
 
         best = np.hstack([best, [rows[good], ids[columns[good]], scores[good]]])
-        best = best[:, np.lexsort((best[1], -best[2], best[0]))]
+        best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
         places = places_within(np.bincount(best[0]))
         floors[best[0, places == k - 1]] = best[2, places == k - 1]
         best = best[:, places < k]
@@ -172,9 +179,10 @@ def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
     lists = [column.combine_chunks() for column in columns]
     sizes = [vectors.value_lengths().to_numpy() for vectors in lists]
     width = max(size.max(initial=1) for size in sizes)
-    matrices = [np.zeros((len(vectors), width), np.int64) for vectors in lists]
-    for matrix, vectors, size in zip(matrices, lists, sizes):
-        matrix[np.arange(width) < size[:, None]] = vectors.flatten().to_numpy()
+    entries = [vectors.flatten().to_numpy() for vectors in lists]
+    matrices = [np.zeros((len(size), width), values.dtype) for size, values in zip(sizes, entries)]
+    for matrix, values, size in zip(matrices, entries, sizes):
+        matrix[np.arange(width) < size[:, None]] = values
     return matrices
 
 
@@ -200,5 +208,12 @@ def _exact_scores(
     scores = np.empty(len(rows), np.int64)
     for start in range(0, len(rows), _PAIRS_AT_A_TIME):
         pairs = slice(start, start + _PAIRS_AT_A_TIME)
-        scores[pairs] = np.einsum("ij,ij->i", asking[rows[pairs]], offered[columns[pairs]])
+        sides = asking[rows[pairs]], offered[columns[pairs]]
+        safe = np.vecdot(*(np.abs(side, dtype=np.float64) for side in sides)) < _SAFE_IN_LONGS
+        # A huge component of a safe pair meets a zero, so what it is cast to does not matter.
+        with np.errstate(invalid="ignore"):
+            scores[pairs] = np.vecdot(*(side.astype(np.int64) for side in sides))
+        for pair in np.flatnonzero(~safe):
+            wide = sum(int(a) * int(b) for a, b in zip(*(side[pair] for side in sides)))
+            scores[start + pair] = min(max(wide, _LOWEST), _HIGHEST)
     return scores
