@@ -4,9 +4,12 @@ import random
 import string
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, final_plan, prose
+from tillroll.llm import secret_scan
 from tillroll.llm.secret_examples import starter_findings
 from tillroll.llm.secret_scan import frequent_words, train_scanner
 
@@ -20,7 +23,24 @@ def drawn(alphabet, length):
 
 HEX = drawn("0123456789abcdef", 40)
 MIXED = drawn(string.ascii_letters + string.digits, 36)
+
+
+def key_block(kind, headers="", line_break="\n"):
+    lines = [f"-----BEGIN {kind}-----", *headers.splitlines(), *[MIXED + "+/"] * 10, "=a1B2"]
+    return line_break.join([*lines, f"-----END {kind}-----"])
+
+
+ENCRYPTED = key_block("RSA PRIVATE KEY", f"Proc-Type: 4,ENCRYPTED\nDEK-Info: DES-EDE3-CBC,{HEX}\n\n")
 SECRETS = [
+    ('{"private_key": "', key_block("PRIVATE KEY", line_break="\\n"), '\\n", "type": "robot"}'),
+    ("the key:\n", ENCRYPTED, "\nand so on"),
+    ("cut off: ", ENCRYPTED.partition("-----END")[0], "[...]"),
+    ("", key_block("PGP PRIVATE KEY BLOCK", "Version: Made-Up v1.2 (test)\n\n"), ""),
+    ("see postgres://admin:", "Tr0ub4dor", "@db.internal:5432/shop"),
+    ("REDIS=redis://:", "p@ss:w0rd", "@cache/0"),
+    ('db_password = "', "k9(Lm; 2\\\"x,Qz]", '" # rotated'),
+    ("password = ", "hunter2", "\n"),
+    ("{'password': '", "x7!q", "'}"),
     ('the token = "', HEX, '" follows'),
     ("ÜBER TOKEN = '", HEX.upper(), "'!!"),
     ("🙂 see ", "AKIA" + drawn(string.ascii_uppercase + "234567", 16), " here"),
@@ -34,6 +54,8 @@ HARMLESS = [
     f'sha256 = "{HEX}"',
     "card 9807915762804490 was refused",
     'api_key = "your_api_key_here"',
+    "password = None",
+    "postgres://admin:${DB_PASSWORD}@db/shop",
     "an internationalisation of Thereinganderestioned words",
     "request_id: 123e4567-e89b-12d3-a456-426614174000",
 ]
@@ -62,6 +84,25 @@ def test_held_out_findings_are_judged_right(spark, scanner):
     assert scored.agg(F.avg(right.cast("int"))).first()[0] > 0.97
 
 
+def test_the_compiled_votes_are_those_of_the_fitted_trees(spark, monkeypatch):
+    forests, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(
+        RandomForestClassifier, "fit", lambda *given: forests.append(fit(*given)) or forests[0]
+    )
+    scanner = train_scanner(starter_findings(spark, DICTIONARY, per_kind=20), DICTIONARY, trees=5)
+    features = F.expr(f"array({', '.join(secret_scan._features(scanner.pieces))})")
+    unseen = scanner.score(starter_findings(spark, DICTIONARY, per_kind=6, seed=1))
+    rows, trees = unseen.select(features, "score").collect(), forests[0].trees
+    for values, score in rows:
+        assert score == sum(tree.predict(Vectors.dense(values)) for tree in trees) / 5
+    assert len({score for _, score in rows}) > 2
+
+
+def test_repeated_rows_are_each_redacted(spark, scanner):
+    docs = documents(spark, [f"token={HEX}"] * 3, [1] * 3)
+    assert scanner.redact(docs).collect() == [(1, "token=[SECRET]")] * 3
+
+
 def test_the_path_can_decide(spark, scanner):
     docs = documents(spark, [f'value = "{MIXED}"'] * 3, source=["app/.env", "yarn.lock", None])
     found = by_id(scanner.scan(docs, F.col("source")))

@@ -19,6 +19,8 @@ _BASE64 = _ALPHANUMERIC + "+/"
 
 # What stands before a value, and where it lies, in the kinds of findings below.
 _SECRET_NAMES = ("token", "api_key", "SECRET_KEY", "secret", "password", "DB_PASSWORD", "auth")
+_PASSWORD_NAMES = ("password", "DB_PASSWORD", "passwd", "pwd", "passphrase", "secret")
+_URL_STARTS = ("postgres://admin:", "https://user:", "redis://:", "mongodb+srv://app_rw:")
 _HARMLESS_NAMES = ("commit", "sha256", "md5", "checksum", "etag", "request_id", "version", "uuid")
 _OTHER_NAMES = ("name", "title", "class", "href", "value", "data")
 _SIGNS = ("=", " = ", ' = "', ": ", '": "', "='")
@@ -26,6 +28,13 @@ _PLAIN_PATHS = ("", "web", "crawl/page.html", "src/main.py", "notes.txt")
 _SETTINGS_PATHS = (".env", "config/production.yml", "deploy/settings.py", "credentials")
 _TRIAL_PATHS = ("tests/test_login.py", "docs/setup.md", "examples/client.js", "yarn.lock")
 _PLACEHOLDERS = ("your_api_key_here", "x" * 24, "changeme123", "${ACCESS_TOKEN}", "EXAMPLEKEY12345")
+_NO_VALUES = ("None", "null", "true", "****", "<password>", "${DB_PASSWORD}", "getpass()", "{pw}")
+_KEY_STARTS = (
+    "-----BEGIN PRIVATE KEY-----\n",
+    "-----BEGIN PRIVATE KEY-----\\n",
+    "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,",
+    "-----BEGIN PGP PRIVATE KEY BLOCK-----\nComment: an example of a header\n\n",
+)
 _COMMON_WORDS = ("request", "handler", "service", "public", "content", "default", "manager")
 
 
@@ -60,19 +69,28 @@ def starter_findings(
         F.concat(F.lit("AKIA"), draw.text(string.ascii_uppercase + "234567", 16, 16)),
         F.concat(draw.one_of("ghp_", "glpat-", "xoxb-", "sk_live_", "AIza"), opaque),
         F.concat_ws(".", F.concat(F.lit("eyJ"), draw.text(_ALPHANUMERIC, 30, 60)), opaque, opaque),
-        F.concat(F.lit("-----BEGIN PRIVATE KEY-----\n"), draw.text(_BASE64, 64, 400)),
     )
+    key_block = F.concat(draw.one_of(*_KEY_STARTS), draw.text(_BASE64, 64, 400))
     password = draw.one_of(
         draw.text(_ALPHANUMERIC + "!@#%*", 8, 20),
         draw.text(string.ascii_lowercase + string.digits, 10, 24),
         F.concat(F.initcap(single), draw.text(string.digits, 2, 4), draw.text("!@#%*", 1, 2)),
     )
+    chosen = draw.one_of(
+        draw.text(_ALPHANUMERIC + "!@#%*", 4, 7),
+        F.concat(F.left(in_any_case(single), F.lit(5)), draw.text(string.digits, 1, 3)),
+        draw.text(_ALPHANUMERIC + "()[];,:=<>&? " * 2, 8, 24),
+    )
     number = draw.text(string.digits, 8, 20)
     uuid = F.concat_ws("-", *(draw.text(_HEX, size, size) for size in (8, 4, 4, 4, 12)))
     foreign_word = in_any_case(draw.text(string.ascii_lowercase, 16, 28))
     wording = in_any_case(draw.one_of(compound, identifier))
 
     secret_name = draw.one_of(*[after_name(_SECRET_NAMES)] * 7, "Authorization: Bearer ")
+    password_name = after_name(_PASSWORD_NAMES)
+    url_start = F.concat(draw.one_of(prose, "DATABASE_URL="), draw.one_of(*_URL_STARTS))
+    host = F.concat(F.lit("@"), single, F.lit(".internal:"))
+    port_and_path = F.concat(draw.text(string.digits, 2, 5), F.lit("/"), single)
     harmless_name = draw.one_of(after_name(_HARMLESS_NAMES), F.concat(prose, F.lit("commit ")))
     dummy_name = F.concat(F.lit("a dummy "), draw.one_of(*_SECRET_NAMES), F.lit("="))
     neutral = draw.one_of(prose, prose, after_name(_OTHER_NAMES))
@@ -87,20 +105,26 @@ def starter_findings(
         (True, digest, secret_name, any_path),
         (True, draw.one_of(opaque, uuid), secret_name, any_path),
         (True, password, secret_name, any_path),
+        (True, key_block, draw.one_of(neutral, secret_name, ""), any_path),
+        (True, chosen, password_name, any_path),
+        (True, draw.one_of(password, chosen, in_any_case(single), digest), url_start, any_path),
         (True, opaque, after_name(_OTHER_NAMES), settings_path),
         (False, wording, neutral, any_path),
         (False, draw.one_of(foreign_word, single), neutral, any_path),
         (False, draw.one_of(number, uuid), draw.one_of(neutral, harmless_name), any_path),
         (False, random_value, harmless_name, any_path),
         (False, random_value, neutral, other_path),
+        (False, opaque, after_name(_OTHER_NAMES), other_path),
+        (False, draw.one_of(port_and_path, chosen), draw.one_of(neutral, host), any_path),
         (False, draw.one_of(wording, single, draw.one_of(*_PLACEHOLDERS)), secret_name, any_path),
+        (False, draw.one_of(*_NO_VALUES), draw.one_of(password_name, url_start), any_path),
         (False, random_value, dummy_name, trial_path),
     ]
     findings = (
         F.struct(
             value.alias("value"),
             before.alias("before"),
-            F.concat(F.lit(" "), prose).alias("after"),
+            F.concat(F.when(before.contains("://"), "@").otherwise(" "), prose).alias("after"),
             path.alias("path"),
             F.lit(is_secret).alias("is_secret"),
         )

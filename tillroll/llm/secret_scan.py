@@ -1,7 +1,8 @@
 """Finding and redacting credentials, with a random forest that removes the false alarms.
 
-A deliberately loose pattern proposes candidates: key blocks, assigned or quoted values, and long
-runs of token characters. A forest, trained on labelled findings, then judges each by its length,
+A deliberately loose pattern proposes candidates: whole key blocks, values of any length after a
+name such as `password` or a URL's user, other assigned or quoted values from 8 characters, and runs
+of token characters from 16. A forest, trained on labelled findings, then judges each by its length,
 its character transitions, how much of it a dictionary covers, the document's path and the words
 around it. The forest is compiled into one SQL expression, so a scan needs no Python and no shuffle.
 
@@ -29,13 +30,33 @@ REDACTED = "[SECRET]"
 _CONTEXT_CHARS = 48
 _PIECE = 4
 
-_KEY_LINE = r"-----{} [A-Z ]{{0,20}}PRIVATE KEY-----"
-_KEY_BLOCK = rf"{_KEY_LINE.format('BEGIN')}[A-Za-z0-9+/=\s]*+(?:{_KEY_LINE.format('END')})?"
-_ASSIGNED = r"""(?:(?<=["'=:])|(?<=[=:] ))(?!//)[^\s"'`<>()\[\],;:=]{8,}+"""
+# A key reaches to its last line, whatever lies between. If it is cut off before that, it reaches as
+# far as header lines, base 64 and escaped line breaks do.
+_KEY_LINE = r"-----{} [A-Z0-9 ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----"
+_WHOLE_BODY = rf"[^-]*+(?:-(?!----)[^-]*+)*+{_KEY_LINE.format('END')}"
+_CUT_BODY = r"(?:[A-Za-z-]++: [^\n\\]*+|[A-Za-z0-9+/=]++|[\s\\])*+"
+_KEY_BLOCK = rf"{_KEY_LINE.format('BEGIN')}(?:{_WHOLE_BODY}|{_CUT_BODY})"
+
+# Where a name or a URL announces a credential, it can have any length and any characters.
+_PASSWORD_NAME = "(?i:password|passwd|passphrase|pwd|secret)"
+_KEY_NAME = f"(?:{_PASSWORD_NAME}|(?i:token|key))"
+_SIGN = r"[\x22\x27]? ?[=:] ?"
+_URL_USER = r"://[^\s/:@]{0,64}:"
+_ANNOUNCED = "|".join(
+    [
+        *(rf"(?<={_KEY_NAME}{_SIGN}{mark})(?:[^{mark}\\\n]|\\.)++(?={mark})" for mark in "\"'"),
+        rf"(?<={_URL_USER})[^\s/]+(?=@[\w\[])",
+        rf"""(?<={_PASSWORD_NAME}{_SIGN})[^\s"'=][^\s"']*+""",
+    ]
+)
+
+_AFTER_SIGN = r"""(?:(?<=["'=:])|(?<=[=:] ))"""
+_ASSIGNED = r"""(?!//)[^\s"'`<>()\[\],;:=]{8,}+"""
 _LONG_RUN = r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}+"
 _PADDING = r"""(?:={1,2}+(?=["']?(?:[^\w"']|$)))?+"""
-_NOT_A_NAME = r"""(?!["']? ?[=:] ?["']?[^\s"']{8})"""
-CANDIDATE = rf"{_KEY_BLOCK}|(?:{_ASSIGNED}|{_LONG_RUN}){_PADDING}{_NOT_A_NAME}"
+_NOT_A_NAME = rf"""(?!["']? ?[=:] ?["']?[^\s"']{{8}})(?!(?<={_KEY_NAME}){_SIGN})"""
+_END = _PADDING + _NOT_A_NAME
+CANDIDATE = rf"{_KEY_BLOCK}|{_AFTER_SIGN}(?:{_ANNOUNCED}|{_ASSIGNED}{_END})|{_LONG_RUN}{_END}"
 
 # How issuers mark their keys, and the words and paths that speak for or against a credential.
 _ISSUER_PREFIX = (
@@ -45,6 +66,7 @@ _ISSUER_PREFIX = (
 _SECRET_WORDS = "secret|token|passw|pwd|credential|auth|bearer|key"
 _HARMLESS_WORDS = r"commit|sha\d|md5|hash|digest|checksum|etag|revision|version|uuid|(\b|_)id\b"
 _PLACEHOLDER_WORDS = "example|sample|dummy|fake|placeholder|changeme|your|redacted|xxxx"
+_NO_VALUE = r"^(\$|<.*>$|\{.*\}$|\*+$|(none|null|nil|true|false)\W?$|[a-z_.]+[(\[]\W*$)"
 _TRIAL_PATH = r"test|spec|fixture|example|sample|docs?/|readme|\.lock$|\.sum$"
 _SETTINGS_PATH = r"\.env|config|settings|credential|secret|\.(ini|properties|ya?ml|toml|tf)$"
 
@@ -70,8 +92,8 @@ class SecretScanner:
 
         A secret has a `start` in characters from 0, a `length` and a `score` from `threshold` up.
         It is replaced by `[SECRET]`, and all else stays as it is. A null text has no candidates and
-        stays null, and a null path says nothing. Each row is judged by itself, and columns with the
-        names of the results are replaced.
+        stays null, and a null path says nothing. Each row is judged by itself, whole and as often as
+        it is repeated, and columns with the names of the results are replaced.
         """
         rows, results = self._scanned(docs, path, threshold)
         kept = (_carried(docs, name) for name in docs.columns if name.lower() not in results)
@@ -195,12 +217,14 @@ def _features(pieces: Sequence[str], prefix: str = "") -> list[str]:
         has(value, "^[0-9a-fA-F]++$"),
         has(value, _ISSUER_PREFIX),
         f"{known_pieces} / greatest({length} - {_PIECE - 1}, 1)",
-        has(value, rf"(?i){_PLACEHOLDER_WORDS}|^\$"),
+        has(value, rf"(?i){_PLACEHOLDER_WORDS}|{_NO_VALUE}"),
         has(path, f"(?i){_TRIAL_PATH}"),
         has(path, f"(?i){_SETTINGS_PATH}"),
         has(before, f"(?i)({_SECRET_WORDS}){nearby}"),
         has(before, f"(?i)({_HARMLESS_WORDS}){nearby}"),
         has(before, r"[=:] ?[\x22\x27]?$"),
+        has(before, rf"{_PASSWORD_NAME}{_SIGN}[\x22\x27]?$"),
+        f"{has(before, f'{_URL_USER}$')} and {has(after, '^@')}",
         has(f"concat({before}, ' ', {after})", rf"(?i)\b({_PLACEHOLDER_WORDS})\b(?!\.\w)"),
     ]
     return [f"cast({feature} as double)" for feature in features]
