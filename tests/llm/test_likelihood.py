@@ -5,7 +5,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, final_plan, prose
 from tillroll.llm.likelihood import score_texts
 
 DEPTH = 3
@@ -83,6 +83,12 @@ def test_rows_are_scored_apart_and_a_long_text_whole(spark):
     assert rows[3].bits_per_byte < 0.01 < 5 < rows[0].bits_per_byte
 
 
+@pytest.mark.usefixtures("hot_from_three_rows")
+def test_a_frequent_word_that_is_too_long_to_broadcast_is_spread_over_tasks(spark):
+    scored = score_texts(documents(spark, ["-" * 72] * 500), F.lit(True))
+    assert "_salt" in final_plan(scored) and {row.n_known for row in scored.collect()} == {2}
+
+
 def test_without_training_rows_a_byte_costs_eight_bits(spark):
     [row] = score_texts(documents(spark, ["some words"]), F.lit(False)).collect()
     assert row[1:5] == (3, 0, 0, 0)

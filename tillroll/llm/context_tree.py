@@ -6,14 +6,14 @@ its children's by how well each has coded the training data, which mixes all tre
 
 Those estimates do not depend on the order of the data. The model therefore follows from the counts
 of grams: a byte together with the `depth` bytes before it, as one big-endian integer. Subtrees from
-depth two down are weighed in tasks. Only the two levels above them, which have at most 256 * 255
-nodes, reach the application's process.
+depth three down are weighed in tasks, and the nodes of depth two as rows of a table. Only the two
+levels above them, which have at most 256 * 255 nodes, reach the application's process.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SUBTREE_DEPTH = 2
+from tillroll.sources.scratch import materialize
+
+_SUBTREE_DEPTH, _MIDDLE_DEPTH, _TOP_DEPTH = 3, 2, 1
 _GRAMS_PER_GROUP = 50_000
-_FEWEST_GROUPS = 256
+_FEWEST_GROUPS = 512
+_NODE_COLUMNS = "bit long, ids long, zeros double, ones double, log_weighted double"
 
 
 class _Nodes(NamedTuple):
@@ -39,7 +42,7 @@ def gram_probabilities(grams: DataFrame, gram_count: int, depth: int) -> DataFra
     """`grams` with `log10`, the model's log10 probability of each last byte after the others.
 
     `grams` has `gram_count` rows, each a distinct `gram` with the times that it was `trained` on,
-    which may be 0. A subtree holds at most 256 ** (depth - 1) of them, however large the corpus.
+    which may be 0. A subtree holds at most 256 ** (depth - 2) of them, however large the corpus.
     """
     if not _SUBTREE_DEPTH <= depth <= 6:
         raise ValueError(f"the depth must be from {_SUBTREE_DEPTH} to 6 bytes")
@@ -49,29 +52,54 @@ def gram_probabilities(grams: DataFrame, gram_count: int, depth: int) -> DataFra
     grouped = grams.withColumn("group", F.pmod(F.xxhash64(subtree), F.lit(groups))).groupBy("group")
 
     def subtree_roots(table: pa.Table) -> pa.Table:
+        """The roots of a group's subtrees, under the ids of their parents."""
         found = []
         for bit in range(8):
             roots = _weighed(_leaves(table, bit), bit, depths)[0]
-            roots = roots._replace(ids=_at_depth(roots.ids, bit, _SUBTREE_DEPTH - 1))
+            roots = roots._replace(ids=_at_depth(roots.ids, bit, _MIDDLE_DEPTH))
             found.append(pa.table({"bit": np.full(len(roots.ids), bit), **roots._asdict()}))
-        return pa.concat_tables(found)
-
-    node_columns = "bit long, ids long, zeros double, ones double, log_weighted double"
-    sums = [F.sum(name).alias(name) for name in _Nodes._fields[1:]]
-    roots = grouped.applyInArrow(subtree_roots, node_columns)
-    top = _top_mixtures(roots.groupBy("bit", "ids").agg(*sums).toArrow())
-
-    def with_probabilities(table: pa.Table) -> pa.Table:
-        log10 = np.zeros(len(table))
+        roots = pa.concat_tables(found)
+        return roots.append_column("group", pa.repeat(table["group"][0], len(roots)))
+
+    node, sums = ["bit", "ids"], [F.sum(name).alias(name) for name in _Nodes._fields[1:]]
+    roots = materialize(grouped.applyInArrow(subtree_roots, f"{_NODE_COLUMNS}, group long"))
+    middle = roots.groupBy(*node).agg(*sums)
+    middle = materialize(middle.mapInArrow(_middle, f"{_NODE_COLUMNS}, own double, rest double"))
+    parent = F.expr(f"ids % shiftleft(1L, int({8 * _TOP_DEPTH} + bit))").alias("ids")
+    top = _top_mixtures(middle.groupBy("bit", parent).agg(*sums).toArrow())
+
+    def with_probabilities(table: pa.Table, parents: pa.Table) -> pa.Table:
+        log10, parents = np.zeros(len(table)), parents.sort_by("ids")
         for bit in range(8):
-            leaves = _leaves(table, bit)
-            below = _weighed(leaves, bit, depths)[1]
-            own, rest = top[bit][:, _at_depth(leaves.ids, bit, _SUBTREE_DEPTH - 1)]
+            leaves, of_bit = _leaves(table, bit), parents["bit"].to_numpy() == bit
+            ids, own, rest = (parents[name].to_numpy()[of_bit] for name in ("ids", "own", "rest"))
+            at = np.searchsorted(ids, _at_depth(leaves.ids, bit, _MIDDLE_DEPTH))
+            below = own[at] + rest[at] * _weighed(leaves, bit, depths)[1]
+            own, rest = top[bit][:, _at_depth(leaves.ids, bit, _TOP_DEPTH)]
             one = own + rest * below
             log10 += np.log10(np.where(table["gram"].to_numpy() >> 7 - bit & 1, one, 1 - one))
         return table.drop_columns("group").append_column("log10", pa.array(log10))
 
-    return grouped.applyInArrow(with_probabilities, f"{grams.schema.toDDL()}, log10 double")
+    above = roots.select("group", *node).join(middle.select(*node, "own", "rest"), node)
+    both = grouped.cogroup(above.groupBy("group"))
+    return both.applyInArrow(with_probabilities, f"{grams.schema.toDDL()}, log10 double")
+
+
+def _middle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weigh nodes of depth two, each of which comes with the sums over its children."""
+    for batch in batches:
+        for bit, children in _by_bit(batch):
+            nodes, own, rest = _weighed(children, bit, [_MIDDLE_DEPTH])
+            weighed = {"bit": np.full(len(own), bit), **nodes._asdict(), "own": own, "rest": rest}
+            yield pa.record_batch(weighed)
+
+
+def _by_bit(level: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, _Nodes]]:
+    """The nodes of each bit that has any, in order of their ids."""
+    level = level.sort_by("ids")
+    for bit in np.unique(level["bit"].to_numpy()).tolist():
+        rows = level["bit"].to_numpy() == bit
+        yield bit, _Nodes(*(level[name].to_numpy()[rows] for name in _Nodes._fields))
 
 
 def _leaves(table: pa.Table, bit: int) -> _Nodes:
@@ -117,13 +145,8 @@ def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 def _top_mixtures(level: pa.Table) -> list[np.ndarray]:
-    """For each bit, `own` and `rest` of the levels above the subtrees, by the id of a node."""
-    mixtures = []
-    for bit in range(8):
-        rows = level["bit"].to_numpy() == bit
-        nodes = _Nodes(*(level[name].to_numpy()[rows] for name in _Nodes._fields))
-        mixture = np.zeros((2, 1 << 8 * (_SUBTREE_DEPTH - 1) + bit))
-        if rows.any():
-            mixture[:, nodes.ids] = _weighed(nodes, bit, range(_SUBTREE_DEPTH - 1, -1, -1))[1:]
-        mixtures.append(mixture)
+    """For each bit, `own` and `rest` of the two top levels, by the id of a node."""
+    mixtures = [np.zeros((2, 1 << 8 * _TOP_DEPTH + bit)) for bit in range(8)]
+    for bit, nodes in _by_bit(level):
+        mixtures[bit][:, nodes.ids] = _weighed(nodes, bit, range(_TOP_DEPTH, -1, -1))[1:]
     return mixtures

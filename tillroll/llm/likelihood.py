@@ -24,6 +24,7 @@ from tillroll.llm.blocks import as_bytes, block_function, blocks, tally
 from tillroll.llm.columns import text_of
 from tillroll.llm.context_tree import gram_probabilities
 from tillroll.llm.gathering import most_frequent
+from tillroll.operators.skew import salted_join
 from tillroll.sources.scratch import materialize
 
 _END = b"\n"
@@ -94,11 +95,14 @@ def score_texts(
     rows = docs.select(F.struct(*map(named, keep)).alias("kept"), partly.alias("sums"))
     rows = materialize(rows.select(F.monotonically_increasing_id().alias("row"), "kept", "sums.*"))
 
-    rare_words = rows.select("row", F.explode("rare_words").alias("word")).join(words, "word")
+    # A key that is not broadcast can still be frequent, as a long rule of dashes is.
+    rare_words = rows.select("row", F.explode("rare_words").alias("word"))
+    rare_words = salted_join(rare_words, words, "word")
     rare_words = rare_words.groupBy("row").agg(
         F.count("*").alias("rare_known"), F.sum(F.log10(F.col("trained") + 1)).alias("rare_logs")
     )
-    rare_grams = rows.select("row", F.explode("rare_grams").alias("gram")).join(grams, "gram")
+    rare_grams = rows.select("row", F.explode("rare_grams").alias("gram"))
+    rare_grams = salted_join(rare_grams, grams, "gram")
     rare_grams = rare_grams.groupBy("row").agg(F.sum("log10").alias("rare_score"))
     rows = rows.join(rare_words, "row", "left").join(rare_grams, "row", "left")
 
