@@ -1,6 +1,10 @@
+import math
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tillroll.llm import quality
@@ -36,6 +40,35 @@ def test_held_out_texts_are_told_apart_when_several_tasks_share_the_training(spa
     assert tuple(score >= 0.7 for score in scores(spark, classifier, texts[400:])) == marks[400:]
 
 
+def test_scores_are_those_of_a_plain_trainer_that_takes_one_weight_at_a_time(spark):
+    texts, marks = zip(*map(text_and_label, range(40)))
+    docs, ftrl = documents(spark, texts), Ftrl()
+    pulls, squares = defaultdict(float), defaultdict(float)
+
+    def features(text):
+        return list(zip(*Features().of(pa.array([text]))[1:]))
+
+    def weight(column):
+        if abs(pulls[column]) <= ftrl.l1:
+            return 0
+        rate = (ftrl.beta + math.sqrt(squares[column])) / ftrl.alpha + ftrl.l2
+        return -(pulls[column] - math.copysign(ftrl.l1, pulls[column])) / rate
+
+    def chance(text):
+        return 1 / (1 + math.exp(-sum(weight(column) * x for column, x in features(text))))
+
+    for number, text in docs.where("doc_id < 30").orderBy(F.xxhash64("doc_id")).collect() * 2:
+        error = chance(text) - marks[number]
+        for column, x in features(text):
+            grown = squares[column] + (error * x) ** 2
+            slowdown = (math.sqrt(grown) - math.sqrt(squares[column])) / ftrl.alpha
+            pulls[column] += error * x - slowdown * weight(column)
+            squares[column] = grown
+
+    classifier = train_classifier(docs, labels(spark, list(enumerate(marks[:30]))), epochs=2)
+    assert scores(spark, classifier, texts) == pytest.approx(list(map(chance, texts)), abs=1e-4)
+
+
 def test_an_update_follows_the_published_formulas():
     ftrl, state = Ftrl(alpha=0.5, beta=1, l1=0.1, l2=0), np.zeros((2, 2))
     ftrl.update(state, np.array([0, 1]), np.array([1.0, 0.1]), label=1)

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, final_plan
@@ -32,6 +33,31 @@ def test_shards_are_exact_mixed_and_independent_of_the_layout(spark):
     assert not re.search("Python|Arrow|RDD|SinglePartition", final_plan(placed))
 
 
+def test_places_are_those_of_dealing_and_shuffling_plain_lists(spark):
+    def hashed(*values):
+        """Spark's hash of integers, each given with its number of bytes."""
+        state = 42
+        for value, size in values:
+            state = xxhash.xxh64_intdigest(value.to_bytes(size, "little", signed=True), state)
+        return (state + 2**63) % 2**64 - 2**63
+
+    def lot(draw, *values):
+        return hashed((0, 8), (draw, 4), *((value, 8) for value in values))
+
+    blocks, pieces = ([[] for _ in range(256)] for _ in range(2))
+    for number in sorted(range(4_096), key=lambda number: hashed((number, 8))):
+        blocks[lot(0, hashed((number, 8))) % 256].append(number)
+    matrix = communication_matrix(np.array(list(map(len, blocks))), np.full(256, 16), seed=0)
+    for block, numbers in enumerate(blocks):
+        deck = iter(sorted(enumerate(numbers), key=lambda card: lot(1, block, card[0])))
+        for piece, (place, number) in zip(np.repeat(range(256), matrix[block]), deck, strict=True):
+            pieces[piece].append((lot(2, block, place), number))
+    shuffled = [number for piece in pieces for _, number in sorted(piece)]
+
+    found = assign_shards(spark.range(4_096), 4).orderBy("shard", "slot").collect()
+    assert found == [(number, *divmod(at, 1_024)) for at, number in enumerate(shuffled)]
+
+
 def test_identical_rows_are_scattered_like_others(spark):
     two_kinds = spark.range(6_000).select((F.col("id") % 3 == 0).alias("copy"))
     rows = assign_shards(two_kinds, 4).collect()
