@@ -3,12 +3,15 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 
 TABLES is a folder with the Parquet tables `documents`, `labels` and `benchmark`. Each stage takes
-what the one before has kept, and all but the last return the columns of `documents`.
+what the one before has kept, and all but the last return the columns of `documents`, with any
+further ones unchanged. Every stage reads texts of any length whole, and turns an empty table into
+an empty one.
 """
 
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,34 +27,51 @@ from tillroll.sources.scratch import materialize
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects.
 
-    A null or empty text is judged by the bias alone. Without any labelled document nothing reaches
-    the threshold, so nothing is kept.
+    A null or empty text is judged by the bias alone, and repeated rows each by themselves. Without
+    labelled documents there is nothing to reject by, so all are kept and a warning is logged.
     """
     classifier = queries.quality_classifier(docs, queries.read_table(spark, sf_dir, "labels"))
+    if not classifier.weights.any():
+        logging.getLogger(__name__).warning("no document has a label, so none is rejected")
+        return docs
     return docs.where(classifier.score("text") >= queries.QUALITY_THRESHOLD)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies. Null and empty texts are one such group."""
+    """Keep one row of each group of near copies, that with the least id, even if it is repeated.
+
+    Null and empty texts are one such group.
+    """
     return drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MOST_DIFFERING_BITS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
+    """Drop the documents that hold a benchmark item, each row by its own text, repeated or not.
+
+    Null and empty texts hold none, and an empty benchmark drops nothing.
+    """
     return drop_leaks(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with credentials replaced and `n_chars` adjusted. Nulls stay null."""
-    text = text_of("text")
-    scanner = queries.secret_scanner(docs)
-    beside_text = docs.withColumn("n_chars", F.col("n_chars") - F.char_length(text))
-    redacted = scanner.redact(beside_text, path=F.col("source"))
-    return redacted.withColumn("n_chars", F.col("n_chars") + F.char_length(text))
+    """Keep every row, repeats too, with credentials replaced. Nulls stay null.
+
+    Where the table has them, `source` serves as the path and `n_chars` is adjusted.
+    """
+    names, scanner = set(map(str.lower, docs.columns)), queries.secret_scanner(docs)
+    path = F.col("source") if "source" in names else None
+    if "n_chars" not in names:
+        return scanner.redact(docs, path)
+    length = F.char_length(text_of("text"))
+    redacted = scanner.redact(docs.withColumn("n_chars", F.col("n_chars") - length), path)
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and whether they decode to its text. A null text has none."""
+    """Each row's token ids, and whether they decode to its text. A null or empty text has none.
+
+    Repeated rows stay, and of the other columns only `doc_id`, `lang` and `source` do.
+    """
     tokens = Tokenizer.load(queries.VOCABULARY).round_trip("text")
     encoded = docs.select("doc_id", "lang", "source", "text", tokens.alias("tokens"))
     return encoded.select(
