@@ -1,8 +1,9 @@
 """The operators with their production settings, on a folder of corpus tables.
 
 The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, quality), `benchmark`
-(item_id, text) and `embeddings` (vec_id, embedding) as Parquet. Models learn from all but one fold
-of the documents, and `held_out` marks that fold, so that a result also shows how well they do.
+(item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding) as Parquet.
+Models learn from all but one fold of the documents, and `held_out` marks that fold, so that a
+result also shows how well they do.
 """
 
 from __future__ import annotations
@@ -17,15 +18,17 @@ from tillroll.llm.inner_product import quantised, top_inner_products
 from tillroll.llm.language import learn_profiles
 from tillroll.llm.lexical_search import top_documents
 from tillroll.llm.likelihood import score_texts
+from tillroll.llm.page_archives import archived_pages, page_id, write_pages_as_arc
 from tillroll.llm.quality import QualityClassifier, train_classifier
 from tillroll.llm.repeats import remove_repeats
 from tillroll.llm.secret_examples import starter_findings
 from tillroll.llm.secret_scan import SecretScanner, frequent_words, train_scanner
 from tillroll.llm.shards import assign_shards
 from tillroll.llm.simhash import near_copy_groups
+from tillroll.llm.warc import convert_arc
 from tillroll.llm.whitening import fit_whitening, identity_error, is_usable
 from tillroll.sources.folder import ParquetFolder
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, new_folder
 
 QUALITY_THRESHOLD = 0.7
 SHINGLE_WORDS = 3
@@ -152,6 +155,18 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(docs, ~F.col("held_out"), keep=("doc_id", "held_out"))
 
 
+def page_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the pages as WARC, by way of both versions of ARC, and describe them as read back.
+
+    Of pages with the same html, null being empty, the one with the largest id holds the payload and
+    the others revisit it, as do further copies of that row. An empty table gives no rows.
+    """
+    legacy, converted = new_folder(spark, "arc"), new_folder(spark, "warc")
+    write_pages_as_arc(read_table(spark, folder, "pages"), legacy, versions=(1, 2))
+    convert_arc(spark, legacy, converted, preference=page_id(), fewest_revisit_bytes=0)
+    return archived_pages(spark, converted)
+
+
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """For each document id, whether it leaks benchmark items, how many, and the clearest case."""
     docs = read_table(spark, folder, "documents")
