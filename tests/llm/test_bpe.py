@@ -33,7 +33,7 @@ def published():
 
 def test_ids_are_those_of_the_published_library_and_decode_to_the_text(spark, tokenizer, published):
     texts = [*ODD_TEXTS, *(prose(1, 200, lang) for lang in SYLLABLES), "<|endoftext|>", "one"]
-    texts.append(prose(2, 250_000))
+    texts += [prose(2, 250_000), prose(3, 10_000).replace(" ", "")]
     docs = documents(spark, texts, decoded=["clash"] * len(texts))
     ids = docs.select("doc_id", tokenizer.encode().alias("ids"), tokenizer.round_trip(packed=True))
     found = by_id(ids.withColumn("bytes", tokenizer.decode("ids")))

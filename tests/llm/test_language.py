@@ -65,6 +65,16 @@ def test_a_tie_goes_to_the_first_name(spark):
     assert identified(spark, twins, ["same words"])[0][1:] == ("aa", 1)
 
 
+def test_a_repeated_row_counts_each_time_in_its_profile(spark):
+    def nearest(copies):
+        texts, languages = ["xyz"] * copies + ["abc"] * 2 + ["xyq"], ["a"] * (copies + 2) + ["b"]
+        learned = learn_profiles(documents(spark, texts, [1] * len(texts), lang=languages))
+        return identified(spark, learned, ["xyz", "xyz"])
+
+    once, often = nearest(1), nearest(5)
+    assert often[0][1:] == often[1][1:] and often[0].score > once[0].score
+
+
 def test_empty_tables(spark, profiles):
     nothing = learn_profiles(documents(spark, [], lang=[]))
     assert identified(spark, nothing, ["words"])[0][1:] == ("und", 0)

@@ -49,4 +49,5 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark, tmp_path):
     pages = {"page_id": [4, 4, None], "url": ["http://a.example/"] * 3, "html": ["same"] * 3}
     pq.write_table(pa.table(pages | {"content": ["clash"] * 3}), tmp_path / "pages.parquet")
     found = [(row[0], *row[3:]) for row in page_archive_round_trip(spark, tmp_path).collect()]
-    assert sorted(found, key=str) == [(4, "response", None), (4, "revisit", 4), (None, "revisit", 4)]
+    found.sort(key=str)
+    assert found == [(4, "response", None), (4, "revisit", 4), (None, "revisit", 4)]

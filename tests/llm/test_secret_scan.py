@@ -30,7 +30,7 @@ def key_block(kind, headers="", line_break="\n"):
     return line_break.join([*lines, f"-----END {kind}-----"])
 
 
-ENCRYPTED = key_block("RSA PRIVATE KEY", f"Proc-Type: 4,ENCRYPTED\nDEK-Info: DES-EDE3-CBC,{HEX}\n\n")
+ENCRYPTED = key_block("RSA PRIVATE KEY", f"Proc-Type: 4,ENCRYPTED\nDEK-Info: DES-CBC,{HEX}\n\n")
 SECRETS = [
     ('{"private_key": "', key_block("PRIVATE KEY", line_break="\\n"), '\\n", "type": "robot"}'),
     ("the key:\n", ENCRYPTED, "\nand so on"),
@@ -55,6 +55,7 @@ HARMLESS = [
     "card 9807915762804490 was refused",
     'api_key = "your_api_key_here"',
     "password = None",
+    "she had a secret: he never knew",
     "postgres://admin:${DB_PASSWORD}@db/shop",
     "an internationalisation of Thereinganderestioned words",
     "request_id: 123e4567-e89b-12d3-a456-426614174000",

@@ -2,7 +2,8 @@
 
 A pattern cuts the text into pre-tokens. Many are in the vocabulary as a whole, and a minimal
 perfect hash resolves those. The others are merged from their bytes, which are linked in a list,
-with a heap of the neighbouring pairs by rank. That takes n log n steps for any length.
+with a heap of the neighbouring pairs by rank. That takes n log n steps for any length, and a few
+hundred bytes of memory for each byte of the one pre-token that is being merged.
 
 The pattern's classes are those of the installed `regex` package. A character so new to Unicode that
 another tokenizer does not know it yet can be split differently there; it still decodes exactly.

@@ -236,8 +236,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     sums = F.array(*(F.lit(total).cast("long") for total in model.centre.sums)).cast("array<long>")
     offsets = F.zip_with("vector", sums, lambda entry, total: n * F.zeroifnull(entry) - total)
     deviation = F.aggregate(offsets, n * 0, lambda total, x: F.try_add(total, F.try_multiply(x, x)))
-    rows = vectors.select("vec_id", deviation.alias("deviation"), model.apply("vector").alias("all"))
-    rows = materialize(rows)
+    whitened = model.apply("vector").alias("all")
+    rows = materialize(vectors.select("vec_id", deviation.alias("deviation"), whitened))
     explained = F.lit(model.explained.tolist()).cast("array<double>")
     return rows.select("*", F.posexplode("all").alias("place", "whitened")).select(
         "vec_id",

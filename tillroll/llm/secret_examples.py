@@ -118,6 +118,7 @@ def starter_findings(
         (False, draw.one_of(port_and_path, chosen), draw.one_of(neutral, host), any_path),
         (False, draw.one_of(wording, single, draw.one_of(*_PLACEHOLDERS)), secret_name, any_path),
         (False, draw.one_of(*_NO_VALUES), draw.one_of(password_name, url_start), any_path),
+        (False, draw.text(string.ascii_lowercase, 1, 4), password_name, any_path),
         (False, random_value, dummy_name, trial_path),
     ]
     findings = (

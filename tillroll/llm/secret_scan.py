@@ -92,8 +92,8 @@ class SecretScanner:
 
         A secret has a `start` in characters from 0, a `length` and a `score` from `threshold` up.
         It is replaced by `[SECRET]`, and all else stays as it is. A null text has no candidates and
-        stays null, and a null path says nothing. Each row is judged by itself, whole and as often as
-        it is repeated, and columns with the names of the results are replaced.
+        stays null, and a null path says nothing. Each row is judged by itself, whole and as often
+        as it is repeated, and columns with the names of the results are replaced.
         """
         rows, results = self._scanned(docs, path, threshold)
         kept = (_carried(docs, name) for name in docs.columns if name.lower() not in results)
