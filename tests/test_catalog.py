@@ -33,7 +33,8 @@ def database(spark):
 
 
 def published(database, name="orders"):
-    return sorted(map(tuple, database.spark.newSession().table(f"{database.name}.{name}").collect()))
+    reader = database.spark.newSession()
+    return sorted(map(tuple, reader.table(f"{database.name}.{name}").collect()))
 
 
 @pytest.mark.parametrize("column", ["id", "order_id"])
@@ -82,7 +83,7 @@ def test_a_swap_that_breaks_between_its_renames_is_undone_or_finished(
 
 def test_partitions_are_kept_while_their_column_is_there(spark, database):
     table = database.table("daily")
-    spark.sql(f"CREATE TABLE {table.identifier} (id long, day long) USING parquet PARTITIONED BY (day)")
+    spark.sql(f"CREATE TABLE {table.identifier} (id long) USING parquet PARTITIONED BY (day long)")
     spark.sql(f"INSERT INTO {table.identifier} VALUES (9, 9)")
     table.refresh(spark.range(3).selectExpr("id % 2 AS day", "id"))
     assert published(database, "daily") == [(0, 0), (1, 1), (2, 0)]
@@ -108,7 +109,8 @@ def test_a_restart_skips_the_tables_that_carry_its_load_number(spark, database):
 
 def test_readers_are_told_how_each_column_changed(spark, database, caplog):
     spark.sql(f"CREATE TABLE {database.name}.items (ID int, name string, old date) USING parquet")
-    rows = spark.createDataFrame([(None, "a", 1), (1.5, None, 2)], "new double, name string, id long")
+    columns = "new double, name string, id long"
+    rows = spark.createDataFrame([(None, "a", 1), (1.5, None, 2)], columns)
     report = reload_tables(Frames({"items": rows}), database)
     assert [row[1:] for row in report.collect()] == [
         ("new", "added", None, "double", 1, 1, 2, "table"),

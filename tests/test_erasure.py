@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import bag, query_with_duckdb, records
+from tests.test_cli import run
 from tillroll.jobs.erasure import erase, erase_closed_accounts
 from tillroll.jobs.replication import MIRROR, mirror
 from tillroll.shop import Shop
@@ -49,7 +50,7 @@ def test_a_restart_finishes_the_erasure_and_erasing_again_changes_nothing(
         patch.setattr(Table, "refresh", stop_at_sessions)
         erase(shop, raw)
     for _ in range(2):
-        erase(shop, raw)
+        assert run("erase", "--source", f"layer:{raw.path}") == 0
         for name, left in LEFT.items():
             shown = [c for c in SHOP[name][0] if c not in ("updated_at", "is_deleted")]
             assert bag(raw.read(name).select(shown)) == left

@@ -14,7 +14,8 @@ from tillroll.sources.table import Table
 FACT = "customer_id long, product_id long, line_total_usd decimal(14,2)"
 MEMBERS_SQL = """
     WITH fact AS (
-        SELECT user_id, product_id, i.price_usd FROM order_items i LEFT JOIN shop_orders USING (order_id)
+        SELECT user_id, product_id, i.price_usd
+        FROM order_items i LEFT JOIN shop_orders USING (order_id)
     ),
     uses AS (
         SELECT 'customer' AS dimension, user_id AS id, price_usd, true AS is_sale FROM fact

@@ -27,7 +27,7 @@ def catalog_quarter_sales(
     prefix: str | None = None,
     year: int = 2024,
     quarter: int = 4,
-    buckets: int = 8,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Publish the star with bucketed sources and a fact by day, and query one quarter of it.
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -16,7 +17,7 @@ from tillroll.shop import SCHEMAS, Shop
 from tillroll.sources.files import child
 from tillroll.sources.folder import ParquetFolder
 from tillroll.sources.layer import Layer, Store
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, runs_in_one_process
 
 Batch = Mapping[str, DataFrame]
 """The new rows of each table that a job follows, by logical name."""
@@ -30,6 +31,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -98,23 +100,33 @@ def follow_with_state(
 ) -> None:
     """Like `follow`, for the output of `streams` that join, deduplicate or aggregate.
 
-    Their state has as many partitions as the session's shuffles have at the first run. A batch is
-    written down before `apply` gets it, since each further reading would work the state again.
+    Their state has as many partitions as the session's shuffles have at the first run, or on one
+    machine without such a setting one per core. A batch is written down before `apply` gets it,
+    since each further reading would work the state again.
     """
+    spark, values = next(iter(streams.values())).sparkSession, dict(_STATE_SETTINGS)
+    if runs_in_one_process(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        values[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     writer = _writer(streams, layer, apply, pace, prepare=materialize).outputMode(output_mode)
-    settings = next(iter(streams.values())).sparkSession.conf
-    before = {key: settings.get(key, None) for key in _STATE_SETTINGS}
-    try:
-        for key, value in _STATE_SETTINGS.items():
-            settings.set(key, value)
+    with _changed_settings(spark, values):
         query = writer.start()
+    _wait_for(query)
+
+
+@contextmanager
+def _changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """A query keeps the settings that it starts with, so the session can have its own back."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
     finally:
         for key, value in before.items():
             if value is None:
-                settings.unset(key)
+                spark.conf.unset(key)
             else:
-                settings.set(key, value)
-    _wait_for(query)
+                spark.conf.set(key, value)
 
 
 def _writer(
