@@ -3,6 +3,7 @@
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources.catalog import CatalogDatabase, Layout
 
@@ -32,6 +33,11 @@ def main(folder: str) -> None:
         assert (definition.kind, definition.layout) == ("table", layout)
     assert database.tables() == ["orders"] and len(database.unused_tables()) == 2
 
+    unused = database.unused_paths()
+    database.table("orders").refresh_where(spark.sql("SELECT 9 AS id, 2 AS day"), F.col("day") > 0)
+    assert sorted(spark.newSession().table("raw.orders").collect()) == [(0, 0), (2, 0), (9, 2)]
+    assert database.unused_paths() == unused
+
 
 if __name__ == "__main__":
     main(sys.argv[1])

@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.support import breaking
 from tests.test_cli import run
 from tests.test_monthly import FIRST_RUN, SHOP
-from tillroll.errors import Refused, StaleLoad, WriteFailed
+from tillroll.errors import Refused, StaleLoad, TableError, WriteFailed
 from tillroll.jobs import monthly
 from tillroll.jobs.reload import CHANGES_PROPERTY, reload_tables
 from tillroll.jobs.replication import replicate
@@ -92,6 +93,98 @@ def test_partitions_are_kept_while_their_column_is_there(spark, database):
     assert table.definition().layout == Layout()
 
 
+def test_declared_text_lengths_give_way_and_column_comments_stay(spark, database):
+    columns = "code char(5) COMMENT 'As printed', name varchar(2)"
+    spark.sql(f"CREATE TABLE {database.name}.items ({columns}) USING parquet")
+    rows = spark.sql("SELECT 'a' AS code, 'longer' AS name")
+    report = reload_tables(Frames({"items": rows}), database)
+    assert published(database, "items") == [("a", "longer")]
+    changes = [(row.change, row.old_type) for row in report.collect()]
+    assert changes == [("retyped", "char(5)"), ("retyped", "varchar(2)")]
+    assert database.table("items").definition().comments == {"code": "As printed"}
+
+
+@pytest.mark.parametrize(
+    "claim",
+    ["OPTIONS (pathGlobFilter '*.old')", "CLUSTERED BY (id) SORTED BY (rank) INTO 2 BUCKETS"],
+)
+def test_a_table_claims_nothing_that_is_untrue_of_its_new_files(spark, database, claim):
+    table = database.table("ranks")
+    spark.sql(f"CREATE TABLE {table.identifier} (id long, rank long) USING parquet {claim}")
+    table.replace(spark.range(2).selectExpr("id", "-id AS rank"))
+    assert published(database, "ranks") == [(0, 0), (1, -1)]
+    assert "rank" not in table.definition().sorted_by
+
+
+def test_a_view_takes_the_place_of_a_table_whose_rows_are_kept_aside(spark, database):
+    with pytest.raises(AnalysisException):
+        database.table("orders").show("SELECT no_such_column")
+    assert published(database) == [(-1,)]
+    for number in (7, 8):
+        database.table("orders").show(f"SELECT {number} AS id")
+        assert published(database) == [(number,)]
+    assert [published(database, name) for name in database.unused_tables()] == [[(-1,)]]
+
+
+@pytest.fixture
+def regions(spark, database):
+    """A table of plain SQL with a partition per region, one of them null and one oddly named."""
+    table = database.table("regions")
+    columns = "(id int) USING parquet PARTITIONED BY (region string)"
+    spark.sql(f"CREATE TABLE {table.identifier} {columns}")
+    spark.sql(f"INSERT INTO {table.identifier} VALUES (1, 'a/b=5%'), (2, 'c'), (3, 'z'), (4, NULL)")
+    return table
+
+
+def region_rows(spark, values):
+    return spark.sql(f"FROM VALUES {values} AS given(id, region)")
+
+
+def test_some_partitions_are_replaced_added_and_emptied_while_others_stay(spark, database, regions):
+    files, region = set(regions.read().inputFiles()), F.col("region")
+    rows = region_rows(spark, "(5, 'a/b=5%'), (6, 'd e'), (7, NULL)")
+    for _ in range(2):
+        assert regions.refresh_where(rows, (region < "z") | region.isNull()).rows_landed == 3
+        assert published(database, "regions") == [(3, "z"), (5, "a/b=5%"), (6, "d e"), (7, None)]
+    assert len(files & set(regions.read().inputFiles())) == 1 and database.unused_tables() == []
+    [superseded] = database.unused_paths()
+    assert not any(f"/{Path(superseded).name}/" in file for file in regions.read().inputFiles())
+
+
+def test_a_refused_load_of_partitions_changes_nothing(spark, database, regions):
+    before, scope = published(database, "regions"), F.col("region") == "c"
+    rows = region_rows(spark, "(5, 'c')")
+    with pytest.raises(TableError, match="region=z lie outside"):
+        regions.refresh_where(region_rows(spark, "(5, 'c'), (6, 'z')"), scope)
+    with pytest.raises(WriteFailed):
+        regions.refresh_where(breaking(rows), scope)
+    with pytest.raises(WriteFailed):
+        regions.refresh_where(rows, F.col("id") == 5)
+    with pytest.raises(WriteFailed, match="cannot hold empty text"):
+        regions.refresh(region_rows(spark, "(5, '')"))
+    with pytest.raises(TableError, match="only a partitioned table"):
+        database.table("orders").refresh_where(spark.range(1), F.lit(True))
+    assert published(database, "regions") == before and database.unused_tables() == []
+
+
+def test_a_stop_between_partitions_leaves_each_whole(spark, database, regions, monkeypatch):
+    rows, scope = region_rows(spark, "(5, 'c'), (6, 'z')"), F.col("region") >= "c"
+    alter = CatalogTable._alter
+
+    def stopping(table, change):
+        if "'z'" in change:
+            raise KeyboardInterrupt
+        alter(table, change)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(CatalogTable, "_alter", stopping)
+        regions.refresh_where(rows, scope)
+    assert [number for number, _ in published(database, "regions")] == [1, 3, 4, 5]
+    assert database.unused_paths() == []
+    regions.refresh_where(rows, scope)
+    assert [number for number, _ in published(database, "regions")] == [1, 4, 5, 6]
+
+
 def test_a_restart_skips_the_tables_that_carry_its_load_number(spark, database):
     def load(number, **tables):
         catalog = Catalog(spark, database.name.removesuffix("raw"))

@@ -6,8 +6,9 @@ own instead, is checked there, and is only then given the name that readers know
 - If columns and layout stay the same, the table's location is changed, which is one step.
 - Otherwise, and for a partitioned table, the old table is renamed aside and the new one takes its
   name. For that instant the name is missing, and the next load finishes a swap that stopped there.
+- A load of some partitions only changes the locations of those, one step for each.
 
-Either way the name is an ordinary table, whoever made it first, and no file is deleted. A session
+In each case the name is an ordinary table, whoever made it first, and no file is deleted. A session
 that has read the table before sees the change after `REFRESH TABLE`. The session catalog keeps
 names in lower case.
 """
@@ -18,14 +19,16 @@ import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tillroll.errors import WriteFailed
+from tillroll.errors import TableError, WriteFailed
 from tillroll.functions.keys import named
 from tillroll.operators.frames import small_frame
 from tillroll.sources.base import Audit, Load, as_defined, is_finished, resolve
@@ -38,6 +41,10 @@ ROWS_PROPERTY = "tillroll.rows"
 _SIDE_TABLE = re.compile(r".+__(new|old)_[0-9a-f]{32}")
 _LOAD_FOLDER = re.compile(r".+__[0-9a-f]{32}")
 
+# Spark's name for the partition of null, and the note by which it tells CHAR and VARCHAR from text.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -52,6 +59,14 @@ class Layout:
     def fits(self, rows: DataFrame) -> bool:
         return {*self.partition_by, *self.bucket_by} <= set(map(str.lower, rows.columns))
 
+    def guarded(self, rows: DataFrame) -> DataFrame:
+        """Fail on empty text in a partition column, which readers would get back as null."""
+        texts = (name for name, kind in rows.dtypes if kind == "string")
+        for name in [name for name in texts if name.lower() in self.partition_by]:
+            refusal = F.raise_error(f"the partition column {name} cannot hold empty text")
+            rows = rows.withColumn(name, F.when(named(name) == "", refusal).otherwise(named(name)))
+        return rows
+
     def gathered(self, rows: DataFrame) -> DataFrame:
         """One file per bucket or partition, or several where that is too much for one task."""
         if self.bucket_by:
@@ -74,6 +89,9 @@ class Definition:
     layout: Layout
     location: str | None
     properties: dict[str, str]
+    comments: dict[str, str]
+    sorted_by: tuple[str, ...]
+    read_options: dict[str, str]
 
 
 class CatalogDatabase:
@@ -135,8 +153,8 @@ class CatalogDatabase:
     def unused_paths(self) -> list[str]:
         """The folders of superseded, refused and broken loads, which no table reads any more."""
         folder, listed = self.location(), self._listed()
-        locations = (self.table(name).definition().location or "" for name in listed)
-        used = {location.rstrip("/").rpartition("/")[2] for location in locations}
+        locations = (location for name in listed for location in self.table(name).locations())
+        used = {part for location in locations for part in location.split("/")}
         entries = set(Files(self.spark, folder).names(folder)) - used
         return [child(folder, e) for e in sorted(entries) if e in listed or _LOAD_FOLDER.match(e)]
 
@@ -157,28 +175,38 @@ class CatalogTable:
         self._database = database
         self._spark = database.spark
         self.name = name
-        self.identifier = f"{database.name}.`{name.replace('`', '``')}`"
+        self.identifier = f"{database.name}.{_quoted(name)}"
 
     def exists(self) -> bool:
         return self._spark.catalog.tableExists(self.identifier)
 
     def definition(self) -> Definition:
-        [(text,)] = self._spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").collect()
-        found = json.loads(text)
-        partition_by, bucket_by = (
+        found = self._described()
+        partition_by, bucket_by, sorted_by = (
             tuple(map(str.lower, found.get(f"{kind}_columns", ())))
-            for kind in ("partition", "bucket")
+            for kind in ("partition", "bucket", "sort")
         )
+        options = found.get("storage_properties") or {}
         comment = {"comment": found["comment"]} if found.get("comment") else {}
         return Definition(
             kind="view" if found["type"] == "VIEW" else "table",
-            columns=self.read().dtypes,
+            columns=[(field.name, _declared_type(field)) for field in self.read().schema],
             table_format=found.get("provider", "").lower() or None,
             layout=Layout(partition_by, bucket_by, int(found.get("num_buckets", 0))),
             location=found.get("location"),
             properties=(found.get("table_properties") or {}) | comment,
+            comments={c["name"].lower(): c["comment"] for c in found["columns"] if "comment" in c},
+            sorted_by=sorted_by,
+            read_options={key: value for key, value in options.items() if key != "path"},
         )
 
+    def locations(self) -> list[str]:
+        """The folders that the table reads: its own, and those of its partitions."""
+        found = self._described()
+        partitions = self._partitions() if found.get("partition_columns") else []
+        described = [found, *(self._described(_partition_clause(path)) for path in partitions)]
+        return [each["location"] for each in described if each.get("location")]
+
     def read(self) -> DataFrame:
         return self._spark.table(self.identifier)
 
@@ -195,7 +223,7 @@ class CatalogTable:
         prefix, listed = f"{self.name.lower()}__old_", self._database._listed()
         for mark in (name.removeprefix(prefix) for name in listed if name.startswith(prefix)):
             if (new := self._beside("new", mark)).exists():
-                new._rename(self)
+                new._rename(self, new.definition().kind)
                 return self.definition()
         return None
 
@@ -204,24 +232,22 @@ class CatalogTable:
     ) -> Load:
         """Replace the rows and the columns, once the count and the `audit` are right.
 
-        The table keeps its comment and its properties, among which is the `load_number`.
+        The table keeps its comments and its properties, among which is the `load_number`.
         """
         self._database.create()
         old = self.settle()
         properties = old.properties if old else {}
         if is_finished(self.name, load_number, properties.get(LOAD_NUMBER_PROPERTY)):
-            sent = int(properties[ROWS_PROPERTY])
-            return Load(self.name, sent, self.read().count(), skipped=True).verified()
+            landed = self.read().count()
+            sent = int(properties.get(ROWS_PROPERTY, landed))
+            return Load(self.name, sent, landed, skipped=True).verified()
 
         mark = uuid4().hex
         new = self._beside("new", mark)
         try:
-            sent = new._write(rows, self._layout_for(rows, old), f"{self.name.lower()}__{mark}")
-            load = Load(self.name, sent, new.read().count()).verified()
-            if audit:
-                audit(self.name, new.read())
+            load = self._stage(mark, rows, self._layout_for(rows, old), old, audit)
             numbered = {} if load_number is None else {LOAD_NUMBER_PROPERTY: str(load_number)}
-            self._publish(mark, old, {ROWS_PROPERTY: str(sent), **numbered})
+            self._publish(mark, old, {ROWS_PROPERTY: str(load.rows_sent), **numbered})
         except (PySparkException, Py4JJavaError) as error:
             raise WriteFailed(self.name, error) from error
         finally:
@@ -233,47 +259,138 @@ class CatalogTable:
         """Replace the rows and keep the columns."""
         return self.replace(as_defined(self.name, rows, self.read().schema), audit=audit)
 
+    def refresh_where(self, rows: DataFrame, scope: Column, *, audit: Audit | None = None) -> Load:
+        """Replace the partitions in `scope`, a condition on partition columns, and touch no other.
+
+        All of `rows` must lie in the scope, and a partition there that gets none becomes empty.
+        Nothing is published before everything is written and checked. A stop after that leaves each
+        partition wholly old or wholly new, and the same call finishes the work.
+        """
+        old = self.settle()
+        if not old or not old.layout.partition_by:
+            raise TableError(self.name, "only a partitioned table can be replaced in part")
+        rows, mark = as_defined(self.name, rows, self.read().schema), uuid4().hex
+        new = self._beside("new", mark)
+        try:
+            replaced = self._partitions(scope)
+            load = self._stage(mark, rows, old.layout, old, audit)
+            written, filled = new.definition(), new._partitions(scope)
+            if strays := sorted(new._partitions() - filled):
+                raise TableError(self.name, f"rows of {strays[0]} lie outside what is replaced")
+            if not _reads_files_of(old, written):
+                raise TableError(self.name, "its files are of another kind; replace it whole first")
+            self._publish_partitions(written.location, replaced, filled)
+        except (PySparkException, Py4JJavaError) as error:
+            raise WriteFailed(self.name, error) from error
+        finally:
+            self._spark.sql(f"DROP TABLE IF EXISTS {new.identifier}")
+        return load
+
     def show(self, query: str) -> DataFrame:
-        """Make the name a lasting view of `query`, in one step, and read it."""
+        """Make the name a lasting view of `query`, and read it. A table there is renamed aside."""
         self._database.create()
-        verb = "ALTER" if self.exists() else "CREATE"
-        self._spark.sql(f"{verb} VIEW {self.identifier} AS {query}")
+        if not (self.exists() or self.settle()):
+            self._spark.sql(f"CREATE VIEW {self.identifier} AS {query}")
+        elif self._is_view():
+            self._spark.sql(f"ALTER VIEW {self.identifier} AS {query}")
+        else:
+            mark = uuid4().hex
+            self._spark.sql(f"CREATE VIEW {self._beside('new', mark).identifier} AS {query}")
+            self._swap(mark, "table", "view")
         return self.read()
 
     def set_properties(self, properties: Mapping[str, str]) -> None:
         pairs = ", ".join(f"{_literal(key)} = {_literal(text)}" for key, text in properties.items())
-        self._spark.sql(f"ALTER TABLE {self.identifier} SET TBLPROPERTIES ({pairs})")
+        self._alter(f"SET TBLPROPERTIES ({pairs})")
+
+    def _described(self, partition: str = "") -> dict:
+        statement = f"DESCRIBE EXTENDED {self.identifier} {partition} AS JSON"
+        return json.loads(self._spark.sql(statement).collect()[0][0])
+
+    def _is_view(self) -> bool:
+        """By the catalog's list, which also holds a view whose sources have changed under it."""
+        arguments = {"name": self._database.name}
+        views = self._spark.sql("SHOW VIEWS IN IDENTIFIER(:name)", args=arguments).collect()
+        return self.name.lower() in {name for _, name, is_temporary in views if not is_temporary}
+
+    def _partitions(self, scope: Column | None = None) -> set[str]:
+        """The partitions, or those in `scope`, as paths like `year=2024/month=7`."""
+        listed = self._spark.sql(f"SHOW PARTITIONS {self.identifier}")
+        if scope is not None:
+            columns = self.read().select(*map(named, self._described()["partition_columns"]))
+            found = [(path, *_partition_values(path).values()) for (path,) in listed.collect()]
+            as_text = ", ".join(f"_{at} string" for at in range(len(columns.schema) + 1))
+            texts = small_frame(self._spark, found, as_text)
+            values = (
+                F.nullif(texts[at], F.lit(_NULL_PARTITION)).cast(field.dataType).alias(field.name)
+                for at, field in enumerate(columns.schema, start=1)
+            )
+            listed = texts.select(texts[0], *values).where(scope)
+        return {row[0] for row in listed.collect()}
 
     def _layout_for(self, rows: DataFrame, old: Definition | None) -> Layout:
         inherited = old.layout if old and old.layout.fits(rows) else Layout()
         return self._database.layouts.get(self.name.lower(), inherited)
 
-    def _write(self, rows: DataFrame, layout: Layout, folder: str) -> int:
-        """Given a path, the table is external: renaming or dropping it leaves its files alone."""
-        table_format, path = self._database.table_format, child(self._database.location(), folder)
-        return write_counted(
-            layout.gathered(rows),
-            lambda out: layout.declared(out).saveAsTable(self.identifier, table_format, path=path),
+    def _stage(
+        self,
+        mark: str,
+        rows: DataFrame,
+        layout: Layout,
+        old: Definition | None,
+        audit: Audit | None,
+    ) -> Load:
+        """Write and check the table beside this one.
+
+        Given a path, that table is external: renaming or dropping it leaves its files alone.
+        """
+        new, table_format = self._beside("new", mark), self._database.table_format
+        path = child(self._database.location(), f"{self.name.lower()}__{mark}")
+        sent = write_counted(
+            layout.gathered(_commented(layout.guarded(rows), old.comments if old else {})),
+            lambda out: layout.declared(out).saveAsTable(new.identifier, table_format, path=path),
         )
+        load = Load(self.name, sent, new.read().count()).verified()
+        if audit:
+            audit(self.name, new.read())
+        return load
 
     def _publish(self, mark: str, old: Definition | None, properties: Mapping[str, str]) -> None:
-        new, retired = self._beside("new", mark), self._beside("old", mark)
-        if old and _only_files_differ(old, written := new.definition()):
-            location = _literal(written.location)
-            self._spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {location}")
+        new = self._beside("new", mark)
+        # Partitions have locations of their own, which would not follow the table's.
+        can_move = old and not old.layout.partition_by
+        if can_move and _reads_files_of(old, written := new.definition()):
+            self._alter(f"SET LOCATION {_literal(written.location)}")
             self.set_properties(properties)
         elif old:
             new.set_properties({**old.properties, **properties})
-            self._rename(retired, old.kind)
-            try:
-                new._rename(self)
-            except (PySparkException, Py4JJavaError):
-                retired._rename(self, old.kind)
-                raise
+            self._swap(mark, old.kind, "table")
         else:
             new.set_properties(properties)
             new._rename(self)
 
+    def _publish_partitions(self, folder: str, replaced: set[str], filled: set[str]) -> None:
+        """An emptied partition gets an empty folder, since dropping it could delete its files."""
+        self._alter(f"UNSET TBLPROPERTIES IF EXISTS ({_literal(ROWS_PROPERTY)})")
+        files = Files(self._spark, folder)
+        for path in sorted(replaced | filled):
+            clause, location = _partition_clause(path), child(folder, path)
+            files.make_folder(location)
+            change = f"{clause} SET" if path in replaced else f"ADD {clause}"
+            self._alter(f"{change} LOCATION {_literal(location)}")
+
+    def _swap(self, mark: str, old_kind: str, new_kind: str) -> None:
+        new, retired = self._beside("new", mark), self._beside("old", mark)
+        self._rename(retired, old_kind)
+        try:
+            new._rename(self, new_kind)
+        except (PySparkException, Py4JJavaError):
+            retired._rename(self, old_kind)
+            raise
+
+    def _alter(self, change: str) -> None:
+        self._spark.sql(f"ALTER TABLE {self.identifier} {change}")
+
     def _rename(self, to: CatalogTable, kind: str = "table") -> None:
         self._spark.sql(f"ALTER {kind} {self.identifier} RENAME TO {to.identifier}")
 
@@ -305,10 +422,38 @@ class Catalog:
         return self.layer(layer).table(name)
 
 
-def _only_files_differ(old: Definition, new: Definition) -> bool:
-    """Partitions have locations of their own, which would not follow the table's."""
-    shapes = [(side.columns, side.table_format, side.layout) for side in (old, new)]
-    return shapes[0] == shapes[1] and not old.layout.partition_by
+def _reads_files_of(old: Definition, new: Definition) -> bool:
+    """Whether all that one table declares is true of the other's files."""
+    shapes = [(t.columns, t.table_format, t.layout, t.read_options) for t in (old, new)]
+    return shapes[0] == shapes[1] and old.sorted_by in ((), new.sorted_by)
+
+
+def _declared_type(field: StructField) -> str:
+    return field.metadata.get(_DECLARED_TYPE, field.dataType.simpleString())
+
+
+def _commented(rows: DataFrame, comments: Mapping[str, str]) -> DataFrame:
+    """Give columns their earlier comments, unless they bring their own."""
+
+    def column(field: StructField) -> Column:
+        known = {"comment": comments[name]} if (name := field.name.lower()) in comments else {}
+        return named(field.name).alias(field.name, metadata=known | field.metadata)
+
+    return rows.select(*map(column, rows.schema)) if comments else rows
+
+
+def _partition_values(path: str) -> dict[str, str]:
+    return dict(map(unquote, part.split("=")) for part in path.split("/"))
+
+
+def _partition_clause(path: str) -> str:
+    values = _partition_values(path)
+    pairs = (f"{_quoted(name)} = {_literal(text)}" for name, text in values.items())
+    return f"PARTITION ({', '.join(pairs)})"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _literal(text: str) -> str:
