@@ -8,7 +8,7 @@ import pytest
 from tests.support import DEFINITIONS, assert_matches_sql, bag, records, settings
 from tests.test_cli import run
 from tillroll.jobs import monthly, star
-from tillroll.jobs.layouts import joins_in_place, order_buckets
+from tillroll.jobs.layouts import FACT_BY_DAY, joins_in_place, order_buckets
 from tillroll.jobs.quarters import quarter_sales
 from tillroll.plans.conformed import conformed_tables
 from tillroll.plans.summary import sales_summary
@@ -89,3 +89,32 @@ def test_plain_sql_for_a_quarter_reads_only_its_days(spark, shop_with, tmp_path)
     assert "dynamicpruning" in scan.toString() and sold == 2 * in_quarter
     assert scan.metrics().apply("numPartitions").value() == in_quarter
     assert scan.metrics().apply("numOutputRows").value() == sold
+
+
+def test_a_backfill_gives_a_full_build_for_its_days_and_leaves_other_files(spark, shop_with):
+    headers = [(1, "2024-01-31 23:59"), (2, "2024-02-01"), (3, "2024-03-01"), (4, None)]
+    late_headers = [(4, "2024-02-10"), (5, "2024-02-29 23:59"), (2, "2024-02-01")]
+    lines = [(n, n) for n in range(1, 7)] + [(7, None)]
+
+    def shop(headers, lines):
+        return shop_with(
+            shop_orders=records("order_id created_at", *headers),
+            order_items=records("order_item_id order_id", *lines),
+        )
+
+    marts = Catalog.for_trial(spark, FACT_BY_DAY).layer(star.MARTS, load_number=1)
+    with_withdrawn_order = shop([*headers, (9, "2024-02-20")], [*lines, (9, 9)])
+    first_build = star.MART_MODELS[star.FACT](Shop.open(spark, with_withdrawn_order))
+    marts.load(star.FACT, first_build)
+    files = set(marts.read(star.FACT).inputFiles())
+
+    current = shop(headers + late_headers, [*lines, (8, 2)])
+    backfill = ("backfill", "--source", current, "--target", f"catalog:{marts.name}")
+    assert run(*backfill, "--first-day", "2024-03-01", "--last-day", "2024-02-29") == 1
+    assert run(*backfill, "--first-day", "2024-02-01", "--last-day", "2024-02-29") == 0
+    assert marts.load(star.FACT, first_build).skipped
+
+    fact = marts.read(star.FACT).select(first_build.columns)
+    assert_matches_sql(fact, current, DEFINITIONS[star.FACT].read_text())
+    kept = {file.split("/")[-2] for file in files & set(fact.inputFiles())}
+    assert kept == {"order_date=2024-01-31", "order_date=2024-03-01"}

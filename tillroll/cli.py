@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import menu
 from tillroll.errors import JobError
+from tillroll.jobs.backfill import backfill_fact
 from tillroll.jobs.dashboard import publish_to_database
 from tillroll.jobs.erasure import erase
 from tillroll.jobs.layouts import FACT_BY_DAY, order_buckets
@@ -112,10 +113,7 @@ def _mirror(options: argparse.Namespace) -> None:
 
 def _reload(options: argparse.Namespace) -> None:
     """Replace catalog tables with those of the source, and show how each column has changed."""
-    target = _target(options)
-    if not isinstance(target, CatalogDatabase):
-        raise JobError("--target must be catalog:DATABASE")
-    report = reload_tables(_chosen_tables(options), target)
+    report = reload_tables(_chosen_tables(options), _catalog_target(options))
     report.show(report.count(), truncate=False)
 
 
@@ -149,6 +147,11 @@ def _marts(options: argparse.Namespace) -> None:
     _show_and_require(build_marts(_shop(options), _target(options)), "passed")
 
 
+def _backfill(options: argparse.Namespace) -> None:
+    """Rebuild some days of a fact that was built with --fact-by-day, and leave the others."""
+    backfill_fact(_shop(options), _catalog_target(options), options.first_day, options.last_day)
+
+
 def _route(options: argparse.Namespace) -> None:
     """Mirror, replicate and build the star schema. Fails at the end if a key test does."""
     shop = _shop(options)
@@ -264,6 +267,12 @@ def _target(options: argparse.Namespace) -> Target:
     return target
 
 
+def _catalog_target(options: argparse.Namespace) -> CatalogDatabase:
+    if not options.target.startswith("catalog:"):
+        raise JobError("--target must be catalog:DATABASE")
+    return _open(options.target, None, options.load_number)
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -298,6 +307,8 @@ def _parser() -> argparse.ArgumentParser:
         "--store-options": {"type": Path, "help": "JSON file of JDBC options for the store"},
         "--buckets": {"type": int, "help": "land headers and lines in so many buckets by order"},
         "--fact-by-day": {"action": "store_true", "help": "give the fact a partition per day"},
+        "--first-day": {"type": date.fromisoformat, "required": True},
+        "--last-day": {"type": date.fromisoformat, "required": True},
         "--consistent": {"action": "store_true", "help": "copy a live database as of one moment"},
         "--work-schema": {"help": "where --consistent may create tables, if not in the source's"},
         "--secret-file": {"type": Path, "required": True, "help": "holds the key to pseudonyms"},
@@ -336,6 +347,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_mask, *source, *target, "--secret-file", "--columns")
     add(_erase, *source, "--table")
     add(_marts, *source, "--table", *target, "--fact-by-day")
+    add(_backfill, *source, "--table", "--target", "--first-day", "--last-day")
     add(_route, *source, "--table", *store, "--load-number", "--buckets", "--fact-by-day")
     add(_list)
     run = add(_run, "name", *source, "--table", "--set", "--every", "--output")
