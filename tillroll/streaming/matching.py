@@ -18,6 +18,7 @@ from tillroll.plans.marts import fact_columns, fact_headers
 from tillroll.plans.staging import stage_order_items, stage_orders
 from tillroll.shop import Location, Shop
 from tillroll.sources.layer import Store
+from tillroll.streaming.lanes import LANE, in_lanes, join_in_lanes
 from tillroll.streaming.runner import Batch, Pace, arriving, follow_with_state, job_layer
 
 _FINAL = "final"
@@ -29,7 +30,7 @@ def stream_fact_order_items(
     source: Location,
     store: str | None = None,
     pace: Pace = Pace(),
-    lanes: int = 4,
+    lanes: int = 65_536,
 ) -> DataFrame:
     """Build the order-line fact from arriving lines and arriving headers.
 
@@ -37,16 +38,14 @@ def stream_fact_order_items(
     batches. When its header comes, one publication adds the complete row and rewrites that
     partition without the waiting one. Lines whose header never comes are thus soon left alone.
 
-    A stream cannot know its hot orders in advance. So every order's lines are dealt over `lanes`
-    keys, each with a copy of the header. That number must stay the same for a store.
+    The lines of a hot order spread over up to `lanes` keys. That number may change between runs.
     """
     shop = Shop.open(spark, source)
     layer = job_layer(Store(spark, store), "fact_order_items")
     lines = stage_order_items(arriving(shop, "order_items", pace)).drop("created_at")
     headers = fact_headers(stage_orders(arriving(shop, "orders", pace)))
-    dealt = lines.withColumn("lane", F.pmod(F.hash(*lines.columns), F.lit(lanes)))
-    copied = headers.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    matched = dealt.join(copied, ["order_id", "lane"]).withColumn("state", F.lit(_FINAL))
+    dealt = in_lanes(lines, lanes)
+    matched = join_in_lanes(dealt, headers, "order_id").withColumn("state", F.lit(_FINAL))
     fact = layer.table("fct_order_items").create(fact_columns(matched, "state").schema, "state")
 
     def apply(number: int, batch: Batch) -> None:
@@ -62,7 +61,7 @@ def stream_fact_order_items(
             changes.append(salted_join(fact.read(rooms), answered, "order_id", "left_anti"))
         fact.refresh(union_all(changes), rooms, batch=number, gather=False)
 
-    follow_with_state({"lines": lines, "matched": matched}, layer, apply, pace)
+    follow_with_state({"lines": dealt.drop(LANE), "matched": matched}, layer, apply, pace)
     return fact.read().drop("state")
 
 

@@ -23,12 +23,13 @@ Batch = Mapping[str, DataFrame]
 """The new rows of each table that a job follows, by logical name."""
 
 # State on the executors' disks, of which only a batch's changes go to the progress folder, and one
-# store instead of four for each partition of a join.
+# store instead of four for each partition of a join. Counting its rows would cost a read per write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
