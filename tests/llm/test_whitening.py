@@ -68,6 +68,32 @@ def test_a_large_offset_costs_no_digits(spark, kind, offset):
     assert identity_error(whitened, "whitened") < 1e-12 < identity_error(rows, "vector")
 
 
+@pytest.mark.parametrize("sizes", [[1e7], [1e10, 1e5]])
+def test_huge_vectors_cost_the_others_no_component(spark, tmp_path, sizes):
+    embeddings = np.random.default_rng(3).normal(0, 0.125, (200, 40)).astype(np.float32)
+    embeddings[: len(sizes)] *= np.array(sizes, np.float32)[:, None]
+    table = pa.table({"vec_id": range(200), "embedding": list(embeddings)})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    rows = whitened_embeddings(spark, tmp_path).orderBy("vec_id", "component").toArrow()
+    assert len(rows) == 200 * 32 and rows["identity_error"][0].as_py() < 1e-5
+
+    # A singular value decomposition of the rows does not square their condition.
+    x = np.floor(64 * embeddings.astype(np.float64)).astype(np.int64)
+    left, singular, _ = np.linalg.svd(200 * x - x.sum(axis=0), full_matrices=False)
+    whitened = rows["whitened"].to_numpy().reshape(200, 32)
+    assert np.abs(np.abs(whitened) - np.abs(left[:, :32]) * np.sqrt(200)).max() < 1e-3
+    shares = singular[:32] ** 2 / (singular**2).sum()
+    assert rows["explained"].to_numpy()[:32] == pytest.approx(shares, rel=1e-5, abs=0)
+
+
+@pytest.mark.parametrize("kind", [pa.int64(), pa.float32(), pa.float64()])
+def test_rounding_adds_no_direction_to_vectors_in_a_subspace(spark, kind):
+    draw = np.random.default_rng(4)
+    flat = draw.integers(-50, 50, (300, 3)) @ draw.integers(-9, 10, (3, 8)) + 1_000
+    rows = vectors(spark, (flat if kind == pa.int64() else flat / 7).tolist(), kind)
+    assert len(fit_whitening(rows, "vector").variances) == 3
+
+
 def test_odd_vectors_repeats_and_clashing_columns(spark):
     good = [[1.0, 0.0, 0.0], [1.0], [-1.0, 2.0, 0.0], [], [3.0, 1.0, 0.0], [3.0, 1.0, 0.0]]
     bad = [None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0, 1.0, 1.0]]

@@ -4,6 +4,10 @@ One pass over the vectors gives their mean and a second their covariance, from v
 centred before they are multiplied, so that a large common offset costs no digits. Tasks add up
 their own rows, and only a square of the dimension's size reaches the application, where `eigen`
 decomposes it.
+
+Doubles resolve a covariance only down to a share of its largest variance, which a few huge vectors
+can put above all the rest. The vectors are then projected on the directions that are still open,
+and those are solved from a covariance of their own.
 """
 
 from __future__ import annotations
@@ -17,13 +21,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DataType, FloatType, IntegralType
 
 from tillroll.functions.keys import named
 from tillroll.llm.eigen import refined_eigenpairs
 
 _ROWS_AT_A_TIME = 2_048
 
+# A variance with this share of the largest in its covariance still has about ten right digits.
+_RESOLVED_SHARE = 1e-6
+
 
 @dataclass(frozen=True)
 class Centre:
@@ -67,17 +74,7 @@ class Whitening:
 
         A shorter vector than those of the fit ends in zeros, and a longer one loses its end.
         """
-        vector = named(vector) if isinstance(vector, str) else vector
-        centre, projection = self.centre, self.components / np.sqrt(self.variances)
-
-        def whitened(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for vectors in batches:
-                for matrix in centre.subtracted_from(vectors):
-                    ends = np.arange(len(matrix) + 1) * projection.shape[1]
-                    yield pa.ListArray.from_arrays(ends, (matrix @ projection).ravel())
-
-        usable = is_usable(vector)
-        return F.when(usable, F.arrow_udf(whitened, "array<double>")(F.when(usable, vector)))
+        return _projected(vector, self.centre, self.components / np.sqrt(self.variances))
 
 
 def is_usable(vector: Column) -> Column:
@@ -91,15 +88,29 @@ def fit_whitening(
 ) -> Whitening:
     """Fit up to so many `components` to all vectors, of integers or floats, that are `is_usable`.
 
-    Repeated rows count each time, and a shorter vector ends in zeros. A direction without variance
-    cannot be whitened and is left out, so a table of equal vectors, or of none, gives no component.
-    Components of equal variance are some orthonormal basis of their space.
+    Repeated rows count each time, and a shorter vector ends in zeros. A direction with no more
+    variance than rounding gives it cannot be whitened and is left out, so a table of equal vectors,
+    or of none, gives no component. Components of equal variance are some orthonormal basis of their
+    space.
     """
     centre, matrix = covariance(rows, vector)
-    values, vectors = refined_eigenpairs(matrix)
-    noise = len(values) * np.finfo(np.float64).eps * values.max(initial=0)
-    kept = np.flatnonzero(values > noise)[:components]
-    return Whitening(centre, vectors[:, kept], values[kept], float(np.trace(matrix)))
+    size, total = len(matrix), float(np.trace(matrix))
+    wanted = size if components is None else min(components, size)
+    noise = _rounding_variance(rows.select(vector).schema[0].dataType.elementType, centre, total)
+    axes, variances = np.eye(size), np.empty(0)
+    while True:
+        values, vectors = refined_eigenpairs(matrix)
+        axes[:, len(variances) :] = axes[:, len(variances) :] @ vectors
+        resolved = values[values > max(noise, _RESOLVED_SHARE * values.max(initial=0))]
+        variances = np.append(variances, resolved)
+        if not len(resolved) or len(variances) >= wanted:
+            break
+        # Rounding tilts the open directions towards the resolved ones, whose variance leaks in.
+        tilt = size * np.finfo(np.float64).eps * resolved[0] / resolved[-1]
+        noise = max(noise, tilt**2 * resolved[-1])
+        _, matrix = covariance(rows, _projected(vector, centre, axes[:, len(variances) :].copy()))
+    kept = np.argsort(-variances, kind="stable")[:wanted]
+    return Whitening(centre, axes[:, kept], variances[kept], total)
 
 
 def covariance(rows: DataFrame, vector: Column | str) -> tuple[Centre, np.ndarray]:
@@ -120,6 +131,27 @@ def identity_error(rows: DataFrame, whitened: Column | str) -> float:
     return float(np.abs(matrix - np.eye(len(matrix))).max(initial=0))
 
 
+def _projected(vector: Column | str, centre: Centre, directions: np.ndarray) -> Column:
+    vector = named(vector) if isinstance(vector, str) else vector
+
+    def project(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in batches:
+            for matrix in centre.subtracted_from(vectors):
+                ends = np.arange(len(matrix) + 1) * directions.shape[1]
+                yield pa.ListArray.from_arrays(ends, (matrix @ directions).ravel())
+
+    usable = is_usable(vector)
+    return F.when(usable, F.arrow_udf(project, "array<double>")(F.when(usable, vector)))
+
+
+def _rounding_variance(entries: DataType, centre: Centre, total_variance: float) -> float:
+    """The most variance that a direction can owe to the rounding of the entries to their type."""
+    if isinstance(entries, IntegralType):
+        return 0.0
+    step = float(np.finfo(np.float32 if isinstance(entries, FloatType) else np.float64).eps)
+    return step**2 * (total_variance + sum((total / centre.count) ** 2 for total in centre.sums))
+
+
 def _centre(vectors: DataFrame) -> Centre:
     is_whole = isinstance(vectors.schema["vector"].dataType.elementType, IntegralType)
     entries = vectors.select(F.posexplode_outer("vector").alias("dimension", "entry"))
