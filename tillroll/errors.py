@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 
@@ -100,5 +103,14 @@ class Refused(TableError):
         self.rows = rows
 
 
+@contextmanager
+def failing_as(failure: type[ReadFailed | WriteFailed], table: str) -> Iterator[None]:
+    """Turn the errors of Spark and of databases in the block into one that names the table."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        raise failure(table, error) from error
+
+
 def _headline(error: BaseException) -> str:
     return str(error).strip().partition("\n")[0]

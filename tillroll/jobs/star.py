@@ -21,7 +21,7 @@ from tillroll.plans.orders import order_fact
 from tillroll.plans.sessions import session_fact
 from tillroll.plans.staging import STAGING_MODELS, staged, staging_query, staging_view
 from tillroll.shop import Location, Shop
-from tillroll.sources.base import Selection, Source, Target
+from tillroll.sources.base import Selection, Source, Target, load_together
 from tillroll.sources.catalog import CatalogDatabase
 from tillroll.sources.layer import Store
 
@@ -47,7 +47,7 @@ FACT_TESTS = (f"unique_{marts.FACT_KEY}", f"not_null_{marts.FACT_KEY}")
 def land_sources(shop: Shop, raw: Target) -> Shop:
     """Replace the four tables that the star schema is made of in `raw`, and return that copy."""
     names = [shop.physical_name(name) for name in STAGING_MODELS]
-    side_by_side(shop.spark, names, lambda name: raw.load(name, shop.source.read(name)))
+    load_together(shop.spark, raw, names, shop.source.read)
     return shop.copied_to(raw)
 
 
@@ -55,16 +55,15 @@ def build_marts(shop: Shop, target: Target) -> DataFrame:
     """Create the staging views, store the four marts, and test the stored fact's key.
 
     The report has a row per view, table and test. A failed test is logged and reported, but leaves
-    the tables in place: marts with a few doubled lines serve better than none.
+    the tables in place: marts with a few doubled lines serve better than none. In a catalog or a
+    database, a mart that cannot be written leaves all four as they were.
 
     If the shop and the target both lie in the catalog, the views are kept there and follow the
     shop's tables. Otherwise they last as long as the session.
     """
     spark = shop.spark
     views = side_by_side(spark, STAGING_MODELS, lambda name: _view(shop, name, target).count())
-    loads = side_by_side(
-        spark, MART_MODELS, lambda name: target.load(name, MART_MODELS[name](shop))
-    )
+    loads = load_together(spark, target, MART_MODELS, lambda name: MART_MODELS[name](shop))
     failures = dict(zip(FACT_TESTS, key_failures(target.read(FACT), [marts.FACT_KEY])))
     for name, count in failures.items():
         if count:

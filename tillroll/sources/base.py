@@ -6,15 +6,19 @@ from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol, runtime_checkable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillroll.concurrency import side_by_side
 from tillroll.errors import CountMismatch, MissingTable, NoTables, SchemaDrift, StaleLoad
 from tillroll.functions.keys import named
 
 Audit = Callable[[str, DataFrame], None]
 """Looks at a table's name and its newly written rows, and raises to keep them from readers."""
 
+RowsOf = Callable[[str], DataFrame]
+"""Gives the rows to load for a table's name."""
+
 
 @dataclass(frozen=True)
 class Load:
@@ -52,6 +56,26 @@ class Target(Source, Protocol):
         """Create the table or replace its rows and columns, and verify the row count."""
 
 
+@runtime_checkable
+class Withholding(Protocol):
+    """A target that can keep several tables from readers until all are written and checked."""
+
+    def load_together(self, names: Iterable[str], rows_of: RowsOf) -> dict[str, Load]:
+        """Load all of these tables. If one cannot be written, none is replaced."""
+
+
+def load_together(
+    spark: SparkSession, target: Target, names: Iterable[str], rows_of: RowsOf
+) -> dict[str, Load]:
+    """Load tables that readers join with each other, as one change if the target is `Withholding`.
+
+    Any other target replaces each table as soon as it is written.
+    """
+    if isinstance(target, Withholding):
+        return target.load_together(names, rows_of)
+    return side_by_side(spark, names, lambda name: target.load(name, rows_of(name)))
+
+
 class Size(NamedTuple):
     """A table's numbers of columns and rows, and as text its latest time, if it has one."""
 

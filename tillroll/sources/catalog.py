@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
@@ -28,10 +29,11 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillroll.errors import TableError, WriteFailed
+from tillroll.concurrency import side_by_side
+from tillroll.errors import TableError, WriteFailed, failing_as
 from tillroll.functions.keys import named
 from tillroll.operators.frames import small_frame
-from tillroll.sources.base import Audit, Load, as_defined, is_finished, resolve
+from tillroll.sources.base import Audit, Load, RowsOf, as_defined, is_finished, resolve
 from tillroll.sources.files import Files, child
 from tillroll.sources.scratch import write_counted
 
@@ -133,6 +135,21 @@ class CatalogDatabase:
         """Publish `rows` under `name`. If that fails, readers keep seeing what they saw before."""
         return self.table(name).replace(rows, load_number=self.load_number)
 
+    def load_together(self, names: Iterable[str], rows_of: RowsOf) -> dict[str, Load]:
+        """Write and check all of these tables, and only then publish any.
+
+        The catalog has no transactions, so the names still change one by one, but within moments
+        and not as far apart as the writes end. A stop in those moments is mended by a rerun.
+        """
+        with ExitStack() as cleanup:
+
+            def stage(name: str) -> Callable[[], Load]:
+                staged = self.table(name).staged(rows_of(name), load_number=self.load_number)
+                return cleanup.enter_context(staged)
+
+            publishers = side_by_side(self.spark, names, stage)
+            return side_by_side(self.spark, publishers, lambda name: publishers[name]())
+
     def create(self) -> None:
         """Create the database, unless it exists already."""
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": self.name})
@@ -234,26 +251,41 @@ class CatalogTable:
 
         The table keeps its comments and its properties, among which is the `load_number`.
         """
+        with self.staged(rows, audit=audit, load_number=load_number) as publish:
+            return publish()
+
+    @contextmanager
+    def staged(
+        self, rows: DataFrame, *, audit: Audit | None = None, load_number: int | None = None
+    ) -> Iterator[Callable[[], Load]]:
+        """The two halves of `replace`: write and check the rows, and yield what publishes them.
+
+        Writing can take hours, so publishing goes by what the table is by then. A load that a later
+        number has overtaken fails, and one that another attempt has finished is skipped.
+        """
         self._database.create()
-        old = self.settle()
-        properties = old.properties if old else {}
-        if is_finished(self.name, load_number, properties.get(LOAD_NUMBER_PROPERTY)):
-            landed = self.read().count()
-            sent = int(properties.get(ROWS_PROPERTY, landed))
-            return Load(self.name, sent, landed, skipped=True).verified()
+        old, mark = self.settle(), uuid4().hex
+        if earlier := self._finished(old, load_number):
+            yield lambda: earlier
+            return
+
+        def publish() -> Load:
+            with failing_as(WriteFailed, self.name):
+                current = self.settle()
+                if finished := self._finished(current, load_number):
+                    return finished
+                numbered = {} if load_number is None else {LOAD_NUMBER_PROPERTY: str(load_number)}
+                self._publish(mark, current, {ROWS_PROPERTY: str(load.rows_sent), **numbered})
+            return load
 
-        mark = uuid4().hex
-        new = self._beside("new", mark)
         try:
-            load = self._stage(mark, rows, self._layout_for(rows, old), old, audit)
-            numbered = {} if load_number is None else {LOAD_NUMBER_PROPERTY: str(load_number)}
-            self._publish(mark, old, {ROWS_PROPERTY: str(load.rows_sent), **numbered})
-        except (PySparkException, Py4JJavaError) as error:
-            raise WriteFailed(self.name, error) from error
+            with failing_as(WriteFailed, self.name):
+                load = self._stage(mark, rows, self._layout_for(rows, old), old, audit)
+            yield publish
         finally:
-            if self.exists() or not old:
-                self._spark.sql(f"DROP TABLE IF EXISTS {new.identifier}")
-        return load
+            # A swap that stopped between its renames needs the new table to be finished.
+            if self.exists() or not self._beside("old", mark).exists():
+                self._spark.sql(f"DROP TABLE IF EXISTS {self._beside('new', mark).identifier}")
 
     def refresh(self, rows: DataFrame, *, audit: Audit | None = None) -> Load:
         """Replace the rows and keep the columns."""
@@ -272,16 +304,14 @@ class CatalogTable:
         rows, mark = as_defined(self.name, rows, self.read().schema), uuid4().hex
         new = self._beside("new", mark)
         try:
-            replaced = self._partitions(scope)
-            load = self._stage(mark, rows, old.layout, old, audit)
-            written, filled = new.definition(), new._partitions(scope)
-            if strays := sorted(new._partitions() - filled):
-                raise TableError(self.name, f"rows of {strays[0]} lie outside what is replaced")
-            if not _reads_files_of(old, written):
-                raise TableError(self.name, "its files are of another kind; replace it whole first")
-            self._publish_partitions(written.location, replaced, filled)
-        except (PySparkException, Py4JJavaError) as error:
-            raise WriteFailed(self.name, error) from error
+            with failing_as(WriteFailed, self.name):
+                replaced = self._partitions(scope)
+                load = self._stage(mark, rows, old.layout, old, audit)
+                written, filled = new.definition(), new._partitions(scope)
+                if strays := sorted(new._partitions() - filled):
+                    raise TableError(self.name, f"rows of {strays[0]} lie outside what is replaced")
+                self._require_unchanged(old, written)
+                self._publish_partitions(written.location, replaced, filled)
         finally:
             self._spark.sql(f"DROP TABLE IF EXISTS {new.identifier}")
         return load
@@ -303,6 +333,24 @@ class CatalogTable:
         pairs = ", ".join(f"{_literal(key)} = {_literal(text)}" for key, text in properties.items())
         self._alter(f"SET TBLPROPERTIES ({pairs})")
 
+    def _finished(self, table: Definition | None, load_number: int | None) -> Load | None:
+        """The attempt at this numbered load that has finished the table, if there was one."""
+        properties = table.properties if table else {}
+        if not is_finished(self.name, load_number, properties.get(LOAD_NUMBER_PROPERTY)):
+            return None
+        self._spark.catalog.refreshTable(self.identifier)
+        landed = self.read().count()
+        sent = int(properties.get(ROWS_PROPERTY, landed))
+        return Load(self.name, sent, landed, skipped=True).verified()
+
+    def _require_unchanged(self, old: Definition, written: Definition) -> None:
+        """Partitions only fit into the very table that they were written for."""
+        current = self.definition()
+        if current.location != old.location:
+            raise TableError(self.name, "it was replaced while its partitions were being written")
+        if not _reads_files_of(current, written):
+            raise TableError(self.name, "its files are of another kind; replace it whole first")
+
     def _described(self, partition: str = "") -> dict:
         statement = f"DESCRIBE EXTENDED {self.identifier} {partition} AS JSON"
         return json.loads(self._spark.sql(statement).collect()[0][0])
