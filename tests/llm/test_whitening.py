@@ -3,7 +3,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tillroll.llm.eigen import correction, refined_eigenpairs
+from tillroll.llm.eigen import correction, refined_eigenpairs, single_eigenpairs
 from tillroll.llm.queries import whitened_embeddings
 from tillroll.llm.whitening import fit_whitening, identity_error
 
@@ -46,6 +46,22 @@ def test_one_step_doubles_the_digits_of_single_precision():
     assert np.abs(rough - exact).max() > 1e-9 and np.abs(better - exact).max() < 1e-13
 
 
+def test_the_start_is_solved_in_single_precision_and_not_rounded_from_double():
+    matrix, _ = with_spectrum(SPECTRA["wide"])
+    solved, rounded = single_eigenpairs(matrix)[1], np.linalg.eigh(matrix)[1].astype(np.float32)
+    skews = [np.abs(x.T.astype(np.float64) @ x - np.eye(len(x))).max() for x in (solved, rounded)]
+    assert solved.dtype == np.float32 and skews[0] > 10 * skews[1]
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_gaps_of_every_size_are_refined_to_double_precision(seed):
+    draw = np.random.default_rng(seed)
+    matrix, _ = with_spectrum(np.cumsum(10 ** draw.uniform(-15, 0, draw.integers(2, 120))))
+    values, found = refined_eigenpairs(matrix)
+    assert np.abs(matrix @ found - found * values).max() < 1e-14 * values[0]
+    assert np.abs(found.T @ found - np.eye(len(matrix))).max() < 1e-14
+
+
 def test_vectors_within_a_cluster_are_told_apart():
     matrix, exact = with_spectrum(SPECTRA["clustered"])
     overlaps = np.abs(np.einsum("ij,ij->j", refined_eigenpairs(matrix)[1], exact[:, ::-1]))

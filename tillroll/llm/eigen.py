@@ -7,6 +7,7 @@ of matrix products alone, and each step about doubles the number of right digits
 from __future__ import annotations
 
 import numpy as np
+from numpy.linalg import _umath_linalg as lapack
 
 _EPSILON = np.finfo(np.float64).eps
 _MOST_STEPS = 12
@@ -29,6 +30,18 @@ def refined_eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[order], vectors[:, order]
 
 
+def single_eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rising eigenvalues and their vectors, computed in single precision throughout.
+
+    `numpy.linalg.eigh` would widen the matrix, work in doubles and round its result. So this calls
+    the routine beneath it, which also comes in single precision.
+    """
+    values, vectors = lapack.eigh_lo(matrix.astype(np.float32), signature="f->ff")
+    if not np.isfinite(values).all():
+        raise np.linalg.LinAlgError("the eigenvalues did not converge")
+    return values, vectors
+
+
 def correction(matrix: np.ndarray, vectors: np.ndarray, clusters: np.ndarray) -> np.ndarray:
     """The matrix E of one step, after which X + XE is closer to the eigenvectors than X was.
 
@@ -48,7 +61,7 @@ def _eigenvectors(matrix: np.ndarray, noise: float) -> np.ndarray:
         return np.eye(len(matrix))
     # At the scale of 1, nothing that matters leaves the range of single precision.
     matrix, noise = (matrix + matrix.T) / (2 * scale), noise / scale
-    values, vectors = (a.astype(np.float64) for a in np.linalg.eigh(matrix.astype(np.float32)))
+    values, vectors = (a.astype(np.float64) for a in single_eigenpairs(matrix))
     clusters = _clusters(matrix, values, vectors)
 
     for _ in range(_MOST_STEPS):
