@@ -5,7 +5,7 @@ import pytest
 
 from tillroll.llm.eigen import correction, refined_eigenpairs, single_eigenpairs
 from tillroll.llm.queries import whitened_embeddings
-from tillroll.llm.whitening import fit_whitening, identity_error
+from tillroll.llm.whitening import covariance, fit_whitening, identity_error
 
 SPECTRA = {
     "spread": np.linspace(1, 50, 40),
@@ -110,6 +110,14 @@ def test_rounding_adds_no_direction_to_vectors_in_a_subspace(spark, kind):
     assert len(fit_whitening(rows, "vector").variances) == 3
 
 
+def test_sums_are_exact_beyond_64_bits_with_unusable_vectors_in_between(spark):
+    good = [[2**62 + n, -(2**62) - 3 * n][: 1 + n % 2] for n in range(9_000)]
+    mixed = [vector for kept in good for vector in (kept, None, [1, None, 3])]
+    centre, _ = covariance(vectors(spark, mixed, pa.int64()), "vector")
+    assert centre.count == len(good)
+    assert centre.sums == [sum(v[0] for v in good), sum(v[1] for v in good[1::2])]
+
+
 def test_odd_vectors_repeats_and_clashing_columns(spark):
     good = [[1.0, 0.0, 0.0], [1.0], [-1.0, 2.0, 0.0], [], [3.0, 1.0, 0.0], [3.0, 1.0, 0.0]]
     bad = [None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0, 1.0, 1.0]]

@@ -14,11 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from fractions import Fraction
 from functools import partial
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FloatType, IntegralType
@@ -40,18 +43,13 @@ class Centre:
     sums: Sequence[int | float]
 
     def subtracted_from(self, vectors: pa.Array) -> Iterator[np.ndarray]:
-        """The vectors less the mean, as the rows of a few matrices. A null one is all zeros."""
+        """Usable vectors less the mean, as the rows of a few matrices."""
         means = [Fraction(total) / self.count for total in self.sums]
         is_whole = pa.types.is_integer(vectors.type.value_type)
         # The mean in two parts, of which the first is of the vectors' own type and cancels exactly.
         coarse = np.array([round(mean) if is_whole else float(mean) for mean in means])
         fine = np.array([float(a - Fraction(b)) for a, b in zip(means, coarse.tolist())])
-        for first in range(0, len(vectors), _ROWS_AT_A_TIME):
-            part = vectors.slice(first, _ROWS_AT_A_TIME)
-            sizes = part.value_lengths().fill_null(0).to_numpy()
-            width = max(len(means), sizes.max())
-            matrix = np.zeros((len(part), width), np.int64 if is_whole else np.float64)
-            matrix[np.arange(width) < sizes[:, None]] = part.flatten().to_numpy()
+        for matrix in _matrices(vectors, len(means)):
             yield matrix[:, : len(means)] - coarse - fine
 
 
@@ -116,7 +114,7 @@ def fit_whitening(
 def covariance(rows: DataFrame, vector: Column | str) -> tuple[Centre, np.ndarray]:
     """The centre of the vectors that are `is_usable`, and their covariance with the divisor n."""
     vector = named(vector) if isinstance(vector, str) else vector
-    vectors = rows.select(vector.alias("vector")).where(is_usable(F.col("vector")))
+    vectors = rows.select(vector.alias("vector"))
     centre = _centre(vectors)
     products = vectors.mapInArrow(partial(_products, centre=centre), "cell int, product double")
     cells = products.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
@@ -136,12 +134,34 @@ def _projected(vector: Column | str, centre: Centre, directions: np.ndarray) ->
 
     def project(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
-            for matrix in centre.subtracted_from(vectors):
-                ends = np.arange(len(matrix) + 1) * directions.shape[1]
-                yield pa.ListArray.from_arrays(ends, (matrix @ directions).ravel())
+            usable = _usable(vectors)
+            parts = [part @ directions for part in centre.subtracted_from(vectors.filter(usable))]
+            values = np.concatenate([np.empty(0), *map(np.ravel, parts)])
+            ends = np.append(0, np.cumsum(usable)) * directions.shape[1]
+            yield pa.ListArray.from_arrays(ends, values, mask=pa.array(~usable))
 
-    usable = is_usable(vector)
-    return F.when(usable, F.arrow_udf(project, "array<double>")(F.when(usable, vector)))
+    return F.arrow_udf(project, "array<double>")(vector)
+
+
+def _usable(vectors: pa.Array) -> np.ndarray:
+    """`is_usable` for vectors that a task has at hand. Spark would visit each entry in turn."""
+    usable = vectors.is_valid().to_numpy(zero_copy_only=False)
+    is_finite = pc.is_finite(vectors.flatten()).fill_null(False).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(vectors.value_lengths().fill_null(0).to_numpy())
+    usable[np.searchsorted(ends, np.flatnonzero(~is_finite), "right")] = False
+    return usable
+
+
+def _matrices(vectors: pa.Array, least_width: int = 0) -> Iterator[np.ndarray]:
+    """The vectors as the rows of a few matrices in 64 bits, filled up with zeros."""
+    kind = np.int64 if pa.types.is_integer(vectors.type.value_type) else np.float64
+    for first in range(0, len(vectors), _ROWS_AT_A_TIME):
+        part = vectors.slice(first, _ROWS_AT_A_TIME)
+        sizes = part.value_lengths().to_numpy()
+        width = max(least_width, sizes.max())
+        matrix = np.zeros((len(part), width), kind)
+        matrix[np.arange(width) < sizes[:, None]] = part.flatten().to_numpy()
+        yield matrix
 
 
 def _rounding_variance(entries: DataType, centre: Centre, total_variance: float) -> float:
@@ -154,19 +174,37 @@ def _rounding_variance(entries: DataType, centre: Centre, total_variance: float)
 
 def _centre(vectors: DataFrame) -> Centre:
     is_whole = isinstance(vectors.schema["vector"].dataType.elementType, IntegralType)
-    entries = vectors.select(F.posexplode_outer("vector").alias("dimension", "entry"))
-    total = F.sum(F.col("entry").cast("decimal(38,0)" if is_whole else "double"))
-    found = entries.groupBy("dimension").agg(F.count("*"), total).collect()
-    count = sum(rows for dimension, rows, _ in found if not dimension)
-    sums = sorted((dimension, total) for dimension, _, total in found if dimension is not None)
-    return Centre(count, [int(total) if is_whole else total for _, total in sums])
+    columns = f"dimension int, rows long, total {'decimal(38,0)' if is_whole else 'double'}"
+    partial_sums = vectors.mapInArrow(partial(_sums, is_whole=is_whole), columns)
+    found = sorted(partial_sums.groupBy("dimension").agg(F.sum("rows"), F.sum("total")).collect())
+    sums = [int(total) if is_whole else total for _, _, total in found[1:]]
+    return Centre(found[0][1] if found else 0, sums)
+
+
+def _sums(batches: Iterator[pa.RecordBatch], is_whole: bool) -> Iterator[pa.RecordBatch]:
+    """A partition's sums by dimension from 1. Dimension 0 is there to carry its number of rows."""
+    rows, totals = 0, []
+    for batch in batches:
+        for matrix in _matrices(batch["vector"].filter(_usable(batch["vector"]))):
+            if is_whole:
+                # Neither half of the bits can overflow in so few rows.
+                high, low = (half.sum(axis=0).astype(object) for half in divmod(matrix, 2**32))
+                sums = high * 2**32 + low
+            else:
+                sums = matrix.sum(axis=0)
+            rows += len(matrix)
+            totals = [a + b for a, b in zip_longest(totals, sums.tolist(), fillvalue=0)]
+    number, kind = (Decimal, pa.decimal128(38)) if is_whole else (float, pa.float64())
+    totals = pa.array(map(number, [0, *totals]), kind)
+    dimensions = np.arange(len(totals), dtype=np.int32)
+    yield pa.record_batch({"dimension": dimensions, "rows": [rows] * len(totals), "total": totals})
 
 
 def _products(batches: Iterator[pa.RecordBatch], centre: Centre) -> Iterator[pa.RecordBatch]:
     """The upper triangle of the sum of a partition's outer products."""
     total = np.zeros((len(centre.sums),) * 2)
     for batch in batches:
-        for matrix in centre.subtracted_from(batch["vector"]):
+        for matrix in centre.subtracted_from(batch["vector"].filter(_usable(batch["vector"]))):
             total += matrix.T @ matrix
     cells = np.flatnonzero(np.triu(total))
     yield pa.record_batch({"cell": cells.astype(np.int32), "product": total.ravel()[cells]})
