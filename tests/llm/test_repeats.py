@@ -84,6 +84,18 @@ def test_frequent_text_is_dealt_over_groups_of_bounded_size(spark, monkeypatch):
     assert_plain(spark, texts, 100, group_bytes=2**15)
 
 
+@pytest.mark.parametrize("length", [12, 100])
+def test_periodic_and_two_letter_texts_whose_anchors_tie(spark, length):
+    draw = np.random.default_rng(length)
+    fibonacci = ["a", "ab"]
+    while len(fibonacci[-1]) < 9_000:
+        fibonacci.append(fibonacci[-1] + fibonacci[-2])
+    periods = ["".join(draw.choice(list("aé\n"), size)) for size in (1, 2, 7, 46, 47, 99, 100, 101)]
+    texts = [period * (700 // len(period)) + "." + period * 2 for period in periods]
+    texts += ["".join(draw.choice(list("ab"), 4_000, p=[0.98, 0.02])) for _ in range(3)]
+    assert_plain(spark, [*texts, fibonacci[-1], *texts[::-2]], length, group_bytes=2**15)
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     text, other = prose(8, 50), prose(9, 50)
     texts, ids = [text, text, text, other + "!", other + "?", None], [None, -5, -5, 7, 7, None]
