@@ -80,6 +80,19 @@ def test_long_texts_null_ids_repeats_and_clashing_columns(spark):
     assert rows(top_documents(docs, items, 4)) == expected
 
 
+def test_tiles_that_share_no_term_with_some_items(spark):
+    texts = [f"only{n // 7} only{n // 7} own{n}" for n in range(42)]
+    items = [f"only{n} own{41 - n}" for n in range(6)]
+    found = top_documents(documents(spark, texts), benchmark(spark, items), 9, tiling=TINY)
+    assert rows(found) == plain_search(list(enumerate(texts)), list(enumerate(items)), 9)
+
+
+def test_items_are_cut_finer_only_while_tasks_would_be_idle():
+    assert Tiling().grid(postings=2**21, item_terms=2**19, tasks=8) == (2, 8)
+    assert Tiling().grid(postings=2**21, item_terms=2**10, tasks=8) == (2, 1)
+    assert Tiling().grid(postings=2**40, item_terms=2**22, tasks=8_000) == (2**20, 4)
+
+
 def test_empty_tables(spark):
     assert top_documents(documents(spark, []), benchmark(spark, ["word"]), 5).collect() == []
     assert top_documents(documents(spark, ["word"]), benchmark(spark, []), 5).collect() == []

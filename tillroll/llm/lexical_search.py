@@ -1,9 +1,9 @@
 """Ranked keyword search, with BM25 scores in integers from dense matrix products.
 
 The corpus is read once, into tiles of a few hundred documents with the counts of those terms that
-some item may ask for. A task gets a band of such tiles and a block of items. For a hundred or so
-items at a time it lays out a dense matrix of weights over just their own terms, and multiplies that
-with each tile's dense matrix of impacts.
+some item may ask for. A task gets a band of such tiles and a block of items. For a few dozen
+items at a time it lays out a dense matrix of weights over just those of their terms that a tile
+holds, and multiplies that with the tile's dense matrix of impacts.
 
 BLAS works in doubles, which hold whole numbers below 2**53 exactly. The terms are therefore taken
 in slices so narrow that no sum can reach that bound, and the slices are added up as integers. Equal
@@ -61,11 +61,21 @@ class Scoring:
 class Tiling:
     """The sizes of the matrices and of the tasks. No result depends on them."""
 
-    tile_items: int = 128
+    tile_items: int = 32
     tile_documents: int = 512
     tile_terms: int = 1_024
     band_postings: int = 2**20
     block_terms: int = 2**20
+    fewest_block_terms: int = 2**14
+
+    def grid(self, postings: int, item_terms: int, tasks: int) -> tuple[int, int]:
+        """The numbers of bands of documents and of blocks of items, each pair of which is searched.
+
+        Few bands would leave most tasks idle, so the items are then cut finer than memory demands.
+        """
+        bands = max(1, math.ceil(postings / self.band_postings))
+        to_keep_busy = min(math.ceil(2 * tasks / bands), item_terms // self.fewest_block_terms)
+        return bands, max(1, math.ceil(item_terms / self.block_terms), to_keep_busy)
 
 
 class _Sparse(NamedTuple):
@@ -76,6 +86,12 @@ class _Sparse(NamedTuple):
     values: np.ndarray
     width: int
 
+    def only(self, kept: np.ndarray) -> _Sparse:
+        """The rows of the terms that are marked as `kept`, numbered anew."""
+        entries = kept[self.terms]
+        terms = (np.cumsum(kept) - 1)[self.terms[entries]]
+        return _Sparse(terms, self.columns[entries], self.values[entries], self.width)
+
     def dense(self, first: int, end: int) -> np.ndarray:
         part = slice(*np.searchsorted(self.terms, [first, end]))
         matrix = np.zeros((end - first, self.width))
@@ -117,18 +133,18 @@ def top_documents(
     weighted = salted_join(asked, weights, "term").groupBy("item_id")
     weighted = weighted.agg(F.collect_list(F.struct("term", "weight")).alias("terms"))
 
-    bands = max(1, math.ceil((postings + documents) / tiling.band_postings))
-    item_blocks = max(1, math.ceil(term_count / tiling.block_terms))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bands, item_blocks = tiling.grid(postings + documents, term_count, tasks)
 
     def dealt(rows: DataFrame, by: str, own: tuple[str, int], other: tuple[str, int]):
         """Each row goes to one part of its own side, and meets all parts of the other there."""
         placed = rows.withColumn(own[0], F.pmod(F.xxhash64(by), F.lit(own[1])).cast("int"))
         copied = placed.withColumn(other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))))
         # A pair is little data but much work, so pairs must not be merged into few tasks by size.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return copied.repartition(tasks, "band", "block").groupBy("band", "block")
 
     def search(band: pa.Table, block: pa.Table) -> pa.Table:
+        band, block = _with_numbered_terms(band, block)
         impacts = [_Impacts(tile, scoring, documents, tokens) for tile in band.to_struct_array()]
         firsts = range(0, max(1, len(block)), tiling.tile_items)
         parts = (block.slice(first, tiling.tile_items) for first in firsts)
@@ -143,6 +159,22 @@ def top_documents(
     return found.select("item_id", rank, "doc_id", "score").where(F.col("rank") <= k)
 
 
+def _with_numbered_terms(band: pa.Table, block: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Both sides with numbers for their terms, so that bytes are compared once and not per tile.
+
+    An item's term that the band does not hold is -1.
+    """
+
+    def with_terms(table: pa.Table, values: pa.Array) -> pa.Table:
+        ends = np.append(0, np.cumsum(pc.list_value_length(table["terms"]).to_numpy()))
+        return table.drop("terms").append_column("terms", pa.ListArray.from_arrays(ends, values))
+
+    offered = pc.list_flatten(band["terms"]).combine_chunks().dictionary_encode()
+    terms, weights = pc.list_flatten(block["terms"]).combine_chunks().flatten()
+    numbers = pc.index_in(terms, offered.dictionary).fill_null(-1)
+    return with_terms(band, offered.indices), with_terms(block, pc.make_struct(numbers, weights))
+
+
 def _exact_product(left: _Sparse, right: _Sparse, most_terms: int) -> np.ndarray:
     """The transpose of `left` times `right` in integers, for entries that are not negative."""
     largest = int(left.values.max(initial=1)) * int(right.values.max(initial=1))
@@ -162,11 +194,12 @@ class _Impacts:
     """A tile of documents, with the impact of each term on each document that holds it."""
 
     def __init__(self, tile: pa.Scalar, scoring: Scoring, documents: int, tokens: int) -> None:
-        ids, self._terms = tile["doc_ids"].values, tile["terms"].values
+        ids, terms = tile["doc_ids"].values, tile["terms"].values.to_numpy()
         self.lacks_id = ids.is_null().to_numpy(zero_copy_only=False)
         self.ids = ids.fill_null(0).to_numpy()
-        self._sizes = tile["frequencies"].values.to_numpy()
-        self._firsts = np.cumsum(self._sizes) - self._sizes
+        sizes, order = tile["frequencies"].values.to_numpy(), np.argsort(terms)
+        self._terms, self._sizes = terms[order], sizes[order]
+        self._firsts = (np.cumsum(sizes) - sizes)[order]
         self._holders = np.frombuffer(tile["holders"].as_buffer(), np.uint16)
         counts = np.frombuffer(tile["counts"].as_buffer(), np.uint32).astype(np.int64)
         # In a large corpus this product outgrows 64 bits before it is divided.
@@ -174,9 +207,9 @@ class _Impacts:
         norms = scoring.k1 * (100 - scoring.b + np.array(relative, np.int64))
         self._values = 1000 * _FULL_IMPACT * counts // (1000 * counts + norms[self._holders])
 
-    def over(self, vocabulary: pa.Array) -> _Sparse:
-        own = pc.index_in(vocabulary, self._terms).fill_null(-1).to_numpy()
-        terms = np.flatnonzero(own >= 0)
+    def over(self, vocabulary: np.ndarray) -> _Sparse:
+        own = np.searchsorted(self._terms, vocabulary)
+        terms = np.flatnonzero(self._terms.take(own, mode="clip") == vocabulary)
         sizes = self._sizes[own[terms]]
         entries = np.repeat(self._firsts[own[terms]], sizes) + places_within(sizes)
         holders, values = self._holders[entries], self._values[entries]
@@ -187,15 +220,16 @@ def _best(items: pa.Table, tiles: Sequence[_Impacts], k: int, most_terms: int) -
     """The `k` best documents of all `tiles` for each of a few items."""
     lists = items["terms"].combine_chunks()
     terms, weights = lists.flatten().flatten()
-    terms = terms.dictionary_encode()
-    numbers, owners = terms.indices.to_numpy(), pc.list_parent_indices(lists).to_numpy()
-    order = np.argsort(numbers, kind="stable")
+    vocabulary, numbers = np.unique(terms.to_numpy(), return_inverse=True)
+    owners, order = pc.list_parent_indices(lists).to_numpy(), np.argsort(numbers, kind="stable")
     asking = _Sparse(numbers[order], owners[order], weights.to_numpy()[order], len(items))
 
     # The rows of `best` are the item, the negated score, the lack of an id and the id.
     best, floors = np.empty((4, 0), np.int64), np.ones(len(items), np.int64)
     for tile in tiles:
-        scores = _exact_product(asking, tile.over(terms.dictionary), most_terms)
+        impacts = tile.over(vocabulary)
+        held = np.bincount(impacts.terms, minlength=len(vocabulary)) > 0
+        scores = _exact_product(asking.only(held), impacts.only(held), most_terms)
         if len(tile.ids) > k:
             floors = np.maximum(floors, np.partition(scores, -k, axis=1)[:, -k])
         rows, columns = np.nonzero(scores >= floors[:, None])
