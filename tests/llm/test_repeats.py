@@ -90,7 +90,7 @@ def test_periodic_and_two_letter_texts_whose_anchors_tie(spark, length):
     fibonacci = ["a", "ab"]
     while len(fibonacci[-1]) < 9_000:
         fibonacci.append(fibonacci[-1] + fibonacci[-2])
-    periods = ["".join(draw.choice(list("aé\n"), size)) for size in (1, 2, 7, 46, 47, 99, 100, 101)]
+    periods = ["".join(draw.choice(list("aé\n"), n)) for n in (1, 2, 7, 46, 47, 99, 100, 101)]
     texts = [period * (700 // len(period)) + "." + period * 2 for period in periods]
     texts += ["".join(draw.choice(list("ab"), 4_000, p=[0.98, 0.02])) for _ in range(3)]
     assert_plain(spark, [*texts, fibonacci[-1], *texts[::-2]], length, group_bytes=2**15)
