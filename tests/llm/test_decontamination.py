@@ -1,5 +1,6 @@
 import math
 from difflib import SequenceMatcher
+from itertools import compress
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
-from tillroll.llm import decontamination
+from tillroll.llm import decontamination, latent
 from tillroll.llm.decontamination import Search, common_subsequence, drop_leaks, find_leaks
 from tillroll.llm.latent import right_singular_vectors
 
@@ -48,6 +49,26 @@ def test_the_index_recalls_what_checking_every_window_against_every_item_finds(s
     assert len(indexed) >= 0.95 * len(every_pair)
 
 
+@pytest.mark.parametrize("gram_columns", [0, 100])
+def test_the_space_is_fitted_on_every_passage_of_the_corpus(spark, monkeypatch, gram_columns):
+    monkeypatch.setattr(latent, "_MOST_GRAM_COLUMNS", gram_columns, raising=False)
+    words = [f"word{number}" for number in range(12)]
+    asked = " ".join(words)
+    has = np.random.default_rng(0).random((30_000, 12)) < np.geomspace(0.6, 0.01, 12)
+    has = np.vstack([np.ones(12, bool), has])
+    texts = [" ".join(["filler", *compress(words, row)]) for row in has]
+    space = []
+    monkeypatch.setattr(decontamination, "_Finder", lambda fitted, *_: space.append(fitted))
+    find_leaks(documents(spark, texts), benchmark(spark, [asked]), Search(rank=3))
+
+    idf = 1 + np.log((1 + len(has)) / (1 + has.sum(axis=0)))
+    rows = has * idf / np.maximum(np.linalg.norm(has * idf, axis=1, keepdims=True), 1e-9)
+    matrix = np.vstack([rows[0], rows * math.sqrt(0.25 / len(rows))])
+    expected = np.linalg.norm(np.linalg.svd(matrix, full_matrices=False)[2][:3] * idf, axis=0)
+    lengths = np.linalg.norm(space[0].term_vectors, axis=1)
+    assert np.sort(lengths) == pytest.approx(np.sort(expected), rel=1e-4)
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = prose(1, 20)
     loose = " ".join(w if at % 2 or not at else f"new{at}" for at, w in enumerate(question.split()))
@@ -136,6 +157,18 @@ def test_the_distributed_svd_finds_the_leading_subspace(spark):
     assert np.abs(overlap) == pytest.approx(np.eye(5), abs=1e-3)
 
 
+@pytest.mark.parametrize("gram_columns", [0, 400])
+def test_the_distributed_svd_is_exact_on_sparse_unordered_rows(spark, monkeypatch, gram_columns):
+    monkeypatch.setattr(latent, "_MOST_GRAM_COLUMNS", gram_columns)
+    draw = np.random.default_rng(0)
+    filled = draw.random((2_000, 400)) < np.append(np.geomspace(0.2, 0.01, 399), 0)
+    matrix = filled * draw.normal(size=filled.shape) * (np.arange(2_000) % 50 > 0)[:, None]
+    rows = [(np.flatnonzero(row).tolist()[::-1], row[row != 0].tolist()[::-1]) for row in matrix]
+    table = spark.createDataFrame(rows, "columns array<int>, values array<float>")
+    lengths = np.linalg.norm(matrix @ right_singular_vectors(table, 400, 390), axis=0)
+    assert lengths == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:390], rel=1e-3)
+
+
 @given(st.lists(st.integers(0, 4)), st.lists(st.integers(0, 4)))
 @settings(deadline=None)
 def test_common_subsequences_are_those_of_the_plain_table(a, b):

@@ -2,14 +2,14 @@
 
 1. Items and documents are cut into passages and weighted by TF-IDF over the benchmark's words, with
    document frequencies from the whole corpus.
-2. A distributed randomised SVD of all item passages and a sample of corpus passages gives a latent
-   space. Every passage of every document is folded into it and compared with the items by cosine.
+2. A distributed randomised SVD of all item passages and all corpus passages gives a latent space.
+   Every passage of every document is folded into it and compared with the items by cosine.
 3. A candidate is a leak if it has most of the item passage's words in order, as measured by their
    longest common subsequence, or fewer of them and the item's answer as well.
 
 Words are runs of letters and digits, whatever their case, and single characters in scripts that are
 written without spaces. For a benchmark of any size there is one space, and the corpus is read three
-times and never shuffled or copied.
+times and never shuffled. Only for a large vocabulary does the SVD write its weighted terms down.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from tillroll.llm.blocks import block_function, blocks, folded, places_within, t
 from tillroll.llm.columns import text_of
 from tillroll.llm.gathering import filled_slots, slots_of
 from tillroll.llm.latent import right_singular_vectors, sparse_product
+from tillroll.operators.frames import union_all
 from tillroll.sources.scratch import materialize, materialize_counted
 
 # Two neighbouring document passages form a window, so one window holds any item passage whole.
@@ -42,7 +43,6 @@ _ITEM_WORDS = 24
 _CLOSING_WORDS = 4
 _WINDOWS_AT_A_TIME = 1_024
 _PASSAGES_AT_A_TIME = 4_096
-_SVD_TASKS = 8
 _CORPUS_WEIGHT = 0.25
 _SAMPLE_RESOLUTION = 2**40
 
@@ -51,7 +51,6 @@ _MOST_COLUMNS = 2**14
 
 _WORD_BYTES = bytes(b >= 0x80 or chr(b).isalnum() for b in range(256))
 _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
-_MATRIX = "columns array<int>, values array<float>"
 _PASSAGE = "words array<long>, answer binary, words_to_end long"
 _PLACE = "direction array<float>, length float, log_chance double"
 _EVIDENCE = "word_offset: long, cosine: double, lcs_share: double, answer_found: boolean"
@@ -69,9 +68,10 @@ class Search:
     An item with fewer words must recur word for word. If those are so common in the corpus that
     they would line up at a given place with more than `most_chance`, it must be the whole document.
 
-    The space has `rank` dimensions and is fitted on the items and about `sample_passages` of the
-    corpus. The items' index is broadcast up to `broadcast_bytes`. A larger one stays in the shared
-    folder, from which tasks stream it through Arrow's file systems, with the same results.
+    The space has `rank` dimensions and is fitted on the items and the whole corpus, unless the
+    caller asks for a rougher fit on about `sample_passages`. The items' index is broadcast up to
+    `broadcast_bytes`. A larger one stays in the shared folder, from which tasks stream it through
+    Arrow's file systems, with the same results.
     """
 
     cosine_share: float = 0.3
@@ -80,7 +80,7 @@ class Search:
     fewest_words: int = 8
     most_chance: float = 1e-6
     rank: int = 256
-    sample_passages: int = 20_000
+    sample_passages: int | None = None
     broadcast_bytes: int = 32 * 2**20
 
 
@@ -141,16 +141,16 @@ def _fitted_space(docs: DataFrame, passages: DataFrame, count: int, search: Sear
     total = frequencies.pop(-1, 0)
     space.weigh_terms(frequencies, total)
 
-    sampled = min(total, search.sample_passages)
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_SAMPLE_RESOLUTION))
-    sample = texts.where(draw < _SAMPLE_RESOLUTION * sampled // max(total, 1)).select("text")
-    # However large the sample, it weighs a fixed share of what the items weigh together.
-    weight = math.sqrt(_CORPUS_WEIGHT * count / max(sampled, 1))
-    background = sample.mapInArrow(partial(space.corpus_rows, weight=weight), _MATRIX)
-    items = passages.select("words").mapInArrow(space.item_rows, _MATRIX)
-    matrix = items.unionByName(background).repartition(max(_SVD_TASKS, count >> 17)).persist()
-    space.project(right_singular_vectors(matrix, space.width, search.rank))
-    matrix.unpersist()
+    if search.sample_passages is not None and search.sample_passages < total:
+        draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_SAMPLE_RESOLUTION))
+        texts = texts.where(draw < _SAMPLE_RESOLUTION * search.sample_passages // total)
+        total = search.sample_passages
+
+    # However large the corpus, it weighs a fixed share of what the items weigh together.
+    weight = math.sqrt(_CORPUS_WEIGHT * count / max(total, 1))
+    both = union_all([passages.select("words"), texts.select("text")])
+    to_matrix = partial(space.matrix, corpus_weight=weight)
+    space.project(right_singular_vectors(both, space.width, search.rank, to_matrix=to_matrix))
     return space
 
 
@@ -209,13 +209,16 @@ class _Space:
         counts[list(frequencies)] = list(frequencies.values())
         self._idf = (1 + np.log((1 + total) / (1 + counts))).astype(np.float32)
 
-    def item_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (self._matrix_rows(*self.terms(*_listed(batch)), weight=1) for batch in batches)
-
-    def corpus_rows(
-        self, batches: Iterator[pa.RecordBatch], weight: float
+    def matrix(
+        self, batches: Iterator[pa.RecordBatch], corpus_weight: float
     ) -> Iterator[pa.RecordBatch]:
-        return (self._matrix_rows(*part, weight) for part in self._corpus_terms(batches))
+        """A row for the `words` of each item passage, and one for each passage of a `text`."""
+        for batch in batches:
+            items, texts = (batch.select([name]).drop_null() for name in ("words", "text"))
+            if len(items):
+                yield self._matrix_rows(*self.terms(*_listed(items)), weight=1)
+            for part in self._corpus_terms([texts]):
+                yield self._matrix_rows(*part, corpus_weight)
 
     def project(self, directions: np.ndarray) -> None:
         self.term_vectors = directions * self._idf[:, None]
@@ -250,7 +253,7 @@ class _Space:
         places = self._vocabulary.get_indexer(slots_of(words))
         return np.where(places < 0, -1, places & _MOST_COLUMNS - 1)
 
-    def _corpus_terms(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def _corpus_terms(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for texts in blocks(batch["text"], batch["text"]):
                 words, lengths = _words(texts)

@@ -42,23 +42,30 @@ def most_frequent(keys: DataFrame, count: str, most: int) -> DataFrame:
 def summed(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum of the arrays of `shape` that `work` makes of each partition, in single precision.
+    """The sum of the arrays of `shape` that `work` makes of each partition, in single precision."""
+    result = np.zeros(shape, np.float32)
+    for start, part in summed_pieces(rows, work).collect():
+        result.ravel()[start:][:_PIECE] = np.frombuffer(part, np.float32)
+    return result
+
+
+def summed_pieces(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], np.ndarray]
+) -> DataFrame:
+    """That sum left in Spark, as the `start` of each piece and its values as the bytes `part`.
 
     The arrays are cut into pieces, and each piece is added up by a task in a fixed order.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = work(batches).astype(np.float32).ravel()
+        values = work(batches).ravel()
         for start in range(0, len(values), _PIECE):
-            yield pa.record_batch({"start": [start], "part": [values[start:][:_PIECE].tobytes()]})
+            part = values[start:][:_PIECE].astype(np.float32)
+            yield pa.record_batch({"start": [start], "part": [part.tobytes()]})
 
     def add(terms: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(part, np.float32) for part in sorted(terms["part"].to_pylist()))
         return pa.table({"start": terms["start"][:1], "part": [total.tobytes()]})
 
     columns = "start long, part binary"
-    totals = rows.mapInArrow(pieces, columns).groupBy("start").applyInArrow(add, columns)
-    result = np.zeros(shape, np.float32)
-    for start, part in totals.collect():
-        result.ravel()[start:][:_PIECE] = np.frombuffer(part, np.float32)
-    return result
+    return rows.mapInArrow(pieces, columns).groupBy("start").applyInArrow(add, columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -10,27 +10,53 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from tillroll.llm.gathering import summed
+from tillroll.llm.gathering import summed, summed_pieces
+from tillroll.sources.scratch import materialize
 
 _OVERSAMPLING = 16
 _NEGLIGIBLE = 1e-11
+_ENTRIES_AT_A_TIME = 256
+_MATRIX = "columns array<int>, values array<float>"
+
+# The upper half of A'A takes 128 MB in a task if A has this many columns.
+_MOST_GRAM_COLUMNS = 5_792
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def right_singular_vectors(
-    rows: DataFrame, width: int, rank: int, power_steps: int = 2, seed: int = 0
+    rows: DataFrame,
+    width: int,
+    rank: int,
+    power_steps: int = 2,
+    seed: int = 0,
+    to_matrix: Callable[[Batches], Batches] = lambda batches: batches,
 ) -> np.ndarray:
     """The leading right singular vectors of a matrix A, as up to `rank` columns of `width` values.
 
-    Each of the `rows` lists its `columns` and their `values`. A random basis is multiplied by A'A
-    and made orthonormal again `power_steps` times, and the small problem within it is then solved
-    exactly. Each multiplication is one pass over the rows.
+    Each row of A lists its `columns`, each once, and their `values`. These are the `rows`, or what
+    `to_matrix` makes of them inside the tasks. A random basis is multiplied by A'A and made
+    orthonormal again `power_steps` times, and the small problem within it is then solved exactly.
+
+    The `rows` are read once. If a task has room for A'A, that is added up and kept in the shared
+    folder. Otherwise A is kept there, and each multiplication is a pass over it. The result is the
+    same but for rounding.
     """
+    context = rows.sparkSession.sparkContext
+    # Each task hands on an array of the same size, so their number follows the cores, not the rows.
+    tasks = context.defaultParallelism
+    if width <= _MOST_GRAM_COLUMNS:
+        upper = summed_pieces(rows.coalesce(tasks), lambda own: _upper_half(to_matrix(own), width))
+        kept, multiply = materialize(upper), _symmetric_product
+    else:
+        kept, multiply = materialize(rows.mapInArrow(to_matrix, _MATRIX)), _gram_product
+
     shape = width, min(width, rank + _OVERSAMPLING)
     product = np.random.default_rng(seed).standard_normal(shape, np.float32)
     for _ in range(power_steps + 1):
         basis = _orthonormal(product)
-        shared = rows.sparkSession.sparkContext.broadcast(basis)
-        product = summed(rows, partial(_gram_product, shared=shared), basis.shape)
+        shared = context.broadcast(basis)
+        product = summed(kept.coalesce(tasks), partial(multiply, shared=shared), basis.shape)
         shared.destroy()
     return basis @ _leading_directions(basis.T @ product)[0][:, :rank]
 
@@ -43,17 +69,25 @@ def sparse_product(
 ) -> np.ndarray:
     """A sparse matrix times `dense`. Its rows lie end to end, with `sizes` entries, by default 1s.
 
-    With the longest rows first, the n-th entries of all rows are added in one contiguous step.
+    Rows of one size are multiplied together, so few at a time that their terms stay in the cache.
     """
-    order = np.argsort(-sizes, kind="stable")
-    firsts = (np.cumsum(sizes) - sizes)[order]
-    rows_left = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
+    values = np.ones(len(columns), dense.dtype) if values is None else values
     sums = np.zeros((len(sizes), dense.shape[1]), dense.dtype)
-    for step, count in enumerate(rows_left):
-        entries = firsts[:count] + step
-        terms = dense[columns[entries]]
-        sums[:count] += terms if values is None else terms * values[entries, None]
-    return sums[np.argsort(order)]
+    for rows, entries in _by_size(sizes):
+        terms, weights = columns[entries], values[entries][:, None]
+        step = max(1, _ENTRIES_AT_A_TIME // entries.shape[1])
+        for start in range(0, len(rows), step):
+            some = slice(start, start + step)
+            sums[rows[some]] = (weights[some] @ dense.take(terms[some], axis=0))[:, 0]
+    return sums
+
+
+def _by_size(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size but 0, the rows that have it and a table of the places of their entries."""
+    firsts = np.cumsum(sizes) - sizes
+    for size in np.unique(sizes[sizes > 0]):
+        rows = np.flatnonzero(sizes == size)
+        yield rows, firsts[rows, None] + np.arange(size)
 
 
 def _orthonormal(columns: np.ndarray) -> np.ndarray:
@@ -70,15 +104,57 @@ def _leading_directions(square: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return vectors[:, kept], values[kept]
 
 
-def _gram_product(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> np.ndarray:
+def _listed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    columns, values = (batch[name].flatten().to_numpy() for name in ("columns", "values"))
+    return batch["columns"].value_lengths().to_numpy(), columns, values
+
+
+def _diagonal_places(width: int) -> np.ndarray:
+    """Where each row of a square's upper half starts if they lie end to end, and the last ends."""
+    return np.append(0, np.cumsum(np.arange(width, 0, -1)))
+
+
+def _upper_half(batches: Batches, width: int) -> np.ndarray:
+    """The triangular U with U + U' = A'A, row by row from the diagonal on."""
+    diagonal = _diagonal_places(width)
+    # A task adds up millions of rows, whose small terms single precision would round away.
+    cells, origins = np.zeros(diagonal[-1]), diagonal[:-1] - np.arange(width)
+    for sizes, columns, values in map(_listed, batches):
+        for _, entries in _by_size(sizes):
+            entries = (entries[:, :1] + columns[entries].argsort(kind="stable")).T.copy()
+            terms, weights = columns[entries].astype(np.intp), values[entries].astype(np.float64)
+            for at in range(len(terms)):
+                places = origins[terms[at]] + terms[at:]
+                np.add.at(cells, places.ravel(), (weights[at] * weights[at:]).ravel())
+    cells[diagonal[:-1]] /= 2
+    return cells
+
+
+def _symmetric_product(batches: Batches, shared: Broadcast) -> np.ndarray:
+    """(U + U') times the basis, for some pieces of an `_upper_half`."""
     basis = shared.value
-    total = np.zeros_like(basis)
+    total, diagonal = np.zeros_like(basis), _diagonal_places(len(basis))
     for batch in batches:
-        sizes = batch["columns"].value_lengths().to_numpy()
-        columns, values = (batch[name].flatten().to_numpy() for name in ("columns", "values"))
+        for start, part in zip(batch["start"].to_pylist(), batch["part"]):
+            cells = np.frombuffer(part.as_buffer(), np.float32)
+            first = np.searchsorted(diagonal, start, "right") - 1
+            end = np.searchsorted(diagonal, start + len(cells))
+            margins = start - diagonal[first], diagonal[end] - start - len(cells)
+            stripe = np.zeros((end - first, len(basis) - first), np.float32)
+            stripe[~np.tri(*stripe.shape, -1, bool)] = np.pad(cells, margins)
+            total[first:end] += stripe @ basis[first:]
+            total[first:] += stripe.T @ basis[first:end]
+    return total
+
+
+def _gram_product(batches: Batches, shared: Broadcast) -> np.ndarray:
+    """A'A times the basis, for some rows of A."""
+    basis = shared.value
+    total = np.zeros(basis.shape)
+    for sizes, columns, values in map(_listed, batches):
         images = sparse_product(basis, sizes, columns, values)
         by_column = np.argsort(columns, kind="stable")
-        rows = np.repeat(np.arange(len(batch)), sizes)[by_column]
+        rows = np.repeat(np.arange(len(sizes)), sizes)[by_column]
         heights = np.bincount(columns, minlength=len(basis))
         total += sparse_product(images, heights, rows, values[by_column])
     return total
