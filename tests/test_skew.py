@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import DEFINITIONS, assert_matches_sql, bag, records, settings
-from tillroll.operators import skew
+from tillroll.operators import ordered, skew
 from tillroll.operators.ordered import OrderedGroups
 from tillroll.operators.skew import hot_keys, lookup_join, many_to_many_join, per_key, salted_join
 from tillroll.reports.baskets import cross_sell_pairs
@@ -145,6 +145,25 @@ def test_every_window_is_chunked_when_the_list_of_hot_keys_is_full(spark, monkey
     assert bag(summed) == bag(rows.select("*", F.zeroifnull(F.sum("at").over(before))))
 
 
+@pytest.mark.parametrize("hot_rows", [0, 12_000])
+def test_windows_take_more_tasks_for_more_rows_even_if_their_bytes_are_few(
+    spark, monkeypatch, hot_rows
+):
+    monkeypatch.setattr(ordered, "_ROWS_PER_TASK", 1_000, raising=False)
+    number, at = F.col("id"), F.col("at")
+    key = F.when(number >= hot_rows, F.floor(number / 4))
+    rows = spark.range(24_000, numPartitions=4).select(key.alias("key"), number.alias("at"))
+    with settings(spark, {skew.HOT_KEY_ROWS_SETTING: "1000"}):
+        groups = OrderedGroups.of(rows, "key", ["at"]).with_previous("previous", at)
+        result = groups.where(at % 7 > 0).with_next("next", at).rows()
+        placed = result.withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed["task"].value_counts().max() < 1_500
+
+    window = Window.partitionBy("key").orderBy("at")
+    expected = rows.withColumn("previous", F.lag(at).over(window)).where(at % 7 > 0)
+    assert bag(result) == bag(expected.withColumn("next", F.lead(at).over(window)))
+
+
 def test_large_order_counts_once_for_each_of_its_pairs(spark, shop_with):
     large = [(1, product, product % 2) for product in range(60)] * 2
     others = [(2, 1, 1), (2, 2, 0), (3, 1, 1), (4, 2, 0), (5, 1, 1), (5, 1, 0), (5, None, 0)]

@@ -3,10 +3,14 @@
 A window sorts each group inside one task, which does not do for a crawler's session or a shared
 account. Here ordinary groups get an ordinary window, while hot groups are cut into consecutive
 chunks. Each chunk gets its own window, and one value per chunk is carried over to its neighbours.
+
+The number of tasks follows the number of rows. Adaptive execution goes by compressed bytes, and
+would merge millions of narrow rows, or all chunks of a group, into one task's sorts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -17,6 +21,7 @@ from tillroll.operators.skew import hot_keys, is_full, is_hot
 from tillroll.sources.scratch import materialize
 
 _CHUNK = "_chunk"
+_ROWS_PER_TASK = 250_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -47,12 +52,11 @@ class OrderedGroups:
         """
         hot = hot_keys(rows, key) if hot is None else hot
         if not hot:
-            return cls(key, tuple(order), collapse(rows.repartition(key)), None)
+            return cls(key, tuple(order), collapse(_by_key(rows, rows.count(), key)), None)
         crowded = F.lit(True) if is_full(hot) else is_hot(key, hot)
-        ordinary = collapse(rows.where(~crowded).repartition(key))
-        ranges = collapse(rows.where(crowded)).repartitionByRange(key, *order)
-        # The bounds of the ranges come from a sample. Writing the chunks down fixes them for good.
-        chunked = materialize(ranges.withColumn(_CHUNK, F.spark_partition_id()))
+        [(ordinary_rows, hot_rows)] = rows.agg(F.count_if(~crowded), F.count_if(crowded)).collect()
+        ordinary = collapse(_by_key(rows.where(~crowded), ordinary_rows, key))
+        chunked = _in_chunks(collapse(rows.where(crowded)), hot_rows, [key, *order])
         return cls(key, tuple(order), ordinary, chunked)
 
     def rows(self) -> DataFrame:
@@ -130,6 +134,27 @@ class OrderedGroups:
         return replace(self, ordinary=ordinary, chunked=chunked)
 
 
+def _tasks_for(rows: DataFrame, count: int) -> int | None:
+    """Over how many tasks to spread `count` rows, or None if one could take them all."""
+    if count <= _ROWS_PER_TASK:
+        return None
+    return max(math.ceil(count / _ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _by_key(rows: DataFrame, count: int, key: str) -> DataFrame:
+    tasks = _tasks_for(rows, count)
+    return rows.repartition(tasks, key) if tasks else rows.repartition(key)
+
+
+def _in_chunks(rows: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
+    """The rows, `count` at most, in consecutive chunks. If they are many, each task gets one."""
+    tasks = _tasks_for(rows, count)
+    ranges = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    # The bounds of the ranges come from a sample. Writing the chunks down fixes them for good.
+    chunked = materialize(ranges.withColumn(_CHUNK, F.spark_partition_id()))
+    return chunked.repartitionById(tasks, _CHUNK) if tasks else chunked
+
+
 def _nearest(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
