@@ -69,6 +69,29 @@ def test_scores_are_those_of_a_plain_trainer_that_takes_one_weight_at_a_time(spa
     assert scores(spark, classifier, texts) == pytest.approx(list(map(chance, texts)), abs=1e-4)
 
 
+@pytest.mark.parametrize("broadcast_ids", [0, 1_000])
+def test_the_weights_average_all_shares_also_if_tasks_take_several(
+    spark, monkeypatch, broadcast_ids
+):
+    monkeypatch.setattr(quality, "_EXAMPLES_PER_TASK", 10)
+    monkeypatch.setattr(quality, "_MOST_BROADCAST_IDS", broadcast_ids)
+    texts, marks = zip(*map(text_and_label, range(450)))
+    docs, features, ftrl, shares = documents(spark, texts), Features(bits=12), Ftrl(), 40
+    draws = docs.where("doc_id < 400").select(F.xxhash64("doc_id"), "doc_id").collect()
+    state = np.zeros((2, features.width))
+    for _ in range(2):
+        states = np.stack([state] * shares)
+        for draw, number in sorted(draws):
+            _, columns, values = features.of(pa.array([texts[number]]))
+            ftrl.update(states[draw % shares], columns, values, marks[number])
+        state = states.mean(axis=0)
+
+    repeated = docs.union(documents(spark, ["~ a later text", "no id"], [1, None]))
+    known = labels(spark, [*enumerate(marks[:400]), (0, 1), (None, 1), (999, 0)])
+    classifier = train_classifier(repeated, known, epochs=2, features=features)
+    assert classifier.weights == pytest.approx(ftrl.weights(*state), abs=1e-4)
+
+
 def test_an_update_follows_the_published_formulas():
     ftrl, state = Ftrl(alpha=0.5, beta=1, l1=0.1, l2=0), np.zeros((2, 2))
     ftrl.update(state, np.array([0, 1]), np.array([1.0, 0.1]), label=1)

@@ -1,8 +1,9 @@
 """A quality classifier: logistic regression on hashed word n-grams.
 
-It is trained with FTRL-Proximal (McMahan et al., 2013). In each epoch every task follows the
-regularised leader through its own share of the examples, and the tasks' states are then averaged
-(iterative parameter mixing). Scoring is one sparse dot product per text, with no shuffle.
+It is trained with FTRL-Proximal (McMahan et al., 2013) on all labelled texts, which are dealt into
+shares. In each epoch the regularised leader is followed through every share by itself, and the
+shares' states are then averaged (iterative parameter mixing). Scoring is one sparse dot product per
+text, with no shuffle.
 """
 
 from __future__ import annotations
@@ -11,9 +12,12 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +27,7 @@ from tillroll.llm.gathering import summed
 from tillroll.sources.scratch import materialize_counted
 
 _EXAMPLES_PER_TASK = 4_000
+_MOST_BROADCAST_IDS = 2_000_000
 _SEPARATOR, _WORD, _SYMBOL = range(3)
 _BYTE_KINDS = bytes(
     _WORD if b >= 0x80 or chr(b).isalnum() else _SEPARATOR if b <= 0x20 else _SYMBOL
@@ -114,49 +119,78 @@ def train_classifier(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "quality",
-    most_examples: int = 40_000,
+    most_examples: int | None = None,
     epochs: int = 4,
     features: Features = Features(),
     ftrl: Ftrl = Ftrl(),
 ) -> QualityClassifier:
     """Fit the 0 or 1 in the column `label` of `labels` to the whole texts of those `doc_id`s.
 
-    Of more than `most_examples` labelled documents, that many are drawn by the hash of their id.
-    Null ids and other labels are passed over. An id counts once, with its lowest label and its
-    first text in sort order. Without examples, every text scores 0.5.
+    Every labelled document takes part, unless the caller asks for a rougher fit on `most_examples`,
+    which are drawn by the hash of their id. Null ids and other labels are passed over. An id counts
+    once, with its lowest label and its first text in sort order. Without examples, every text
+    scores 0.5.
     """
     known = labels.select("doc_id", F.col(label).cast("double").alias("label"))
     known = known.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.min("label").alias("y"))
-    present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    draw = F.xxhash64("doc_id")
-    chosen, count = materialize_counted(present.orderBy(draw, "doc_id").limit(most_examples))
+    present = docs.select("doc_id").distinct().join(known, "doc_id")
+    if most_examples is not None:
+        present = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples)
+    chosen, count = materialize_counted(present)
 
-    tasks = max(1, math.ceil(count / _EXAMPLES_PER_TASK))
-    texts = docs.select("doc_id", text_of("text").alias("text")).join(F.broadcast(chosen), "doc_id")
-    examples = texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("y").alias("y"))
-    examples = examples.repartitionById(tasks, F.pmod(draw, F.lit(tasks)).cast("int"))
-    examples = examples.sortWithinPartitions(draw, "doc_id").select("text", "y").persist()
+    shares = max(1, math.ceil(count / _EXAMPLES_PER_TASK))
+    # What memory cannot hold is read from the shuffle again, so the disk needs no second copy.
+    examples = _dealt(docs, chosen, count, shares).persist(StorageLevel.MEMORY_ONLY)
+    # Each task hands on a whole state, so their number follows the cores, not the shares.
+    by_task = examples.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
 
     state = np.zeros((2, features.width), np.float32)
     for _ in range(epochs if count else 0):
         epoch = partial(_epoch, start=state, features=features, ftrl=ftrl)
-        state = state + summed(examples, epoch, state.shape) / tasks
+        state = state + summed(by_task, epoch, state.shape) / shares
     examples.unpersist()
     return QualityClassifier(features, ftrl.weights(*state))
 
 
+def _dealt(docs: DataFrame, labelled: DataFrame, count: int, shares: int) -> DataFrame:
+    """The `text` and label `y` of each of `count` labelled ids, a partition for each `share`.
+
+    Texts meet their labels within the share, so they are shuffled once for any number of labels.
+    """
+    texts = docs.select("doc_id", text_of("text").alias("text"))
+    if count <= _MOST_BROADCAST_IDS:
+        texts = texts.join(F.broadcast(labelled), "doc_id", "left_semi")
+    rows = texts.unionByName(labelled, allowMissingColumns=True)
+    rows = rows.withColumn("draw", F.xxhash64("doc_id"))
+    rows = rows.withColumn("share", F.pmod("draw", F.lit(shares)).cast("int"))
+    order = "share", "draw", "doc_id"
+    by_id = rows.repartitionById(shares, "share").groupBy(*order)
+    examples = by_id.agg(F.min("text").alias("text"), F.min("y").alias("y")).dropna()
+    return examples.sortWithinPartitions(*order).select("share", "text", "y")
+
+
 def _epoch(
     batches: Iterator[pa.RecordBatch], start: np.ndarray, features: Features, ftrl: Ftrl
 ) -> np.ndarray:
-    """How one task's examples change the state."""
-    state = start.astype(np.float64)
+    """How one task's shares change the state, each from the `start`, added up."""
+    changes = np.zeros(start.shape)
+    for _, examples in groupby(_examples(batches, features), itemgetter(0)):
+        state = start.astype(np.float64)
+        for _, columns, values, label in examples:
+            ftrl.update(state, columns, values, label)
+        changes += state - start
+    return changes
+
+
+def _examples(batches: Iterator[pa.RecordBatch], features: Features) -> Iterator[tuple]:
+    """The share, the columns, their values and the label of each row."""
     for batch in batches:
         for block in blocks(batch, batch["text"]):
             rows, columns, values = features.of(block["text"])
             bounds = np.searchsorted(rows, np.arange(len(block) + 1))
-            for first, end, label in zip(bounds, bounds[1:], block["y"].to_pylist()):
-                ftrl.update(state, columns[first:end], values[first:end], label)
-    return state - start
+            shares, labels = block["share"].to_pylist(), block["y"].to_pylist()
+            for share, first, end, label in zip(shares, bounds, bounds[1:], labels):
+                yield share, columns[first:end], values[first:end], label
 
 
 def _logistic(margin: np.ndarray) -> np.ndarray:
