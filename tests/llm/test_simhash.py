@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, final_plan, prose
-from tests.support import settings
+from tests.support import assert_same_rows, settings
 from tillroll.llm import simhash
 from tillroll.llm.simhash import Ring, drop_near_copies, near_copy_groups
+from tillroll.operators.skew import HOT_KEY_ROWS_SETTING
 
 
 def plain_fingerprint(text):
@@ -30,7 +31,8 @@ def plain_components(values, links):
 
 
 def near(values, most_bits):
-    return [(a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= most_bits]
+    pairs = combinations(values, 2)
+    return [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= most_bits]
 
 
 def test_groups_are_those_of_a_full_comparison(spark):
@@ -69,6 +71,40 @@ def test_splitting_crowded_buckets_loses_no_link(spark):
     assert plain_components(values, edges) == plain_components(values, near(values, 3))
 
 
+@pytest.mark.parametrize(("most_bits", "hot_rows"), [(0, 999), (1, 999), (3, 20), (7, 999)])
+def test_ordinary_and_hot_stems_lose_no_link(spark, most_bits, hot_rows):
+    draw = random.Random(most_bits)
+    centres = [0, -1, *(draw.getrandbits(64) - 2**63 for _ in range(20))]
+    values = {0, -1, 2**63 - 1, -(2**63)}
+    for centre in centres * 4 + centres[-1:] * 80:
+        values.add(centre ^ sum(1 << bit for bit in draw.sample(range(63), draw.randint(0, 5))))
+    prints = spark.createDataFrame([(value,) for value in values], "fingerprint long")
+    with settings(spark, {HOT_KEY_ROWS_SETTING: str(hot_rows)}):
+        edges = simhash._links(prints, Ring(most_bits), simhash.BUCKET_ROWS).collect()
+    assert plain_components(values, edges) == plain_components(values, near(values, most_bits))
+
+
+def test_shared_buckets_are_found_with_one_shuffle_and_no_join(spark, monkeypatch):
+    materialize, plans = simhash.materialize, []
+
+    def noted(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(simhash, "materialize", noted)
+    simhash._links(spark.range(50).toDF("fingerprint"), Ring(3), simhash.BUCKET_ROWS)
+    steps = re.findall(r"Exchange|Join|Generate \w+", "".join(plans))
+    assert steps == ["Generate explode", "Exchange", "Generate posexplode"]
+
+
+def test_null_and_repeated_rows_keep_their_groups(spark):
+    text, other = prose(0, 80), prose(1, 80)
+    rows = [(7, text), (3, text), (3, text), (None, text), (None, other), (9, None), (8, "")]
+    ids, texts = zip(*rows)
+    groups = near_copy_groups(documents(spark, texts, ids)).select("doc_id", "component_id")
+    assert_same_rows(groups.collect(), zip(ids, [3, 3, 3, 3, None, 8, 8]))
+
+
 def test_a_chain_of_near_copies_is_joined_up_without_collecting_links(spark, monkeypatch):
     # Each text stands for its own fingerprint, three bits away from the one before.
     docs = documents(spark, [str(8**step - 1) for step in range(8)])

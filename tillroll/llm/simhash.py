@@ -14,8 +14,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import islice, repeat
+from functools import partial, reduce
+from itertools import groupby, islice, repeat
+from operator import and_, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,13 @@ from tillroll.llm.blocks import as_bytes, block_function, places_within
 from tillroll.llm.columns import content_hash, text_of, unused_name
 from tillroll.operators.components import connected_components
 from tillroll.operators.frames import union_all
-from tillroll.operators.skew import salted_join
+from tillroll.operators.skew import per_key, salted_join
 from tillroll.sources.scratch import materialize
 
 BUCKET_ROWS = 1_024
 
 _BITS = 64
+_BUCKET = ["start", "key"]
 _SEED = 42
 _SHINGLES_AT_A_TIME = 2**15
 _MEMBERS_AT_A_TIME = 2**15
@@ -167,33 +169,63 @@ def _grouped(docs: DataFrame, shingle_words: int, most_bits: int, bucket_rows: i
 
 def _links(prints: DataFrame, ring: Ring, bucket_rows: int) -> DataFrame:
     """Edges from `a` to `b` that connect exactly the fingerprints that links connect."""
-    value, bucket = F.col("fingerprint"), ["start", "key"]
-    probes = [
-        F.struct(F.lit(start).alias("start"), _key(value, F.lit(_signed(mask))))
-        for start, mask in ring.probes()
-    ]
-    entries = prints.select("fingerprint", F.inline(F.array(*probes)))
+    value = F.col("fingerprint")
     # More distinct members than this vary in enough bits to give every part of a split some.
     is_small = F.col("size") <= max(bucket_rows, 2**ring.most_bits)
 
-    small = []
+    small, members = [], materialize(_probed_members(prints, ring))
     while True:
-        varying = F.bit_or(value).bitwiseXOR(F.bit_and(value)).alias("varying")
-        sizes = entries.groupBy(*bucket).agg(F.count("*").alias("size"), varying)
-        sizes = materialize(sizes.where(F.col("size") > 1))
-        members = materialize(entries.join(sizes, bucket))
-        small.append(members.where(is_small).groupBy(*bucket).agg(F.collect_list(value)))
-        if sizes.where(~is_small).isEmpty():
+        small.append(members.where(is_small).groupBy(*_BUCKET).agg(F.collect_list(value)))
+        if members.where(~is_small).isEmpty():
             break
         # Linked members agree in at least one of most_bits + 1 parts of the bits that vary.
         part = F.explode(_dealt_bits(F.col("varying"), ring.most_bits + 1)).alias("part")
-        crowded = members.where(~is_small).select("fingerprint", *bucket, part)
+        crowded = members.where(~is_small).select("fingerprint", *_BUCKET, part)
         entries = crowded.select("fingerprint", "start", _key(value, F.col("part"), F.col("key")))
+        members = materialize(_members_by_join(entries))
 
-    buckets = union_all(small).toDF(*bucket, "members").drop("key")
+    buckets = union_all(small).toDF(*_BUCKET, "members").drop("key")
     return buckets.mapInArrow(partial(_forests, checks=ring.checks()), "a long, b long").distinct()
 
 
+def _probed_members(prints: DataFrame, ring: Ring) -> DataFrame:
+    """The fingerprints that share the bucket of a probe, each with its `size` and `varying` bits.
+
+    The masks of one start have bits in common, their stem. A shuffle by the stem thus gathers the
+    buckets of all of them, and a fingerprint travels once per start instead of once per probe.
+    """
+    value, by_start = F.col("fingerprint"), groupby(ring.probes(), key=itemgetter(0))
+    masks = [[_signed(mask) for _, mask in probes] for _, probes in by_start]
+    stems = F.array(*(value.bitwiseAND(reduce(and_, of_start)) for of_start in masks))
+
+    def entries(chains: DataFrame) -> DataFrame:
+        probes = chains.withColumn("mask", F.explode(F.lit(masks)[F.col("start")]))
+        return probes.select(*chains.columns, _key(value, F.col("mask")))
+
+    return per_key(
+        [prints.select("fingerprint", F.posexplode(stems).alias("start", "stem"))],
+        "stem",
+        work=lambda chains: _members_in_place(entries(chains)),
+        hot_work=lambda chains: _members_by_join(entries(chains).drop("stem")),
+    )
+
+
+def _members_in_place(entries: DataFrame) -> DataFrame:
+    """The entries that share a bucket, with no shuffle if they are partitioned by their stem."""
+    value, bucket = F.col("fingerprint"), Window.partitionBy("key", "start", "stem")
+    varying = F.bit_or(value).over(bucket).bitwiseXOR(F.bit_and(value).over(bucket))
+    shared = entries.withColumn("size", F.count("*").over(bucket)).where(F.col("size") > 1)
+    return shared.withColumn("varying", varying).drop("stem")
+
+
+def _members_by_join(entries: DataFrame) -> DataFrame:
+    """The entries that share a bucket, where a bucket may be too large for one task."""
+    value = F.col("fingerprint")
+    varying = F.bit_or(value).bitwiseXOR(F.bit_and(value)).alias("varying")
+    sizes = entries.groupBy(*_BUCKET).agg(F.count("*").alias("size"), varying)
+    return entries.join(materialize(sizes.where(F.col("size") > 1)), _BUCKET)
+
+
 def _key(value: Column, mask: Column, *parent: Column) -> Column:
     return F.xxhash64(mask, value.bitwiseAND(mask), *parent).alias("key")
 
