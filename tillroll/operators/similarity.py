Similar customers: match names on their halves first

Symptom: similar_customer_pairs wrote 69 MB of shuffle and read 134 MB for 8 MB of accounts.
Evidence: one_edit_pairs made a row per character, 2,347,038 rows from 133,970 spellings, and its self-join wrote 61 MB and read them twice.
Fix: Shuffle the spellings once by postal code and compare those that share a first or last half. Hot postal codes are spread by half, and only names with a crowded half still take a row per character. No broadcast is added.
Effect: at 1 GB of input CPU 288 -> 290 s, shuffle 0.88 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 202 -> 72 MB; at 6 GB of input CPU 909 -> 672 s, shuffle 5.22 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.83 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 202 -> 302 MB; with hot keys, at 1 GB of input CPU 285 -> 286 s, shuffle 0.86 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.12 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 202 -> 76 MB.

@@ -1,29 +1,87 @@
-"""Finding texts that are one edit apart without comparing all pairs."""
+"""Finding texts that are one edit apart without comparing all pairs.
+
+An edit leaves the first or the last half of a text alone, so texts meet on their halves. Where many
+have the same half, as with a common first name, those meet on their shortened forms instead, which
+take a row per character but never crowd.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.keys import any_null
+from tillroll.operators.skew import per_key
+from tillroll.sources.scratch import materialize
+
+# Up to so many texts with the same half are compared with each other directly.
+_FEW_TEXTS = 64
+
 
 def one_edit_pairs(spellings: DataFrame, block: str, text: str) -> DataFrame:
     """The pairs `text_a` < `text_b` with the same `block` value that differ by exactly one edit.
 
-    Each pair of block and text occurs once in `spellings`. Two texts are one edit apart only if
-    leaving out at most one character from each makes them equal (Mor and Fraenkel, 1982), so the
-    texts meet on those shortened forms. The number that share a form depends on its length and on
-    the alphabet, not on the size of the block, and each pair that meets is then verified.
+    Each pair of block and text occurs once in `spellings`. The texts of an ordinary block are
+    shuffled once, by block, and those of a hot one are spread by their halves. Each pair that meets
+    is then verified.
     """
-    value, gap = F.col(text), F.col("gap")
-    # The gap after the last character leaves out nothing.
-    shortened = F.concat(F.substring(value, 1, gap - 1), F.substr(value, gap + 1))
-    gaps = spellings.withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(value) + 1)))
-    forms = gaps.select(F.xxhash64(block, shortened).alias("form"), block, text)
-    first, second = (forms.withColumnRenamed(text, name) for name in ("text_a", "text_b"))
-    # The planner takes the forms to be as few as the texts, and must not broadcast them.
+    texts = spellings.where(~any_null([block, text])).select(block, text).toDF("block", "text")
     return (
-        first.join(second.hint("merge"), ["form", block])
+        per_key([texts], "block", _meet_in_ordinary_blocks, _meet_in_hot_blocks)
         .where((F.col("text_a") < F.col("text_b")) & (F.levenshtein("text_a", "text_b", 1) == 1))
-        .select(block, "text_a", "text_b")
+        .toDF(block, "text_a", "text_b")
         .distinct()
     )
+
+
+def _meet_in_ordinary_blocks(texts: DataFrame) -> DataFrame:
+    # Without a count, Spark merges partitions by their size before the halves multiply it.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _meet_on_halves(_halves(texts.repartition(partitions, "block")))
+
+
+def _meet_in_hot_blocks(texts: DataFrame) -> DataFrame:
+    return per_key([_halves(texts)], "half", _meet_on_halves, _meet_on_forms)
+
+
+def _halves(texts: DataFrame) -> DataFrame:
+    """Each text once per `half`. Two texts that differ in length are both cut like the shorter."""
+    length = F.length("text")
+    widths = F.sequence(((length - 1) / 2).cast("int"), (length / 2).cast("int"))
+    ends = F.array(F.left("text", "width"), F.right("text", "width"))
+    return (
+        texts.withColumn("width", F.explode(widths))
+        .select("block", "text", F.posexplode(ends).alias("side", "end"))
+        .select("block", "text", F.xxhash64("block", "side", "end").alias("half"))
+    )
+
+
+def _meet_on_halves(halves: DataFrame) -> DataFrame:
+    """Candidate pairs among the texts that have a half in common."""
+    groups = halves.groupBy("half", "block").agg(F.collect_list("text").alias("texts"))
+    shared = materialize(groups.where(F.size("texts") > 1).drop("half"))
+    are_few = F.size("texts") <= _FEW_TEXTS
+    pairs = (
+        shared.where(are_few)
+        .withColumn("text_a", F.explode("texts"))
+        .select("block", "text_a", F.explode("texts").alias("text_b"))
+    )
+    crowded = shared.where(~are_few).select("block", F.explode("texts").alias("text"))
+    return pairs.union(_meet_on_forms(crowded))
+
+
+def _meet_on_forms(texts: DataFrame) -> DataFrame:
+    """Candidate pairs that become equal by leaving out at most one character from each.
+
+    That holds for all texts one edit apart (Mor and Fraenkel, 1982). The number that share such a
+    form depends on its length and on the alphabet, not on the size of the block.
+    """
+    value, gap = F.col("text"), F.col("gap")
+    # The gap after the last character leaves out nothing.
+    shortened = F.concat(F.substring(value, 1, gap - 1), F.substr(value, gap + 1))
+    distinct = texts.select("block", "text").distinct()
+    gaps = distinct.withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(value) + 1)))
+    forms = gaps.select(F.xxhash64("block", shortened).alias("form"), "block", "text")
+    first, second = (forms.withColumnRenamed("text", name) for name in ("text_a", "text_b"))
+    # The planner takes the forms to be as few as the texts, and must not broadcast them.
+    return first.join(second.hint("merge"), ["form", "block"]).drop("form")
